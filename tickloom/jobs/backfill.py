@@ -68,7 +68,7 @@ class PriceBackfill:
         prices.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.prices_folder, mode="overwrite", partitionBy="trade_date"
         )
-        self._finished.append(
+        self._finished.write(
             prices.groupBy("trade_date").agg(
                 F.count("*").alias("n_minutes"),
                 F.sum("n_trades").alias("n_trades"),

@@ -1,20 +1,20 @@
 """The jobs around the price models: preparing their input, fitting, scoring and estimating."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import parse_minute_label
-from tickloom.models.base import predict, prediction_series
+from tickloom.models.base import PriceModel, predict, prediction_series
 from tickloom.models.evaluation import CHART_OFFSET, latest_stretch, predictions_by_model
 from tickloom.models.features import LABEL, example_time, examples, split, unpriced, unusable
-from tickloom.models.linear import LinearModel, fit_linear
-from tickloom.models.neural import fit_neural
+from tickloom.models.linear import fit_linear
+from tickloom.models.neural import Training, fit_neural
 from tickloom.models.scores import r2, r2_swapped
 from tickloom.models.tree import fit_tree
 from tickloom.operators.ordered import latest_rows
-from tickloom.sinks.csv import write_headerless, write_in_order
+from tickloom.sinks.csv import write_dataset, write_in_order
 from tickloom.sources.model_input import read_model_rows
+from tickloom.sources.tables import literal_table
 from tickloom.workspace import checkpointed, side_by_side
 
 REGRESSORS = {"linear": fit_linear, "tree": fit_tree, "neural": fit_neural}
@@ -33,7 +33,7 @@ def run_compaction(spark: SparkSession, result_location: str, model_input: str)
         .where(parse_minute_label(F.col("minute_text")).isNotNull())
         .select(F.col("minute_text").alias("minute_label"), "row_id", *measures, "n_rows")
     )
-    write_headerless(minutes.select("minute_label", *measures), model_input, "overwrite")
+    write_dataset(minutes.select("minute_label", *measures), model_input, "overwrite")
     return minutes
 
 
@@ -54,10 +54,10 @@ def run_price_prediction(spark: SparkSession, location: str, output_folder: str)
         )
     )
     write_in_order(series, f"{output_folder}/series", ["ts", "row_id"], per="model_name")
-    n_train = [model.n_train if model else 0 for model in models.values()]
+    trained = [(name, model.n_train if model else 0) for name, model in models.items()]
     tested = series.groupBy("model_name").agg(F.count("*").alias("n_test"), r2(), r2_swapped())
     scores = checkpointed(
-        spark.createDataFrame(pa.table({"model_name": list(models), "n_train": n_train}))
+        literal_table(spark, trained, "model_name string, n_train bigint")
         .join(tested, "model_name", "left")
         .fillna(0, ["n_test"])
     )
@@ -75,14 +75,29 @@ def run_prediction_chart(
     return series
 
 
-def run_linear_fit(spark: SparkSession, location: str, model_folder: str) -> None:
-    """Fit the linear model on all examples and save it; without examples nothing is saved."""
-    if model := fit_linear(examples(read_model_rows(spark, location))):
+def run_linear_fit(spark: SparkSession, location: str, model_folder: str) -> bool:
+    """Fit the linear model on all examples and save it; false if there are none to fit on."""
+    model = fit_linear(examples(read_model_rows(spark, location)))
+    if model:
         model.save(spark, model_folder)
+    return model is not None
 
 
-def estimate_missing_prices(spark: SparkSession, location: str, model_folder: str) -> DataFrame:
-    """``(row_id, ts, predicted)`` from the saved linear model, for the rows that lack a price."""
-    rows = unpriced(read_model_rows(spark, location))
-    estimates = predict(LinearModel.load(spark, model_folder), rows)
-    return estimates.select("row_id", example_time(), "predicted")
+def estimate_missing_prices(model_rows: DataFrame, model: PriceModel | None) -> DataFrame:
+    """``(row_id, ts, predicted)`` for the rows that have all features but no price."""
+    return predict(model, unpriced(model_rows)).select("row_id", example_time(), "predicted")
+
+
+def run_neural_training(
+    spark: SparkSession, location: str, state_folder: str, training: Training = Training()
+) -> DataFrame:
+    """Train the network on the training rows, saving each pass and going on from the last saved.
+
+    Returns every pass so far: its ``loss``, the mean squared error as a share of the price's
+    variance, and that error's root in USD, ``rmse``.
+    """
+    train, _ = split(examples(read_model_rows(spark, location)))
+    model = fit_neural(train, training, state_folder)
+    losses = model.losses if model else []
+    passes = [(no, loss, loss**0.5 * model.scale[-1]) for no, loss in enumerate(losses, start=1)]
+    return literal_table(spark, passes, "pass_no int, loss double, rmse double")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, HOUR, MINUTE
 from tickloom.operators.rates import plausible, repeat_over
-from tickloom.sinks.csv import write_headerless
+from tickloom.sinks.csv import write_dataset
 from tickloom.sinks.parquet import replace_table
 from tickloom.sources.downloads import (
     rate_points,
@@ -73,9 +73,13 @@ def read_daily_quotes(spark: SparkSession, location: str, report_folder: str) ->
 def run_daily_rates_to_hourly(
     spark: SparkSession, location: str, hourly_folder: str, report_folder: str
 ) -> DataFrame:
-    """Repeat each daily rate for 24 hours, replacing the CSV dataset of each pair that occurs."""
+    """Repeat each daily rate for 24 hours, replacing the CSV dataset of each pair that occurs.
+
+    The files have the header that :func:`run_hourly_rates_to_minutes` reads.
+    """
     hourly = repeat_over(read_daily_quotes(spark, location, report_folder), DAY, HOUR)
-    write_headerless(hourly.select("pair", "epoch_s", "ratio"), hourly_folder, "overwrite", "pair")
+    lines = hourly.select("pair", F.col("epoch_s").alias("timestamp"), "ratio")
+    write_dataset(lines, hourly_folder, "overwrite", per="pair", header=True)
     return hourly
 
 
@@ -84,7 +88,7 @@ def run_hourly_rates_to_minutes(
 ) -> DataFrame:
     """Repeat each hourly rate for 60 minutes, adding to one headerless CSV dataset per pair."""
     minutes = repeat_over(spread(plausible(read_hourly_rates(spark, location))), HOUR, MINUTE)
-    write_headerless(minutes, minute_folder, mode, per="pair")
+    write_dataset(minutes, minute_folder, mode, per="pair")
     return minutes
 
 
@@ -109,7 +113,7 @@ def run_series_flatten(
     """Flatten the downloads, replacing each data key's CSV dataset of milliseconds and value."""
     points = read_flat_series(spark, location, report_folder)
     lines = points.select("data_key", "epoch_ms", "series_value")
-    write_headerless(lines, series_folder, "overwrite", per="data_key")
+    write_dataset(lines, series_folder, "overwrite", per="data_key")
     return points
 
 

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from tickloom.models.scores import mae, mse, r2, r2_swapped, rmse, varies
 from tickloom.models.tree import histogram
 from tickloom.operators.joins import lookup_join, sized_for_join
 from tickloom.operators.ordered import number_rows
+from tickloom.sources.tables import literal_table
 from tickloom.workspace import side_by_side
 
 VALIDATION_FOLD = 1
@@ -82,19 +82,10 @@ def _predict_by_group(
     examples: DataFrame, group: str, models: Mapping[int | str, LinearModel]
 ) -> DataFrame:
     """Add ``n_train`` and ``predicted`` from each group's own model; other groups drop out."""
-    slopes = [f"{name}_slope" for name in FEATURES]
-    columns = {
-        group: list(models),
-        "n_train": [model.n_train for model in models.values()],
-        "intercept": [model.intercept for model in models.values()],
-        **{
-            slope: [model.slopes[name] for model in models.values()]
-            for name, slope in zip(FEATURES, slopes, strict=True)
-        },
-    }
     schema = f"{group} {dict(examples.dtypes)[group]}, n_train bigint, intercept double"
-    schema += "".join(f", {slope} double" for slope in slopes)
-    fits = examples.sparkSession.createDataFrame(pa.table(columns), schema)
+    schema += "".join(f", {name}_slope double" for name in FEATURES)
+    rows = [(key, model.n_train, *model.terms.values()) for key, model in models.items()]
+    fits = literal_table(examples.sparkSession, rows, schema)
     value = sum((F.col(name) * F.col(f"{name}_slope") for name in FEATURES), F.col("intercept"))
     return examples.join(sized_for_join(fits, len(models)), group).withColumn("predicted", value)
 
@@ -146,7 +137,7 @@ def search_tree_depth(examples: DataFrame, depths: Sequence[int] = TREE_DEPTHS)
         .groupBy("max_depth", "fold")
         .agg(F.count("*").alias("n"), r2())
     )
-    candidates = rows.sparkSession.createDataFrame(pa.table({"max_depth": depths}), "max_depth int")
+    candidates = literal_table(rows.sparkSession, [(depth,) for depth in depths], "max_depth int")
     validating = F.col("fold") == VALIDATION_FOLD
     best_first = Window.orderBy(F.desc_nulls_last("validation_r2"), "max_depth")
     return (

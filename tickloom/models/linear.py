@@ -46,10 +46,12 @@ class LinearModel:
         versions.add(versions.latest()[0] + 1, asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self | None:
-        """The newest model saved in ``folder``, if any."""
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The newest model saved in ``folder``."""
         _, saved = Journal(spark, folder).latest()
-        return cls(**saved) if saved else None
+        if saved is None:
+            raise FileNotFoundError(f"no model is saved in {folder}")
+        return cls(**saved)
 
 
 @dataclass(frozen=True)

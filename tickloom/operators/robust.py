@@ -1,26 +1,18 @@
-"""Price statistics that mistyped trades cannot pull: medians, quantiles and clipped means."""
+"""Price statistics that mistyped trades cannot pull: medians and quantiles."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import DAY, HOUR, date_of
-from tickloom.operators.joins import lookup_join, sized_for_join
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.trades import positive, priced
-from tickloom.workspace import checkpointed
 
 # A sketched quantile is off by at most 1 / accuracy of its group, in rank.
 SKETCH_ACCURACY = 10_000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# A trade is clipped if it lies further from the mean than both of these allow.
-CLIP_DEVIATIONS = 3.0
-CLIP_SHARE_OF_MEAN = 0.001
-MAX_CLIPS = 10
-
-# One price among nine equal ones is exactly three deviations out; rounding must not tip it over.
-_TIE_MARGIN = 1 + 1e-9
 _HOUR_KEYS = ["currency", "hour"]
 
 
@@ -75,59 +67,3 @@ def daily_quantiles(trades: DataFrame) -> DataFrame:
             *(sketch[index].alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
-
-
-def clipped_means(trades: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
-    """The mean price per currency and hour after far-off trades are clipped again and again.
-
-    The trades are scanned once, into counts per distinct price. Every clip is a pre-aggregated
-    pass over the counts of the hours that have not settled, so a busy hour is shared by all tasks.
-    """
-    prices = checkpointed(
-        positive(trades).groupBy("currency", HOUR.of("ts"), "price").agg(F.count("*").alias("n"))
-    )
-    kept = prices.withColumn("centre", F.lit(0.0))
-    stages = []
-    for n_clips in range(max_clips + 1):
-        stage = checkpointed(_describe(kept))
-        stages.append(stage.withColumn("n_clips", F.lit(n_clips)))
-        unsettled = stage.where(_is_far(F.col("low")) | _is_far(F.col("high")))
-        n_unsettled = unsettled.count() if n_clips < max_clips else 0
-        if not n_unsettled:
-            break
-        price = F.col("price")
-        kept = (
-            prices.join(sized_for_join(unsettled, n_unsettled), _HOUR_KEYS)
-            .where(price.between(F.col("low"), F.col("high")) & ~_is_far(price))
-            .select(*prices.columns, F.col("mean").alias("centre"))
-        )
-    history = stages[0]
-    for stage in stages[1:]:
-        history = history.unionByName(stage)
-    return history.groupBy("currency", HOUR.start()).agg(
-        F.max("n_kept").alias("n_trades"),
-        F.min("n_kept").alias("n_kept"),
-        F.max("n_clips").alias("n_rounds"),
-        F.max_by("mean", "n_clips").alias("price"),
-    )
-
-
-def _describe(prices: DataFrame) -> DataFrame:
-    """Size, range, mean and allowed distance from it for each hour's counted prices."""
-    n_kept = F.sum("n")
-    offset = F.col("price") - F.col("centre")
-    shift = F.sum(F.col("n") * offset) / n_kept
-    variance = F.sum(F.col("n") * offset * offset) / n_kept - shift * shift
-    mean = F.sum(F.col("n") * F.col("price")) / n_kept
-    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    return prices.groupBy(*_HOUR_KEYS).agg(
-        n_kept.alias("n_kept"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-        mean.alias("mean"),
-        F.greatest(CLIP_DEVIATIONS * deviation, CLIP_SHARE_OF_MEAN * mean).alias("allowed"),
-    )
-
-
-def _is_far(price: Column) -> Column:
-    return F.abs(price - F.col("mean")) > F.col("allowed") * _TIE_MARGIN

@@ -4,7 +4,6 @@ An *example* is a row of the minute table with a real minute and finite values.
 fifth five-minute slot are held out as *test* rows; the others *train*.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +12,11 @@ from tickloom.jobs.chains import run_trades_to_model
 from tickloom.models import evaluation
 from tickloom.models.base import prediction_series
 from tickloom.models.features import examples, is_test, split
-from tickloom.models.linear import fit_linear
+from tickloom.models.linear import LinearModel, fit_linear
 from tickloom.models.neural import Training, fit_neural
 from tickloom.models.tree import fit_tree
 from tickloom.plans import sql
-from tickloom.sources.tables import load, table_path
+from tickloom.sources.tables import literal_table, load, table_path
 from tickloom.sources.warehouse import Warehouse
 from tickloom.workspace import scratch_folder
 
@@ -54,13 +53,8 @@ def linear_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's intercept and the USD that it adds per unit of each feature."""
     train, _ = split(_examples(spark, data_dir))
     model = fit_linear(train)
-    terms = model.terms if model else {}
-    columns = {
-        "term": list(terms),
-        "coefficient": list(terms.values()),
-        "n_train": [model.n_train for _ in terms],
-    }
-    return spark.createDataFrame(pa.table(columns), "term string, coefficient double, n_train bigint")
+    terms = [(*term, model.n_train) for term in model.terms.items()] if model else []
+    return literal_table(spark, terms, "term string, coefficient double, n_train bigint")
 
 
 def linear_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,23 +76,14 @@ def neural_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the network in two runs, the first stopped early; one row per saved pass.
+    """Train the network in two runs, the first stopped early; the loss of each saved pass.
 
-    ``loss`` is the pass's mean squared training error as a share of the price's variance, and
-    ``rmse`` its root in USD. ``run_no`` tells which run made the pass.
+    ``resumed`` marks the passes that the second run made from the saved state.
     """
-    train, _ = split(_examples(spark, data_dir))
-    folder = scratch_folder(spark, "neural-state")
-    fit_neural(train, Training(max_passes=PASSES_BEFORE_STOP), folder)
-    model = fit_neural(train, Training(), folder)
-    losses, price_scale = (model.losses, model.scale[-1]) if model else ([], 1.0)
-    passes = pa.table({"pass_no": range(1, len(losses) + 1), "loss": losses})
-    return spark.createDataFrame(passes, "pass_no int, loss double").select(
-        "pass_no",
-        F.when(F.col("pass_no") <= PASSES_BEFORE_STOP, 1).otherwise(2).alias("run_no"),
-        "loss",
-        (F.sqrt("loss") * price_scale).alias("rmse"),
-    )
+    rows, folder = table_path(data_dir, "model_rows"), scratch_folder(spark, "neural-state")
+    prediction.run_neural_training(spark, rows, folder, Training(max_passes=PASSES_BEFORE_STOP))
+    passes = prediction.run_neural_training(spark, rows, folder)
+    return passes.withColumn("resumed", F.col("pass_no") > PASSES_BEFORE_STOP)
 
 
 def prediction_series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +94,10 @@ def prediction_series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear model on all examples; load it to estimate the missing prices."""
-    rows, model_folder = table_path(data_dir, "model_rows"), scratch_folder(spark, "linear-model")
-    prediction.run_linear_fit(spark, rows, model_folder)
-    return prediction.estimate_missing_prices(spark, rows, model_folder)
+    folder = scratch_folder(spark, "linear-model")
+    saved = prediction.run_linear_fit(spark, table_path(data_dir, "model_rows"), folder)
+    model = LinearModel.load(spark, folder) if saved else None
+    return prediction.estimate_missing_prices(load(spark, data_dir, "model_rows"), model)
 
 
 def baseline_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +107,13 @@ def baseline_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASELINE_PRICE_SCORES_SQL = f"""
 WITH {sql.EXAMPLES},
-day_means AS (SELECT ts::DATE AS day, avg(price) AS mean FROM examples WHERE NOT is_test GROUP BY 1),
-scored AS (
-    SELECT price, coalesce(mean, (SELECT avg(price) FROM examples WHERE NOT is_test)) AS guess,
-        price - guess AS error
+train AS (SELECT * FROM examples WHERE NOT is_test),
+day_means AS (SELECT ts::DATE AS day, avg(price) AS mean FROM train GROUP BY 1),
+guessed AS (
+    SELECT price, coalesce(mean, (SELECT avg(price) FROM train)) AS guess
     FROM examples LEFT JOIN day_means ON ts::DATE = day WHERE is_test
-)
+),
+scored AS (SELECT *, price - guess AS error FROM guessed)
 SELECT count(*) AS n_test,
     CASE WHEN count(DISTINCT price) > 1 THEN 1 - avg(error ** 2) / var_pop(price) END AS r2,
     CASE WHEN count(DISTINCT guess) > 1 THEN 1 - avg(error ** 2) / var_pop(guess) END AS r2_swapped,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models.features import with_epoch
-from tickloom.operators import robust, trends
+from tickloom.operators import clipping, robust, trends
 from tickloom.plans import sql
 from tickloom.sources.tables import load
 
@@ -72,7 +72,7 @@ def clipped_consensus_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Far off is beyond both three standard deviations and a thousandth of the mean.
     """
-    return robust.clipped_means(load(spark, data_dir, "trades"))
+    return clipping.clipped_means(load(spark, data_dir, "trades"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

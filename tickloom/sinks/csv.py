@@ -12,15 +12,17 @@ def write_result(rows: DataFrame, folder: str, files: int, mode: str = "append")
     rows.repartition(files).write.options(**_OPTIONS).csv(folder, mode=mode, header=True)
 
 
-def write_headerless(rows: DataFrame, folder: str, mode: str, per: str | None = None) -> None:
-    """Write headerless CSV: one dataset, or one subfolder ``<per>=<value>`` for each value.
+def write_dataset(
+    rows: DataFrame, folder: str, mode: str, *, per: str | None = None, header: bool = False
+) -> None:
+    """Write one CSV dataset, or one in a subfolder ``<per>=<value>`` for each value.
 
     With ``per``, overwriting replaces only the subfolders that ``rows`` has data for.
     """
     writer = rows.write.options(**_OPTIONS)
     if per:
         writer = writer.partitionBy(per).option("partitionOverwriteMode", "dynamic")
-    writer.csv(folder, mode=mode)
+    writer.csv(folder, mode=mode, header=header)
 
 
 def write_in_order(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import MINUTES_PER_DAY
 from tickloom.sinks.journal import Journal
+from tickloom.sources.tables import literal_table
 from tickloom.workspace import checkpointed
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -62,15 +63,9 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its partitions."""
-        paths = [
-            f"{self._path}/{folder}/part={partition}"
-            for partition, folders in self._snapshot.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+        paths = self.live_folders(partitions)
         if not paths:
-            nothing = F.array().cast(f"array<struct<{self._schema}>>")
-            return self._spark.range(0).select(F.inline(nothing)).limit(0)
+            return literal_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -93,15 +88,17 @@ class StoredTable:
     def write(
         self,
         rows: DataFrame,
-        replacing: Collection[str],
+        replacing: Collection[str] = (),
         *,
         batch_id: int | None = None,
         receipts: DataFrame | None = None,
     ) -> None:
-        """In one atomic step, drop the partitions ``replacing`` and add ``rows``."""
+        """In one atomic step, add ``rows`` and drop the partitions ``replacing``."""
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         before = self._snapshot
-        folders = {part: held for part, held in before.folders.items() if part not in replacing}
+        kept = {part: held for part, held in before.folders.items() if part not in replacing}
+        folders = {part: kept[part] for part in kept if len(kept[part]) < MAX_FOLDERS_PER_PARTITION}
+        rows = self.read(kept.keys() - folders.keys()).unionByName(rows)
         for partition in self._write_partitions(rows, f"rows/{name}"):
             folders[partition] = [*folders.get(partition, ()), f"rows/{name}"]
         receipt_folders = before.receipts
@@ -114,15 +111,6 @@ class StoredTable:
         self._journal.add(self.version + 1, asdict(after))
         self.version, self._snapshot = self.version + 1, after
 
-    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
-        """Add rows without rewriting the table, but for partitions in too many pieces."""
-        crowded = {
-            partition
-            for partition, folders in self._snapshot.folders.items()
-            if len(folders) >= MAX_FOLDERS_PER_PARTITION
-        }
-        self.write(self.read(crowded).unionByName(rows), crowded, batch_id=batch_id)
-
     def upsert(
         self,
         changes: DataFrame,
@@ -138,8 +126,7 @@ class StoredTable:
         if not self.is_empty:
             changes = checkpointed(changes)
         touched = self.partitions_of(changes)
-        rows = self.read(touched).unionByName(changes)
-        merged = combine(rows) if touched else rows
+        merged = combine(self.read(touched).unionByName(changes)) if touched else changes
         self.write(merged, touched, batch_id=batch_id, receipts=receipts)
 
     def upsert_once(
@@ -157,13 +144,14 @@ class StoredTable:
         if not inputs.isEmpty():
             self.upsert(summarise(inputs), combine, receipts=inputs.select(delivery).distinct())
 
-    def live_folders(self) -> list[str]:
-        """The folders in use. Others below ``rows/`` are superseded and can be expired."""
-        return sorted(
+    def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the rows. Others below ``rows/`` are superseded and may expire."""
+        return [
             f"{self._path}/{folder}/part={partition}"
             for partition, folders in self._snapshot.folders.items()
+            if partitions is None or partition in partitions
             for folder in folders
-        )
+        ]
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> set[str]:
         target = f"{self._path}/{folder}"

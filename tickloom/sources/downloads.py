@@ -38,7 +38,8 @@ def read_series_payloads(spark: SparkSession, location: str) -> DataFrame:
     """Read ``series_payloads`` rows from a landed table or from a downloader's JSON Lines log."""
     if is_landed(location):
         return read_landed(spark, location, "series_payloads")
-    return spark.read.json(location, SCHEMAS["series_payloads"], mode="FAILFAST", timeZone="UTC")
+    reader = spark.read.options(mode="FAILFAST", timeZone="UTC")
+    return reader.json(location, SCHEMAS["series_payloads"])
 
 
 def delivered_points() -> Column:

@@ -1,6 +1,10 @@
 """The landed tables: raw deliveries as Parquet, with ids and fetch times added on arrival."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "trades": (
@@ -63,3 +67,10 @@ def stream_landed(
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     parent, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few known rows as a table. Passed as Arrow, they need no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

@@ -7,10 +7,12 @@ and old minutes cost nothing until a late trade touches them.
 """
 
 from abc import ABC, abstractmethod
+from collections import deque
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.trades import blendable
 from tickloom.sinks.table import StoredTable
@@ -36,25 +38,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow ``stream`` with a batch ``every`` so often, or else only up to its present end."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
-
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result so far."""
-        queries = self.start(stream)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        return self._run(stream, availableNow=True)
+
+    def follow(self, stream: DataFrame, every: str) -> DataFrame:
+        """Process a batch ``every`` so often, such as ``"30 seconds"``, until stopped or failed."""
+        return self._run(stream, processingTime=every)
+
+    def _run(self, stream: DataFrame, **trigger: bool | str) -> DataFrame:
+        with ExitStack() as stop_all:
+            running = deque()
+            for name, writer in self.writers(stream).items():
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+                stop_all.callback(query.stop)
+                running.append(query)
+            # Waiting in turns lets the failure of any query end the others.
+            while running:
+                query = running.popleft()
+                if not query.awaitTermination(timeout=1):
+                    running.append(query)
         return self.read()
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.currencies import BASE_CURRENCY, FOREIGN_CURRENCIES
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import MINUTE, minute_label
-from tickloom.models.base import predict
-from tickloom.models.linear import LinearModel
+from tickloom.models.base import PriceModel, predict
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.market import minute_indicators
 from tickloom.operators.prices import blend, blended_price, usd_legs
@@ -61,13 +60,13 @@ class LiveMarketTable(MergingJob):
 
 
 class PriceScoring(MergingJob):
-    """Each minute's mean USD trade price beside what the model saved in ``model_folder`` expects."""
+    """Each minute's mean USD trade price beside what a fitted model expects."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        model_folder: str,
+        model: PriceModel | None,
         dominance: DataFrame,
         market_cap: DataFrame,
     ) -> None:
@@ -78,7 +77,7 @@ class PriceScoring(MergingJob):
             .dropna()
             .withColumn("epoch_s", F.col("minute") * MINUTE.seconds)
         )
-        expected = predict(LinearModel.load(spark, model_folder), features)
+        expected = predict(model, features)
         self._expected = checkpointed(expected.select("minute", "predicted"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -64,7 +64,7 @@ class TradeDedup(MergingJob):
             trades = checkpointed(trades)
             stored = self.table.read(self.table.partitions_of(trades))
             trades = trades.join(stored, self._KEYS, "left_anti")
-        self.table.append(trades, batch_id=batch_id)
+        self.table.write(trades, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Each trade once."""

@@ -17,6 +17,8 @@ ALLOWED_DELAY_SECONDS = 600
 VWAP_WINDOW = "15 minutes"
 VWAP_SLIDE = "5 minutes"
 
+# Spark's first watermark is the epoch, and would drop earlier times unless they are moved past it.
+_SHIFT_MINUTES = 2_000_000_000
 _KEYS = ("currency", "minute")
 _TOTALS_SCHEMA = "currency string, minute bigint, n_trades bigint, price_sum double"
 
@@ -50,12 +52,15 @@ class ClosedMinutes(StreamJob):
         trades = feed_trades(stream)
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
         on_time = delay.between(0, ALLOWED_DELAY_SECONDS * 1_000_000)
+        shifted = F.timestamp_micros(F.unix_micros("ts") + _SHIFT_MINUTES * 60_000_000)
+        minute = MINUTE.of("window.start") - _SHIFT_MINUTES
         closed = (
             trades.where(on_time)
-            .withWatermark("ts", f"{ALLOWED_DELAY_SECONDS} seconds")
-            .groupBy("currency", F.window("ts", "1 minute"))
+            .withColumn("event_time", shifted)
+            .withWatermark("event_time", f"{ALLOWED_DELAY_SECONDS} seconds")
+            .groupBy("currency", F.window("event_time", "1 minute"))
             .agg(F.count("*").alias("n_trades"), F.sum("price").alias("price_sum"))
-            .select("currency", minute_label(MINUTE.of("window.start")), "n_trades", "price_sum")
+            .select("currency", minute_label(minute), "n_trades", "price_sum")
         )
         return {
             name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
