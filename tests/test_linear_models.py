@@ -64,8 +64,9 @@ def test_the_chart_keeps_the_last_fifth(spark, data_dir):
 
 def test_the_chart_is_written_in_order_from_its_offset(spark, sample_dir, tmp_path, sql_settings):
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    run_prediction_chart(spark, table_path(sample_dir, "model_rows"), str(tmp_path), offset=7)
-    lines = dataset_lines(tmp_path, header="row_no,row_id,ts,price,predicted")
+    folder = tmp_path / "chart"
+    run_prediction_chart(spark, table_path(sample_dir, "model_rows"), str(folder), offset=7)
+    lines = dataset_lines(folder, header="row_no,row_id,ts,price,predicted")
     n_test = select(sample_dir).is_test.sum()
     assert [int(line.split(",")[0]) for line in lines] == list(range(8, n_test + 1))
 

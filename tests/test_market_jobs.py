@@ -6,6 +6,7 @@ The broken lines and documents are made up for the tests.
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_rows
 from tests.rows import at, dataset_lines, frame, part_files, write_lines
@@ -170,12 +171,14 @@ def test_the_whole_chain_on_raw_files_can_be_run_again(spark, inputs, tmp_path):
         write_lines(tmp_path / "answers.jsonl", answers),
     ]
     out = tmp_path / "out"
-    for _ in range(2):
+    main(["raw-to-market", *sources, str(out)], spark)
+    with pytest.raises(AnalysisException, match="already exists"):
         main(["raw-to-market", *sources, str(out)], spark)
+    main(["raw-to-market", *sources, str(out), "--mode", "overwrite"], spark)
     expected = [("2014-05-13 16:53", 91.0, 5e9, (100 + 102 + 98 + 80 * 1.5) / 4)]
     assert_rows(read_minute_market(spark, str(out / "market")), expected)
     assert dataset_lines(out / "vendorUSD.csv.gz") == ["1399999981,98,1"]
     assert spark.read.parquet(str(out / "minute_rates")).count() == 1_440
     assert_rows(spark.read.parquet(str(out / "series")).select("epoch_s"), [(1400000000,)] * 2)
-    (unreadable,) = dataset_lines(out / "reports" / "rate_documents")
-    assert json.loads(unreadable)["pair"] == "JPYUSD"
+    unreadable = dataset_lines(out / "reports" / "rate_documents")
+    assert [json.loads(line)["pair"] for line in unreadable] == ["JPYUSD"] * 2

@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import dataset_lines, frame, write_lines
 from tickloom.cli import main
+from tickloom.sources import ticks
 from tickloom.sources.series_files import read_minute_rates, series_schema
 from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_ticks
 
@@ -25,15 +26,19 @@ def test_a_schema_is_a_time_and_one_float_per_measure(spark):
     assert_rows(bad_lines(lines, measures).select("line_id", "reason"), [(2, "bad_ask")])
 
 
-def test_trade_files_are_loaded_and_validated(spark, run_job, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [40, ticks.LARGE_FILE_BYTES])
+def test_trade_files_are_loaded_and_validated(
+    spark, run_job, tmp_path, monkeypatch, large_file_bytes
+):
+    monkeypatch.setattr(ticks, "LARGE_FILE_BYTES", large_file_bytes)
     write_lines(tmp_path / "in" / "alderUSD.csv.gz", ["20.9,0.1,-1", "15,2", "20.5,2,1e-2"])
     write_lines(tmp_path / "in" / "100% 木EUR.csv.gz", ["7,16777217,0"])
     write_lines(tmp_path / "in" / "alderGBP.csv.gz", ["1,1,1"])
     run_job("load-ticks", "in/*.csv.gz", "ticks", "quarantine")
-    assert_rows(
-        spark.read.parquet(str(tmp_path / "ticks")).drop("line_id"),
-        [("alder", "USD", 20, 0.1, -1), ("alder", "USD", 20, 2, 0.01), ("100% 木", "EUR", 7, 2**24, 0)],
-    )
+    table = spark.read.parquet(str(tmp_path / "ticks"))
+    of_alder = [("alder", "USD", 20, 0.1, -1), ("alder", "USD", 20, 2, 0.01)]
+    assert_rows(table.drop("line_id"), [*of_alder, ("100% 木", "EUR", 7, 2**24, 0)])
+    assert table.select("line_id").distinct().count() == 3
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).drop("line_id")
     assert_rows(quarantine, [("alderUSD.csv.gz", "15,2", "field_count")])
     run_job("validate-ticks", "in", "verdicts")
@@ -66,8 +71,8 @@ def test_vendor_exports_are_read_by_header_and_appended(spark, run_job, tmp_path
     assert_rows(rejected.select("file_no", "reason"), reasons)
 
     run_job("merge-vendor", "in 2018/raw2.csv", "out/cedarUSD.csv.gz", "reports")
-    ticks = typed_ticks(read_tick_lines(spark, str(tmp_path / "out" / "*USD.csv.gz")))
-    assert_rows(ticks.select("venue", "price"), [("cedar", 7.5), ("cedar", 8), ("cedar", 8)])
+    trades = typed_ticks(read_tick_lines(spark, str(tmp_path / "out" / "*USD.csv.gz")))
+    assert_rows(trades.select("venue", "price"), [("cedar", 7.5), ("cedar", 8), ("cedar", 8)])
 
 
 def test_an_export_without_a_needed_column_is_refused(run_job, tmp_path):
@@ -102,10 +107,12 @@ def test_daily_rates_become_hourly_and_then_minute_files(spark, run_job, tmp_pat
 
 
 def test_minute_rates_are_appended(run_job, tmp_path):
-    write_lines(tmp_path / "JPYUSD.csv", ["ratio,timestamp", "0.5,7.9", "0.6,1519257600000", "0.7,"])
+    lines = ["ratio,timestamp", "0.5,7.9", "0.6,1519257600000", "0.7,", ",9"]
+    write_lines(tmp_path / "JPYUSD.csv", lines)
     for _ in range(2):
         run_job("hourly-to-minutes", "JPYUSD.csv", "minutes")
-    expected = [f"{7 + 60 * minute},0.5" for minute in range(60)] * 2
+    quotes = [(7, "0.5"), (9, "")] * 2
+    expected = [f"{start + 60 * minute},{ratio}" for start, ratio in quotes for minute in range(60)]
     assert sorted(dataset_lines(tmp_path / "minutes" / "pair=JPYUSD")) == sorted(expected)
 
 
@@ -126,5 +133,5 @@ def test_series_downloads_are_flattened_past_failures(run_job, tmp_path, caplog)
     lines = dataset_lines(tmp_path / "series" / "data_key=coin")
     assert sorted(lines) == ["1367174841000,94.17", "1367174842000,"]
     failed = [json.loads(line)["window_start_ms"] for line in dataset_lines(tmp_path / "failed")]
-    assert sorted(failed) == [2, 3]
+    assert sorted(failed) == [2, 2, 3, 3]
     assert "2 series fetches failed" in caplog.text

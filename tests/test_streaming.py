@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same_table
 from tests.faults import stopped_at_record
@@ -15,6 +15,7 @@ from tests.rows import at, write_lines, write_table
 from tickloom.models.features import examples
 from tickloom.models.linear import LinearModel, fit_linear
 from tickloom.plans import streams
+from tickloom.sources import ticks
 from tickloom.sources.tables import load, load_all, stream_landed, table_path
 from tickloom.sources.ticks import stream_tick_lines
 from tickloom.streaming.market import LiveMarketTable, PriceScoring, TradeConversion
@@ -167,7 +168,27 @@ def test_late_messages_close_shorten_and_split_gaps(send):
     assert_rows(gaps, [(1, 5, 6, 2), (1, 8, 9, 2), (1, 11, 12, 2)])
 
 
-def test_each_delivered_trade_file_counts_once(spark, folder, tmp_path):
+def test_a_repeat_is_recognised_at_every_place_in_its_word(send):
+    numbers = [-65, -64, -1, 0, 63, 64, 2**63 - 1]
+    send(TradeDedup, *map(trade, numbers))
+    arriving = [1, 62, -2, *numbers]
+    passed = send(TradeDedup, *((100 + n, *trade(no)[1:]) for n, no in enumerate(arriving)))
+    expected = [(number, number) for number in numbers] + [(1, 100), (62, 101), (-2, 102)]
+    assert_rows(passed.select("seq_no", "msg_id"), expected)
+
+
+@pytest.mark.parametrize("name", ["feed", "feed.parquet"])
+def test_a_feed_that_is_not_there_is_an_error(spark, tmp_path, name):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        stream_landed(spark, str(tmp_path / name), "feed_messages")
+
+
+@pytest.mark.parametrize("large_file_bytes", [40, ticks.LARGE_FILE_BYTES])
+def test_each_delivered_trade_file_counts_once(
+    spark, folder, tmp_path, monkeypatch, large_file_bytes
+):
+    monkeypatch.setattr(ticks, "LARGE_FILE_BYTES", large_file_bytes)
+
     def catch_up():
         return TickFileIngest(spark, folder).catch_up(stream_tick_lines(spark, str(inbox)))
 

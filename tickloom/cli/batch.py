@@ -17,7 +17,7 @@ from tickloom.operators.market import Spine
 from tickloom.operators.prices import MissingRate
 from tickloom.operators.trades import NEWEST_TRADES
 from tickloom.plans.catalog import QUERIES
-from tickloom.sinks.parquet import replace_table
+from tickloom.sinks.parquet import write_table
 from tickloom.sources.datasets import DATASET_NAMES, Datasets
 from tickloom.sources.downloads import read_rate_documents, read_series_payloads
 from tickloom.sources.model_input import read_model_rows
@@ -41,6 +41,8 @@ def _source_table(text: str) -> SourceTable:
     return SourceTable(name, currency) if name and currency in CURRENCIES else SourceTable(text)
 
 
+_APPEND_MODES = ("append", "overwrite")
+_CREATE_MODES = ("error", "overwrite")
 _TABLES = {"nargs": "+", "type": _source_table, "required": True, "metavar": "[CURRENCY=]TABLE"}
 _WAREHOUSE = (
     arg("--trades", "catalog names or Parquet paths of the trade tables", **_TABLES),
@@ -63,7 +65,8 @@ _DATASETS = (
 )
 _RESULT = arg("result", "folder for the result")
 _REPORTS = arg("reports", "folder for what was set aside")
-_MODE = arg("--mode", "what to do with old output", choices=("append", "overwrite"), default="append")
+_APPEND = arg("--mode", "what becomes of old output", choices=_APPEND_MODES, default="append")
+_CREATE = arg("--mode", "what becomes of old output", choices=_CREATE_MODES, default="error")
 _TICKS = arg("files", "location of the trade files")
 _TRADES = arg("trades", "Parquet table of trades")
 _RATES = arg("rates", "Parquet table of minute rates")
@@ -96,20 +99,17 @@ def _trades_and_quotes(spark: SparkSession, args: Namespace) -> tuple[DataFrame,
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of landed tables."""
     result = QUERIES[args.name](spark, args.data_dir)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    return write_table(result, args.output) if args.output else result
 
 
 @commands(
     *_DATASETS,
     _RESULT,
-    _MODE,
+    _APPEND,
     arg("--quarantine", "folder for bad trade lines; by default beside the result"),
     arg("--strict", "fail on a bad line instead of setting it aside", action="store_true"),
     arg("--spine", "which minutes get a row", choices=get_args(Spine), default="dominance"),
-    arg("--missing-rate", "how unrated trades count", choices=get_args(MissingRate), default="zero"),
+    arg("--missing-rate", "what unrated trades do", choices=get_args(MissingRate), default="zero"),
 )
 def minute_market(spark: SparkSession, args: Namespace) -> None:
     """Build the minute market table from trade files."""
@@ -131,23 +131,23 @@ def hour_market(spark: SparkSession, args: Namespace) -> None:
     market.run_recent_hour_market(spark, _warehouse(args), args.limit)
 
 
-@commands(_RESULT, *_WAREHOUSE, _MODE)
+@commands(_RESULT, *_WAREHOUSE, _APPEND)
 def hour_history(spark: SparkSession, args: Namespace) -> None:
     """Build the hour market table from all warehouse trades."""
     market.run_hour_market_history(spark, _warehouse(args), args.result, args.mode)
 
 
-@commands(_EXPORTS, _TICKS, _DOCUMENTS, _DOWNLOADS, arg("folder", "folder for all stages"))
+@commands(_EXPORTS, _TICKS, _DOCUMENTS, _DOWNLOADS, arg("folder", "folder for all stages"), _CREATE)
 def raw_to_market(spark: SparkSession, args: Namespace) -> None:
     """Run the whole chain from raw deliveries to the minute market table."""
     sources = chains.RawSources(args.exports, args.files, args.documents, args.downloads)
-    chains.run_raw_to_market(spark, sources, args.folder)
+    chains.run_raw_to_market(spark, sources, args.folder, args.mode)
 
 
-@commands(_RESULT, *_WAREHOUSE)
+@commands(_RESULT, *_WAREHOUSE, _CREATE)
 def trades_to_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the minute market table from warehouse trades and predict its test minutes."""
-    return chains.run_trades_to_model(spark, _warehouse(args), args.result)
+    return chains.run_trades_to_model(spark, _warehouse(args), args.result, args.mode)
 
 
 @commands(*_DATASETS)
@@ -156,20 +156,20 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return quality.inventory(*_datasets(args).read(spark))
 
 
-@commands(_TICKS, _RESULT)
+@commands(_TICKS, _RESULT, _CREATE)
 def validate_ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every trade file, and show those that a strict run would not take."""
     verdicts = quality.validate_tick_files(read_tick_lines(spark, args.files))
-    return replace_table(verdicts, args.result).where("NOT passed")
+    return write_table(verdicts, args.result, args.mode).where("NOT passed")
 
 
-@commands(_TICKS, _RESULT, _REPORTS)
+@commands(_TICKS, _RESULT, _REPORTS, _CREATE)
 def load_ticks(spark: SparkSession, args: Namespace) -> None:
     """Load the trade files into one typed table."""
-    prepare.run_tick_load(spark, args.files, args.result, args.reports)
+    prepare.run_tick_load(spark, args.files, args.result, args.reports, args.mode)
 
 
-@commands(_EXPORTS, arg("dataset", "trade dataset, as <venue>USD.csv.gz"), _REPORTS, _MODE)
+@commands(_EXPORTS, arg("dataset", "trade dataset, as <venue>USD.csv.gz"), _REPORTS, _APPEND)
 def merge_vendor(spark: SparkSession, args: Namespace) -> None:
     """Merge a venue's CSV exports into one trade dataset."""
     prepare.run_vendor_merge(spark, args.exports, args.dataset, args.reports, args.mode)
@@ -181,7 +181,7 @@ def daily_to_hourly(spark: SparkSession, args: Namespace) -> None:
     prepare.run_daily_rates_to_hourly(spark, args.documents, args.result, args.reports)
 
 
-@commands(arg("files", "location of the hourly rate files"), _RESULT, _MODE)
+@commands(arg("files", "location of the hourly rate files"), _RESULT, _APPEND)
 def hourly_to_minutes(spark: SparkSession, args: Namespace) -> None:
     """Turn hourly rate files into minute rate files."""
     prepare.run_hourly_rates_to_minutes(spark, args.files, args.result, args.mode)
@@ -231,22 +231,24 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.finished_dates().orderBy("trade_date", ascending=False)
 
 
-@commands(_MINUTES, _RESULT)
+@commands(_MINUTES, _RESULT, _CREATE)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Reduce a result folder that several runs appended to, to one row per minute."""
-    prediction.run_compaction(spark, args.minutes, args.result)
+    prediction.run_compaction(spark, args.minutes, args.result, args.mode)
 
 
-@commands(_MINUTES, _RESULT)
+@commands(_MINUTES, _RESULT, _CREATE)
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and score the linear, tree and neural price models."""
-    return prediction.run_price_prediction(spark, args.minutes, args.result)
+    return prediction.run_price_prediction(spark, args.minutes, args.result, args.mode)
 
 
-@commands(_MINUTES, _RESULT, arg("--offset", "test rows to skip", type=int, default=CHART_OFFSET))
+@commands(
+    _MINUTES, _RESULT, _CREATE, arg("--offset", "test rows to skip", type=int, default=CHART_OFFSET)
+)
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Write the latest actual and predicted test prices in time order."""
-    prediction.run_prediction_chart(spark, args.minutes, args.result, args.offset)
+    prediction.run_prediction_chart(spark, args.minutes, args.result, args.offset, args.mode)
 
 
 @commands(_MINUTES, _MODEL)
@@ -255,11 +257,11 @@ def fit_linear(spark: SparkSession, args: Namespace) -> None:
     prediction.run_linear_fit(spark, args.minutes, args.model)
 
 
-@commands(_MINUTES, _MODEL, _RESULT)
+@commands(_MINUTES, _MODEL, _RESULT, _CREATE)
 def estimate_missing(spark: SparkSession, args: Namespace) -> None:
     """Estimate the prices that the minute table lacks, with the saved linear model."""
     rows, model = read_model_rows(spark, args.minutes), LinearModel.load(spark, args.model)
-    replace_table(prediction.estimate_missing_prices(rows, model), args.result)
+    write_table(prediction.estimate_missing_prices(rows, model), args.result, args.mode)
 
 
 @commands(

@@ -1 +1,5 @@
-"""Batch jobs: each takes input and output locations and does one piece of work end to end."""
+"""Batch jobs: each takes input and output locations and does one piece of work end to end.
+
+``mode`` is one of Spark's save modes. Unless adding or replacing is a job's purpose, it refuses
+an output folder that exists, and replaces one only when told to ``"overwrite"``.
+"""

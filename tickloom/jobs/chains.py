@@ -18,7 +18,7 @@ from tickloom.operators.market import minute_indicators, minute_market
 from tickloom.operators.prices import trade_legs, usd_legs
 from tickloom.operators.rates import held_minute_quotes, mean_rates, quotes_during
 from tickloom.sinks.csv import write_result
-from tickloom.sinks.parquet import replace_table
+from tickloom.sinks.parquet import write_table
 from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY
 from tickloom.sources.model_input import read_minute_market, read_model_rows
 from tickloom.sources.tables import table_path
@@ -42,35 +42,36 @@ class RawSources:
         return cls(*(table_path(data_dir, table) for table in tables))
 
 
-def run_raw_to_market(spark: SparkSession, sources: RawSources, folder: str) -> DataFrame:
+def run_raw_to_market(
+    spark: SparkSession, sources: RawSources, folder: str, mode: str = "error"
+) -> DataFrame:
     """Go from the raw deliveries to the minute market table, and return that table.
 
-    Each stage replaces its own subfolder of ``folder``: the merged vendor trades,
-    ``minute_rates``, ``series`` and ``market``. What was set aside is below ``reports``.
+    Each stage has its own subfolder of ``folder``: the merged vendor trades, ``minute_rates``,
+    ``series`` and ``market``. What was set aside is below ``reports``. To run again in the same
+    folder, set ``mode`` to ``"overwrite"``.
     """
     reports = f"{folder}/reports"
     vendor_dataset = f"{folder}/vendor{BASE_CURRENCY}{FILE_SUFFIX}"
-    run_vendor_merge(
-        spark, sources.vendor_exports, vendor_dataset, f"{reports}/vendor", mode="overwrite"
-    )
+    run_vendor_merge(spark, sources.vendor_exports, vendor_dataset, f"{reports}/vendor", mode)
 
     daily_quotes = read_daily_quotes(spark, sources.rate_documents, f"{reports}/rate_documents")
-    quotes = replace_table(held_minute_quotes(daily_quotes, DAY), f"{folder}/minute_rates")
+    quotes = write_table(held_minute_quotes(daily_quotes, DAY), f"{folder}/minute_rates", mode)
 
     points = read_flat_series(spark, sources.series_downloads, f"{reports}/series_fetches")
-    epoch_s = floor_div("epoch_ms", 1000).alias("epoch_s")
-    series = replace_table(points.select("data_key", epoch_s, "series_value"), f"{folder}/series")
+    points = points.select("data_key", floor_div("epoch_ms", 1000).alias("epoch_s"), "series_value")
+    series = write_table(points, f"{folder}/series", mode)
 
     lines = read_tick_lines(spark, sources.trade_files)
     totals, rejected = tally_lines(lines.unionByName(read_tick_lines(spark, vendor_dataset)))
-    replace_table(rejected, f"{reports}/trade_lines")
+    write_table(rejected, f"{reports}/trade_lines", mode)
 
     legs = usd_legs(totals, mean_rates(quotes_during(quotes, totals)))
     indicators = minute_indicators(
         _one_series(series, DOMINANCE_KEY, "pct"), _one_series(series, CAP_KEY, "cap")
     )
     market_folder = f"{folder}/market"
-    write_result(minute_market(legs, indicators), market_folder, MINUTE_RESULT_FILES, "overwrite")
+    write_result(minute_market(legs, indicators), market_folder, MINUTE_RESULT_FILES, mode)
     return read_minute_market(spark, market_folder)
 
 
@@ -80,14 +81,16 @@ def _one_series(series: DataFrame, data_key: str, measure: str) -> DataFrame:
     )
 
 
-def run_trades_to_model(spark: SparkSession, warehouse: Warehouse, market_folder: str) -> DataFrame:
-    """Replace ``market_folder`` by the minute market table, and fit the linear model from there.
+def run_trades_to_model(
+    spark: SparkSession, warehouse: Warehouse, market_folder: str, mode: str = "error"
+) -> DataFrame:
+    """Write the minute market table to ``market_folder``, and fit the linear model from there.
 
     Returns ``(minute_label, price, predicted)`` for the held-out minutes.
     """
     trades, quotes, dominance, market_cap = warehouse.read(spark)
     table = minute_market(trade_legs(trades, quotes), minute_indicators(dominance, market_cap))
-    write_result(table, market_folder, MINUTE_RESULT_FILES, "overwrite")
+    write_result(table, market_folder, MINUTE_RESULT_FILES, mode)
     train, test = split(examples(read_model_rows(spark, market_folder)))
     return predict(fit_linear(train), test).select(
         minute_label(MINUTE.of_epoch("epoch_s")), LABEL, "predicted"

@@ -20,8 +20,10 @@ from tickloom.workspace import checkpointed, side_by_side
 REGRESSORS = {"linear": fit_linear, "tree": fit_tree, "neural": fit_neural}
 
 
-def run_compaction(spark: SparkSession, result_location: str, model_input: str) -> DataFrame:
-    """Replace ``model_input`` by the row appended last for each minute, as headerless CSV.
+def run_compaction(
+    spark: SparkSession, result_location: str, model_input: str, mode: str = "error"
+) -> DataFrame:
+    """Write the row appended last for each minute to ``model_input``, as headerless CSV.
 
     Returns those rows, each with its ``row_id`` and the number of rows that its minute had.
     """
@@ -33,18 +35,20 @@ def run_compaction(spark: SparkSession, result_location: str, model_input: str)
         .where(parse_minute_label(F.col("minute_text")).isNotNull())
         .select(F.col("minute_text").alias("minute_label"), "row_id", *measures, "n_rows")
     )
-    write_dataset(minutes.select("minute_label", *measures), model_input, "overwrite")
+    write_dataset(minutes.select("minute_label", *measures), model_input, mode)
     return minutes
 
 
-def run_price_prediction(spark: SparkSession, location: str, output_folder: str) -> DataFrame:
+def run_price_prediction(
+    spark: SparkSession, location: str, output_folder: str, mode: str = "error"
+) -> DataFrame:
     """Fit the three regressors on the same four fifths of a minute table; score them on the rest.
 
     ``output_folder`` gets the rows that could not be used (``unusable``), each model's actual and
     predicted test prices in time order (``series``), and the returned ``scores``.
     """
     rows = read_model_rows(spark, location)
-    unusable(rows).write.parquet(f"{output_folder}/unusable", mode="overwrite")
+    unusable(rows).write.parquet(f"{output_folder}/unusable", mode=mode)
     train, test = split(checkpointed(examples(rows)))
     fitted = side_by_side(spark, lambda fit: fit(train), list(REGRESSORS.values()))
     models = dict(zip(REGRESSORS, fitted, strict=True))
@@ -53,7 +57,7 @@ def run_price_prediction(spark: SparkSession, location: str, output_folder: str)
             "model_name", "row_id", example_time(), LABEL, "predicted"
         )
     )
-    write_in_order(series, f"{output_folder}/series", ["ts", "row_id"], per="model_name")
+    write_in_order(series, f"{output_folder}/series", ["ts", "row_id"], mode, per="model_name")
     trained = [(name, model.n_train if model else 0) for name, model in models.items()]
     tested = series.groupBy("model_name").agg(F.count("*").alias("n_test"), r2(), r2_swapped())
     scores = checkpointed(
@@ -61,17 +65,21 @@ def run_price_prediction(spark: SparkSession, location: str, output_folder: str)
         .join(tested, "model_name", "left")
         .fillna(0, ["n_test"])
     )
-    write_in_order(scores, f"{output_folder}/scores", ["model_name"])
+    write_in_order(scores, f"{output_folder}/scores", ["model_name"], mode)
     return scores
 
 
 def run_prediction_chart(
-    spark: SparkSession, location: str, series_folder: str, offset: int = CHART_OFFSET
+    spark: SparkSession,
+    location: str,
+    series_folder: str,
+    offset: int = CHART_OFFSET,
+    mode: str = "error",
 ) -> DataFrame:
     """Write the latest actual and linearly predicted test prices, in time order, for a chart."""
     train, test = split(examples(read_model_rows(spark, location)))
     series = checkpointed(latest_stretch(prediction_series(fit_linear(train), test), offset))
-    write_in_order(series, series_folder, ["row_no"])
+    write_in_order(series, series_folder, ["row_no"], mode)
     return series
 
 

@@ -1,15 +1,14 @@
 """The jobs that turn raw deliveries into the inputs of the market jobs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, HOUR, MINUTE
 from tickloom.operators.rates import plausible, repeat_over
-from tickloom.sinks.csv import write_dataset
-from tickloom.sinks.parquet import replace_table
+from tickloom.sinks.csv import write_dataset, write_repeated_quotes
+from tickloom.sinks.log import log_rows
+from tickloom.sinks.parquet import write_table
 from tickloom.sources.downloads import (
     rate_points,
     read_rate_documents,
@@ -22,16 +21,18 @@ from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_ticks
 from tickloom.sources.vendor import convert_exports, read_vendor_exports
 from tickloom.workspace import checkpointed
 
-log = logging.getLogger(__name__)
-
 
 def run_tick_load(
-    spark: SparkSession, location: str, table_folder: str, quarantine_folder: str
+    spark: SparkSession,
+    location: str,
+    table_folder: str,
+    quarantine_folder: str,
+    mode: str = "error",
 ) -> DataFrame:
-    """Replace ``table_folder`` by the typed good lines of the trade files, and return that table."""
+    """Write the good lines of the trade files as one typed table, and return that table."""
     lines = read_tick_lines(spark, location)
-    replace_table(bad_lines(lines), quarantine_folder)
-    return replace_table(typed_ticks(lines), table_folder)
+    write_table(bad_lines(lines), quarantine_folder, mode)
+    return write_table(typed_ticks(lines), table_folder, mode)
 
 
 def run_vendor_merge(
@@ -60,11 +61,11 @@ def run_vendor_merge(
 def read_daily_quotes(spark: SparkSession, location: str, report_folder: str) -> DataFrame:
     """The timed points of rate documents as ``(document_id, point_no, epoch_s, pair, ratio)``.
 
-    The documents that cannot be read are listed in ``report_folder``.
+    The documents that cannot be read are logged in ``report_folder``.
     """
     points = checkpointed(rate_points(read_rate_documents(spark, location)))
     unreadable = points.where(~F.col("readable")).select("document_id", "pair", "fetched_at")
-    _report(unreadable, report_folder, "rate documents cannot be read")
+    log_rows(unreadable, report_folder, "rate documents cannot be read")
     return points.where(F.col("epoch_ms").isNotNull()).select(
         "document_id", "point_no", floor_div("epoch_ms", 1000).alias("epoch_s"), "pair", "ratio"
     )
@@ -87,21 +88,21 @@ def run_hourly_rates_to_minutes(
     spark: SparkSession, location: str, minute_folder: str, mode: str = "append"
 ) -> DataFrame:
     """Repeat each hourly rate for 60 minutes, adding to one headerless CSV dataset per pair."""
-    minutes = repeat_over(spread(plausible(read_hourly_rates(spark, location))), HOUR, MINUTE)
-    write_dataset(minutes, minute_folder, mode, per="pair")
-    return minutes
+    hourly = spread(plausible(read_hourly_rates(spark, location)))
+    write_repeated_quotes(hourly, HOUR, MINUTE, minute_folder, mode)
+    return repeat_over(hourly, HOUR, MINUTE)
 
 
 def read_flat_series(spark: SparkSession, location: str, report_folder: str) -> DataFrame:
-    """The timed points of the downloads, ``(fetch_id, point_no, data_key, epoch_ms, series_value)``.
+    """The timed points of downloads: ``(fetch_id, point_no, data_key, epoch_ms, series_value)``.
 
-    The window of every failed fetch is listed in ``report_folder``, to be requested again.
+    The window of every failed fetch is logged in ``report_folder``, to be requested again.
     """
     parsed = checkpointed(series_points(read_series_payloads(spark, location)))
     failed = parsed.where(~F.col("readable")).select(
         "fetch_id", "data_key", "window_start_ms", "http_status"
     )
-    _report(failed, report_folder, "series fetches failed")
+    log_rows(failed, report_folder, "series fetches failed")
     return parsed.where(F.col("epoch_ms").isNotNull()).select(
         "fetch_id", "point_no", "data_key", "epoch_ms", "series_value"
     )
@@ -115,10 +116,3 @@ def run_series_flatten(
     lines = points.select("data_key", "epoch_ms", "series_value")
     write_dataset(lines, series_folder, "overwrite", per="data_key")
     return points
-
-
-def _report(rows: DataFrame, folder: str, what: str) -> None:
-    """Write a list of troubles as a JSON Lines log, since it can be long, and log its length."""
-    rows.hint("rebalance").write.json(folder, mode="overwrite", ignoreNullFields=False)
-    if count := rows.count():
-        log.warning("%d %s; they are listed in %s", count, what, folder)

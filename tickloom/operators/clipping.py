@@ -5,10 +5,11 @@ then clipped to the end inside one task. A crowded hour never goes to one task:
 is an aggregate and a join that all tasks share.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import HOUR
@@ -46,55 +47,36 @@ def clipped_means(trades: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
     )
 
 
-def _statistics(per_hour: Callable[[Column], Column]) -> dict[str, Column]:
-    """What a clip must know of an hour's kept prices. ``per_hour`` applies each aggregate."""
-    n, price = F.col("n"), F.col("price")
-    n_kept = per_hour(F.sum(n))
-    mean = per_hour(F.sum(n * price)) / n_kept
-    variance = per_hour(F.sum(n * price * price)) / n_kept - mean * mean
-    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    return {
-        "n_kept": n_kept,
-        "low": per_hour(F.min(price)),
-        "high": per_hour(F.max(price)),
-        "mean": mean,
-        "allowed": F.greatest(ALLOWED_DEVIATIONS * deviation, ALLOWED_SHARE_OF_MEAN * mean),
-    }
-
-
-def _is_far(price: str) -> Column:
-    return F.abs(F.col(price) - F.col("mean")) > F.col("allowed") * _TIE_MARGIN
-
-
-def _drops_any() -> Column:
-    return _is_far("low") | _is_far("high")
-
-
 def _clip_in_tasks(prices: DataFrame, max_clips: int) -> DataFrame:
-    """All clips as windows over the same partitioning: one shuffle and one sort."""
-    hour = Window.partitionBy(_KEYS)
-    statistics = _statistics(lambda aggregate: aggregate.over(hour))
-    is_near = ~_is_far("price")
-    n_clips = (F.col("n_clips") + _drops_any().cast("int")).alias("n_clips")
-    kept = prices.withColumns({"n_trades": F.sum("n").over(hour), "n_clips": F.lit(0)})
-    for _ in range(max_clips):
-        kept = kept.withColumns(statistics).where(is_near)
-        kept = kept.select(*prices.columns, "n_trades", n_clips)
-    return kept.groupBy(*_KEYS, "n_trades", "n_clips").agg(
-        F.sum("n").alias("n_kept"),
-        (F.sum(F.col("n") * F.col("price")) / F.sum("n")).alias("price"),
-    )
+    """All clips of an hour at once, on its at most ``MAX_PRICES_PER_TASK`` prices."""
+
+    def clip(key: tuple[pa.Scalar, pa.Scalar], hour: pa.Table) -> pa.Table:
+        price, n = hour["price"].to_numpy(), hour["n"].to_numpy()
+        n_trades = n.sum()
+        for n_clips in range(max_clips + 1):
+            mean = np.average(price, weights=n)
+            deviation = np.sqrt(np.average((price - mean) ** 2, weights=n))
+            allowed = max(ALLOWED_DEVIATIONS * deviation, ALLOWED_SHARE_OF_MEAN * mean)
+            far = np.abs(price - mean) > allowed * _TIE_MARGIN
+            if n_clips == max_clips or not far.any():
+                break
+            price, n = price[~far], n[~far]
+        values = (*key, n_trades, n.sum(), np.int32(n_clips), mean)
+        names = [*_KEYS, "n_trades", "n_kept", "n_clips", "price"]
+        return pa.table([[value] for value in values], names)
+
+    schema = "currency string, hour long, n_trades long, n_kept long, n_clips int, price double"
+    return prices.groupBy(_KEYS).applyInArrow(clip, schema)
 
 
 def _clip_across_tasks(prices: DataFrame, max_clips: int) -> DataFrame:
     """One job per clip, over the hours that have not settled. Only their statistics are stored."""
-    statistics = [value.alias(name) for name, value in _statistics(lambda total: total).items()]
     still_kept = F.col("price").between(F.col("low"), F.col("high")) & ~_is_far("price")
     kept, stages = prices, []
     for n_clips in range(max_clips + 1):
-        stage = checkpointed(kept.groupBy(_KEYS).agg(*statistics))
+        stage = checkpointed(_statistics(kept))
         stages.append(stage.withColumn("n_clips", F.lit(n_clips)))
-        unsettled = stage.where(_drops_any())
+        unsettled = stage.where(_is_far("low") | _is_far("high"))
         if not (n_unsettled := unsettled.count()):
             break
         kept = prices.join(sized_for_join(unsettled, n_unsettled), _KEYS).where(still_kept)
@@ -108,3 +90,22 @@ def _clip_across_tasks(prices: DataFrame, max_clips: int) -> DataFrame:
             F.max_by("mean", "n_clips").alias("price"),
         )
     )
+
+
+def _statistics(prices: DataFrame) -> DataFrame:
+    """What a clip must know of each hour's kept prices."""
+    n, price = F.col("n"), F.col("price")
+    mean = F.sum(n * price) / F.sum(n)
+    variance = F.sum(n * price * price) / F.sum(n) - mean * mean
+    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
+    return prices.groupBy(_KEYS).agg(
+        F.sum(n).alias("n_kept"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+        mean.alias("mean"),
+        F.greatest(ALLOWED_DEVIATIONS * deviation, ALLOWED_SHARE_OF_MEAN * mean).alias("allowed"),
+    )
+
+
+def _is_far(price: str) -> Column:
+    return F.abs(F.col(price) - F.col("mean")) > F.col("allowed") * _TIE_MARGIN

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from tickloom.currencies import BASE_CURRENCY, CURRENCIES, FOREIGN_CURRENCIES
 from tickloom.functions.time import DAY, HOUR, MINUTE, Grain, date_of, hour_label, month_label
-from tickloom.operators.rates import currency_quotes, finite_quotes, held_rates, mean_rates
+from tickloom.operators.joins import sized_for_join
+from tickloom.operators.rates import (
+    currency_quotes,
+    finite_quotes,
+    held_rates,
+    mean_rates,
+    rate_totals,
+)
 from tickloom.operators.trades import blendable, bucket_totals, positive, trade_size
+from tickloom.workspace import checkpointed
 
 MissingRate = Literal["zero", "drop"]
 
@@ -104,25 +112,43 @@ def price_per_quote(totals: DataFrame, quotes: DataFrame) -> DataFrame:
     Where providers disagree this shows each price that the hour could have. The rows multiply
     with the quotes of an hour; :func:`trade_legs` averages them instead and gives one row.
     """
-    hours = totals.groupBy("hour").agg(
-        F.sum("n_trades").alias("n_trades"),
-        *(
-            F.sum(F.when(F.col("currency") == code, F.col("price_sum"))).alias(code)
-            for code in CURRENCIES
-        ),
+    legs = totals.join(rate_totals(quotes, HOUR), ["currency", "hour"], "left")
+    is_base = F.col("currency") == BASE_CURRENCY
+    hours = checkpointed(
+        legs.groupBy("hour").agg(
+            F.sum("n_trades").alias("n_trades"),
+            _sum_or_zero(F.when(is_base, F.col("price_sum"))).alias("usd_sum"),
+            *(_quoted_sum(code).alias(code) for code in FOREIGN_CURRENCIES),
+        )
     )
-    usd_sum = F.coalesce(BASE_CURRENCY, F.lit(0.0))
+    n_hours = hours.count()
+    prices = hours.select("hour", "n_trades", "usd_sum")
+    # Every hour has a choice in each currency, so these are inner joins. Unlike outer joins, they
+    # let Spark split an hour with very many quotes among tasks, whichever side they are on.
     for code in FOREIGN_CURRENCIES:
-        own_quotes = (
-            finite_quotes(quotes)
-            .where(F.col("currency") == code)
-            .select(HOUR.of_epoch("epoch_s"), "ratio")
-            .toDF(f"{code}_hour", f"{code}_ratio")
+        choices = _converted_per_quote(hours, n_hours, quotes, code)
+        prices = prices.join(choices, "hour").select(
+            "hour", "n_trades", (F.col("usd_sum") + F.col("converted")).alias("usd_sum")
         )
-        applies = (F.col("hour") == F.col(f"{code}_hour")) & F.col(code).isNotNull()
-        hours = hours.join(own_quotes, applies, "left")
-        usd_sum += F.coalesce(F.col(code) * F.col(f"{code}_ratio"), F.lit(0.0))
-    return hours.select("hour", (usd_sum / F.col("n_trades")).alias("price"))
+    return prices.select("hour", blended_price())
+
+
+def _quoted_sum(code: str) -> Column:
+    """Aggregate: the price sum of a currency's leg; null without trades or without quotes."""
+    return F.sum(F.when((F.col("currency") == code) & (F.col("n_rates") > 0), F.col("price_sum")))
+
+
+def _converted_per_quote(hours: DataFrame, n_hours: int, quotes: DataFrame, code: str) -> DataFrame:
+    """``(hour, converted)``: the column ``code`` at each of the hour's quotes, or else one 0."""
+    sums = sized_for_join(hours.select("hour", code).dropna(), n_hours)
+    converted = (
+        finite_quotes(quotes)
+        .where(F.col("currency") == code)
+        .select(HOUR.of_epoch("epoch_s"), "ratio")
+        .join(sums, "hour")
+        .select("hour", (F.col(code) * F.col("ratio")).alias("converted"))
+    )
+    return converted.union(hours.where(F.col(code).isNull()).select("hour", F.lit(0.0)))
 
 
 def volume_weighted_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:

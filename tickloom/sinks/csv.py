@@ -1,10 +1,15 @@
-"""CSV output in the forms that other jobs and tools read."""
+"""CSV output in the forms that other jobs and tools read. ``mode`` is one of Spark's save modes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.time import Grain
 
 _OPTIONS = {"timeZone": "UTC", "escape": '"'}
+# With this option, overwriting replaces only the subfolders that there are new rows for.
+_PER_SUBFOLDER = {"partitionOverwriteMode": "dynamic"}
 
 
 def write_result(rows: DataFrame, folder: str, files: int, mode: str = "append") -> None:
@@ -15,23 +20,36 @@ def write_result(rows: DataFrame, folder: str, files: int, mode: str = "append")
 def write_dataset(
     rows: DataFrame, folder: str, mode: str, *, per: str | None = None, header: bool = False
 ) -> None:
-    """Write one CSV dataset, or one in a subfolder ``<per>=<value>`` for each value.
-
-    With ``per``, overwriting replaces only the subfolders that ``rows`` has data for.
-    """
+    """Write one CSV dataset, or one in a subfolder ``<per>=<value>`` for each value."""
     writer = rows.write.options(**_OPTIONS)
     if per:
-        writer = writer.partitionBy(per).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(per).options(**_PER_SUBFOLDER)
     writer.csv(folder, mode=mode, header=header)
 
 
+def write_repeated_quotes(
+    quotes: DataFrame, coarse: Grain, fine: Grain, folder: str, mode: str
+) -> None:
+    """Write headerless ``epoch_s,ratio`` lines per pair, each quote at every ``fine`` step.
+
+    A quote stays one row, a block of lines, up to the file. The writer sorts its rows by pair, so
+    this is several times faster than repeating the rows first.
+    """
+    start = F.col("epoch_s")
+    times = F.sequence(start, start + coarse.seconds - 1, F.lit(fine.seconds)).cast("array<string>")
+    line_end = F.concat_ws("", F.lit(","), "ratio")
+    all_but_last_end = F.call_function("array_join", times, F.concat(line_end, F.lit("\n")))
+    blocks = quotes.select("pair", F.concat(all_but_last_end, line_end))
+    blocks.write.partitionBy("pair").options(**_PER_SUBFOLDER).mode(mode).text(folder)
+
+
 def write_in_order(
-    rows: DataFrame, folder: str, order: Sequence[str], per: str | None = None
+    rows: DataFrame, folder: str, order: Sequence[str], mode: str, per: str | None = None
 ) -> None:
-    """Replace ``folder`` by CSV files with a header that, taken by name, are sorted by ``order``.
+    """Write CSV files with a header that, taken by name, are sorted by ``order``.
 
     With ``per``, each value gets such a series of files in a subfolder ``<per>=<value>``.
     """
     groups = [per] if per else []
     writer = rows.orderBy(*groups, *order).write.options(**_OPTIONS).partitionBy(*groups)
-    writer.csv(folder, mode="overwrite", header=True)
+    writer.csv(folder, mode=mode, header=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 
-def replace_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the table in ``folder`` by ``rows``, and return it as read from there."""
-    rows.write.parquet(folder, mode="overwrite")
+def write_table(rows: DataFrame, folder: str, mode: str = "error") -> DataFrame:
+    """Write ``rows`` to ``folder`` in one of Spark's save modes; return the table from there."""
+    rows.write.parquet(folder, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

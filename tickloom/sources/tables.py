@@ -60,11 +60,15 @@ def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
 def stream_landed(
     spark: SparkSession, location: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet file or folder at ``location`` as a stream with the schema of ``table``."""
+    """Follow a landed table, or a folder of Parquet files, as a stream of ``table`` rows."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
+    if not is_landed(location):
+        return reader.parquet(location)
+    # A landed table may be one file, which the file source takes only through a name pattern.
+    # A pattern that matches nothing is no error to it, so a batch read checks the path first.
+    read_landed(spark, location, table)
     parent, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 

@@ -24,6 +24,11 @@ TICK_FILE_PATTERN = "*{" + ",".join(CURRENCIES) + "}" + FILE_SUFFIX
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_text", "reason")
 
+# Gzip cannot be split. One task unpacks a file larger than this, but all tasks parse it.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+_FIRST_ID_OF_LARGE_FILES = 1 << 62
+_LINE_BLOCK_BITS = 16
+
 # Nearly all fields look like this, and are in range by their number of digits alone.
 _PLAIN_TIME = r"[0-9]{1,10}+(?:\.[0-9]*+)?"
 _PLAIN_MEASURE = r"-?[0-9]{1,38}+(?:\.[0-9]*+)?"
@@ -36,7 +41,10 @@ def read_tick_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if is_landed(location):
         return read_landed(spark, location, "tick_lines")
-    return with_line_ids(_named_lines(spark.read.text(location)))
+    small, large = map(with_line_ids, _small_and_large_files(spark.read.text(location)))
+    large = large.withColumn("line_id", F.col("line_id") + _FIRST_ID_OF_LARGE_FILES)
+    # Neighbouring lines stay together, so a task still sees few minutes and can add them up.
+    return small.union(large.repartition(F.shiftright("line_id", _LINE_BLOCK_BITS)))
 
 
 def stream_tick_lines(
@@ -47,11 +55,15 @@ def stream_tick_lines(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(f"{folder}/{TICK_FILE_PATTERN}"))
+    small, large = _small_and_large_files(reader.text(f"{folder}/{TICK_FILE_PATTERN}"))
+    return small.union(large.hint("rebalance"))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(delivered_name().alias("file_name"), F.col("value").alias("line_text"))
+def _small_and_large_files(text: DataFrame) -> list[DataFrame]:
+    """Named lines from two scans. Spark filters by size as it lists, so each file is read once."""
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    columns = delivered_name().alias("file_name"), F.col("value").alias("line_text")
+    return [text.where(wanted).select(*columns) for wanted in (~is_large, is_large)]
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

@@ -1,24 +1,29 @@
 """Jobs that look after the feed itself: landing it, dropping repeats and noticing losses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, date_of
 from tickloom.operators.ordered import last_known
-from tickloom.sources.tables import SCHEMAS
+from tickloom.sinks.parquet import write_table
+from tickloom.sources.tables import SCHEMAS, literal_table
 from tickloom.streaming.base import MergingJob, StreamJob
 from tickloom.workspace import checkpointed
 
 # Sequence numbers that one task puts in order at a time.
 NUMBERS_PER_BLOCK = 1 << 18
-# Sequence numbers of one channel whose trades are stored together.
-NUMBERS_PER_PARTITION = 1 << 24
-# The gaps of all channels are filed in this many partitions.
+# Words of 64 sequence numbers that are stored together.
+WORDS_PER_PARTITION = 1 << 14
+# What is known of the channels is filed in this many groups.
 CHANNEL_GROUPS = 8
 
 
+def _channel_group() -> Column:
+    return F.pmod(F.xxhash64("channel_id"), F.lit(CHANNEL_GROUPS))
+
+
 class FeedLanding(StreamJob):
     """Lands every message of every kind, unchanged, in one Parquet folder per day of receipt.
 
@@ -38,37 +43,60 @@ class FeedLanding(StreamJob):
 
 
 class TradeDedup(MergingJob):
-    """Keeps the first trade message of each channel and sequence number, and drops all repeats."""
+    """Appends the first trade message of each channel and sequence number to ``<folder>/trades``.
+
+    Repeats are recognised for ever without reading old trades: the job's table has one bit for
+    each number that it has passed on, in words of 64.
+    """
 
-    _KEYS = ["channel_id", "seq_no"]
     _VALUES = ("msg_id", "currency", "ts", "price", "amount")
+    _TRADES_SCHEMA = (
+        "channel_id bigint, seq_no bigint, msg_id bigint, currency string, ts timestamp, "
+        "price double, amount double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = (
-            "channel_id bigint, seq_no bigint, msg_id bigint, currency string, ts timestamp, "
-            "price double, amount double"
-        )
-        # A channel's recent numbers lie together, so a batch is checked against few partitions.
-        stretch = F.xxhash64("channel_id", floor_div("seq_no", NUMBERS_PER_PARTITION))
-        super().__init__(spark, folder, schema, stretch)
+        partition = floor_div("word", WORDS_PER_PARTITION) * CHANNEL_GROUPS + _channel_group()
+        super().__init__(spark, folder, "channel_id bigint, word bigint, seen bigint", partition)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's first message of each trade that the table does not have."""
+        """Write the batch's new trades, which a replay writes anew, and then mark them as seen."""
         first = F.min(F.struct("received_at", *self._VALUES))
         trades = (
             batch.where((F.col("kind") == "trade") & F.col("seq_no").isNotNull())
-            .groupBy(self._KEYS)
+            .groupBy("channel_id", "seq_no")
             .agg(*(first[name].alias(name) for name in self._VALUES))
+            .withColumn("word", F.shiftright("seq_no", 6))
         )
+        bit = F.col("seq_no").bitwiseAND(63).cast("int")
         if not self.table.is_empty:
             trades = checkpointed(trades)
-            stored = self.table.read(self.table.partitions_of(trades))
-            trades = trades.join(stored, self._KEYS, "left_anti")
-        self.table.write(trades, batch_id=batch_id)
+            words = self.table.read(self.table.partitions_of(trades))
+            trades = trades.join(words, ["channel_id", "word"], "left").where(
+                F.col("seen").isNull() | (F.getbit("seen", bit) == 0)
+            )
+        new_trades = write_table(
+            trades.select("channel_id", "seq_no", *self._VALUES),
+            f"{self.folder}/trades/batch={batch_id}",
+            mode="overwrite",
+        )
+        marks = new_trades.select(
+            "channel_id",
+            F.shiftright("seq_no", 6).alias("word"),
+            F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("seen"),
+        )
+        self.table.upsert(self._unite(marks), self._unite, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Each trade once."""
-        return self.table.read()
+        if self.table.is_empty:
+            return literal_table(self.spark, [], self._TRADES_SCHEMA)
+        trades = self.spark.read.schema(self._TRADES_SCHEMA).parquet(f"{self.folder}/trades")
+        return trades.drop("batch")
+
+    @staticmethod
+    def _unite(words: DataFrame) -> DataFrame:
+        return words.groupBy("channel_id", "word").agg(F.bit_or("seen").alias("seen"))
 
 
 class SequenceGaps(MergingJob):
@@ -80,8 +108,7 @@ class SequenceGaps(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "channel_id bigint, first_missing bigint, run_start bigint, run_end bigint"
-        channel_group = F.pmod(F.xxhash64("channel_id"), F.lit(CHANNEL_GROUPS))
-        super().__init__(spark, folder, schema, channel_group)
+        super().__init__(spark, folder, schema, _channel_group())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Fuse the batch's numbers with the stored runs of their channels."""
