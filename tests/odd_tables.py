@@ -7,6 +7,7 @@ from short lists, so that ties, repeats and border cases come up again and again
 import json
 import random
 from datetime import date, timedelta
+from itertools import product
 from math import inf, nan
 
 from tests.rows import at
@@ -25,6 +26,15 @@ BAD_FIELDS = ["", " ", "NaN", "Infinity", "1.5f", "0x10", "1e39", "1..2", "١٢"
 RARE_NUMBERS = [" 7.25 ", "+3", "-2.5", "0", ".5", "5.", "5.58e-02", "1E3", "1e-60", "16777217"]
 RARE_TIMES = ["-1", "1e10", "9999999999.5", "1519855200000", " 1.5198552e9 ", "0", "-0"]
 BAD_LINES = ["", "   ", ",,", "timestamp,price,amount", "1,2", "1,2,3,4", "1,2,3,", "1,2,3\n"]
+DAMAGED_LINES = [
+    "1519855200,$640,1",
+    "1519855200250,¤640,1,sell",
+    "1519855200,640,1,sold",
+    "1519855200,640.0000000000,0.100000000000" * 3,
+    "1519855200,640,1" * 2 + "1519855200,640",
+    "1519855200,640,1519855200,640,1",
+    "1519855200,640,1" + "1519855200,NaN,1",
+]
 
 RARE_ISO_TIMES = [
     None,
@@ -143,6 +153,8 @@ def _tick_lines(draw: _Draw) -> list:
     rows = [(line_id, draw.choice(files), line()) for line_id in sorted(ids)]
     rows.append((2**63 - 1, "cleanUSD.csv.gz", f"{START},640,1"))
     draw.shuffle(rows)
+    damaged = product(["alderUSD.csv.gz", "alderEUR.csv.gz"], DAMAGED_LINES)
+    rows += [(line_id, *line) for line_id, line in enumerate(damaged, start=1_000)]
     return rows
 
 

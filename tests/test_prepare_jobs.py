@@ -20,8 +20,10 @@ def run_job(spark, tmp_path):
 
 def test_a_schema_is_a_time_and_one_float_per_measure(spark):
     measures = ["bid", "ask", "size"]
-    assert series_schema(measures).simpleString() == "struct<time:double,bid:float,ask:float,size:float>"
-    lines = frame(spark, "tick_lines", [(1, "aUSD.csv.gz", "5,1,2,3"), (2, "aUSD.csv.gz", "5,1,,3")])
+    schema = series_schema(measures).simpleString()
+    assert schema == "struct<time:double,bid:float,ask:float,size:float>"
+    rows = [(1, "aUSD.csv.gz", "5,1,2,3"), (2, "aUSD.csv.gz", "5,1,,3")]
+    lines = frame(spark, "tick_lines", rows)
     assert_rows(typed_ticks(lines, measures), [(1, "a", "USD", 5, 1.0, 2.0, 3.0)])
     assert_rows(bad_lines(lines, measures).select("line_id", "reason"), [(2, "bad_ask")])
 
@@ -52,6 +54,33 @@ def test_trade_files_are_loaded_and_validated(
     )
 
 
+def test_quarantined_lines_are_repaired_into_trade_files(spark, run_job, tmp_path):
+    recoverable = ["1519257600250,€7.5,1,sell", "1519257601,8.0000000000,21519257602,9,3"]
+    doubtful = ["1519257603,$7.5,1", "1519257604,8,11519257605,NaN,1", "1519257606,8"]
+    write_lines(tmp_path / "in" / "alderEUR.csv.gz", ["1519257600,7,1", *recoverable, *doubtful])
+    run_job("load-ticks", "in", "ticks", "quarantine")
+    run_job("repair-lines", "quarantine", "repaired")
+    run_job("load-ticks", "repaired/*EUR.csv.gz", "recovered", "still bad")
+    trades = [(1519257600, 7.5, 1), (1519257601, 8, 2), (1519257602, 9, 3)]
+    recovered = spark.read.parquet(str(tmp_path / "recovered")).drop("line_id")
+    assert_rows(recovered, [("alder", "EUR", *trade) for trade in trades])
+    assert spark.read.parquet(str(tmp_path / "still bad")).isEmpty()
+
+
+def test_overlapping_exports_keep_equal_fills_but_not_repeats(spark, tmp_path):
+    def export(name, *seconds):
+        lines = [f"1970-01-01 00:00:0{second},8,1" for second in seconds]
+        write_lines(tmp_path / name, ["timestamp,price,amount", *lines])
+
+    export("raw1.csv", 1, 1, 2, 3)
+    export("raw2.csv", 2, 3, 3, 4)
+    export("raw-last.csv", 4, 5)
+    paths = (str(tmp_path / name) for name in ("raw*.csv", "cedarUSD.csv.gz", "reports"))
+    main(["merge-vendor", *paths, "--drop-overlaps"], spark)
+    merged = dataset_lines(tmp_path / "cedarUSD.csv.gz")
+    assert sorted(merged) == [f"{second},8,1" for second in (1, 1, 2, 3, 3, 4, 5)]
+
+
 def test_vendor_exports_are_read_by_header_and_appended(spark, run_job, tmp_path):
     exports = {
         "raw1.csv": ["timestamp,price,amount", "2018-02-22T00:00:00.250Z,7.50,-1", "2018-02-30,1,1"],

@@ -18,15 +18,10 @@ from tickloom.plans import streams
 from tickloom.sources import ticks
 from tickloom.sources.tables import load, load_all, stream_landed, table_path
 from tickloom.sources.ticks import stream_tick_lines
+from tickloom.streaming.closed import ClosedMinutes, PriceSwings
 from tickloom.streaming.market import LiveMarketTable, PriceScoring, TradeConversion
 from tickloom.streaming.messages import FeedLanding, SequenceGaps, TradeDedup
-from tickloom.streaming.totals import (
-    ClosedMinutes,
-    LatestPrices,
-    MinuteTotals,
-    SlidingVwap,
-    TickFileIngest,
-)
+from tickloom.streaming.totals import LatestPrices, MinuteTotals, SlidingVwap, TickFileIngest
 
 
 class Deliveries:
@@ -105,8 +100,9 @@ def test_scoring_goes_on_with_the_saved_model(spark, odd_dir, feed, folder):
     [
         (FeedLanding, streams.STREAM_FEED_LANDING_SQL),
         (ClosedMinutes, streams.STREAM_CLOSED_MINUTES_SQL),
+        (PriceSwings, streams.STREAM_PRICE_SWINGS_SQL),
     ],
-    ids=["landing", "closed minutes"],
+    ids=["landing", "closed minutes", "swings"],
 )
 def test_an_appending_job_survives_a_replay(spark, odd_dir, feed, folder, tmp_path, job, statement):
     feed.deliver(0, 1)

@@ -10,7 +10,7 @@ from tests.rows import frame
 from tickloom.models import network, neural
 from tickloom.models.features import examples, split
 from tickloom.models.neural import Training, fit_neural
-from tickloom.models.tree import fit_tree
+from tickloom.models.tree import fit_tree, histogram
 from tickloom.plans import models, sql
 from tickloom.sources.tables import load
 
@@ -57,6 +57,12 @@ def test_a_leaf_predicts_the_mean_price_of_its_training_rows(train_and_test, max
     np.testing.assert_allclose(leaves["predicted"], leaves["avg(price)"], rtol=1e-9)
 
 
+def test_the_bins_do_not_depend_on_how_the_rows_are_partitioned(train_and_test):
+    train, _ = train_and_test
+    one, many = (histogram(train.repartition(n)).binning.stages[0] for n in (1, 13))
+    assert one.getSplitsArray() == many.getSplitsArray()
+
+
 def test_the_first_split_is_the_one_that_lowers_the_error_most(spark):
     rows = [(n, 60 * n, float(n % 4), 1e9, 100.0 * (n % 4 == 3) + n % 2) for n in range(40)]
     table = frame(spark, EXAMPLE_SCHEMA, rows)

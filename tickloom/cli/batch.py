@@ -169,10 +169,25 @@ def load_ticks(spark: SparkSession, args: Namespace) -> None:
     prepare.run_tick_load(spark, args.files, args.result, args.reports, args.mode)
 
 
-@commands(_EXPORTS, arg("dataset", "trade dataset, as <venue>USD.csv.gz"), _REPORTS, _APPEND)
+@commands(arg("quarantine", "folder of quarantined trade lines"), _RESULT, _CREATE)
+def repair_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recover trades from quarantined lines, as trade files, and count them by fault."""
+    repaired = prepare.run_line_repair(spark.read.parquet(args.quarantine), args.result, args.mode)
+    return repaired.groupBy("reason").count()
+
+
+@commands(
+    _EXPORTS,
+    arg("dataset", "trade dataset, as <venue>USD.csv.gz"),
+    _REPORTS,
+    _APPEND,
+    arg("--drop-overlaps", "add a trade once if several exports have it", action="store_true"),
+)
 def merge_vendor(spark: SparkSession, args: Namespace) -> None:
     """Merge a venue's CSV exports into one trade dataset."""
-    prepare.run_vendor_merge(spark, args.exports, args.dataset, args.reports, args.mode)
+    prepare.run_vendor_merge(
+        spark, args.exports, args.dataset, args.reports, args.mode, drop_overlaps=args.drop_overlaps
+    )
 
 
 @commands(_DOCUMENTS, _RESULT, _REPORTS)

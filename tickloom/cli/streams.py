@@ -8,7 +8,7 @@ from tickloom.cli.commands import Commands, arg
 from tickloom.models.linear import LinearModel
 from tickloom.sources.tables import read_landed, stream_landed
 from tickloom.sources.ticks import stream_tick_lines
-from tickloom.streaming import market, messages, totals
+from tickloom.streaming import closed, market, messages, totals
 from tickloom.streaming.base import StreamJob
 
 commands = Commands()
@@ -18,7 +18,8 @@ FEED_JOBS = {
     "dedup": messages.TradeDedup,
     "gaps": messages.SequenceGaps,
     "totals": totals.MinuteTotals,
-    "closed-minutes": totals.ClosedMinutes,
+    "closed-minutes": closed.ClosedMinutes,
+    "swings": closed.PriceSwings,
     "vwap": totals.SlidingVwap,
     "ticker": totals.LatestPrices,
 }

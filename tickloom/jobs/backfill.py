@@ -37,7 +37,7 @@ class PriceBackfill:
         dates_per_step: int = DATES_PER_STEP,
         max_steps: int | None = None,
     ) -> None:
-        """Write the unfinished dates, oldest first, and stop after ``max_steps`` if that is given."""
+        """Write the unfinished dates, oldest first, in at most ``max_steps`` if that is given."""
         for days in islice(batched(self._pending_days(trades), dates_per_step), max_steps):
             self._write_days(trades, quotes, days)
 

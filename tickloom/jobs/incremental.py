@@ -66,7 +66,8 @@ class TradeArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['trades']}, n_copies bigint"
-        self.table = StoredTable(spark, path, schema, floor_div("trade_id", TRADE_IDS_PER_PARTITION))
+        partition = floor_div("trade_id", TRADE_IDS_PER_PARTITION)
+        self.table = StoredTable(spark, path, schema, partition)
 
     def merge(self, trades: DataFrame) -> None:
         """Add the daily loads (``loaded_on``) that the archive does not hold yet."""

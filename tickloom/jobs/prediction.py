@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import parse_minute_label
-from tickloom.models.base import PriceModel, predict, prediction_series
-from tickloom.models.evaluation import CHART_OFFSET, latest_stretch, predictions_by_model
+from tickloom.models.base import PriceModel, predict, prediction_series, predictions_by_model
+from tickloom.models.evaluation import CHART_OFFSET, latest_stretch
 from tickloom.models.features import LABEL, example_time, examples, split, unpriced, unusable
 from tickloom.models.linear import fit_linear
 from tickloom.models.neural import Training, fit_neural
+from tickloom.models.regressors import fit_all
 from tickloom.models.scores import r2, r2_swapped
-from tickloom.models.tree import fit_tree
 from tickloom.operators.ordered import latest_rows
 from tickloom.sinks.csv import write_dataset, write_in_order
 from tickloom.sources.model_input import read_model_rows
 from tickloom.sources.tables import literal_table
-from tickloom.workspace import checkpointed, side_by_side
-
-REGRESSORS = {"linear": fit_linear, "tree": fit_tree, "neural": fit_neural}
+from tickloom.workspace import checkpointed
 
 
 def run_compaction(
@@ -50,8 +48,7 @@ def run_price_prediction(
     rows = read_model_rows(spark, location)
     unusable(rows).write.parquet(f"{output_folder}/unusable", mode=mode)
     train, test = split(checkpointed(examples(rows)))
-    fitted = side_by_side(spark, lambda fit: fit(train), list(REGRESSORS.values()))
-    models = dict(zip(REGRESSORS, fitted, strict=True))
+    models = fit_all(train)
     series = checkpointed(
         predictions_by_model(models, test, "model_name").select(
             "model_name", "row_id", example_time(), LABEL, "predicted"

@@ -16,9 +16,10 @@ from tickloom.sources.downloads import (
     series_points,
 )
 from tickloom.sources.files import spread
+from tickloom.sources.repair import repaired_lines
 from tickloom.sources.series_files import read_hourly_rates
 from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_ticks
-from tickloom.sources.vendor import convert_exports, read_vendor_exports
+from tickloom.sources.vendor import convert_exports, read_vendor_exports, without_overlaps
 from tickloom.workspace import checkpointed
 
 
@@ -35,17 +36,38 @@ def run_tick_load(
     return write_table(typed_ticks(lines), table_folder, mode)
 
 
+def run_line_repair(quarantine: DataFrame, folder: str, mode: str = "error") -> DataFrame:
+    """Write the trades that quarantined lines still hold as trade datasets, and return them.
+
+    Each dataset in ``folder`` is named after the file that its lines came from, so the folder can
+    be loaded, or watched, like any other folder of trade files.
+    """
+    repaired = checkpointed(repaired_lines(quarantine))
+    lines = repaired.select("file_name", "tick_line").hint("rebalance", "file_name")
+    lines.write.partitionBy("file_name").mode(mode).text(folder, compression="gzip")
+    return repaired
+
+
 def run_vendor_merge(
-    spark: SparkSession, location: str, trade_dataset: str, report_folder: str, mode: str = "append"
+    spark: SparkSession,
+    location: str,
+    trade_dataset: str,
+    report_folder: str,
+    mode: str = "append",
+    *,
+    drop_overlaps: bool = False,
 ) -> DataFrame:
     """Add a venue's exports to ``trade_dataset`` as trade lines, and return the converted records.
 
     Name the dataset like a trade file, ``<venue>USD.csv.gz``, and the minute market job picks it
     up. ``report_folder`` gets the rejected records (``quarantine``) and the number of good and
-    rejected rows of each file (``file_counts``).
+    rejected rows of each file (``file_counts``). With ``drop_overlaps``, a trade that one export
+    repeats from another is added once.
     """
     records = checkpointed(convert_exports(read_vendor_exports(spark, location)))
     good = records.where(F.col("reason").isNull()).select("record_id", "file_no", "tick_line")
+    if drop_overlaps:
+        good = checkpointed(without_overlaps(good))
     rejected = records.where(F.col("reason").isNotNull()).drop("tick_line")
     file_counts = records.groupBy("file_no").agg(
         F.count("*").alias("n_rows"),

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div
-from tickloom.functions.time import DAY, date_of, month_label
-from tickloom.models.base import PriceModel
-from tickloom.models.features import FEATURES, LABEL, TEST_FOLD, fold, split
+from tickloom.functions.time import DAY, month_label
+from tickloom.models.base import predictions_by_model
+from tickloom.models.features import FEATURES, LABEL, TEST_FOLD, example_year, fold, split
 from tickloom.models.linear import LinearModel, moments_by
 from tickloom.models.scores import mae, mse, r2, r2_swapped, rmse, varies
 from tickloom.models.tree import histogram
@@ -27,19 +27,6 @@ MIN_HISTORY_MONTHS = 12
 CHART_OFFSET = 400_000
 
 
-def predictions_by_model(
-    models: Mapping[str | int, PriceModel | None], rows: DataFrame, key: str
-) -> DataFrame:
-    """Each row once per model, with the model's ``key`` and its ``predicted``, in one scan."""
-    scored = rows
-    outputs = [f"_model_{index}" for index in range(len(models))]
-    for output, model in zip(outputs, models.values(), strict=True):
-        unknown = F.lit(None).cast("double")
-        scored = model.predict(scored, output) if model else scored.withColumn(output, unknown)
-    per_model = F.map_from_arrays(F.lit(list(models)), F.array(*outputs))
-    return scored.select(*rows.columns, F.explode(per_model).alias(key, "predicted"))
-
-
 def latest_stretch(series: DataFrame, offset: int = CHART_OFFSET) -> DataFrame:
     """Number a prediction series in time order and skip ``offset`` rows, but at most 4 in 5."""
     skipped = F.least(F.lit(offset), floor_div(4 * F.col("n_rows"), 5))
@@ -60,13 +47,12 @@ def score_daily_mean(examples: DataFrame) -> DataFrame:
 
 def yearly_feature_fits(examples: DataFrame) -> DataFrame:
     """The least-squares line of the price on each feature alone, for every calendar year."""
-    year = F.year(date_of(DAY.of_epoch("epoch_s"))).alias("price_year")
     correlation = F.try_divide(
         F.covar_pop(LABEL, "value"), F.stddev_pop(LABEL) * F.stddev_pop("value")
     )
     bounded = F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))
     return (
-        examples.select(year, LABEL, *FEATURES)
+        examples.select(example_year(), LABEL, *FEATURES)
         .unpivot(["price_year", LABEL], list(FEATURES), "feature", "value")
         .groupBy("price_year", "feature")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
-from tickloom.functions.time import FIVE_MINUTES, parse_minute_label
+from tickloom.functions.time import DAY, FIVE_MINUTES, date_of, parse_minute_label
 
 FEATURES = ("epoch_s", "dominance", "cap")
 LABEL = "price"
@@ -65,3 +65,8 @@ def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def example_time() -> Column:
     """An example's minute as the timestamp ``ts``."""
     return F.timestamp_seconds("epoch_s").alias("ts")
+
+
+def example_year() -> Column:
+    """An example's UTC year as ``price_year``."""
+    return F.year(date_of(DAY.of_epoch("epoch_s"))).alias("price_year")

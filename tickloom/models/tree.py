@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.models.features import FEATURES, LABEL
@@ -22,6 +22,10 @@ from tickloom.workspace import checkpointed
 MAX_DEPTH = 30
 # Bins per feature. Their cube bounds the cells, and so the leaves, for any number of examples.
 BINS = 128
+# Bin edges are found on a grid that tells values apart if they differ by one part in this many.
+_GRID_STEPS = 100_000
+# Spark ML looks for splits in a random sample, unless the cells are at most the square of this.
+_MAX_BINS = math.ceil(BINS ** (len(FEATURES) / 2))
 
 _BIN_COLUMNS = [f"_{name}_bin" for name in FEATURES]
 _VECTOR = "_bins"
@@ -44,7 +48,7 @@ class Histogram:
             weightCol="weight",
             predictionCol="_leaf_mean",
             maxDepth=max_depth,
-            maxBins=BINS,
+            maxBins=_MAX_BINS,
             seed=0,
         )
         return TreeModel(self.binning, learner.fit(self.cells), self.n_train, self.price_range)
@@ -69,27 +73,45 @@ class TreeModel:
 
 def histogram(examples: DataFrame) -> Histogram | None:
     """Bin each feature at its quantiles and merge the examples; ``None`` if there are none."""
-    quantiles = [step / BINS for step in range(1, BINS)]
-    n_train, low, high, *edges = examples.agg(
-        F.count("*"),
-        F.min(LABEL),
-        F.max(LABEL),
-        *(F.percentile_approx(F.col(name).cast("double"), quantiles) for name in FEATURES),
-    ).first()
-    if not n_train:
+    spread = _distributions(examples)
+    if not spread:
         return None
     bins = Bucketizer(
         inputCols=list(FEATURES),
         outputCols=_BIN_COLUMNS,
-        splitsArray=[[-math.inf, *sorted(set(inner)), math.inf] for inner in edges],
+        splitsArray=[[-math.inf, *sorted(set(spread[name].edges)), math.inf] for name in FEATURES],
     )
     vectors = VectorAssembler(inputCols=_BIN_COLUMNS, outputCol=_VECTOR)
     cells = checkpointed(
         bins.transform(examples)
         .groupBy(*(F.col(name).alias(name, metadata={}) for name in _BIN_COLUMNS))
         .agg(F.count("*").alias("weight"), F.avg(LABEL).alias(LABEL))
+        .sortWithinPartitions(_BIN_COLUMNS)
+    )
+    prices, binning = spread[LABEL], PipelineModel([bins, vectors])
+    return Histogram(vectors.transform(cells), binning, prices.n, (prices.low, prices.high))
+
+
+def _distributions(examples: DataFrame) -> dict[str, Row]:
+    """The count, range and quantiles, ``edges``, of each feature and of the price.
+
+    A quantile sketch depends on the order in which tasks finish, and so would the tree. Counts on
+    a fixed, roughly logarithmic grid do not.
+    """
+    quantiles = [step / BINS for step in range(1, BINS)]
+    rows = (
+        examples.unpivot([], [*FEATURES, LABEL], "name", "value")
+        .groupBy("name", F.floor(F.asinh("value") * _GRID_STEPS))
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .groupBy("name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.percentile("low", quantiles, F.col("n")).alias("edges"),
+        )
     )
-    return Histogram(vectors.transform(cells), PipelineModel([bins, vectors]), n_train, (low, high))
+    return {row.name: row for row in rows.collect()}
 
 
 def fit_tree(examples: DataFrame, max_depth: int = MAX_DEPTH) -> TreeModel | None:

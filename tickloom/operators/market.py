@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.time import HOUR, MINUTE, MINUTES_PER_DAY, minute_label
 from tickloom.operators.ordered import last_known
-from tickloom.operators.prices import (
-    MissingRate,
-    blend,
-    blended_price,
-    price_per_quote,
-    trade_legs,
-)
+from tickloom.operators.prices import MissingRate, blend, blended_price, trade_legs
+from tickloom.operators.quote_choices import price_per_quote
 from tickloom.operators.rates import finite_quotes, pair_of, plausible
 from tickloom.operators.trades import NEWEST_TRADES, bucket_totals, newest
 from tickloom.workspace import checkpointed
@@ -25,14 +20,15 @@ from tickloom.workspace import checkpointed
 Spine = Literal["dominance", "price"]
 
 
-def _points(series: DataFrame, measure: str) -> DataFrame:
+def usable_points(series: DataFrame, measure: str) -> DataFrame:
+    """The points of a series that have a time and a finite value."""
     return series.where(F.col("ts").isNotNull() & is_finite(measure)).select("ts", measure)
 
 
 def _both_series(dominance: DataFrame, market_cap: DataFrame) -> DataFrame:
-    """Usable points as ``(ts, pct, cap)``, each row with one of the two, to group in one shuffle."""
-    return _points(dominance, "pct").unionByName(
-        _points(market_cap, "cap"), allowMissingColumns=True
+    """Usable points as ``(ts, pct, cap)``, each with one of the two, to group in one shuffle."""
+    return usable_points(dominance, "pct").unionByName(
+        usable_points(market_cap, "cap"), allowMissingColumns=True
     )
 
 
@@ -76,11 +72,13 @@ def series_minute_means(
 ) -> DataFrame:
     """``(dataset, minute, n_points, mean_value)`` for both rate pairs and both market series."""
     points = finite_quotes(plausible(quotes)).select(
-        F.lower(pair_of()).alias("dataset"), MINUTE.of_epoch("epoch_s"), F.col("ratio").alias("value")
+        F.lower(pair_of()).alias("dataset"),
+        MINUTE.of_epoch("epoch_s"),
+        F.col("ratio").alias("value"),
     )
     for dataset, series, measure in (("dominance", dominance, "pct"), ("cap", market_cap, "cap")):
         points = points.union(
-            _points(series, measure).select(F.lit(dataset), MINUTE.of("ts"), measure)
+            usable_points(series, measure).select(F.lit(dataset), MINUTE.of("ts"), measure)
         )
     return points.groupBy("dataset", "minute").agg(
         F.count("*").alias("n_points"), F.avg("value").alias("mean_value")
@@ -122,9 +120,9 @@ def dense_minute_market(legs: DataFrame, indicators: DataFrame) -> DataFrame:
     )
     if first is None:
         first, last = 0, -1
-    every_minute = own.sparkSession.range(first, last + 1).toDF("minute")
+    minutes = own.join(own.sparkSession.range(first, last + 1).toDF("minute"), "minute", "full")
     return (
-        last_known(own.join(every_minute, "minute", "full"), [], "minute", measures, MINUTES_PER_DAY)
+        last_known(minutes, [], "minute", measures, MINUTES_PER_DAY)
         .where(F.col("minute").between(first, last))
         .select(
             minute_label(),

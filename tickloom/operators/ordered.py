@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div
+from tickloom.functions.time import Grain
 from tickloom.workspace import checkpointed
 
 _START = Window.unboundedPreceding
@@ -68,6 +69,24 @@ def last_known(
     )
 
 
+def silences(rows: DataFrame, key: str, longer_than: Grain) -> DataFrame:
+    """``(<key>, gap_start, gap_end, gap_seconds)`` where a key's times ``ts`` lie far apart.
+
+    Such a silence cannot lie inside one bucket of that length, so only the first and last time of
+    each bucket are put in order: by hour, 8,760 rows per key and year, however many it has.
+    """
+    in_order = Window.partitionBy(key).orderBy(longer_than.name)
+    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (
+        rows.where(F.col("ts").isNotNull())
+        .groupBy(key, longer_than.of("ts"))
+        .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
+        .select(key, F.lag("last_ts").over(in_order).alias("gap_start"), "gap_end")
+        .withColumn("gap_seconds", micros / 1e6)
+        .where(F.col("gap_seconds") > longer_than.seconds)
+    )
+
+
 def trailing_sums(
     rows: DataFrame, keys: Sequence[str], position: str, width: int, sums: Mapping[str, str]
 ) -> DataFrame:
@@ -129,7 +148,10 @@ def smooth_exponentially(
 
 
 def _incoming_levels(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Chain the block summaries of each key into the smoothed value that each block starts from."""
+    """Chain the block summaries of each key into the smoothed value that each block starts from.
+
+    Their number depends on the span of positions alone: at weight 0.1, 554 for a year of minutes.
+    """
     chain = F.array_sort(F.collect_list(F.struct("_block", "first", "own", "decay")))
     blocks = F.col("blocks")
     levels = F.aggregate(

@@ -5,6 +5,7 @@ have been added up, so no single trade ever meets a rate in a join. The three cu
 one long table, which turns what would be a chain of full outer joins into a ``groupBy``.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,16 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.currencies import BASE_CURRENCY, CURRENCIES, FOREIGN_CURRENCIES
 from tickloom.functions.time import DAY, HOUR, MINUTE, Grain, date_of, hour_label, month_label
-from tickloom.operators.joins import sized_for_join
-from tickloom.operators.rates import (
-    currency_quotes,
-    finite_quotes,
-    held_rates,
-    mean_rates,
-    rate_totals,
-)
-from tickloom.operators.trades import blendable, bucket_totals, positive, trade_size
-from tickloom.workspace import checkpointed
+from tickloom.operators.rates import currency_quotes, held_rates, mean_rates, pair_of, plausible
+from tickloom.operators.trades import add_up, blendable, bucket_totals, positive, trade_size
 
 MissingRate = Literal["zero", "drop"]
 
@@ -64,6 +57,63 @@ def blended_price(missing_rate: MissingRate = "zero") -> Column:
     return F.try_divide("usd_sum", counted[missing_rate]).alias("price")
 
 
+def positive_usd_sums(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(minute, <by>, n_trades, usd_sum)`` of the trades whose price and rate are above 0.
+
+    Prices made from these sums can be divided by one another.
+    """
+    totals = bucket_totals(positive(blendable(trades)), by=by)
+    legs = usd_legs(totals, mean_rates(quotes)).where(F.col("ratio") > 0)
+    return add_up(legs.select("minute", *by, "n_trades", "usd_sum"), ["minute", *by])
+
+
+def factor_range() -> list[Column]:
+    """Aggregates: the mean, least and greatest ``factor``, a ratio of two prices or rates."""
+    return [
+        F.avg("factor").alias("mean_factor"),
+        F.min("factor").alias("low_factor"),
+        F.max("factor").alias("high_factor"),
+    ]
+
+
+def blend_with_fallback(legs: DataFrame, hourly_quotes: DataFrame) -> DataFrame:
+    """As :func:`blend`, converting minute legs that have no rate at their hour's mean quote.
+
+    ``n_fallback`` counts the trades converted that way.
+    """
+    hour_rates = mean_rates(hourly_quotes, HOUR).withColumnRenamed("ratio", "hour_ratio")
+    ratio = F.coalesce("ratio", "hour_ratio")
+    falls_back = F.col("ratio").isNull() & ratio.isNotNull()
+    n_trades = F.col("n_trades")
+    return (
+        legs.withColumn("hour", HOUR.of_bucket(MINUTE))
+        .join(hour_rates, ["currency", "hour"], "left")
+        .groupBy("minute")
+        .agg(
+            F.sum(n_trades).alias("n_trades"),
+            _sum_or_zero(F.when(falls_back, n_trades)).alias("n_fallback"),
+            _sum_or_zero(F.when(ratio.isNull(), n_trades)).alias("n_unrated"),
+            _sum_or_zero(F.col("price_sum") * ratio).alias("usd_sum"),
+        )
+    )
+
+
+def provider_differences(minute_quotes: DataFrame, hourly_quotes: DataFrame) -> DataFrame:
+    """Per pair and day, the factors between the hourly quotes and the same hours' minute quotes."""
+    own, other = (
+        mean_rates(quotes.where(F.col("ratio") > 0), HOUR)
+        for quotes in (plausible(minute_quotes), hourly_quotes)
+    )
+    return (
+        own.join(other.withColumnRenamed("ratio", "other_ratio"), ["currency", "hour"])
+        .withColumn("factor", F.col("other_ratio") / F.col("ratio"))
+        .groupBy("currency", DAY.of_bucket(HOUR))
+        .agg(F.count("*").alias("n_hours"), *factor_range())
+        .withColumns({"currency": pair_of(), "day": date_of()})
+        .withColumnsRenamed({"currency": "pair", "day": "rate_date"})
+    )
+
+
 def legs_side_by_side(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each minute's count and USD sum per currency, as columns, and their blended ``price``.
 
@@ -106,51 +156,6 @@ def legs_at_held_rates(trades: DataFrame, quotes: DataFrame, hold: Grain = HOUR)
     )
 
 
-def price_per_quote(totals: DataFrame, quotes: DataFrame) -> DataFrame:
-    """``(hour, price)`` once for every choice of one quote per traded foreign currency.
-
-    Where providers disagree this shows each price that the hour could have. The rows multiply
-    with the quotes of an hour; :func:`trade_legs` averages them instead and gives one row.
-    """
-    legs = totals.join(rate_totals(quotes, HOUR), ["currency", "hour"], "left")
-    is_base = F.col("currency") == BASE_CURRENCY
-    hours = checkpointed(
-        legs.groupBy("hour").agg(
-            F.sum("n_trades").alias("n_trades"),
-            _sum_or_zero(F.when(is_base, F.col("price_sum"))).alias("usd_sum"),
-            *(_quoted_sum(code).alias(code) for code in FOREIGN_CURRENCIES),
-        )
-    )
-    n_hours = hours.count()
-    prices = hours.select("hour", "n_trades", "usd_sum")
-    # Every hour has a choice in each currency, so these are inner joins. Unlike outer joins, they
-    # let Spark split an hour with very many quotes among tasks, whichever side they are on.
-    for code in FOREIGN_CURRENCIES:
-        choices = _converted_per_quote(hours, n_hours, quotes, code)
-        prices = prices.join(choices, "hour").select(
-            "hour", "n_trades", (F.col("usd_sum") + F.col("converted")).alias("usd_sum")
-        )
-    return prices.select("hour", blended_price())
-
-
-def _quoted_sum(code: str) -> Column:
-    """Aggregate: the price sum of a currency's leg; null without trades or without quotes."""
-    return F.sum(F.when((F.col("currency") == code) & (F.col("n_rates") > 0), F.col("price_sum")))
-
-
-def _converted_per_quote(hours: DataFrame, n_hours: int, quotes: DataFrame, code: str) -> DataFrame:
-    """``(hour, converted)``: the column ``code`` at each of the hour's quotes, or else one 0."""
-    sums = sized_for_join(hours.select("hour", code).dropna(), n_hours)
-    converted = (
-        finite_quotes(quotes)
-        .where(F.col("currency") == code)
-        .select(HOUR.of_epoch("epoch_s"), "ratio")
-        .join(sums, "hour")
-        .select("hour", (F.col(code) * F.col("ratio")).alias("converted"))
-    )
-    return converted.union(hours.where(F.col(code).isNull()).select("hour", F.lit(0.0)))
-
-
 def volume_weighted_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """``(minute, n_trades, volume, vwap, mean_price)`` in USD, over trades with size and rate."""
     size = trade_size()

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite
-from tickloom.functions.time import MINUTE, is_epoch_seconds, minute_label
+from tickloom.functions.numbers import floor_div, is_finite
+from tickloom.functions.time import MINUTE, Grain, is_epoch_seconds, minute_label
+from tickloom.operators.market import usable_points
+from tickloom.operators.ordered import silences
 from tickloom.sources.datasets import DATASET_NAMES
 from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY, delivered_points
 from tickloom.sources.files import spread
@@ -15,6 +17,9 @@ DOWNLOAD_START_MS = 1367174820000
 DOWNLOAD_END_MS = 1522954020000
 DOWNLOAD_WINDOW_MS = 86400000
 
+# The series have a point about every five minutes; a single lost one is not worth a request.
+SERIES_GAP = Grain("quarter_hour", 900)
+
 # Runs merge when their ids agree but for this many low bits. Of 64 bits, that leaves 23 for the
 # last merge, so no group has more than 2**23 rows however the ids are spread.
 _ID_BITS_PER_MERGE = (18, 23)
@@ -153,3 +158,19 @@ def download_coverage(
         .fillna(0, ["n_fetches", "n_succeeded"])
         .select(*windows.columns, "n_fetches", "n_succeeded", coverage.alias("coverage"))
     )
+
+
+def series_gaps(
+    dominance: DataFrame, market_cap: DataFrame, longer_than: Grain = SERIES_GAP
+) -> DataFrame:
+    """The stretches without usable points in each series, and the request windows they lie in."""
+
+    def window_of(ts: str) -> Column:
+        number = floor_div(F.unix_millis(ts) - DOWNLOAD_START_MS, DOWNLOAD_WINDOW_MS)
+        return number * DOWNLOAD_WINDOW_MS + DOWNLOAD_START_MS
+
+    shares = usable_points(dominance, "pct").select(F.lit("dominance").alias("dataset"), "ts")
+    caps = usable_points(market_cap, "cap").select(F.lit("cap").alias("dataset"), "ts")
+    return silences(shares.union(caps), "dataset", longer_than).withColumns(
+        {"first_window_ms": window_of("gap_start"), "last_window_ms": window_of("gap_end")}
+    )

@@ -63,7 +63,7 @@ def mean_rates(quotes: DataFrame, grain: Grain = MINUTE) -> DataFrame:
 
 
 def repeat_over(rows: DataFrame, coarse: Grain, fine: Grain) -> DataFrame:
-    """Repeat each row at every ``fine`` step of the ``coarse`` span that starts at its ``epoch_s``.
+    """Repeat each row at every ``fine`` step of the ``coarse`` span from its ``epoch_s`` on.
 
     Times are not aligned and overlapping rows are not merged, so there is no shuffle.
     """
@@ -138,13 +138,13 @@ def rate_gaps(quotes: DataFrame, trades: DataFrame) -> DataFrame:
         )
     )
     # The minutes that look back to the same rated minute are one gap and the minute that ends it.
+    looking_back = last_known(
+        minutes, ["currency"], "minute", ["rated"], MINUTES_PER_DAY, strictly_before=True
+    )
+    unconverted = F.when(F.col("rated").isNull(), F.col("n_trades")).otherwise(0)
     return (
-        last_known(minutes, ["currency"], "minute", ["rated"], MINUTES_PER_DAY, strictly_before=True)
-        .groupBy("currency", (F.col("last_rated") + 1).alias("first_minute"))
-        .agg(
-            F.max("rated").alias("end_minute"),
-            F.sum(F.when(F.col("rated").isNull(), F.col("n_trades")).otherwise(0)).alias("n_trades"),
-        )
+        looking_back.groupBy("currency", (F.col("last_rated") + 1).alias("first_minute"))
+        .agg(F.max("rated").alias("end_minute"), F.sum(unconverted).alias("n_trades"))
         .where(F.col("end_minute") > F.col("first_minute"))
         .select(
             pair_of(),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import is_finite
 from tickloom.functions.time import DAY, HOUR, date_of
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.trades import positive, priced
@@ -56,6 +57,23 @@ def outliers(trades: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
+def implausible_prices(minutes: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The rows of a minute table whose price does not fit their dominance and market cap.
+
+    Dominance times market cap is the value of all coins, and their number hardly changes within a
+    day. So the day's median price per unit of that value gives each row an ``expected_price``.
+    """
+    value, expected = F.col("dominance") * F.col("cap"), F.col("expected_price")
+    rows = minutes.where((value > 0) & is_finite(value)).withColumns(
+        {"day": DAY.of_epoch("epoch_s"), "unit_price": F.col("price") / value}
+    )
+    return (
+        lookup_join(rows, lower_medians(rows, ["day"], "unit_price"), ["day"])
+        .select(*minutes.columns, (F.col("median") * value).alias("expected_price"))
+        .where(F.abs(F.col("price") - expected) > tolerance * F.abs(expected))
+    )
+
+
 def daily_quantiles(trades: DataFrame) -> DataFrame:
     """The sketched median and outer percentiles of the price per currency and day."""
     sketch = F.percentile_approx("price", list(QUANTILES.values()), SKETCH_ACCURACY)

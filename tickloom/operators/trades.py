@@ -55,13 +55,13 @@ def closing_price() -> Column:
     return F.max(_in_trade_order())["price"]
 
 
-def bucket_totals(trades: DataFrame, grain: Grain = MINUTE) -> DataFrame:
-    """``(currency, <grain>, n_trades, price_sum)`` over all venues.
+def bucket_totals(trades: DataFrame, grain: Grain = MINUTE, by: Sequence[str] = ()) -> DataFrame:
+    """``(currency, <grain>, <by>, n_trades, price_sum)``.
 
     This is the only step of the price tables that sees single trades. Each task adds up its own
     trades first, so a busy minute reaches the shuffle as one row per task.
     """
-    return trades.groupBy("currency", grain.of("ts")).agg(
+    return trades.groupBy("currency", grain.of("ts"), *by).agg(
         F.count("*").alias("n_trades"), F.sum("price").alias("price_sum")
     )
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import DAY, FIVE_MINUTES, HOUR, MINUTE, Grain, date_of, minute_label
+from tickloom.operators.ordered import silences
+from tickloom.operators.prices import factor_range, positive_usd_sums
 from tickloom.operators.trades import (
     blendable,
     closing_price,
@@ -109,24 +111,28 @@ def daily_shares(trades: DataFrame) -> DataFrame:
     )
 
 
-def outages(trades: DataFrame, longer_than: Grain = HOUR) -> DataFrame:
-    """The silences between two trades of a venue that last more than ``longer_than``.
+def price_influence(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per day and venue, the factors by which it moves the price of the minutes that it shares.
 
-    Such a silence cannot lie inside one bucket of that length, so only the first and last trade
-    time of each bucket are put in order: 8,760 rows per venue and year, however much it trades.
+    A factor is the minute's USD price over the price that the other venues alone would give.
     """
-    in_order = Window.partitionBy("venue").orderBy(longer_than.name)
-    micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    minute = Window.partitionBy("minute")
+    usd_sum, n_trades = (F.sum(name).over(minute) for name in ("usd_sum", "n_trades"))
+    of_others = F.try_divide(usd_sum - F.col("usd_sum"), n_trades - F.col("n_trades"))
     return (
-        trades.where(F.col("ts").isNotNull())
-        .groupBy("venue", longer_than.of("ts"))
-        .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
-        .select("venue", F.lag("last_ts").over(in_order).alias("gap_start"), "gap_end")
-        .withColumn("gap_seconds", micros / 1e6)
-        .where(F.col("gap_seconds") > longer_than.seconds)
+        positive_usd_sums(trades, quotes, ["venue"])
+        .withColumn("factor", F.try_divide(usd_sum / n_trades, of_others))
+        .where(F.col("factor").isNotNull())
+        .groupBy(date_of(DAY.of_bucket(MINUTE)).alias("trade_date"), "venue")
+        .agg(F.count("*").alias("n_minutes"), *factor_range())
     )
 
 
+def outages(trades: DataFrame, longer_than: Grain = HOUR) -> DataFrame:
+    """The silences between two trades of a venue that last more than ``longer_than``."""
+    return silences(trades, "venue", longer_than)
+
+
 def active_minutes(trades: DataFrame) -> DataFrame:
     """Per venue and currency, the trade count and an estimate of the distinct traded minutes."""
     sketch = F.hll_sketch_agg(MINUTE.of("ts"), _SKETCH_BITS)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.prepare import run_series_flatten, run_tick_load, run_vendor_merge
-from tickloom.operators import quality
+from tickloom.jobs import prepare
+from tickloom.operators import lateness, quality
 from tickloom.plans import sql
 from tickloom.sources.datasets import Datasets
-from tickloom.sources.tables import load, table_path
+from tickloom.sources.tables import load, load_all, table_path
 from tickloom.sources.ticks import bad_lines
+from tickloom.streaming.base import feed_trades
 from tickloom.workspace import scratch_folder
 
 
@@ -15,7 +16,7 @@ def vendor_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A venue's exports merged into one trade file: the line that each good record becomes."""
     folder = scratch_folder(spark, "vendor-merge")
     exports = table_path(data_dir, "vendor_trades")
-    return run_vendor_merge(spark, exports, f"{folder}/vendorUSD.csv.gz", f"{folder}/reports")
+    return prepare.run_vendor_merge(spark, exports, f"{folder}/vendorUSD.csv.gz", folder)
 
 
 VENDOR_FILE_MERGE_SQL = rf"""
@@ -28,11 +29,24 @@ SELECT record_id, file_no,
 FROM vendor"""
 
 
+def vendor_overlap_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A venue's exports merged without the trades that one export repeats from another."""
+    folder = scratch_folder(spark, "vendor-overlaps")
+    exports, dataset = table_path(data_dir, "vendor_trades"), f"{folder}/vendorUSD.csv.gz"
+    return prepare.run_vendor_merge(spark, exports, dataset, folder, drop_overlaps=True)
+
+
+VENDOR_OVERLAP_REMOVAL_SQL = f"""
+SELECT record_id, file_no, tick_line
+FROM (SELECT *, count(*) OVER (PARTITION BY tick_line, file_no) AS n FROM ({VENDOR_FILE_MERGE_SQL}))
+QUALIFY rank() OVER (PARTITION BY tick_line ORDER BY n DESC, file_no) = 1"""
+
+
 def series_download_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every successful download of dominance and market cap, as a flat table."""
     folder = scratch_folder(spark, "flat-series")
     payloads = table_path(data_dir, "series_payloads")
-    return run_series_flatten(spark, payloads, f"{folder}/series", f"{folder}/failed")
+    return prepare.run_series_flatten(spark, payloads, f"{folder}/series", f"{folder}/failed")
 
 
 SERIES_DOWNLOAD_FLATTEN_SQL = f"""
@@ -44,7 +58,7 @@ def tick_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all trade files as one typed table, with the file's venue and currency."""
     folder = scratch_folder(spark, "tick-load")
     lines = table_path(data_dir, "tick_lines")
-    return run_tick_load(spark, lines, f"{folder}/ticks", f"{folder}/quarantine")
+    return prepare.run_tick_load(spark, lines, f"{folder}/ticks", f"{folder}/quarantine")
 
 
 TICK_FILE_LOAD_SQL = f"""
@@ -65,8 +79,48 @@ SELECT line_id, file_name, line_text, reason
 FROM judged_lines WHERE currency IS NOT NULL AND reason IS NOT NULL"""
 
 
+def tick_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that can be recovered beyond doubt from bad lines, as good lines."""
+    quarantine = bad_lines(load(spark, data_dir, "tick_lines"))
+    return prepare.run_line_repair(quarantine, scratch_folder(spark, "repaired-lines"))
+
+
+TICK_LINE_REPAIR_SQL = rf"""
+WITH {sql.TICKS},
+unsigned AS (
+    SELECT line_id, file_name, reason,
+        MAP {{'USD': '$', 'EUR': '€', 'JPY': '¥'}}[currency] AS own_sign,
+        regexp_replace(line_text, '^([^,]*),[¤' || own_sign || ']', '\1,') AS line
+    FROM judged_lines WHERE currency IS NOT NULL AND reason IS NOT NULL
+),
+tidied AS (
+    SELECT * REPLACE (regexp_replace(
+        regexp_replace(line, '^(\d{{10}})(\d{{3}}),', '\1.\2,'), ',(buy|sell)$', ''
+    ) AS line)
+    FROM unsigned
+),
+parts AS (
+    SELECT line_id, file_name, reason, part_no::INT AS part_no,
+        CASE WHEN part_no = 0 THEN fields[1] ELSE right(fields[2 * part_no + 1], 10) END AS time,
+        fields[2 * part_no + 2] AS price,
+        CASE WHEN 2 * part_no + 3 = len(fields) THEN fields[-1]
+            ELSE left(fields[2 * part_no + 3], -10) END AS amount
+    FROM (
+        SELECT *, unnest(range(len(fields) // 2)) AS part_no
+        FROM (SELECT *, string_split(line, ',') AS fields FROM tidied)
+        WHERE len(fields) = 3 OR regexp_full_match(line, '(\d{{10}},[^,]*,[^,]*)+')
+    )
+)
+SELECT line_id, part_no, file_name, reason, concat_ws(',', time, price, amount) AS tick_line
+FROM parts
+QUALIFY bool_and(
+    {sql.is_decimal("time")} AND {sql.is_decimal("price")} AND {sql.is_decimal("amount")}
+    AND try_cast(trim(time) AS DOUBLE) >= 0 AND try_cast(trim(time) AS DOUBLE) < 1e10
+) OVER (PARTITION BY line_id)"""
+
+
 def tick_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file: would a strict run take it, and if not, where does it first break?"""
+    """For each delivered file: would a strict run take it, and if not, where does it break?"""
     return quality.validate_tick_files(load(spark, data_dir, "tick_lines"))
 
 
@@ -130,3 +184,38 @@ SELECT data_key, window_start_ms, window_start_ms + 86400000 AS window_end_ms,
         WHEN n_fetches > 0 THEN 'failed' ELSE 'unrequested' END AS coverage
 FROM windows LEFT JOIN fetches USING (data_key, window_start_ms)
 GROUP BY data_key, window_start_ms"""
+
+
+def series_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where dominance or market cap has no point for over 15 minutes, and what to request again."""
+    return quality.series_gaps(*load_all(spark, data_dir, "dominance", "market_cap"))
+
+
+SERIES_GAP_RUNS_SQL = f"""
+WITH {sql.SERIES},
+points AS (
+    SELECT 'dominance' AS dataset, ts FROM pct_points UNION ALL SELECT 'cap', ts FROM cap_points
+)
+SELECT dataset, lag(ts) OVER (PARTITION BY dataset ORDER BY ts) AS gap_start, ts AS gap_end,
+    (epoch_us(ts) - epoch_us(gap_start)) / 1e6 AS gap_seconds,
+    epoch_ms(time_bucket(INTERVAL 1 DAY, gap_start, epoch_ms(1367174820000))) AS first_window_ms,
+    epoch_ms(time_bucket(INTERVAL 1 DAY, gap_end, epoch_ms(1367174820000))) AS last_window_ms
+FROM points QUALIFY gap_seconds > 900"""
+
+
+def feed_wait_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed trades and whole minutes each waiting time catches, to choose a watermark."""
+    return lateness.wait_coverage(feed_trades(load(spark, data_dir, "feed_messages")))
+
+
+FEED_WAIT_COVERAGE_SQL = f"""
+WITH {sql.FEED_TRADES},
+judged AS (
+    SELECT *, received_at BETWEEN ts AND ts + to_seconds(wait_seconds) AS in_time,
+        bool_and(in_time) OVER (PARTITION BY wait_seconds, currency, minute) AS is_complete
+    FROM (SELECT *, unnest([1, 10, 60, 600, 3600, 14400]) AS wait_seconds FROM blendable)
+)
+SELECT wait_seconds, count(*) FILTER (in_time) AS n_in_time, n_in_time / count(*) AS trade_share,
+    count(DISTINCT (currency, minute)) FILTER (is_complete) AS n_complete_minutes,
+    n_complete_minutes / count(DISTINCT (currency, minute)) AS minute_share
+FROM judged GROUP BY wait_seconds"""

@@ -7,18 +7,21 @@ fifth five-minute slot are held out as *test* rows; the others *train*.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.time import HOUR, MINUTE
 from tickloom.jobs import prediction
 from tickloom.jobs.chains import run_trades_to_model
-from tickloom.models import evaluation
+from tickloom.models import evaluation, regressors
 from tickloom.models.base import prediction_series
 from tickloom.models.features import examples, is_test, split
+from tickloom.models.forecast import forecast_next_hour
 from tickloom.models.linear import LinearModel, fit_linear
 from tickloom.models.neural import Training, fit_neural
 from tickloom.models.tree import fit_tree
+from tickloom.operators.prices import positive_usd_sums
 from tickloom.plans import sql
-from tickloom.sources.tables import literal_table, load, table_path
+from tickloom.sources.tables import literal_table, load, load_all, table_path
 from tickloom.sources.warehouse import Warehouse
-from tickloom.workspace import scratch_folder
+from tickloom.workspace import checkpointed, scratch_folder
 
 PASSES_BEFORE_STOP = 2
 
@@ -154,3 +157,22 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees of depth 2, 4, 8 and 16 compared on validation rows, and the winner's test score."""
     return evaluation.search_tree_depth(_examples(spark, data_dir))
+
+
+def model_errors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of the three models in each year, beside that year's mean price."""
+    train, test = split(checkpointed(_examples(spark, data_dir)))
+    return regressors.yearly_errors(regressors.fit_all(train), test)
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each model does on the test rows when one of its features is shuffled."""
+    train, test = split(checkpointed(_examples(spark, data_dir)))
+    return regressors.feature_importance(regressors.fit_all(train), test)
+
+
+def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly USD price of the last fifth of the trading period, forecast an hour ahead."""
+    minutes = positive_usd_sums(*load_all(spark, data_dir, "trades", "fx_minutes"))
+    price = (F.sum("usd_sum") / F.sum("n_trades")).alias("price")
+    return forecast_next_hour(minutes.groupBy(HOUR.of_bucket(MINUTE)).agg(price))

@@ -111,6 +111,27 @@ SELECT {sql.MINUTE_LABEL}, count(rate) AS n_rated, count(*) - count(rate) AS n_u
 FROM rated GROUP BY minute"""
 
 
+def blended_price_fallback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute price if other providers' hourly rates stand in for missing minute rates.
+
+    Trades that have neither are left out.
+    """
+    legs = prices.trade_legs(*_trades_and_quotes(spark, data_dir))
+    return prices.blend_with_fallback(legs, load(spark, data_dir, "fx_hourly")).select(
+        minute_label(), "n_trades", "n_fallback", "n_unrated", prices.blended_price("drop")
+    )
+
+
+BLENDED_PRICE_FALLBACK_RATES_SQL = f"""
+WITH {sql.TRADES}, {sql.RATED_TRADES}, {sql.quotes("fx_hourly", "hourly_quotes")},
+hour_rates AS (SELECT currency, hour, avg(ratio) AS hour_rate FROM hourly_quotes GROUP BY ALL)
+SELECT {sql.MINUTE_LABEL}, count(*) AS n_trades,
+    count(hour_rate) FILTER (rate IS NULL) AS n_fallback,
+    count(*) - count(coalesce(rate, hour_rate)) AS n_unrated,
+    avg(price * coalesce(rate, hour_rate)) AS price
+FROM rated LEFT JOIN hour_rates USING (currency, hour) GROUP BY minute"""
+
+
 def minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD price of each minute weighted by coins traded, beside the plain mean per trade."""
     minutes = prices.volume_weighted_price(*_trades_and_quotes(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.time import minute_label
 from tickloom.jobs.prepare import run_daily_rates_to_hourly, run_hourly_rates_to_minutes
-from tickloom.operators.prices import legs_at_held_rates
+from tickloom.operators.prices import legs_at_held_rates, provider_differences
 from tickloom.operators.rates import at_last_known_rate, rate_gaps
 from tickloom.plans import sql
 from tickloom.sources.tables import load_all, table_path
@@ -89,3 +89,21 @@ rates AS (
 SELECT trade_id, blendable.currency, ts, price, epoch_s AS rate_epoch_s, price * ratio AS usd_price
 FROM blendable ASOF LEFT JOIN rates ON blendable.currency = rates.currency AND ts >= known_at
 WHERE blendable.currency <> 'USD'"""
+
+
+def rate_provider_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hourly rates stray from the minute rates each day: can they stand in for them?"""
+    return provider_differences(*load_all(spark, data_dir, "fx_minutes", "fx_hourly"))
+
+
+RATE_PROVIDER_DIFFERENCES_SQL = f"""
+WITH {sql.quotes()}, {sql.quotes("fx_hourly", "hourly_quotes")},
+own AS (
+    SELECT pair, hour, avg(ratio) AS ratio FROM quotes WHERE plausible AND ratio > 0 GROUP BY ALL
+),
+other AS (SELECT pair, hour, avg(ratio) AS ratio FROM hourly_quotes WHERE ratio > 0 GROUP BY ALL),
+hours AS (
+    SELECT pair, hour, other.ratio / own.ratio AS factor FROM own JOIN other USING (pair, hour)
+)
+SELECT pair, hour::DATE AS rate_date, count(*) AS n_hours, {sql.FACTOR_RANGE}
+FROM hours GROUP BY ALL"""

@@ -78,6 +78,8 @@ minute_prices AS (
     FROM rated GROUP BY minute
 )"""
 
+FACTOR_RANGE = "avg(factor) AS mean_factor, min(factor) AS low_factor, max(factor) AS high_factor"
+
 SERIES = f"""
 pct_points AS (SELECT {utc("ts")} AS ts, pct FROM dominance WHERE ts IS NOT NULL AND isfinite(pct)),
 cap_points AS (

@@ -6,9 +6,10 @@ from tickloom.jobs.prediction import run_linear_fit
 from tickloom.models.linear import LinearModel
 from tickloom.plans import sql
 from tickloom.sources.tables import load_all, stream_landed, table_path
+from tickloom.streaming.closed import ClosedMinutes, PriceSwings
 from tickloom.streaming.market import LiveMarketTable, PriceScoring, TradeConversion
 from tickloom.streaming.messages import FeedLanding, SequenceGaps, TradeDedup
-from tickloom.streaming.totals import ClosedMinutes, LatestPrices, MinuteTotals, SlidingVwap
+from tickloom.streaming.totals import LatestPrices, MinuteTotals, SlidingVwap
 from tickloom.workspace import scratch_folder
 
 
@@ -77,6 +78,28 @@ SELECT currency, {sql.MINUTE_LABEL}, count(*) AS n_trades, sum(price) AS price_s
 FROM on_time WHERE minute + INTERVAL 660 SECOND <= (SELECT max(ts) FROM on_time) GROUP BY ALL"""
 
 
+def stream_price_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for the closed 15-minute windows whose minute prices lie over 0.4 percent apart."""
+    job = PriceSwings(spark, scratch_folder(spark, "price-swings"))
+    return job.catch_up(_stream(spark, data_dir))
+
+
+STREAM_PRICE_SWINGS_SQL = f"""
+WITH {sql.FEED_TRADES},
+on_time AS (
+    SELECT * FROM blendable WHERE price > 0 AND received_at BETWEEN ts AND ts + INTERVAL 600 SECOND
+),
+windowed AS (
+    SELECT currency, price,
+        time_bucket(INTERVAL 5 MINUTE, minute) - to_minutes(unnest([0, 5, 10])) AS window_start
+    FROM (SELECT currency, minute, avg(price) AS price FROM on_time GROUP BY ALL)
+)
+SELECT currency, window_start, count(*) AS n_minutes, min(price) AS low_price,
+    max(price) AS high_price
+FROM windowed WHERE window_start + INTERVAL 25 MINUTE <= (SELECT max(ts) FROM on_time)
+GROUP BY currency, window_start HAVING high_price > low_price * 1.004"""
+
+
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live volume-weighted price per currency over 15 minutes, starting every five."""
     job = SlidingVwap(spark, scratch_folder(spark, "sliding-vwap"))
@@ -135,7 +158,7 @@ FROM blendable JOIN quotes USING (currency, minute) WHERE plausible GROUP BY ALL
 
 
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's USD price per minute beside what a linear model, fitted and saved first, expects."""
+    """The feed's USD price per minute beside what a linear model, saved beforehand, expects."""
     folder = scratch_folder(spark, "price-scoring")
     saved = run_linear_fit(spark, table_path(data_dir, "model_rows"), f"{folder}/model")
     model = LinearModel.load(spark, f"{folder}/model") if saved else None

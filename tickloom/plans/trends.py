@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models.features import with_epoch
+from tickloom.models.features import example_time, examples, with_epoch
 from tickloom.operators import clipping, robust, trends
 from tickloom.plans import sql
 from tickloom.sources.tables import load
@@ -67,6 +67,30 @@ FROM priced JOIN medians USING (currency, hour)
 WHERE price > 2 * median_price OR price < median_price / 2"""
 
 
+def implausible_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows priced over 5 percent off what their dominance and market cap imply that day.
+
+    This finds the prices that a missing rate pulled down, before a model learns from them.
+    """
+    rows = robust.implausible_prices(examples(load(spark, data_dir, "model_rows")))
+    return rows.select("row_id", example_time(), "price", "expected_price")
+
+
+IMPLAUSIBLE_MODEL_ROWS_SQL = f"""
+WITH {sql.EXAMPLES},
+valued AS (
+    SELECT *, ts::DATE AS day, dominance * cap AS value
+    FROM examples WHERE dominance * cap > 0 AND isfinite(dominance * cap)
+),
+medians AS (
+    SELECT day, list(price / value ORDER BY price / value)[(count(*) + 1) // 2] AS unit_price
+    FROM valued GROUP BY day
+)
+SELECT row_id, ts, price, unit_price * value AS expected_price
+FROM valued JOIN medians USING (day)
+WHERE abs(price - expected_price) > 0.05::DOUBLE * abs(expected_price)"""
+
+
 def clipped_consensus_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly mean price from which far-off trades are clipped, up to ten times over.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.jobs.backfill import PriceBackfill
 from tickloom.jobs.incremental import MinutePrices, RateHistory, SeriesHistory, TradeArchive
 from tickloom.jobs.prediction import run_compaction
+from tickloom.operators.lateness import load_revisions
 from tickloom.plans import sql
 from tickloom.sources.tables import load, load_all, table_path
 from tickloom.workspace import scratch_folder
@@ -37,6 +38,28 @@ SELECT {sql.MINUTE_LABEL}, count(*) AS n_trades, avg(price * coalesce(rate, 0))
 FROM aged GROUP BY minute"""
 
 
+def late_load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much loads revise the minute prices, by days since the trades: when is a price final?"""
+    return load_revisions(*load_all(spark, data_dir, "trades", "fx_minutes"))
+
+
+LATE_LOAD_REVISIONS_SQL = f"""
+WITH {sql.TRADES}, {sql.RATED_TRADES},
+loads AS (
+    SELECT minute, loaded_on - ts::DATE AS days_late, count(*) OVER same_load AS n,
+        avg(price * rate) OVER (so_far RANGE UNBOUNDED PRECEDING) / avg(price * rate) OVER (
+            so_far RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS factor
+    FROM rated WHERE price > 0 AND rate > 0
+    WINDOW same_load AS (PARTITION BY minute, loaded_on),
+        so_far AS (PARTITION BY minute ORDER BY loaded_on - ts::DATE)
+    QUALIFY row_number() OVER same_load = 1
+)
+SELECT days_late, sum(n)::BIGINT AS n_trades, count(*) - count(factor) AS n_new_minutes,
+    count(factor) AS n_revised_minutes, {sql.FACTOR_RANGE}
+FROM loads GROUP BY days_late"""
+
+
 def price_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the minute prices in two runs, the first stopped early; one row per stored date."""
     trades, quotes = load_all(spark, data_dir, "trades", "fx_minutes")

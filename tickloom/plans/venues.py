@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import venues
 from tickloom.plans import sql
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, load_all
 
 
 def venue_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,30 @@ SELECT *, n_trades / sum(n_trades) OVER same_day AS trade_share,
 FROM days WINDOW same_day AS (PARTITION BY trade_date)"""
 
 
+def venue_price_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each venue moves the minute price, day by day, to find those that skew it."""
+    return venues.price_influence(*load_all(spark, data_dir, "trades", "fx_minutes"))
+
+
+VENUE_PRICE_INFLUENCE_SQL = f"""
+WITH {sql.TRADES}, {sql.RATED_TRADES},
+shares AS (
+    SELECT minute, venue, count(*) AS n, sum(price * rate) AS total
+    FROM rated WHERE price > 0 AND rate > 0 GROUP BY ALL
+),
+factors AS (
+    SELECT minute, venue,
+        (sum(total) OVER everyone / sum(n) OVER everyone)
+            / (sum(total) OVER the_rest / sum(n) OVER the_rest) AS factor
+    FROM shares
+    WINDOW everyone AS (PARTITION BY minute), the_rest AS (
+        everyone ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    )
+)
+SELECT minute::DATE AS trade_date, venue, count(*) AS n_minutes, {sql.FACTOR_RANGE}
+FROM factors WHERE factor IS NOT NULL GROUP BY ALL"""
+
+
 def venue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a venue delivered no trade at all for more than an hour."""
     return venues.outages(load(spark, data_dir, "trades"))

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 def delivered_name() -> Column:
     """The name of the file that a row was read from.
 
-    Spark writes a dataset as a folder of ``part-`` files; these go by the folder's name.
+    Spark writes a dataset as a folder of ``part-`` files. These go by the folder's name, or by the
+    value in it if the folder is a partition, ``<column>=<value>``.
     """
     own = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.when(own.startswith("part-"), folder).otherwise(own)
+    name = F.when(own.startswith("part-"), F.substring_index(folder, "=", -1)).otherwise(own)
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), unescaped).otherwise(name)
 
 
 def pair_of_file(file_name: Column) -> Column:
     """The currency pair that starts a name such as ``JPYUSD.csv`` or ``EURUSD-2018-04.json``."""
-    return F.regexp_extract(file_name, r"\A(?:pair=)?([A-Za-z]*)", 1)
+    return F.regexp_extract(file_name, r"\A([A-Za-z]*)", 1)
 
 
 def read_by_header(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:

@@ -83,27 +83,26 @@ def trade_file_lines(lines: DataFrame, currencies: Sequence[str] = CURRENCIES) -
     return lines.select("*", file_currency(currencies)).where(F.col("currency").isNotNull())
 
 
-def _field(index: int) -> Column:
-    return F.substring_index(F.substring_index("line_text", ",", index + 1), ",", -1)
+def _field(line: Column | str, index: int) -> Column:
+    return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
 
 
-def line_fault(measures: Sequence[str] = TICK_MEASURES) -> Column:
-    """The first thing that is wrong with ``line_text``; null for a good line.
+def line_fault(measures: Sequence[str] = TICK_MEASURES, line: Column | str = "line_text") -> Column:
+    """The first thing that is wrong with a line; null for a good one.
 
     The faults are ``blank``, ``field_count``, ``bad_time`` and ``bad_<measure>``.
     """
-    line = F.col("line_text")
     plain = rf"\A{_PLAIN_TIME}" + f",{_PLAIN_MEASURE}" * len(measures) + r"\z"
-    time = _field(0)
+    time = _field(line, 0)
     fault = (
-        F.when(line.rlike(plain), None)
+        F.when(F.rlike(line, F.lit(plain)), None)
         .when(F.trim(line) == "", "blank")
         .when(F.size(F.split(line, ",")) != 1 + len(measures), "field_count")
         .when(~(is_decimal_number(time) & is_epoch_seconds(time.try_cast("double"))), "bad_time")
     )
     for index, measure in enumerate(measures, start=1):
-        fault = fault.when(~is_decimal_number(_field(index)), f"bad_{measure}")
-    return fault.alias("reason")
+        fault = fault.when(~is_decimal_number(_field(line, index)), f"bad_{measure}")
+    return fault
 
 
 def parse_lines(
@@ -114,7 +113,7 @@ def parse_lines(
     The values mean something only where ``reason`` is null.
     """
     values = [
-        _field(index).try_cast(field.dataType).alias(field.name)
+        _field("line_text", index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(series_schema(measures, measure_type))
     ]
     # A generator is computed once per line; a plain column would be pasted into each of its uses.

@@ -46,3 +46,22 @@ def convert_exports(exports: DataFrame) -> DataFrame:
         .withColumn("tick_line", F.when(F.col("reason").isNull(), line))
         .drop("epoch_ms")
     )
+
+
+def without_overlaps(records: DataFrame) -> DataFrame:
+    """Converted records without the trades that several exports contain.
+
+    Equal lines within one export are separate fills and all stay. A line that is in several
+    exports is taken from the one that has it most often, or else from the first of them.
+    """
+    copies = records.groupBy("tick_line", "file_no").count()
+    homes = (
+        copies.groupBy("tick_line")
+        .agg(
+            F.min(F.struct(-F.col("count"), "file_no")).alias("home"),
+            F.count("*").alias("n_files"),
+        )
+        .where(F.col("n_files") > 1)
+    )
+    at_home = F.col("n_files").isNull() | F.col("file_no").eqNullSafe(F.col("home.file_no"))
+    return records.join(homes, "tick_line", "left").where(at_home).select(records.columns)

@@ -38,6 +38,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def appending(self, **outputs: DataFrame) -> dict[str, DataStreamWriter]:
+        """Writers that append each output, exactly once, to the Parquet folder of its name."""
+        return {
+            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            for name, rows in outputs.items()
+        }
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result so far."""
         return self._run(stream, availableNow=True)

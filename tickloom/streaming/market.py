@@ -113,7 +113,7 @@ class TradeConversion(MergingJob):
 
     @staticmethod
     def both(messages: DataFrame, quotes: DataFrame) -> DataFrame:
-        """The stream to follow: feed messages and rate quotes, each with the other's columns null."""
+        """The stream to follow: feed messages and quotes, each with the other's columns null."""
         return messages.unionByName(quotes, allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

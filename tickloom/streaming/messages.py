@@ -33,8 +33,7 @@ class FeedLanding(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The messages, filed by ``received_date``."""
         dated = stream.withColumn("received_date", date_of(DAY.of("received_at")))
-        writer = dated.writeStream.format("parquet").partitionBy("received_date")
-        return {"table": writer.option("path", f"{self.folder}/table")}
+        return {"table": self.appending(table=dated)["table"].partitionBy("received_date")}
 
     def read(self) -> DataFrame:
         """The landed messages."""

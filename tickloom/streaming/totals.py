@@ -1,4 +1,4 @@
-"""Live per-currency figures: minute totals, closed minutes, a sliding VWAP and a ticker."""
+"""Live per-currency figures that count every trade: minute totals, a sliding VWAP and a ticker."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,9 @@ from tickloom.sinks.table import StoredTable, by_month
 from tickloom.sources.ticks import tally_lines, with_line_ids
 from tickloom.streaming.base import MergingJob, StreamJob, feed_trades
 
-# How long a minute waits for its trades before it is published.
-ALLOWED_DELAY_SECONDS = 600
-
 VWAP_WINDOW = "15 minutes"
 VWAP_SLIDE = "5 minutes"
 
-# Spark's first watermark is the epoch, and would drop earlier times unless they are moved past it.
-_SHIFT_MINUTES = 2_000_000_000
 _KEYS = ("currency", "minute")
 _TOTALS_SCHEMA = "currency string, minute bigint, n_trades bigint, price_sum double"
 
@@ -39,40 +34,6 @@ class MinuteTotals(MergingJob):
         return self.table.read().select("currency", minute_label(), "n_trades", "price_sum")
 
 
-class ClosedMinutes(StreamJob):
-    """Publishes each minute's totals once, when the watermark has passed it, and never again.
-
-    Whether a trade is on time depends on its own delay, not on the batch it falls into; the
-    others go to ``<folder>/late``. In a feed ordered by arrival, an on-time trade is never behind
-    the watermark, so every trade ends up in one of the two tables.
-    """
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The closed minutes, and the trades that were not on time."""
-        trades = feed_trades(stream)
-        delay = F.unix_micros("received_at") - F.unix_micros("ts")
-        on_time = delay.between(0, ALLOWED_DELAY_SECONDS * 1_000_000)
-        shifted = F.timestamp_micros(F.unix_micros("ts") + _SHIFT_MINUTES * 60_000_000)
-        minute = MINUTE.of("window.start") - _SHIFT_MINUTES
-        closed = (
-            trades.where(on_time)
-            .withColumn("event_time", shifted)
-            .withWatermark("event_time", f"{ALLOWED_DELAY_SECONDS} seconds")
-            .groupBy("currency", F.window("event_time", "1 minute"))
-            .agg(F.count("*").alias("n_trades"), F.sum("price").alias("price_sum"))
-            .select("currency", minute_label(minute), "n_trades", "price_sum")
-        )
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in (("table", closed), ("late", trades.where(~on_time)))
-        }
-
-    def read(self) -> DataFrame:
-        """The minutes published so far."""
-        schema = "currency string, minute_label string, n_trades bigint, price_sum double"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/table")
-
-
 class SlidingVwap(MergingJob):
     """The volume-weighted price per currency over sliding windows, late trades included."""
 
@@ -98,7 +59,8 @@ class SlidingVwap(MergingJob):
             .withColumn("minute", MINUTE.of("window.start"))
             .drop("window")
         )
-        self.table.upsert(add_up(windows, _KEYS), lambda rows: add_up(rows, _KEYS), batch_id=batch_id)
+        changes = add_up(windows, _KEYS)
+        self.table.upsert(changes, lambda rows: add_up(rows, _KEYS), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Every window that has trades, also those that have not ended."""
@@ -149,7 +111,7 @@ class LatestPrices(StreamJob):
 
 
 class TickFileIngest(MergingJob):
-    """Adds each delivered trade file to the minute totals; bad lines go to ``<folder>/quarantine``.
+    """Adds each delivered trade file to the minute totals, and its bad lines to ``quarantine``.
 
     Totals are kept per file name, so a dataset whose parts come in several batches is one file.
     """
