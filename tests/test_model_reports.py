@@ -2,14 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, run_sql
 from tests.rows import frame
 from tickloom.models import regressors
+from tickloom.models.features import FEATURES, examples, split
 from tickloom.models.forecast import forecast_next_hour
 from tickloom.models.linear import fit_linear
 from tickloom.plans import models, sql
+from tickloom.sources.tables import load
 
 EXAMPLE_SCHEMA = "row_id bigint, epoch_s bigint, dominance double, cap double, price double"
 
@@ -40,10 +43,23 @@ def test_only_a_feature_that_the_price_follows_is_important(spark, monkeypatch,
     assert shuffled == pytest.approx(expected, rel=0.05, abs=1e-9)
 
 
-def test_every_model_leans_most_on_the_market_cap(spark, sample_dir):
-    report = models.model_feature_importance(spark, sample_dir).toPandas()
-    assert len(report) == 9
-    assert set(report.loc[report.groupby("model_name").shuffled_rmse.idxmax()].feature) == {"cap"}
+def test_importance_agrees_with_shuffling_each_feature_by_hand(spark, sample_dir):
+    train, test = split(examples(load(spark, sample_dir, "model_rows")))
+    # Twenty copies of the rows give the error of the average shuffle; the report makes only one.
+    copies = pd.concat([test.toPandas()] * 20)
+    random = np.random.default_rng(0)
+    variants = [copies.assign(feature="none")] + [
+        copies.assign(feature=name, **{name: random.permutation(copies[name])}) for name in FEATURES
+    ]
+    rows = spark.createDataFrame(pa.Table.from_pandas(pd.concat(variants), preserve_index=False))
+    expected = []
+    for model_name, model in regressors.fit_all(train).items():
+        scored = model.predict(rows).toArrow().to_pandas()
+        rmse = ((scored.predicted - scored.price) ** 2).groupby(scored.feature).mean() ** 0.5
+        expected += [(model_name, name, rmse["none"], rmse[name]) for name in FEATURES]
+    report = models.model_feature_importance(spark, sample_dir)
+    assert_rows(report.drop("shuffled_rmse"), [row[:-1] for row in expected], tolerance=1e-6)
+    assert_rows(report, expected, tolerance=0.05)
 
 
 def test_the_forecast_is_least_squares_on_earlier_hours(spark, data_dir):

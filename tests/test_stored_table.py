@@ -46,11 +46,18 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, reopen):
     assert_rows(reopen().read(), [(1, 2), (11, 2)])
 
 
-def test_a_delivery_is_merged_once(spark, reopen):
-    def offer(*rows):
+@pytest.fixture
+def offer(spark, reopen):
+    """Offers ``(load, key, n)`` rows to the table."""
+
+    def merge(*rows):
         inputs = frame(spark, f"load int, {SCHEMA}", rows)
         reopen().upsert_once(inputs, "load", lambda new: add(new.drop("load")), add)
 
+    return merge
+
+
+def test_a_delivery_is_merged_once(reopen, offer):
     offer((1, 5, 1), (1, 5, 1))
     offer((1, 5, 1), (1, 5, 1), (2, 5, 10))
     offer((2, 5, 10))
@@ -58,6 +65,14 @@ def test_a_delivery_is_merged_once(spark, reopen):
     assert reopen().version == 2
 
 
+def test_deliveries_are_still_known_after_their_list_is_compacted(reopen, offer, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 1)
+    offer((2, 5, 1))
+    offer((1, 5, 10), (2, 5, 1), (3, 5, 100))
+    offer((1, 5, 10), (2, 5, 1), (3, 5, 100))
+    assert_rows(reopen().read(), [(5, 111)])
+
+
 def test_appends_are_compacted(spark, reopen, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 2)
     for n in range(4):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.time import DAY, FIVE_MINUTES, date_of, parse_minute_label
 
@@ -15,9 +16,7 @@ TEST_FOLD = 0
 
 def with_epoch(model_rows: DataFrame) -> DataFrame:
     """Add ``epoch_s``, the start of ``minute_text``; null for headers and impossible minutes."""
-    # A generator is computed once per row; a plain column would be pasted into each of its uses.
-    parsed = F.explode(F.array(parse_minute_label(F.col("minute_text"))))
-    return model_rows.withColumn("epoch_s", parsed)
+    return model_rows.withColumn("epoch_s", computed_once(parse_minute_label(F.col("minute_text"))))
 
 
 def _fault() -> Column:

@@ -3,7 +3,7 @@
 Spark ML splits only between bins, but scans its input once per level of the tree. Examples that
 share a bin in every feature can never be parted, and the best split depends only on their count
 and mean price. So they are merged into one weighted cell first: the tree is the same, and the
-examples are scanned twice instead of thirty times.
+examples are scanned three times instead of thirty.
 """
 
 import math
@@ -12,18 +12,20 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.models.features import FEATURES, LABEL
+from tickloom.models.linear import Moments, moments
 from tickloom.workspace import checkpointed
 
 # The deepest tree that Spark ML grows.
 MAX_DEPTH = 30
 # Bins per feature. Their cube bounds the cells, and so the leaves, for any number of examples.
 BINS = 128
-# Bin edges are found on a grid that tells values apart if they differ by one part in this many.
-_GRID_STEPS = 100_000
+# Bin edges are chosen among this many steps from a feature's least to its greatest value.
+_GRID_STEPS = 50_000
 # Spark ML looks for splits in a random sample, unless the cells are at most the square of this.
 _MAX_BINS = math.ceil(BINS ** (len(FEATURES) / 2))
 
@@ -73,13 +75,13 @@ class TreeModel:
 
 def histogram(examples: DataFrame) -> Histogram | None:
     """Bin each feature at its quantiles and merge the examples; ``None`` if there are none."""
-    spread = _distributions(examples)
-    if not spread:
+    summary = moments(examples)
+    if summary is None:
         return None
     bins = Bucketizer(
         inputCols=list(FEATURES),
         outputCols=_BIN_COLUMNS,
-        splitsArray=[[-math.inf, *sorted(set(spread[name].edges)), math.inf] for name in FEATURES],
+        splitsArray=[[-math.inf, *edges, math.inf] for edges in _bin_edges(examples, summary)],
     )
     vectors = VectorAssembler(inputCols=_BIN_COLUMNS, outputCol=_VECTOR)
     cells = checkpointed(
@@ -88,30 +90,34 @@ def histogram(examples: DataFrame) -> Histogram | None:
         .agg(F.count("*").alias("weight"), F.avg(LABEL).alias(LABEL))
         .sortWithinPartitions(_BIN_COLUMNS)
     )
-    prices, binning = spread[LABEL], PipelineModel([bins, vectors])
-    return Histogram(vectors.transform(cells), binning, prices.n, (prices.low, prices.high))
+    price_range = float(summary.low[-1]), float(summary.high[-1])
+    binning = PipelineModel([bins, vectors])
+    return Histogram(vectors.transform(cells), binning, summary.n, price_range)
 
 
-def _distributions(examples: DataFrame) -> dict[str, Row]:
-    """The count, range and quantiles, ``edges``, of each feature and of the price.
+def _bin_edges(examples: DataFrame, summary: Moments) -> list[list[float]]:
+    """For each feature, the least value of each of at most ``BINS`` bins of about equal weight.
 
     A quantile sketch depends on the order in which tasks finish, and so would the tree. Counts on
-    a fixed, roughly logarithmic grid do not.
+    a grid do not. The grid is roughly logarithmic, so that a stray value cannot flatten it.
     """
-    quantiles = [step / BINS for step in range(1, BINS)]
-    rows = (
-        examples.unpivot([], [*FEATURES, LABEL], "name", "value")
-        .groupBy("name", F.floor(F.asinh("value") * _GRID_STEPS))
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .groupBy("name")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.percentile("low", quantiles, F.col("n")).alias("edges"),
-        )
+
+    def placed(name: str, low: float, high: float) -> Column:
+        width = (math.asinh(high) - math.asinh(low)) / _GRID_STEPS or 1.0
+        step = F.floor((F.asinh(name) - math.asinh(low)) / width)
+        return F.struct(F.lit(name).alias("name"), step.alias("step"), F.col(name).alias("value"))
+
+    earlier = F.sum("n").over(Window.partitionBy("name").orderBy("step")) - F.col("n")
+    edges = (
+        examples.select(F.inline(F.array(*map(placed, FEATURES, summary.low, summary.high))))
+        .groupBy("name", "step")
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"))
+        .withColumn("earlier", earlier)
+        .groupBy("name", floor_div(F.col("earlier") * BINS, summary.n))
+        .agg(F.min("low").alias("low"))
+        .collect()
     )
-    return {row.name: row for row in rows.collect()}
+    return [sorted(edge.low for edge in edges if edge.name == name) for name in FEATURES]
 
 
 def fit_tree(examples: DataFrame, max_depth: int = MAX_DEPTH) -> TreeModel | None:

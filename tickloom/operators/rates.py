@@ -115,7 +115,7 @@ def held_minute_quotes(quotes: DataFrame, hold: Grain) -> DataFrame:
     cores = quotes.sparkSession.sparkContext.defaultParallelism
     return (
         held_rates(quotes, hold)
-        .repartition(cores, "currency", hold.name)
+        .repartition(cores, "first_minute")
         .withColumn("minute", F.explode(F.sequence("first_minute", "last_minute")))
         .select(pair_of(), (F.col("minute") * MINUTE.seconds).alias("epoch_s"), "ratio")
     )

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import MINUTES_PER_DAY
@@ -23,7 +24,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Partition numbers wrap around at this bound, which keeps the journal record small for any key.
 MAX_PARTITIONS = 4096
-# A partition that has been appended to this often is rewritten as one folder.
+# A partition, or the list of merged deliveries, is rewritten as one folder once it has this many.
 MAX_FOLDERS_PER_PARTITION = 16
 
 
@@ -101,12 +102,10 @@ class StoredTable:
         rows = self.read(kept.keys() - folders.keys()).unionByName(rows)
         for partition in self._write_partitions(rows, f"rows/{name}"):
             folders[partition] = [*folders.get(partition, ()), f"rows/{name}"]
-        receipt_folders = before.receipts
-        if receipts is not None:
-            receipts.write.parquet(f"{self._path}/receipts/{name}")
-            receipt_folders = [*receipt_folders, f"receipts/{name}"]
         after = _Snapshot(
-            folders, receipt_folders, before.batch_id if batch_id is None else batch_id
+            folders,
+            before.receipts if receipts is None else self._add_receipts(receipts, name),
+            before.batch_id if batch_id is None else batch_id,
         )
         self._journal.add(self.version + 1, asdict(after))
         self.version, self._snapshot = self.version + 1, after
@@ -138,11 +137,14 @@ class StoredTable:
         delivery must be offered whole: once merged, it is never looked at again.
         """
         if self._snapshot.receipts:
-            paths = [f"{self._path}/{folder}" for folder in self._snapshot.receipts]
-            merged = self._spark.read.schema(inputs.select(delivery).schema).parquet(*paths)
+            merged = self._read_receipts(inputs.select(delivery).schema)
             inputs = inputs.join(merged, delivery, "left_anti")
-        if not inputs.isEmpty():
-            self.upsert(summarise(inputs), combine, receipts=inputs.select(delivery).distinct())
+            first, last = inputs.agg(F.min(delivery), F.max(delivery)).first()
+            if first is None:
+                return
+            # Unlike the join, a range reaches the scan, which then skips the old deliveries.
+            inputs = inputs.where(F.col(delivery).between(first, last))
+        self.upsert(summarise(inputs), combine, receipts=inputs.select(delivery).distinct())
 
     def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the rows. Others below ``rows/`` are superseded and may expire."""
@@ -153,6 +155,17 @@ class StoredTable:
             for folder in folders
         ]
 
+    def _read_receipts(self, schema: StructType) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in self._snapshot.receipts]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _add_receipts(self, receipts: DataFrame, name: str) -> list[str]:
+        kept = self._snapshot.receipts
+        if len(kept) >= MAX_FOLDERS_PER_PARTITION:
+            receipts, kept = receipts.union(self._read_receipts(receipts.schema)), []
+        receipts.write.parquet(f"{self._path}/receipts/{name}")
+        return [*kept, f"receipts/{name}"]
+
     def _write_partitions(self, rows: DataFrame, folder: str) -> set[str]:
         target = f"{self._path}/{folder}"
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.functions.json import integer_at, list_member, number_at
 from tickloom.sources.files import delivered_name, pair_of_file, spread
 from tickloom.sources.tables import SCHEMAS, is_landed, read_landed
@@ -50,10 +51,10 @@ def delivered_points() -> Column:
 
 def _elements(downloads: DataFrame, points: Column) -> DataFrame:
     """One row per list ``element``, and one without for a download that has none."""
-    # Going through a generator parses each body once, however often the list is used.
-    listed = spread(downloads).select("*", F.explode(F.array(points)).alias("points"))
     return (
-        listed.withColumn("readable", F.col("points").isNotNull())
+        spread(downloads)
+        .withColumn("points", computed_once(points))
+        .withColumn("readable", F.col("points").isNotNull())
         .select("*", F.posexplode_outer("points").alias("point_no", "element"))
         .drop("body", "points")
     )

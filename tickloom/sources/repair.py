@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.sources.ticks import file_currency, line_fault
 
 # The sign of each currency, and the one that stands for any. Another currency's sign casts doubt
@@ -34,7 +35,7 @@ def repaired_lines(quarantine: DataFrame) -> DataFrame:
     glued = F.regexp_extract_all(line, F.lit(_GLUED_TRADE), 0)
     parts = F.when(F.concat_ws("", glued) == line, glued).otherwise(F.array(line))
     return (
-        quarantine.withColumn("parts", parts)
+        quarantine.withColumn("parts", computed_once(parts))
         .where(F.forall("parts", lambda part: line_fault(line=part).isNull()))
         .select("*", F.posexplode("parts").alias("part_no", "tick_line"))
         .select("line_id", "part_no", "file_name", "reason", "tick_line")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tickloom.currencies import CURRENCIES
+from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_decimal_number
 from tickloom.functions.time import MINUTE, is_epoch_seconds
 from tickloom.sources.files import delivered_name
@@ -116,8 +117,7 @@ def parse_lines(
         _field("line_text", index).try_cast(field.dataType).alias(field.name)
         for index, field in enumerate(series_schema(measures, measure_type))
     ]
-    # A generator is computed once per line; a plain column would be pasted into each of its uses.
-    reason = F.explode(F.array(line_fault(measures))).alias("reason")
+    reason = computed_once(line_fault(measures)).alias("reason")
     return lines.select("*", reason).select("*", *values)
 
 

@@ -1,12 +1,14 @@
 """A venue's own CSV exports: numbered files with a header and ISO times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_decimal_number
 from tickloom.functions.time import parse_iso_millis, seconds_text
 from tickloom.sources.files import read_by_header
 from tickloom.sources.tables import is_landed, read_landed
+from tickloom.workspace import checkpointed
 
 
 def read_vendor_exports(spark: SparkSession, location: str) -> DataFrame:
@@ -31,8 +33,6 @@ def convert_exports(exports: DataFrame) -> DataFrame:
 
     Only the time is rewritten. Price and amount keep their text, so no digit is lost.
     """
-    # A generator is computed once per row; a plain column would be pasted into each of its uses.
-    parsed = F.explode(F.array(parse_iso_millis(F.trim("time_text")))).alias("epoch_ms")
     epoch_ms = F.col("epoch_ms")
     reason = (
         F.when(epoch_ms.isNull() | (epoch_ms < 0), "bad_time")
@@ -41,7 +41,7 @@ def convert_exports(exports: DataFrame) -> DataFrame:
     )
     line = F.concat_ws(",", seconds_text(epoch_ms), "price_text", "amount_text")
     return (
-        exports.select("*", parsed)
+        exports.withColumn("epoch_ms", computed_once(parse_iso_millis(F.trim("time_text"))))
         .withColumn("reason", reason)
         .withColumn("tick_line", F.when(F.col("reason").isNull(), line))
         .drop("epoch_ms")
@@ -54,14 +54,15 @@ def without_overlaps(records: DataFrame) -> DataFrame:
     Equal lines within one export are separate fills and all stay. A line that is in several
     exports is taken from the one that has it most often, or else from the first of them.
     """
-    copies = records.groupBy("tick_line", "file_no").count()
-    homes = (
-        copies.groupBy("tick_line")
-        .agg(
-            F.min(F.struct(-F.col("count"), "file_no")).alias("home"),
-            F.count("*").alias("n_files"),
-        )
-        .where(F.col("n_files") > 1)
+    best_first = Window.partitionBy("tick_line").orderBy(F.desc("count"), "file_no")
+    # Stored first, so that the join has two plain shuffles, in which a hot line can be split.
+    surplus = checkpointed(
+        records.groupBy("tick_line", "file_no")
+        .count()
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") > 1)
+        .select(F.col("tick_line").alias("repeat"), F.col("file_no").alias("repeated_in"))
     )
-    at_home = F.col("n_files").isNull() | F.col("file_no").eqNullSafe(F.col("home.file_no"))
-    return records.join(homes, "tick_line", "left").where(at_home).select(records.columns)
+    in_that_export = F.col("file_no").eqNullSafe(F.col("repeated_in"))
+    is_surplus = (F.col("tick_line") == F.col("repeat")) & in_that_export
+    return records.join(surplus, is_surplus, "left_anti")
