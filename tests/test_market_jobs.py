@@ -67,6 +67,22 @@ def test_traded_minutes_with_unrated_trades_left_out(run_job):
     assert_rows(run_job("--spine", "price", "--missing-rate", "drop"), expected)
 
 
+def test_a_carried_rate_converts_the_trades_in_a_gap(run_job):
+    converted = ("2014-05-13 16:54", 90.0, None, (104 + 10_000 * 0.01) / 2)
+    assert_rows(run_job("--carry-rates"), [MARKET[0], converted, MARKET[2]])
+
+
+def test_loaded_trade_files_give_the_same_table(spark, inputs, tmp_path):
+    ticks, result = str(tmp_path / "ticks"), str(tmp_path / "result")
+    main(["load-ticks", str(inputs / "*.csv.gz"), ticks, str(tmp_path / "quarantine")], spark)
+    _, *series = Datasets.in_folder(str(inputs)).read(spark)
+    for name, table in zip(("quotes", "shares", "caps"), series, strict=True):
+        table.createOrReplaceTempView(name)
+    tables = "--rates quotes --dominance shares --market-cap caps".split()
+    main(["minute-history", result, "--trades", ticks, *tables], spark)
+    assert_rows(read_minute_market(spark, result), MARKET)
+
+
 def test_the_result_is_twenty_files_with_headers(run_job, tmp_path):
     points = [f"{1400000000000 + 300_000 * n},90" for n in range(500)]
     dominance = write_lines(tmp_path / "downloaded.csv", points)

@@ -13,7 +13,8 @@ from tests.compare import assert_matches_sql, assert_rows, assert_same_table
 from tests.faults import stopped_at_record
 from tests.rows import at, write_lines, write_table
 from tickloom.models.features import examples
-from tickloom.models.linear import LinearModel, fit_linear
+from tickloom.models.linear import fit_linear
+from tickloom.models.store import load_model, save_model
 from tickloom.plans import streams
 from tickloom.sources import ticks
 from tickloom.sources.tables import load, load_all, stream_landed, table_path
@@ -85,11 +86,11 @@ def test_the_live_market_table_survives_stops(spark, odd_dir, feed, folder):
 
 
 def test_scoring_goes_on_with_the_saved_model(spark, odd_dir, feed, folder):
-    fit_linear(examples(load(spark, odd_dir, "model_rows"))).save(spark, f"{folder}/model")
+    save_model(spark, fit_linear(examples(load(spark, odd_dir, "model_rows"))), f"{folder}/model")
     series = load_all(spark, odd_dir, "dominance", "market_cap")
 
     def new_job():
-        return PriceScoring(spark, folder, LinearModel.load(spark, f"{folder}/model"), *series)
+        return PriceScoring(spark, folder, load_model(spark, f"{folder}/model"), *series)
 
     in_one_pass = streams.stream_price_scoring(spark, odd_dir)
     assert_same_table(run_with_stops(new_job, feed).toArrow(), in_one_pass.toArrow())

@@ -10,6 +10,7 @@ from tests.rows import frame
 from tickloom.models import network, neural
 from tickloom.models.features import examples, split
 from tickloom.models.neural import Training, fit_neural
+from tickloom.models.store import resume_training
 from tickloom.models.tree import fit_tree, histogram
 from tickloom.plans import models, sql
 from tickloom.sources.tables import load
@@ -109,15 +110,15 @@ def test_stopped_training_goes_on_to_the_same_weights(train_and_test, tmp_path):
     train, _ = train_and_test
     training = Training(max_passes=4)
     with stopped_at_record(3):
-        fit_neural(train, training, str(tmp_path))
+        resume_training(train, training, str(tmp_path))
     saved = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.json")}
     assert len(saved) == 2
-    resumed, unbroken = fit_neural(train, training, str(tmp_path)), fit_neural(train, training)
+    resumed, unbroken = resume_training(train, training, str(tmp_path)), fit_neural(train, training)
     assert all(path.stat().st_mtime_ns == written for path, written in saved.items())
     np.testing.assert_allclose(resumed.losses, unbroken.losses)
     np.testing.assert_allclose(resumed.state, unbroken.state)
     with pytest.raises(ValueError, match="other examples"):
-        fit_neural(train.withColumn("price", F.col("price") + 1), training, str(tmp_path))
+        resume_training(train.withColumn("price", F.col("price") + 1), training, str(tmp_path))
 
 
 def test_the_training_record_has_every_pass_once(spark, sample_dir):

@@ -5,13 +5,14 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.cli.commands import Commands, arg
+from tickloom.cli.commands import OUTPUT, Commands, arg
 from tickloom.currencies import CURRENCIES
 from tickloom.jobs import chains, incremental, market, prediction, prepare
 from tickloom.jobs.backfill import DATES_PER_STEP, PriceBackfill
 from tickloom.models.evaluation import CHART_OFFSET
-from tickloom.models.linear import LinearModel
 from tickloom.models.neural import Training
+from tickloom.models.regressors import REGRESSORS
+from tickloom.models.store import load_model
 from tickloom.operators import quality
 from tickloom.operators.market import Spine
 from tickloom.operators.prices import MissingRate
@@ -94,12 +95,11 @@ def _trades_and_quotes(spark: SparkSession, args: Namespace) -> tuple[DataFrame,
 @commands(
     arg("name", f"one of {', '.join(QUERIES)}", choices=QUERIES, metavar="name"),
     arg("data_dir", "folder of landed tables"),
-    arg("--output", "new folder to write the whole result to, as Parquet"),
+    OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of landed tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    return write_table(result, args.output) if args.output else result
+    return QUERIES[args.name](spark, args.data_dir)
 
 
 @commands(
@@ -109,6 +109,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     arg("--quarantine", "folder for bad trade lines; by default beside the result"),
     arg("--strict", "fail on a bad line instead of setting it aside", action="store_true"),
     arg("--spine", "which minutes get a row", choices=get_args(Spine), default="dominance"),
+    arg("--carry-rates", "use the last known rate in a minute without one", action="store_true"),
     arg("--missing-rate", "what unrated trades do", choices=get_args(MissingRate), default="zero"),
 )
 def minute_market(spark: SparkSession, args: Namespace) -> None:
@@ -120,11 +121,18 @@ def minute_market(spark: SparkSession, args: Namespace) -> None:
         args.quarantine,
         strict=args.strict,
         spine=args.spine,
+        carry_rates=args.carry_rates,
         missing_rate=args.missing_rate,
         mode=args.mode,
     )
 
 
+@commands(_RESULT, *_WAREHOUSE, _APPEND)
+def minute_history(spark: SparkSession, args: Namespace) -> None:
+    """Build the minute market table from warehouse trades or loaded trade files."""
+    market.run_minute_market_history(spark, _warehouse(args), args.result, args.mode)
+
+
 @commands(*_WAREHOUSE, arg("--limit", "trades per currency", type=int, default=NEWEST_TRADES))
 def hour_market(spark: SparkSession, args: Namespace) -> None:
     """Show the hour market table of the newest warehouse trades."""
@@ -208,28 +216,37 @@ def flatten_series(spark: SparkSession, args: Namespace) -> None:
     prepare.run_series_flatten(spark, args.downloads, args.result, args.reports)
 
 
-@commands(_TRADES, _RATES, _STORED)
-def merge_prices(spark: SparkSession, args: Namespace) -> None:
+@commands(_TRADES, _RATES, _STORED, OUTPUT)
+def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new loads into the stored minute prices."""
-    incremental.MinutePrices(spark, args.table).merge(*_trades_and_quotes(spark, args))
+    prices = incremental.MinutePrices(spark, args.table)
+    version = prices.table.version
+    prices.merge(*_trades_and_quotes(spark, args))
+    return prices.read(since_version=version)
 
 
-@commands(_TRADES, _STORED)
-def merge_trades(spark: SparkSession, args: Namespace) -> None:
+@commands(_TRADES, _STORED, OUTPUT)
+def merge_trades(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new loads into the trade archive."""
-    incremental.TradeArchive(spark, args.table).merge(read_landed(spark, args.trades, "trades"))
+    archive = incremental.TradeArchive(spark, args.table)
+    archive.merge(read_landed(spark, args.trades, "trades"))
+    return archive.read()
 
 
-@commands(_DOWNLOADS, _STORED)
-def merge_series(spark: SparkSession, args: Namespace) -> None:
+@commands(_DOWNLOADS, _STORED, OUTPUT)
+def merge_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new downloads into the stored dominance and market cap series."""
-    incremental.SeriesHistory(spark, args.table).merge(read_series_payloads(spark, args.downloads))
+    history = incremental.SeriesHistory(spark, args.table)
+    history.merge(read_series_payloads(spark, args.downloads))
+    return history.read()
 
 
-@commands(_DOCUMENTS, _STORED)
-def merge_rates(spark: SparkSession, args: Namespace) -> None:
+@commands(_DOCUMENTS, _STORED, OUTPUT)
+def merge_rates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge rate documents into the stored daily rates."""
-    incremental.RateHistory(spark, args.table).merge(read_rate_documents(spark, args.documents))
+    history = incremental.RateHistory(spark, args.table)
+    history.merge(read_rate_documents(spark, args.documents))
+    return history.read()
 
 
 @commands(
@@ -266,16 +283,16 @@ def chart(spark: SparkSession, args: Namespace) -> None:
     prediction.run_prediction_chart(spark, args.minutes, args.result, args.offset, args.mode)
 
 
-@commands(_MINUTES, _MODEL)
-def fit_linear(spark: SparkSession, args: Namespace) -> None:
-    """Fit the linear price model on all rows and save it."""
-    prediction.run_linear_fit(spark, args.minutes, args.model)
+@commands(arg("kind", "which model to fit", choices=REGRESSORS), _MINUTES, _MODEL)
+def fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit one price model on all rows and save it."""
+    prediction.run_model_fit(spark, args.minutes, args.model, args.kind)
 
 
 @commands(_MINUTES, _MODEL, _RESULT, _CREATE)
 def estimate_missing(spark: SparkSession, args: Namespace) -> None:
-    """Estimate the prices that the minute table lacks, with the saved linear model."""
-    rows, model = read_model_rows(spark, args.minutes), LinearModel.load(spark, args.model)
+    """Estimate the prices that the minute table lacks, with a saved model."""
+    rows, model = read_model_rows(spark, args.minutes), load_model(spark, args.model)
     write_table(prediction.estimate_missing_prices(rows, model), args.result, args.mode)
 
 

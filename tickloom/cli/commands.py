@@ -15,6 +15,9 @@ def arg(name: str, description: str, **options: Any) -> Argument:
     return name, {"help": description, **options}
 
 
+OUTPUT = arg("--output", "new folder for the whole result as plain Parquet, besides showing some")
+
+
 class Commands:
     """A decorator that collects functions as subcommands, named and described as they are."""
 

@@ -4,8 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.cli.commands import Commands, arg
-from tickloom.models.linear import LinearModel
+from tickloom.cli.commands import OUTPUT, Commands, arg
+from tickloom.models.store import load_model
+from tickloom.sources.feed import stream_json_feed
 from tickloom.sources.tables import read_landed, stream_landed
 from tickloom.sources.ticks import stream_tick_lines
 from tickloom.streaming import closed, market, messages, totals
@@ -24,7 +25,10 @@ FEED_JOBS = {
     "ticker": totals.LatestPrices,
 }
 
-_FEED = arg("feed", "folder in which Parquet files of feed messages arrive")
+_FEED = (
+    arg("feed", "folder in which files of feed messages arrive"),
+    arg("--json", "the feed's files are JSON Lines instead of Parquet", action="store_true"),
+)
 _RATES = arg("rates", "Parquet files of minute rates")
 _SERIES = (
     arg("dominance", "Parquet table of the dominance"),
@@ -34,6 +38,7 @@ _RUN = (
     arg("folder", "folder for the job's checkpoint and tables"),
     arg("--every", "keep running, with a batch this often ('30 seconds'); else catch up and stop"),
     arg("--files-per-batch", "most files to take in one batch", type=int),
+    OUTPUT,
 )
 
 
@@ -42,6 +47,8 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.json:
+        return stream_json_feed(spark, args.feed, args.files_per_batch)
     return stream_landed(spark, args.feed, "feed_messages", args.files_per_batch)
 
 
@@ -52,13 +59,13 @@ def _series(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]
     )
 
 
-@commands(arg("job", "what to keep of the feed", choices=FEED_JOBS), _FEED, *_RUN)
+@commands(arg("job", "what to keep of the feed", choices=FEED_JOBS), *_FEED, *_RUN)
 def stream_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the streaming jobs that need nothing but the feed."""
     return _run(FEED_JOBS[args.job](spark, args.folder), _feed(spark, args), args)
 
 
-@commands(_FEED, _RATES, *_SERIES, *_RUN)
+@commands(*_FEED, _RATES, *_SERIES, *_RUN)
 def stream_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the minute market table current from the feed."""
     quotes = read_landed(spark, args.rates, "fx_minutes")
@@ -66,7 +73,7 @@ def stream_market(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(job, _feed(spark, args), args)
 
 
-@commands(_FEED, _RATES, *_RUN)
+@commands(*_FEED, _RATES, *_RUN)
 def stream_conversion(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert the feed's EUR and JPY trades while rates arrive as a second stream."""
     quotes = stream_landed(spark, args.rates, "fx_minutes", args.files_per_batch)
@@ -74,10 +81,10 @@ def stream_conversion(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(job, job.both(_feed(spark, args), quotes), args)
 
 
-@commands(_FEED, arg("model", "folder of the saved linear model"), *_SERIES, *_RUN)
+@commands(*_FEED, arg("model", "folder of the saved model"), *_SERIES, *_RUN)
 def stream_scoring(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Compare the feed's USD price with the saved linear model's prediction."""
-    model = LinearModel.load(spark, args.model)
+    """Compare the feed's USD price with a saved model's prediction."""
+    model = load_model(spark, args.model)
     job = market.PriceScoring(spark, args.folder, model, *_series(spark, args))
     return _run(job, _feed(spark, args), args)
 

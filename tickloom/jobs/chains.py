@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tickloom.currencies import BASE_CURRENCY
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, MINUTE, minute_label, timestamp_or_null
-from tickloom.jobs.market import MINUTE_RESULT_FILES
+from tickloom.jobs.market import MINUTE_RESULT_FILES, run_minute_market_history
 from tickloom.jobs.prepare import read_daily_quotes, read_flat_series, run_vendor_merge
 from tickloom.models.base import predict
 from tickloom.models.features import LABEL, examples, split
 from tickloom.models.linear import fit_linear
 from tickloom.operators.market import minute_indicators, minute_market
-from tickloom.operators.prices import trade_legs, usd_legs
+from tickloom.operators.prices import usd_legs
 from tickloom.operators.rates import held_minute_quotes, mean_rates, quotes_during
 from tickloom.sinks.csv import write_result
 from tickloom.sinks.parquet import write_table
@@ -88,9 +88,7 @@ def run_trades_to_model(
 
     Returns ``(minute_label, price, predicted)`` for the held-out minutes.
     """
-    trades, quotes, dominance, market_cap = warehouse.read(spark)
-    table = minute_market(trade_legs(trades, quotes), minute_indicators(dominance, market_cap))
-    write_result(table, market_folder, MINUTE_RESULT_FILES, mode)
+    run_minute_market_history(spark, warehouse, market_folder, mode)
     train, test = split(examples(read_model_rows(spark, market_folder)))
     return predict(fit_linear(train), test).select(
         minute_label(MINUTE.of_epoch("epoch_s")), LABEL, "predicted"

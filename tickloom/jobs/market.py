@@ -9,8 +9,8 @@ from tickloom.operators.market import (
     minute_market,
     recent_hour_market,
 )
-from tickloom.operators.prices import MissingRate, usd_legs
-from tickloom.operators.rates import mean_rates, quotes_during
+from tickloom.operators.prices import MissingRate, trade_legs, usd_legs
+from tickloom.operators.rates import carried_rates, mean_rates
 from tickloom.operators.trades import NEWEST_TRADES
 from tickloom.sinks.csv import write_result
 from tickloom.sources.datasets import Datasets
@@ -35,13 +35,15 @@ def run_minute_market(
     *,
     strict: bool = False,
     spine: Spine = "dominance",
+    carry_rates: bool = False,
     missing_rate: MissingRate = "zero",
     mode: str = "append",
 ) -> None:
     """Build the minute market table from trade files and add it to ``result_folder`` as CSV.
 
     Bad trade lines are set aside in ``quarantine_folder``, by default beside the result. If
-    ``strict``, a bad line in any input fails the run instead, and no result is added.
+    ``strict``, a bad line in any input fails the run instead, and no result is added. With
+    ``carry_rates``, a minute without a rate takes that of the latest minute that has one.
     """
     lines, quotes, dominance, market_cap = datasets.read(spark, strict)
     totals, rejected = tally_lines(lines)
@@ -53,12 +55,21 @@ def run_minute_market(
             f"{rejected.count()} bad trade lines, such as {example.line_text!r} "
             f"in {example.file_name} ({example.reason})"
         )
-    legs = usd_legs(totals, mean_rates(quotes_during(quotes, totals)))
+    legs = usd_legs(totals, carried_rates(quotes, totals) if carry_rates else mean_rates(quotes))
     indicators = minute_indicators(dominance, market_cap)
     table = minute_market(legs, indicators, spine=spine, missing_rate=missing_rate)
     write_result(table, result_folder, MINUTE_RESULT_FILES, mode)
 
 
+def run_minute_market_history(
+    spark: SparkSession, warehouse: Warehouse, result_folder: str, mode: str = "append"
+) -> None:
+    """As :func:`run_minute_market`, from typed tables, which spares unpacking and parsing files."""
+    trades, quotes, dominance, market_cap = warehouse.read(spark)
+    table = minute_market(trade_legs(trades, quotes), minute_indicators(dominance, market_cap))
+    write_result(table, result_folder, MINUTE_RESULT_FILES, mode)
+
+
 def run_recent_hour_market(
     spark: SparkSession, warehouse: Warehouse, limit: int = NEWEST_TRADES
 ) -> DataFrame:

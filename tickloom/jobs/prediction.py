@@ -1,5 +1,7 @@
 """The jobs around the price models: preparing their input, fitting, scoring and estimating."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,18 @@ from tickloom.models.base import PriceModel, predict, prediction_series, predict
 from tickloom.models.evaluation import CHART_OFFSET, latest_stretch
 from tickloom.models.features import LABEL, example_time, examples, split, unpriced, unusable
 from tickloom.models.linear import fit_linear
-from tickloom.models.neural import Training, fit_neural
-from tickloom.models.regressors import fit_all
+from tickloom.models.neural import Training
+from tickloom.models.regressors import REGRESSORS, fit_all
 from tickloom.models.scores import r2, r2_swapped
+from tickloom.models.store import resume_training, save_model
 from tickloom.operators.ordered import latest_rows
 from tickloom.sinks.csv import write_dataset, write_in_order
 from tickloom.sources.model_input import read_model_rows
 from tickloom.sources.tables import literal_table
 from tickloom.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 
 def run_compaction(
     spark: SparkSession, result_location: str, model_input: str, mode: str = "error"
@@ -80,12 +85,14 @@ def run_prediction_chart(
     return series
 
 
-def run_linear_fit(spark: SparkSession, location: str, model_folder: str) -> bool:
-    """Fit the linear model on all examples and save it; false if there are none to fit on."""
-    model = fit_linear(examples(read_model_rows(spark, location)))
-    if model:
-        model.save(spark, model_folder)
-    return model is not None
+def run_model_fit(
+    spark: SparkSession, location: str, model_folder: str, kind: str = "linear"
+) -> None:
+    """Fit one of the ``REGRESSORS`` on all examples and save it. Without examples, warn."""
+    if model := REGRESSORS[kind](examples(read_model_rows(spark, location))):
+        save_model(spark, model, model_folder)
+    else:
+        log.warning("%s has no usable rows, so no model was saved", location)
 
 
 def estimate_missing_prices(model_rows: DataFrame, model: PriceModel | None) -> DataFrame:
@@ -102,7 +109,7 @@ def run_neural_training(
     variance, and that error's root in USD, ``rmse``.
     """
     train, _ = split(examples(read_model_rows(spark, location)))
-    model = fit_neural(train, training, state_folder)
+    model = resume_training(train, training, state_folder)
     losses = model.losses if model else []
     passes = [(no, loss, loss**0.5 * model.scale[-1]) for no, loss in enumerate(losses, start=1)]
     return literal_table(spark, passes, "pass_no int, loss double, rmse double")

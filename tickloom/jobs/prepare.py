@@ -64,7 +64,7 @@ def run_vendor_merge(
     rejected rows of each file (``file_counts``). With ``drop_overlaps``, a trade that one export
     repeats from another is added once.
     """
-    records = checkpointed(convert_exports(read_vendor_exports(spark, location)))
+    records = checkpointed(convert_exports(read_vendor_exports(spark, location)).drop("epoch_ms"))
     good = records.where(F.col("reason").isNull()).select("record_id", "file_no", "tick_line")
     if drop_overlaps:
         good = checkpointed(without_overlaps(good))

@@ -5,16 +5,15 @@ most of their digits. Spark's covariance aggregates work on centred values, and
 be added up, so any number of folds or months is fitted from a single scan.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import product
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.models.features import FEATURES, LABEL
-from tickloom.sinks.journal import Journal
 
 _VARIABLES = (*FEATURES, LABEL)
 
@@ -40,19 +39,6 @@ class LinearModel:
         value = sum((F.col(name) * slope for name, slope in self.slopes.items()), self.intercept)
         return rows.withColumn(output, value)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as the newest version in ``folder``."""
-        versions = Journal(spark, folder)
-        versions.add(versions.latest()[0] + 1, asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The newest model saved in ``folder``."""
-        _, saved = Journal(spark, folder).latest()
-        if saved is None:
-            raise FileNotFoundError(f"no model is saved in {folder}")
-        return cls(**saved)
-
 
 @dataclass(frozen=True)
 class Moments:

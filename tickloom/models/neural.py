@@ -8,7 +8,7 @@ results. Only the few hundred weights ever leave the executors.
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tickloom.models import network
 from tickloom.models.features import FEATURES, LABEL
 from tickloom.models.linear import Moments, moments
-from tickloom.sinks.journal import Journal
 from tickloom.workspace import checkpointed
 
 # Tasks carry this small module with them, so executors need not have the library installed.
@@ -83,34 +82,29 @@ class NeuralModel:
         return [((F.col(name) - mean) / scale).alias(name) for name, mean, scale in variables]
 
 
-def fit_neural(
-    examples: DataFrame, training: Training = Training(), state_folder: str | None = None
-) -> NeuralModel | None:
-    """Train until the loss settles.
+def fit_neural(examples: DataFrame, training: Training = Training()) -> NeuralModel | None:
+    """Train a new network until the loss settles."""
+    passes = list(training_passes(examples, training))
+    return passes[-1] if passes else None
 
-    With a ``state_folder``, the model is saved there after every pass, and training goes on from
-    the last saved pass to the same result as if it had never stopped.
-    """
+
+def training_passes(
+    examples: DataFrame, training: Training, model: NeuralModel | None = None
+) -> Iterator[NeuralModel]:
+    """The network after each pass that is still to be made, going on from ``model`` if given."""
     summary = moments(examples)
     if summary is None:
-        return None
-    spark = examples.sparkSession
-    journal = Journal(spark, state_folder) if state_folder else None
-    saved = journal.latest()[1] if journal else None
-    if saved:
-        model = NeuralModel(**saved)
-        if model.n_train != summary.n or not np.allclose(model.mean, summary.mean, rtol=1e-9):
-            raise ValueError(f"the state in {state_folder} was trained on other examples")
-    else:
-        model = _untrained(summary, training, spark.sparkContext.defaultParallelism)
+        return
+    if model is None:
+        model = _untrained(summary, training, examples.sparkSession.sparkContext.defaultParallelism)
+    elif model.n_train != summary.n or not np.allclose(model.mean, summary.mean, rtol=1e-9):
+        raise ValueError("the network has so far been trained on other examples")
     if training.is_over(model.losses):
-        return model
+        return
     shards = _deal(examples, model)
     while not training.is_over(model.losses):
         model = _train_one_pass(shards, model, training)
-        if journal:
-            journal.add(len(model.losses), asdict(model))
-    return model
+        yield model
 
 
 def _untrained(summary: Moments, training: Training, cores: int) -> NeuralModel:

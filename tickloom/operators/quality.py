@@ -1,12 +1,25 @@
 """Reports on the state of the inputs, to read before a run or a new download."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div, is_finite
-from tickloom.functions.time import MINUTE, Grain, is_epoch_seconds, minute_label
+from tickloom.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    Grain,
+    date_of,
+    is_epoch_seconds,
+    minute_label,
+)
 from tickloom.operators.market import usable_points
 from tickloom.operators.ordered import silences
+from tickloom.operators.prices import factor_range
+from tickloom.operators.trades import blendable, bucket_totals, positive
 from tickloom.sources.datasets import DATASET_NAMES
 from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY, delivered_points
 from tickloom.sources.files import spread
@@ -174,3 +187,29 @@ def series_gaps(
     return silences(shares.union(caps), "dataset", longer_than).withColumns(
         {"first_window_ms": window_of("gap_start"), "last_window_ms": window_of("gap_end")}
     )
+
+
+def source_differences(sources: Mapping[str, DataFrame], standard: str) -> DataFrame:
+    """Per source of trades, currency and day: its trades, and how its prices compare.
+
+    A factor is an hour's mean price over that of the source named ``standard``. Hours that the
+    standard lacks count in ``n_hours`` but not in ``n_compared``.
+    """
+    totals = (
+        bucket_totals(positive(blendable(trades)), HOUR).withColumn("source", F.lit(name))
+        for name, trades in sources.items()
+    )
+    price = F.col("price_sum") / F.col("n_trades")
+    same_hour = Window.partitionBy("currency", "hour")
+    standard_price = F.max(F.when(F.col("source") == standard, price)).over(same_hour)
+    return (
+        reduce(DataFrame.unionByName, totals)
+        .withColumn("factor", price / standard_price)
+        .groupBy("source", "currency", date_of(DAY.of_bucket(HOUR)).alias("trade_date"))
+        .agg(
+            F.sum("n_trades").alias("n_trades"),
+            F.count("*").alias("n_hours"),
+            F.count("factor").alias("n_compared"),
+            *factor_range(),
+        )
+    )

@@ -62,6 +62,20 @@ def mean_rates(quotes: DataFrame, grain: Grain = MINUTE) -> DataFrame:
     return rate_totals(quotes, grain).select("currency", grain.name, mean_ratio())
 
 
+def carried_rates(quotes: DataFrame, minutes: DataFrame) -> DataFrame:
+    """:func:`mean_rates`, carried forward to each ``(currency, minute)`` that has no rate."""
+    keys = ["currency", "minute"]
+    own = checkpointed(
+        finite_quotes(plausible(quotes))
+        .select("currency", MINUTE.of_epoch("epoch_s"), "ratio")
+        .unionByName(minutes.select(keys), allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(F.avg("ratio").alias("ratio"))
+    )
+    carried = last_known(own, ["currency"], "minute", ["ratio"], MINUTES_PER_DAY)
+    return carried.select(*keys, F.col("last_ratio").alias("ratio"))
+
+
 def repeat_over(rows: DataFrame, coarse: Grain, fine: Grain) -> DataFrame:
     """Repeat each row at every ``fine`` step of the ``coarse`` span from its ``epoch_s`` on.
 

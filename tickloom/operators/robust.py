@@ -13,6 +13,7 @@ from tickloom.operators.trades import positive, priced
 # A sketched quantile is off by at most 1 / accuracy of its group, in rank.
 SKETCH_ACCURACY = 10_000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+OUTLIER_FACTOR = 2.0
 
 _HOUR_KEYS = ["currency", "hour"]
 
@@ -46,17 +47,27 @@ def lower_medians(
     )
 
 
-def outliers(trades: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Trades more than ``factor`` times above or below the median of their currency and hour."""
+def _judged(trades: DataFrame, factor: float) -> DataFrame:
+    """The priced trades with the ``median`` of their currency and hour, and ``is_outlier``."""
     rows = priced(trades).withColumn("hour", HOUR.of("ts"))
     price, median = F.col("price"), F.col("median")
-    return (
-        lookup_join(rows, lower_medians(rows, _HOUR_KEYS, "price"), _HOUR_KEYS)
-        .where((price > median * factor) | (price < median / factor))
-        .select("trade_id", "venue", "currency", "ts", price, median.alias("median_price"))
+    compared = lookup_join(rows, lower_medians(rows, _HOUR_KEYS, "price"), _HOUR_KEYS)
+    return compared.withColumn("is_outlier", (price > median * factor) | (price < median / factor))
+
+
+def outliers(trades: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Trades more than ``factor`` times above or below the median of their currency and hour."""
+    far_off = _judged(trades, factor).where("is_outlier")
+    return far_off.select(
+        "trade_id", "venue", "currency", "ts", "price", F.col("median").alias("median_price")
     )
 
 
+def without_outliers(trades: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """The priced trades that are not among the :func:`outliers`."""
+    return _judged(trades, factor).where(~F.col("is_outlier")).select(trades.columns)
+
+
 def implausible_prices(minutes: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """The rows of a minute table whose price does not fit their dominance and market cap.
 

@@ -1,13 +1,16 @@
 """Taking in raw deliveries: cleaning them, and reporting on what is wrong or missing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.time import timestamp_or_null
 from tickloom.jobs import prepare
 from tickloom.operators import lateness, quality
 from tickloom.plans import sql
 from tickloom.sources.datasets import Datasets
 from tickloom.sources.tables import load, load_all, table_path
-from tickloom.sources.ticks import bad_lines
+from tickloom.sources.ticks import bad_lines, typed_ticks
+from tickloom.sources.vendor import exported_trades
 from tickloom.streaming.base import feed_trades
 from tickloom.workspace import scratch_folder
 
@@ -219,3 +222,42 @@ SELECT wait_seconds, count(*) FILTER (in_time) AS n_in_time, n_in_time / count(*
     count(DISTINCT (currency, minute)) FILTER (is_complete) AS n_complete_minutes,
     n_complete_minutes / count(DISTINCT (currency, minute)) AS minute_share
 FROM judged GROUP BY wait_seconds"""
+
+
+def source_price_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do trade files, exports and the feed tell the same hourly prices as the warehouse?
+
+    A source in the wrong unit or time zone, or with lost hours, shows here before it is blended.
+    """
+    trades, lines, exports, messages = load_all(
+        spark, data_dir, "trades", "tick_lines", "vendor_trades", "feed_messages"
+    )
+    sources = {
+        "warehouse": trades,
+        "files": typed_ticks(lines).withColumn("ts", timestamp_or_null(F.col("epoch_s"))),
+        "exports": exported_trades(exports),
+        "feed": feed_trades(messages),
+    }
+    return quality.source_differences(sources, standard="warehouse")
+
+
+SOURCE_PRICE_AGREEMENT_SQL = f"""
+WITH {sql.TICKS}, {sql.VENDOR_TRADES},
+sourced AS (
+    SELECT 'warehouse' AS source, currency, {sql.utc("ts")} AS ts, price FROM trades
+    UNION ALL SELECT 'files', currency, minute, try_cast(trim(fields[2]) AS FLOAT) FROM ticks
+    UNION ALL SELECT 'exports', 'USD', epoch_ms(millis), try_cast(price_text AS DOUBLE) FROM vendor
+    UNION ALL SELECT 'feed', currency, {sql.utc("ts")}, price FROM feed_messages
+        WHERE kind = 'trade'
+),
+hours AS (
+    SELECT source, currency, date_trunc('hour', ts) AS hour, count(*) AS n, avg(price) AS mean
+    FROM sourced
+    WHERE currency IN ('USD', 'EUR', 'JPY') AND ts IS NOT NULL AND isfinite(price) AND price > 0
+    GROUP BY ALL
+),
+standard AS (SELECT currency, hour, mean AS standard_mean FROM hours WHERE source = 'warehouse')
+SELECT source, currency, hour::DATE AS trade_date, sum(n)::BIGINT AS n_trades, count(*) AS n_hours,
+    count(factor) AS n_compared, {sql.FACTOR_RANGE}
+FROM (SELECT *, mean / standard_mean AS factor FROM hours LEFT JOIN standard USING (currency, hour))
+GROUP BY ALL"""

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.time import HOUR, minute_label
 from tickloom.jobs.chains import RawSources, run_raw_to_market
+from tickloom.jobs.incremental import TradeArchive
 from tickloom.jobs.market import run_hour_market_history, run_minute_market, run_recent_hour_market
 from tickloom.operators import market
-from tickloom.operators.prices import trade_legs
+from tickloom.operators.prices import trade_legs, usd_legs
+from tickloom.operators.rates import carried_rates
+from tickloom.operators.robust import without_outliers
+from tickloom.operators.trades import blendable, bucket_totals, positive
 from tickloom.plans import sql
 from tickloom.sources.datasets import Datasets
 from tickloom.sources.model_input import read_minute_market
 from tickloom.sources.tables import load_all
 from tickloom.sources.warehouse import Warehouse
-from tickloom.workspace import scratch_folder
+from tickloom.workspace import checkpointed, scratch_folder
 
 
 def _legs_and_indicators(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +57,42 @@ WITH {sql.TRADES}, {sql.RATED_TRADES}, {sql.SERIES}
 {_ON_DOMINANCE_MINUTES}"""
 
 
+def cleaned_minute_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute market table without the three faults that distort its price.
+
+    A trade that was loaded again counts once, prices far from their hour's median are left out,
+    and a minute without a rate takes the last known one instead of counting its trades as 0.
+    """
+    trades, quotes, *series = load_all(
+        spark, data_dir, "trades", "fx_minutes", "dominance", "market_cap"
+    )
+    archive = TradeArchive(spark, scratch_folder(spark, "cleaned-market"))
+    archive.merge(trades)
+    totals = checkpointed(bucket_totals(without_outliers(positive(blendable(archive.read())))))
+    legs = usd_legs(totals, carried_rates(quotes, totals))
+    return market.minute_market(legs, market.minute_indicators(*series), missing_rate="drop")
+
+
+CLEANED_MINUTE_MARKET_TABLE_SQL = f"""
+WITH {sql.quotes()}, {sql.SERIES},
+archive AS (
+    SELECT currency, price, date_trunc('minute', {sql.utc("ts")}) AS minute FROM trades
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {sql.LAST_LOADED_FIRST}) = 1
+),
+compared AS (
+    SELECT *,
+        quantile_disc(price, 0.5) OVER (PARTITION BY currency, date_trunc('hour', minute)) AS mid
+    FROM archive WHERE currency IN ('USD', 'EUR', 'JPY') AND isfinite(price) AND price > 0
+),
+rates AS (SELECT currency, minute, avg(ratio) AS ratio FROM quotes WHERE plausible GROUP BY ALL),
+minute_prices AS (
+    SELECT minute, avg(price * CASE WHEN currency = 'USD' THEN 1 ELSE ratio END) AS price
+    FROM compared ASOF LEFT JOIN rates USING (currency, minute)
+    WHERE compared.price BETWEEN mid / 2 AND mid * 2 GROUP BY minute
+)
+{_ON_DOMINANCE_MINUTES}"""
+
+
 def dense_minute_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every minute of the dominance series, with the last known values in the gaps."""
     return market.dense_minute_market(*_legs_and_indicators(spark, data_dir))

@@ -14,8 +14,9 @@ from tickloom.models import evaluation, regressors
 from tickloom.models.base import prediction_series
 from tickloom.models.features import examples, is_test, split
 from tickloom.models.forecast import forecast_next_hour
-from tickloom.models.linear import LinearModel, fit_linear
+from tickloom.models.linear import fit_linear
 from tickloom.models.neural import Training, fit_neural
+from tickloom.models.store import latest_model
 from tickloom.models.tree import fit_tree
 from tickloom.operators.prices import positive_usd_sums
 from tickloom.plans import sql
@@ -95,12 +96,21 @@ def prediction_series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.run_prediction_chart(spark, table_path(data_dir, "model_rows"), folder)
 
 
+def _estimates_of_saved_model(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    folder = scratch_folder(spark, f"{kind}-model")
+    prediction.run_model_fit(spark, table_path(data_dir, "model_rows"), folder, kind)
+    rows = load(spark, data_dir, "model_rows")
+    return prediction.estimate_missing_prices(rows, latest_model(spark, folder))
+
+
 def missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear model on all examples; load it to estimate the missing prices."""
-    folder = scratch_folder(spark, "linear-model")
-    saved = prediction.run_linear_fit(spark, table_path(data_dir, "model_rows"), folder)
-    model = LinearModel.load(spark, folder) if saved else None
-    return prediction.estimate_missing_prices(load(spark, data_dir, "model_rows"), model)
+    return _estimates_of_saved_model(spark, data_dir, "linear")
+
+
+def tree_missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the missing prices with a saved tree, which follows the price far more closely."""
+    return _estimates_of_saved_model(spark, data_dir, "tree")
 
 
 def baseline_price_scores(spark: SparkSession, data_dir: str) -> DataFrame:

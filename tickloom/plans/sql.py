@@ -42,6 +42,10 @@ priced AS (SELECT * FROM timed WHERE isfinite(price)),
 positive AS (SELECT * FROM priced WHERE price > 0),
 blendable AS (SELECT * FROM priced WHERE currency IN ('USD', 'EUR', 'JPY'))"""
 
+LAST_LOADED_FIRST = """
+    loaded_on DESC, trades.ts DESC NULLS LAST, price DESC NULLS LAST, amount DESC NULLS LAST,
+    venue DESC, currency DESC"""
+
 FEED_TRADES = f"""
 messages AS (
     SELECT * REPLACE ({utc("ts")} AS ts, {utc("received_at")} AS received_at) FROM feed_messages

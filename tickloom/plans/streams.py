@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.prediction import run_linear_fit
-from tickloom.models.linear import LinearModel
+from tickloom.jobs.prediction import run_model_fit
+from tickloom.models.store import latest_model
 from tickloom.plans import sql
 from tickloom.sources.tables import load_all, stream_landed, table_path
 from tickloom.streaming.closed import ClosedMinutes, PriceSwings
@@ -160,7 +160,7 @@ FROM blendable JOIN quotes USING (currency, minute) WHERE plausible GROUP BY ALL
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's USD price per minute beside what a linear model, saved beforehand, expects."""
     folder = scratch_folder(spark, "price-scoring")
-    saved = run_linear_fit(spark, table_path(data_dir, "model_rows"), f"{folder}/model")
-    model = LinearModel.load(spark, f"{folder}/model") if saved else None
+    run_model_fit(spark, table_path(data_dir, "model_rows"), f"{folder}/model")
+    model = latest_model(spark, f"{folder}/model")
     series = load_all(spark, data_dir, "dominance", "market_cap")
     return PriceScoring(spark, folder, model, *series).catch_up(_stream(spark, data_dir))

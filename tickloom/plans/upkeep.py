@@ -123,10 +123,7 @@ TRADE_ARCHIVE_DEDUP_SQL = f"""
 SELECT * REPLACE ({sql.utc("ts")} AS ts), count(*) OVER copies AS n_copies
 FROM trades
 WINDOW copies AS (PARTITION BY trade_id)
-QUALIFY row_number() OVER (
-    copies ORDER BY loaded_on DESC, trades.ts DESC NULLS LAST, price DESC NULLS LAST,
-        amount DESC NULLS LAST, venue DESC, currency DESC
-) = 1"""
+QUALIFY row_number() OVER (copies ORDER BY {sql.LAST_LOADED_FIRST}) = 1"""
 
 
 def result_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.currencies import BASE_CURRENCY
 from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_decimal_number
 from tickloom.functions.time import parse_iso_millis, seconds_text
@@ -29,7 +30,7 @@ def read_vendor_exports(spark: SparkSession, location: str) -> DataFrame:
 
 
 def convert_exports(exports: DataFrame) -> DataFrame:
-    """Add to each record either its trade file line, ``tick_line``, or a ``reason`` against it.
+    """Add ``epoch_ms`` and either the trade file line, ``tick_line``, or a ``reason`` against it.
 
     Only the time is rewritten. Price and amount keep their text, so no digit is lost.
     """
@@ -44,7 +45,17 @@ def convert_exports(exports: DataFrame) -> DataFrame:
         exports.withColumn("epoch_ms", computed_once(parse_iso_millis(F.trim("time_text"))))
         .withColumn("reason", reason)
         .withColumn("tick_line", F.when(F.col("reason").isNull(), line))
-        .drop("epoch_ms")
+    )
+
+
+def exported_trades(exports: DataFrame, currency: str = BASE_CURRENCY) -> DataFrame:
+    """The good records as ``(currency, ts, price, amount)``."""
+    good = convert_exports(exports).where(F.col("reason").isNull())
+    return good.select(
+        F.lit(currency).alias("currency"),
+        F.timestamp_millis("epoch_ms").alias("ts"),
+        F.col("price_text").try_cast("double").alias("price"),
+        F.col("amount_text").try_cast("double").alias("amount"),
     )
 
 

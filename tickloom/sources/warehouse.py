@@ -25,7 +25,8 @@ class Warehouse:
 
     Trades may be spread over any number of tables, such as one per venue and currency, and rates
     over one per pair. Columns are named as in the landed tables; a time may also be called
-    ``timestamp``, the dominance ``percent`` and the market cap ``amount``.
+    ``timestamp``, the dominance ``percent`` and the market cap ``amount``. Trades and rates may be
+    timed by ``epoch_s`` instead, as in the typed table that trade files are loaded into.
     """
 
     trades: Sequence[SourceTable]
@@ -65,7 +66,11 @@ def _read_trades(spark: SparkSession, table: SourceTable) -> DataFrame:
     rows = _read(spark, table.name)
     if table.currency:
         rows = rows.withColumn("currency", F.lit(table.currency))
-    defaults = {"venue": F.lit(table.name), "trade_id": F.lit(None).cast("long")}
+    defaults = {
+        "trade_id": F.lit(None).cast("long"),
+        "venue": F.lit(table.name),
+        "ts": F.timestamp_seconds("epoch_s"),
+    }
     rows = rows.withColumns({name: defaults[name] for name in defaults if name not in rows.columns})
     return rows.select("trade_id", "venue", "currency", "ts", F.col("price").cast("double"))
 
