@@ -26,7 +26,8 @@ def test_only_real_numbers_are_finite(spark):
 
 def test_decimal_numbers(spark):
     good = ["1", "-1.", "+.5", " 5.58e-02 ", "1E3", "3.4e38", "1e-99", "0" * 500]
-    bad = [None, "", " ", ".", "NaN", "Infinity", "1.5f", "0x1p3", "3.5e38", "1 2", "1\n", "\t1", "١"]
+    bad = [None, "", " ", ".", "NaN", "Infinity", "1.5f", "0x1p3", "3.5e38"]
+    bad += ["1 2", "1\n", "\t1", "١"]
     expected = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert_maps(spark, numbers.is_decimal_number, "string", expected)
 
@@ -47,7 +48,8 @@ def test_labels_are_utc_also_where_local_clocks_skip_an_hour(spark):
 
 
 def test_minute_labels_must_be_exact(spark):
-    texts = [None, "Time", "2018-02-29 00:00", "2018-01-01 24:00", "2018-01-01 00:00 ", "2018-1-1 0:0"]
+    texts = [None, "Time", "2018-02-29 00:00", "2018-01-01 24:00"]
+    texts += ["2018-01-01 00:00 ", "2018-1-1 0:0"]
     assert_maps(spark, time.parse_minute_label, "string", dict.fromkeys(texts))
 
 
@@ -72,7 +74,8 @@ def test_seconds_are_written_without_trailing_zeros(spark):
 
 
 def test_a_list_is_taken_only_from_one_well_formed_object(spark):
-    unreadable = [None, "", '{"a": [1]', '{"a": [1]} x', '{},{"a": [1]}', '[{"a": [1]}]', "{'a': []}"]
+    unreadable = [None, "", '{"a": [1]', '{"a": [1]} x', "{'a': []}"]
+    unreadable += ['{},{"a": [1]}', '[{"a": [1]}]']
     without_list = ['{"A": [1]}', '{"a": null}', '{"a": "[1]"}', '{"b": {"a": [1]}}']
     expected = {'{"a": []}': 0, ' {"b": 1,\n"a": [1, null, {}]}\n': 3}
     assert_maps(
@@ -84,8 +87,11 @@ def test_a_list_is_taken_only_from_one_well_formed_object(spark):
 
 
 def test_json_values_are_not_coerced(spark):
+    def first_element(value_at):
+        return lambda text: value_at(F.parse_json(text), "$[0]")
+
     others = dict.fromkeys(['["7"]', "[true]", "[null]", "[[7]]", "[]", "7"])
     integers = {"[7]": 7, "[9007199254740993]": 2**53 + 1, "[7.5]": None}
-    assert_maps(spark, lambda v: json.integer_at(F.parse_json(v), "$[0]"), "string", integers | others)
+    assert_maps(spark, first_element(json.integer_at), "string", integers | others)
     reals = {"[7]": 7.0, "[0.1]": 0.1, "[9.3e-05]": 9.3e-05}
-    assert_maps(spark, lambda v: json.number_at(F.parse_json(v), "$[0]"), "string", reals | others)
+    assert_maps(spark, first_element(json.number_at), "string", reals | others)

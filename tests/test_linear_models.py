@@ -96,7 +96,8 @@ def test_backtest(spark, data_dir):
     for month in sorted(set(months))[12:]:
         train, test = rows[months < month], rows[months == month]
         error = with_predictions(train, test).predicted - test.price
-        expected.append((month, len(train), len(test), (error**2).mean() ** 0.5, error.abs().mean()))
+        scores = (error**2).mean() ** 0.5, error.abs().mean()
+        expected.append((month, len(train), len(test), *scores))
     assert expected
     assert_rows(models.walk_forward_backtest(spark, data_dir), expected, TOLERANCE)
 

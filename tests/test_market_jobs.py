@@ -93,12 +93,15 @@ def test_the_result_is_twenty_files_with_headers(run_job, tmp_path):
     assert min(lines) == "2014-05-13 16:53,90.0,,100.66666666666667"
 
 
-def test_bad_trade_lines_fail_a_strict_run_or_are_quarantined(spark, run_job, inputs, tmp_path):
+def test_bad_trade_lines_fail_a_strict_run_or_are_quarantined(
+    spark, run_job, inputs, tmp_path, caplog
+):
     write_lines(inputs / "cedar +1USD.csv.gz", ["timestamp,price,amount", "", "1400000000,NaN,1"])
     with pytest.raises(BadLinesError, match="3 bad trade lines"):
         run_job("--strict")
     assert not (tmp_path / "result").exists()
     assert_rows(run_job(), MARKET)
+    assert "3 trade lines are bad" in caplog.text
     quarantine = spark.read.parquet(str(tmp_path / "result-quarantine")).drop("line_id")
     reasons = {"timestamp,price,amount": "bad_time", "": "blank", "1400000000,NaN,1": "bad_price"}
     assert_rows(quarantine, [("cedar +1USD.csv.gz", *line) for line in reasons.items()])

@@ -57,7 +57,8 @@ def test_trailing_sums_keep_their_precision_after_a_huge_value(spark, rows, widt
 def test_smoothing_runs_on_across_blocks(spark, weight):
     positions = [*range(-1_500, 1_500), 50_000, 900_000, 900_001]
     rows = [("a", position, 100.0 + position % 37) for position in positions]
-    levels = accumulate((row[2] for row in rows), lambda level, x: weight * x + (1 - weight) * level)
+    values = [value for *_, value in rows]
+    levels = accumulate(values, lambda level, x: weight * x + (1 - weight) * level)
     expected = [(*row, level) for row, level in zip(rows, levels, strict=True)]
     table = frame(spark, SCHEMA, [*rows, ("b", 3, 7.0)])
     result = ordered.smooth_exponentially(table, ["key"], "position", "value", weight)
@@ -81,6 +82,7 @@ def test_rows_are_numbered_across_partitions(spark, sql_settings):
 @pytest.mark.parametrize("group_size", [0, 900, 10**9])
 def test_top_rows_do_not_depend_on_the_number_of_heats(spark, group_size):
     rows = [("a", n % 300, 0.0) for n in range(900)] + [("b", 1, 0.0)]
-    result = ordered.top_rows(frame(spark, SCHEMA, rows), ["key"], [F.desc("position")], 4, group_size)
+    table = frame(spark, SCHEMA, rows)
+    result = ordered.top_rows(table, ["key"], [F.desc("position")], 4, group_size)
     top_of_a = [("a", position, 0.0, no) for no, position in enumerate([299, 299, 299, 298], 1)]
     assert_rows(result, [*top_of_a, ("b", 1, 0.0, 1)])

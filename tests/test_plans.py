@@ -1,17 +1,21 @@
 """The physical plans keep the shapes that let the queries grow with the data."""
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tickloom.functions.time import HOUR
-from tickloom.operators import joins, quote_choices
-from tickloom.operators.trades import bucket_totals
+from tickloom.functions.time import DAY, HOUR
+from tickloom.operators import joins, quote_choices, trades
+from tickloom.operators.market import hour_market
+from tickloom.operators.rates import held_minute_quotes
 from tickloom.plans import market
-from tickloom.plans.catalog import QUERIES
+from tickloom.plans.catalog import QUERIES, sql_for
 from tickloom.sources.tables import load
+from tickloom.sources.warehouse import Warehouse
 
 # Queries that make one pass over the trades, and the columns that they need of them.
 ONE_PASS = {
@@ -68,8 +72,8 @@ def test_the_choices_of_a_much_quoted_hour_are_shared_among_tasks(spark, odd_dir
         F.lit(1519855200).alias("epoch_s"),
         F.col("id").cast("double").alias("ratio"),
     )
-    trades = load(spark, odd_dir, "trades").where("currency IN ('EUR', 'JPY') AND price = 640")
-    totals = bucket_totals(trades, HOUR).where(F.col("hour") == 1519855200 // 3_600)
+    foreign = load(spark, odd_dir, "trades").where("currency IN ('EUR', 'JPY') AND price = 640")
+    totals = trades.bucket_totals(foreign, HOUR).where(F.col("hour") == 1519855200 // 3_600)
     per_task = quote_choices.price_per_quote(totals, quotes).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_task.collect()]
     assert sum(sizes) == 2 * 398
@@ -81,3 +85,29 @@ def test_the_hour_market_is_the_same_without_broadcasts(spark, odd_dir, monkeypa
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     result = market.hourly_market_job(spark, odd_dir)
     assert_matches_sql(result, market.HOURLY_MARKET_JOB_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("limit", [1, 200])
+def test_the_newest_trades_are_the_same_when_counted_by_second(spark, odd_dir, monkeypatch, limit):
+    monkeypatch.setattr(trades, "MANY_CANDIDATES", 0)
+    result = trades.newest(load(spark, odd_dir, "trades"), limit)
+    newest = f"({sql_for('newest_trades')}) WHERE row_no <= {limit}"
+    assert_matches_sql(result, f"SELECT {', '.join(result.columns)} FROM {newest}", odd_dir)
+
+
+def test_daily_rates_are_widened_to_minutes_by_all_cores(spark):
+    quotes = spark.range(500).selectExpr("'EURUSD' AS pair", "id * 86400 AS epoch_s", "1d AS ratio")
+    per_task = held_minute_quotes(quotes, DAY).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > spark.sparkContext.defaultParallelism / 2
+
+
+def test_a_period_reaches_every_scan_and_gives_its_part_of_the_table(spark, odd_dir, plan_of):
+    day = date(2018, 2, 28)
+    warehouse = replace(Warehouse.landed(odd_dir), first_date=day, last_date=day)
+    table = hour_market(*warehouse.read(spark))
+    scans = [step for step in plan_of(table) if "FileScan" in step]
+    assert len(scans) == 4
+    assert all("GreaterThanOrEqual(" in scan and "LessThan(" in scan for scan in scans)
+    on_that_day = f"FROM ({sql_for('hourly_market_history')}) WHERE hour_start::DATE = '{day}'"
+    assert not table.isEmpty()
+    assert_matches_sql(table, on_that_day, odd_dir)

@@ -58,7 +58,7 @@ def test_quarantined_lines_are_repaired_into_trade_files(spark, run_job, tmp_pat
     recoverable = ["1519257600250,€7.5,1,sell", "1519257601,8.0000000000,21519257602,9,3"]
     doubtful = ["1519257603,$7.5,1", "1519257604,8,11519257605,NaN,1", "1519257606,8"]
     write_lines(tmp_path / "in" / "alderEUR.csv.gz", ["1519257600,7,1", *recoverable, *doubtful])
-    run_job("load-ticks", "in", "ticks", "quarantine")
+    run_job("quarantine-lines", "in", "quarantine")
     run_job("repair-lines", "quarantine", "repaired")
     run_job("load-ticks", "repaired/*EUR.csv.gz", "recovered", "still bad")
     trades = [(1519257600, 7.5, 1), (1519257601, 8, 2), (1519257602, 9, 3)]
@@ -82,11 +82,12 @@ def test_overlapping_exports_keep_equal_fills_but_not_repeats(spark, tmp_path):
 
 
 def test_vendor_exports_are_read_by_header_and_appended(spark, run_job, tmp_path):
+    header = "timestamp,price,amount"
     exports = {
-        "raw1.csv": ["timestamp,price,amount", "2018-02-22T00:00:00.250Z,7.50,-1", "2018-02-30,1,1"],
+        "raw1.csv": [header, "2018-02-22T00:00:00.250Z,7.50,-1", "2018-02-30,1,1"],
         "raw2.csv": ["amount,note,timestamp,price", '2,"a, ""b""",2018-02-22 00:00:01, 8 '],
         "raw3.csv": [],
-        "raw17.csv": ["timestamp,price,amount", "timestamp,price,amount", "2018-02-22 00:00:01,,1"],
+        "raw17.csv": [header, header, "2018-02-22 00:00:01,,1"],
     }
     for name, lines in exports.items():
         write_lines(tmp_path / "in 2018" / name, lines)

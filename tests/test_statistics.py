@@ -51,7 +51,7 @@ def test_clipping_border_cases(spark, monkeypatch, max_prices_per_task):
     ]
     expected = [("USD", at(3_600 * hour), *clip(prices)) for hour, prices in enumerate(hours)]
     assert [row[4] for row in expected] == [0, 0, 1, 0, 3, 10]
-    rows = [("USD", at(3_600 * hour), price) for hour, prices in enumerate(hours) for price in prices]
+    rows = [("USD", at(3_600 * no), price) for no, prices in enumerate(hours) for price in prices]
     trades = frame(spark, "currency string, ts timestamp, price double", rows)
     assert_rows(clipping.clipped_means(trades), expected)
 
@@ -95,9 +95,8 @@ def test_quantiles_are_prices_near_their_rank(spark, data_dir):
 
 
 def test_active_minutes_are_close_to_the_true_count(spark, data_dir):
-    exact = grouped(
-        data_dir, "SELECT venue, currency, count(*), count(DISTINCT minute) FROM priced GROUP BY ALL"
-    )
+    counts = "SELECT venue, currency, count(*), count(DISTINCT minute) FROM priced GROUP BY ALL"
+    exact = grouped(data_dir, counts)
     result = venues.approx_active_minutes(spark, data_dir).collect()
     for row, (*counted, n_minutes) in zip(sorted(result), sorted(exact), strict=True):
         assert list(row[:3]) == counted

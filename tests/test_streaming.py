@@ -190,7 +190,7 @@ def test_each_delivered_trade_file_counts_once(
         return TickFileIngest(spark, folder).catch_up(stream_tick_lines(spark, str(inbox)))
 
     inbox = tmp_path / "inbox"
-    write_lines(inbox / "alderUSD.csv.gz", ["1,10,1", "1,10,1", "61,5,1", "1,ten,1"])
+    write_lines(inbox / "alderUSD.csv.gz", ["1,10,1", "1,10,1", "61,5,1", "1,ten,1", "1,ten,1"])
     write_lines(inbox / "cedarUSD.csv.gz" / "part-0.txt.gz", ["2,1,1"])
     write_lines(inbox / "birchUSD.csv.gz.tmp", ["1,999,1"])
     with stopped_at_record():
@@ -201,5 +201,5 @@ def test_each_delivered_trade_file_counts_once(
     write_lines(inbox / "cedarUSD.csv.gz" / "part-1.txt.gz", ["3,1,1"])
     expected = [("USD", "1970-01-01 00:00", 5, 42.0, 3), ("USD", "1970-01-01 00:01", 1, 5.0, 1)]
     assert_rows(catch_up(), expected)
-    quarantine = spark.read.parquet(f"{folder}/quarantine").select("line_text", "reason")
-    assert_rows(quarantine, [("1,ten,1", "bad_price")])
+    quarantine = spark.read.parquet(f"{folder}/quarantine").drop("batch")
+    assert_rows(quarantine, [("alderUSD.csv.gz", "1,ten,1", "bad_price", 2)])

@@ -1,6 +1,7 @@
 """The subcommands of the batch jobs and the named queries."""
 
 from argparse import ArgumentTypeError, Namespace
+from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,8 @@ _WAREHOUSE = (
     arg("--rates", "the rate tables", **_TABLES),
     arg("--dominance", "the dominance table", required=True),
     arg("--market-cap", "the market cap table", required=True),
+    arg("--first-date", "first UTC date to read, as yyyy-MM-dd", type=date.fromisoformat),
+    arg("--last-date", "last UTC date to read", type=date.fromisoformat),
 )
 _DATASETS = (
     arg("inputs", "folder of *USD.csv.gz and the like, EURUSD.csv, JPYUSD.csv, dom.csv, cap.csv"),
@@ -85,7 +88,8 @@ def _datasets(args: Namespace) -> Datasets:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(args.trades, args.rates, args.dominance, args.market_cap)
+    tables = args.trades, args.rates, args.dominance, args.market_cap
+    return Warehouse(*tables, args.first_date, args.last_date)
 
 
 def _trades_and_quotes(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -177,6 +181,13 @@ def load_ticks(spark: SparkSession, args: Namespace) -> None:
     prepare.run_tick_load(spark, args.files, args.result, args.reports, args.mode)
 
 
+@commands(_TICKS, _RESULT, _CREATE)
+def quarantine_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the bad lines of the trade files to a table, and count them by fault."""
+    quarantine = prepare.run_quarantine(spark, args.files, args.result, args.mode)
+    return quarantine.groupBy("reason").count()
+
+
 @commands(arg("quarantine", "folder of quarantined trade lines"), _RESULT, _CREATE)
 def repair_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recover trades from quarantined lines, as trade files, and count them by fault."""

@@ -52,6 +52,7 @@ class Grain:
         return F.timestamp_seconds(bucket.cast("long") * self.seconds).alias(f"{self.name}_start")
 
 
+SECOND = Grain("second", 1)
 MINUTE = Grain("minute", 60)
 FIVE_MINUTES = Grain("slot", 300)
 HOUR = Grain("hour", 3_600)

@@ -18,6 +18,7 @@ from tickloom.operators.market import minute_indicators, minute_market
 from tickloom.operators.prices import usd_legs
 from tickloom.operators.rates import held_minute_quotes, mean_rates, quotes_during
 from tickloom.sinks.csv import write_result
+from tickloom.sinks.log import quarantine_rows
 from tickloom.sinks.parquet import write_table
 from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY
 from tickloom.sources.model_input import read_minute_market, read_model_rows
@@ -64,7 +65,7 @@ def run_raw_to_market(
 
     lines = read_tick_lines(spark, sources.trade_files)
     totals, rejected = tally_lines(lines.unionByName(read_tick_lines(spark, vendor_dataset)))
-    write_table(rejected, f"{reports}/trade_lines", mode)
+    quarantine_rows(rejected, f"{reports}/trade_lines", "trade lines are bad", mode)
 
     legs = usd_legs(totals, mean_rates(quotes_during(quotes, totals)))
     indicators = minute_indicators(

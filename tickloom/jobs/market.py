@@ -13,6 +13,7 @@ from tickloom.operators.prices import MissingRate, trade_legs, usd_legs
 from tickloom.operators.rates import carried_rates, mean_rates
 from tickloom.operators.trades import NEWEST_TRADES
 from tickloom.sinks.csv import write_result
+from tickloom.sinks.log import quarantine_rows
 from tickloom.sources.datasets import Datasets
 from tickloom.sources.ticks import tally_lines
 from tickloom.sources.warehouse import Warehouse
@@ -49,7 +50,7 @@ def run_minute_market(
     totals, rejected = tally_lines(lines)
     if not strict:
         beside_result = result_folder.rstrip("/") + "-quarantine"
-        rejected.write.parquet(quarantine_folder or beside_result, mode=mode)
+        quarantine_rows(rejected, quarantine_folder or beside_result, "trade lines are bad", mode)
     elif example := rejected.first():
         raise BadLinesError(
             f"{rejected.count()} bad trade lines, such as {example.line_text!r} "

@@ -16,6 +16,7 @@ from tickloom.models.scores import r2, r2_swapped
 from tickloom.models.store import resume_training, save_model
 from tickloom.operators.ordered import latest_rows
 from tickloom.sinks.csv import write_dataset, write_in_order
+from tickloom.sinks.log import quarantine_rows
 from tickloom.sources.model_input import read_model_rows
 from tickloom.sources.tables import literal_table
 from tickloom.workspace import checkpointed
@@ -51,7 +52,7 @@ def run_price_prediction(
     predicted test prices in time order (``series``), and the returned ``scores``.
     """
     rows = read_model_rows(spark, location)
-    unusable(rows).write.parquet(f"{output_folder}/unusable", mode=mode)
+    quarantine_rows(unusable(rows), f"{output_folder}/unusable", "rows are unusable", mode)
     train, test = split(checkpointed(examples(rows)))
     models = fit_all(train)
     series = checkpointed(

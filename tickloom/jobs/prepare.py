@@ -7,7 +7,7 @@ from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, HOUR, MINUTE
 from tickloom.operators.rates import plausible, repeat_over
 from tickloom.sinks.csv import write_dataset, write_repeated_quotes
-from tickloom.sinks.log import log_rows
+from tickloom.sinks.log import log_rows, quarantine_rows
 from tickloom.sinks.parquet import write_table
 from tickloom.sources.downloads import (
     rate_points,
@@ -23,6 +23,13 @@ from tickloom.sources.vendor import convert_exports, read_vendor_exports, withou
 from tickloom.workspace import checkpointed
 
 
+def run_quarantine(
+    spark: SparkSession, location: str, quarantine_folder: str, mode: str = "error"
+) -> DataFrame:
+    """Write the bad lines of the trade files, each with its reason, and return that table."""
+    return write_table(bad_lines(read_tick_lines(spark, location)), quarantine_folder, mode)
+
+
 def run_tick_load(
     spark: SparkSession,
     location: str,
@@ -31,9 +38,8 @@ def run_tick_load(
     mode: str = "error",
 ) -> DataFrame:
     """Write the good lines of the trade files as one typed table, and return that table."""
-    lines = read_tick_lines(spark, location)
-    write_table(bad_lines(lines), quarantine_folder, mode)
-    return write_table(typed_ticks(lines), table_folder, mode)
+    run_quarantine(spark, location, quarantine_folder, mode)
+    return write_table(typed_ticks(read_tick_lines(spark, location)), table_folder, mode)
 
 
 def run_line_repair(quarantine: DataFrame, folder: str, mode: str = "error") -> DataFrame:
@@ -74,7 +80,7 @@ def run_vendor_merge(
         F.count("tick_line").alias("n_good"),
         F.count("reason").alias("n_rejected"),
     )
-    rejected.write.parquet(f"{report_folder}/quarantine", mode=mode)
+    quarantine_rows(rejected, f"{report_folder}/quarantine", "export rows are bad", mode)
     file_counts.write.csv(f"{report_folder}/file_counts", mode=mode, header=True)
     good.select("tick_line").write.mode(mode).text(trade_dataset, compression="gzip")
     return good

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.currencies import CURRENCIES
 from tickloom.functions.numbers import finite_or_null, is_finite
-from tickloom.functions.time import HOUR, MINUTE, Grain, hour_label, minute_label
+from tickloom.functions.time import HOUR, MINUTE, SECOND, Grain, hour_label, minute_label
 from tickloom.operators.ordered import top_rows
 
 # How many trades per currency the hour market table is made from.
 NEWEST_TRADES = 10_000
+# Beyond this many candidates for them, one more count is cheaper than sorting them all.
+MANY_CANDIDATES = 200_000
 
 
 def priced(trades: DataFrame) -> DataFrame:
@@ -93,28 +95,32 @@ def minute_and_hour_totals(trades: DataFrame) -> DataFrame:
 def newest(trades: DataFrame, limit: int = NEWEST_TRADES) -> DataFrame:
     """The newest ``limit`` blendable trades of each currency, numbered as ``row_no``.
 
-    Ties go to the greater id, price and venue. Counting trades per hour shows how far back each
-    currency has to reach; only those hours are read again and sorted.
+    Ties go to the greater id, price and venue. Counting trades per hour, and in busy hours per
+    second, shows how far back each currency has to reach; only that is read again and sorted.
     """
     candidates = blendable(trades).select("currency", "trade_id", "venue", "ts", "price")
-    newest_first = Window.partitionBy("currency").orderBy(F.desc("hour"))
+    candidates, most = _within_reach(candidates, limit, HOUR)
+    if most > MANY_CANDIDATES:
+        candidates, most = _within_reach(candidates, limit, SECOND)
+    order = [F.desc(name) for name in ("ts", "trade_id", "price", "venue")]
+    return top_rows(candidates, ["currency"], order, limit, group_size=most)
+
+
+def _within_reach(trades: DataFrame, limit: int, grain: Grain) -> tuple[DataFrame, int]:
+    """The trades of the buckets that hold a currency's newest, and the most of any currency."""
+    newest_first = Window.partitionBy("currency").orderBy(F.desc(grain.name))
     reaches = (
-        candidates.groupBy("currency", HOUR.of("ts"))
+        trades.groupBy("currency", grain.of("ts"))
         .agg(F.count("*").alias("n"))
         .withColumn("n_newer", F.sum("n").over(newest_first) - F.col("n"))
         .where(F.col("n_newer") < limit)
         .groupBy("currency")
-        .agg(F.min("hour").alias("hour"), F.sum("n").alias("n"))
+        .agg(F.min(grain.name).alias("oldest"), F.sum("n").alias("n"))
         .take(len(CURRENCIES))
     )
     in_reach = [
-        (F.col("currency") == reach.currency) & (F.col("ts") >= HOUR.start(F.lit(reach.hour)))
+        (F.col("currency") == reach.currency) & (F.col("ts") >= grain.start(F.lit(reach.oldest)))
         for reach in reaches
     ]
-    return top_rows(
-        candidates.where(reduce(operator.or_, in_reach, F.lit(False))),
-        ["currency"],
-        [F.desc(name) for name in ("ts", "trade_id", "price", "venue")],
-        limit,
-        group_size=max((reach.n for reach in reaches), default=0),
-    )
+    most = max((reach.n for reach in reaches), default=0)
+    return trades.where(reduce(operator.or_, in_reach, F.lit(False))), most

@@ -9,7 +9,7 @@ from tickloom.operators import lateness, quality
 from tickloom.plans import sql
 from tickloom.sources.datasets import Datasets
 from tickloom.sources.tables import load, load_all, table_path
-from tickloom.sources.ticks import bad_lines, typed_ticks
+from tickloom.sources.ticks import typed_ticks
 from tickloom.sources.vendor import exported_trades
 from tickloom.streaming.base import feed_trades
 from tickloom.workspace import scratch_folder
@@ -73,7 +73,8 @@ FROM ticks"""
 
 def tick_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade line that a strict run would fail on, with the reason, so it can be repaired."""
-    return bad_lines(load(spark, data_dir, "tick_lines"))
+    folder = scratch_folder(spark, "quarantine")
+    return prepare.run_quarantine(spark, table_path(data_dir, "tick_lines"), folder)
 
 
 TICK_LINE_QUARANTINE_SQL = f"""
@@ -84,7 +85,7 @@ FROM judged_lines WHERE currency IS NOT NULL AND reason IS NOT NULL"""
 
 def tick_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that can be recovered beyond doubt from bad lines, as good lines."""
-    quarantine = bad_lines(load(spark, data_dir, "tick_lines"))
+    quarantine = tick_line_quarantine(spark, data_dir)
     return prepare.run_line_repair(quarantine, scratch_folder(spark, "repaired-lines"))
 
 

@@ -1,6 +1,8 @@
-"""Lists of troubles that a job notes and goes on from."""
+"""Rows that a job cannot use. They can be many, so they are written out and only counted aloud."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,9 +11,21 @@ log = logging.getLogger(__name__)
 
 
 def log_rows(rows: DataFrame, folder: str, what: str) -> None:
-    """Append ``rows`` to a JSON Lines log, since they can be many, and warn of their number."""
+    """Append ``rows`` to a JSON Lines log, and warn of their number."""
+    with _reported(rows, folder, what) as counted:
+        counted.write.json(folder, mode="append", ignoreNullFields=False)
+
+
+def quarantine_rows(rows: DataFrame, folder: str, what: str, mode: str) -> None:
+    """Write ``rows`` to a Parquet table in one of Spark's save modes, and warn of their number."""
+    with _reported(rows, folder, what) as counted:
+        counted.write.parquet(folder, mode=mode)
+
+
+@contextmanager
+def _reported(rows: DataFrame, folder: str, what: str) -> Iterator[DataFrame]:
+    """Count the rows while they are written, which takes no further scan."""
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("n"))
-    counted.write.json(folder, mode="append", ignoreNullFields=False)
+    yield rows.observe(written, F.count("*").alias("n"))
     if count := written.get["n"]:
         log.warning("%d %s; they are listed in %s", count, what, folder)

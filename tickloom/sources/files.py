@@ -9,6 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.workspace import side_by_side
+
 
 def delivered_name() -> Column:
     """The name of the file that a row was read from.
@@ -34,14 +36,18 @@ def read_by_header(spark: SparkSession, location: str, columns: Sequence[str]) -
     Spark matches columns by position, so files are grouped by header and each group is scanned
     with its own. Empty files are skipped; a file that lacks a column is refused.
     """
+
+    def header_of(path: str) -> tuple[str, ...]:
+        return tuple(spark.read.csv(path, header=True).columns)
+
+    uris = sorted(spark.read.text(location).inputFiles())
+    files = [re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri)) for uri in uris]
     layouts = defaultdict(list)
-    for uri in sorted(spark.read.text(location).inputFiles()):
-        path = re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))
-        header = tuple(spark.read.csv(path, header=True).columns)
+    for path, header in zip(files, side_by_side(spark, header_of, files), strict=True):
         if not header:
             continue
         if missing := [name for name in columns if name not in header]:
-            raise ValueError(f"{uri} has no column {', '.join(missing)}")
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
         layouts[header].append(path)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header at {location}")
@@ -54,6 +60,12 @@ def read_by_header(spark: SparkSession, location: str, columns: Sequence[str]) -
     return reduce(DataFrame.unionByName, parts)
 
 
+def bytes_per_core(spark: SparkSession, location: str) -> int:
+    """Each core's even share of the files at a location. Only their sizes are read."""
+    files = spark.read.format("binaryFile").load(location)
+    return (files.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if the scan has too few splits to busy them.
 

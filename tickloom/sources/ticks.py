@@ -14,7 +14,7 @@ from tickloom.currencies import CURRENCIES
 from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_decimal_number
 from tickloom.functions.time import MINUTE, is_epoch_seconds
-from tickloom.sources.files import delivered_name
+from tickloom.sources.files import bytes_per_core, delivered_name
 from tickloom.sources.series_files import series_schema
 from tickloom.sources.tables import is_landed, read_landed
 from tickloom.workspace import checkpointed
@@ -25,7 +25,8 @@ TICK_FILE_PATTERN = "*{" + ",".join(CURRENCIES) + "}" + FILE_SUFFIX
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_text", "reason")
 
-# Gzip cannot be split. One task unpacks a file larger than this, but all tasks parse it.
+# Gzip cannot be split. One task unpacks a large file, but all tasks parse it. That takes a shuffle,
+# so a file is large only above this size and, in a batch, above one core's share of all files.
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 _FIRST_ID_OF_LARGE_FILES = 1 << 62
 _LINE_BLOCK_BITS = 16
@@ -42,7 +43,8 @@ def read_tick_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if is_landed(location):
         return read_landed(spark, location, "tick_lines")
-    small, large = map(with_line_ids, _small_and_large_files(spark.read.text(location)))
+    limit = max(LARGE_FILE_BYTES, bytes_per_core(spark, location))
+    small, large = map(_with_line_ids, _small_and_large_files(spark.read.text(location), limit))
     large = large.withColumn("line_id", F.col("line_id") + _FIRST_ID_OF_LARGE_FILES)
     # Neighbouring lines stay together, so a task still sees few minutes and can add them up.
     return small.union(large.repartition(F.shiftright("line_id", _LINE_BLOCK_BITS)))
@@ -56,19 +58,20 @@ def stream_tick_lines(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    small, large = _small_and_large_files(reader.text(f"{folder}/{TICK_FILE_PATTERN}"))
+    text = reader.text(f"{folder}/{TICK_FILE_PATTERN}")
+    small, large = _small_and_large_files(text, LARGE_FILE_BYTES)
     return small.union(large.hint("rebalance"))
 
 
-def _small_and_large_files(text: DataFrame) -> list[DataFrame]:
+def _small_and_large_files(text: DataFrame, limit: int) -> list[DataFrame]:
     """Named lines from two scans. Spark filters by size as it lists, so each file is read once."""
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    is_large = F.col("_metadata.file_size") > limit
     columns = delivered_name().alias("file_name"), F.col("value").alias("line_text")
     return [text.where(wanted).select(*columns) for wanted in (~is_large, is_large)]
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Number lines in the order in which they are scanned."""
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Number lines as they are scanned. After a shuffle, a retried task might number them anew."""
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
@@ -145,16 +148,18 @@ def tally_lines(lines: DataFrame, by: Sequence[str] = ("currency",)) -> tuple[Da
 
     Decompressing and parsing the files is nearly all of a run's cost, so both results come from
     one scan: good lines collapse into their minute, and each bad line is a group of its own.
+    Without a ``line_id``, as in a stream, a file's equal bad lines are one row with ``n_copies``.
     """
     good = F.col("reason").isNull()
+    parsed = parse_lines(trade_file_lines(lines), measure_type=DoubleType())
+    bad_line = F.struct(*(name for name in QUARANTINE_COLUMNS if name in parsed.columns))
     tally = checkpointed(
-        parse_lines(trade_file_lines(lines), measure_type=DoubleType())
-        .groupBy(
+        parsed.groupBy(
             *by,
             F.when(good, F.floor(F.col("time") / MINUTE.seconds)).alias("minute"),
-            F.when(~good, F.struct(*QUARANTINE_COLUMNS)).alias("rejected"),
-        )
-        .agg(F.count("*").alias("n_trades"), F.sum("price").alias("price_sum"))
+            F.when(~good, bad_line).alias("rejected"),
+        ).agg(F.count("*").alias("n_trades"), F.sum("price").alias("price_sum"))
     )
     totals = tally.where(F.col("rejected").isNull()).drop("rejected")
-    return totals, tally.where(F.col("rejected").isNotNull()).select("rejected.*")
+    copies = [] if "line_id" in lines.columns else [F.col("n_trades").alias("n_copies")]
+    return totals, tally.where(F.col("rejected").isNotNull()).select("rejected.*", *copies)

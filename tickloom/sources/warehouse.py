@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.currencies import BASE_CURRENCY
+from tickloom.functions.time import DAY
 from tickloom.sources.tables import table_path
 
 
@@ -27,12 +29,16 @@ class Warehouse:
     over one per pair. Columns are named as in the landed tables; a time may also be called
     ``timestamp``, the dominance ``percent`` and the market cap ``amount``. Trades and rates may be
     timed by ``epoch_s`` instead, as in the typed table that trade files are loaded into.
+
+    ``first_date`` and ``last_date`` restrict all tables to those UTC dates, both included.
     """
 
     trades: Sequence[SourceTable]
     rates: Sequence[SourceTable]
     dominance: str
     market_cap: str
+    first_date: date | None = None
+    last_date: date | None = None
 
     @classmethod
     def landed(cls, data_dir: str, rates: str = "fx_hourly") -> Self:
@@ -46,24 +52,36 @@ class Warehouse:
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The trades of all venues, the quotes of all pairs, the dominance and the market cap."""
+        trades = (_as_trades(self._scan(spark, table.name), table) for table in self.trades)
+        quotes = (_as_quotes(self._scan(spark, table.name), table) for table in self.rates)
         return (
-            reduce(DataFrame.unionByName, (_read_trades(spark, table) for table in self.trades)),
-            reduce(DataFrame.unionByName, (_read_quotes(spark, table) for table in self.rates)),
-            _read(spark, self.dominance, percent="pct").select("ts", "pct"),
-            _read(spark, self.market_cap, amount="cap").select("ts", "cap"),
+            reduce(DataFrame.unionByName, trades),
+            reduce(DataFrame.unionByName, quotes),
+            self._scan(spark, self.dominance, percent="pct").select("ts", "pct"),
+            self._scan(spark, self.market_cap, amount="cap").select("ts", "cap"),
         )
 
+    def _scan(self, spark: SparkSession, name: str, **synonyms: str) -> DataFrame:
+        """A table under the usual column names, filtered on its own time so that the scan skips."""
+        rows = spark.read.parquet(name) if "/" in name else spark.read.table(name)
+        for synonym, column in {"timestamp": "ts", **synonyms}.items():
+            if column not in rows.columns:
+                rows = rows.withColumnRenamed(synonym, column)
+
+        def is_from(day: Column) -> Column:
+            start = DAY.start(F.unix_date(day))
+            if "ts" in rows.columns:
+                return F.col("ts") >= start
+            return F.col("epoch_s") >= F.unix_seconds(start)
 
-def _read(spark: SparkSession, name: str, **synonyms: str) -> DataFrame:
-    rows = spark.read.parquet(name) if "/" in name else spark.read.table(name)
-    for synonym, column in {"timestamp": "ts", **synonyms}.items():
-        if column not in rows.columns:
-            rows = rows.withColumnRenamed(synonym, column)
-    return rows
+        if self.first_date:
+            rows = rows.where(is_from(F.lit(self.first_date)))
+        if self.last_date:
+            rows = rows.where(~is_from(F.date_add(F.lit(self.last_date), 1)))
+        return rows
 
 
-def _read_trades(spark: SparkSession, table: SourceTable) -> DataFrame:
-    rows = _read(spark, table.name)
+def _as_trades(rows: DataFrame, table: SourceTable) -> DataFrame:
     if table.currency:
         rows = rows.withColumn("currency", F.lit(table.currency))
     defaults = {
@@ -75,8 +93,7 @@ def _read_trades(spark: SparkSession, table: SourceTable) -> DataFrame:
     return rows.select("trade_id", "venue", "currency", "ts", F.col("price").cast("double"))
 
 
-def _read_quotes(spark: SparkSession, table: SourceTable) -> DataFrame:
-    rows = _read(spark, table.name)
+def _as_quotes(rows: DataFrame, table: SourceTable) -> DataFrame:
     if table.currency:
         rows = rows.withColumn("pair", F.lit(table.currency + BASE_CURRENCY))
     if "epoch_s" not in rows.columns:

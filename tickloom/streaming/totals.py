@@ -8,7 +8,7 @@ from tickloom.functions.time import MINUTE, minute_label
 from tickloom.operators.ordered import latest_rows
 from tickloom.operators.trades import add_up, bucket_totals, trade_size
 from tickloom.sinks.table import StoredTable, by_month
-from tickloom.sources.ticks import tally_lines, with_line_ids
+from tickloom.sources.ticks import tally_lines
 from tickloom.streaming.base import MergingJob, StreamJob, feed_trades
 
 VWAP_WINDOW = "15 minutes"
@@ -121,7 +121,7 @@ class TickFileIngest(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Tally the batch's lines. A replayed batch replaces its own part of the quarantine."""
-        totals, rejected = tally_lines(with_line_ids(batch), by=("file_name", "currency"))
+        totals, rejected = tally_lines(batch, by=("file_name", "currency"))
         rejected.write.parquet(f"{self.folder}/quarantine/batch={batch_id}", mode="overwrite")
         keys = ("file_name", *_KEYS)
         self.table.upsert(totals, lambda rows: add_up(rows, keys), batch_id=batch_id)

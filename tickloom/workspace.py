@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+MAX_CONCURRENT_JOBS = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -43,7 +45,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Sequence[T]) -> list[R]:
-    """Run ``work`` on all items at once, for work made of many Spark jobs that leave cores idle."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    """Run ``work`` on many items at once, for work made of Spark jobs that leave cores idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
