@@ -127,5 +127,6 @@ def parse_iso_millis(text: Column) -> Column:
 
 def seconds_text(epoch_ms: Column) -> Column:
     """Non-negative epoch milliseconds as plain seconds: ``1519257600.25``, ``1519257600``."""
-    fraction = F.concat(F.lit("."), F.lpad((epoch_ms % 1000).cast("string"), 3, "0"))
-    return F.concat(floor_div(epoch_ms, 1000).cast("string"), F.rtrim(fraction, F.lit(".0")))
+    millis = epoch_ms % 1000
+    fraction = F.btrim(F.concat(F.lit("."), F.lpad(millis.cast("string"), 3, "0")), F.lit("0"))
+    return F.concat_ws("", floor_div(epoch_ms, 1000), F.when(millis > 0, fraction))

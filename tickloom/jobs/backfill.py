@@ -42,6 +42,7 @@ class PriceBackfill:
             self._write_days(trades, quotes, days)
 
     def _pending_days(self, trades: DataFrame) -> list[int]:
+        """The traded dates that are not finished: one number each, 365 for a year of trades."""
         traded = blendable(trades).select(DAY.of("ts")).distinct()
         done = self.finished_dates().select(F.unix_date("trade_date").alias("day"))
         return sorted(row.day for row in traded.join(done, "day", "left_anti").collect())

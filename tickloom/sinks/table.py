@@ -70,7 +70,7 @@ class StoredTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The stored partitions that could hold the keys of ``rows``."""
+        """The stored partitions, at most ``MAX_PARTITIONS``, that could hold keys of ``rows``."""
         if self.is_empty:
             return set()
         touched = {str(row.part) for row in rows.select(self._partition).distinct().collect()}
