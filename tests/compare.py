@@ -28,10 +28,11 @@ def _in_canonical_order(table: pa.Table) -> pa.Table:
         for column in table.columns
     ]
     table = pa.table(columns, table.column_names)
-    # Exact columns decide the order first; rounded values only part the rows that those leave tied.
+    # Exact columns decide the order first, then rounded values, and only then their last digits.
     exact = [column for column in columns if not pa.types.is_floating(column.type)]
-    rounded = [column.cast(pa.float32()) for column in columns if pa.types.is_floating(column.type)]
-    keys = pa.table(exact + rounded, table.column_names)
+    floats = [column for column in columns if pa.types.is_floating(column.type)]
+    order = exact + [column.cast(pa.float32()) for column in floats] + floats
+    keys = pa.table({str(place): column for place, column in enumerate(order)})
     return table.take(pc.sort_indices(keys, [(n, "ascending") for n in keys.column_names]))
 
 

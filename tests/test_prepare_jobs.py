@@ -165,3 +165,17 @@ def test_series_downloads_are_flattened_past_failures(run_job, tmp_path, caplog)
     failed = [json.loads(line)["window_start_ms"] for line in dataset_lines(tmp_path / "failed")]
     assert sorted(failed) == [2, 2, 3, 3]
     assert "2 series fetches failed" in caplog.text
+
+
+def test_the_windows_to_fetch_again_are_listed_for_any_keys(spark, tmp_path):
+    def answer(key, window, status):
+        fetch = {"fetch_id": window, "data_key": key, "window_start_ms": window}
+        return json.dumps(fetch | {"http_status": status, "body": json.dumps({key: [[1, 2]]})})
+
+    day = 86_400_000
+    answers = [answer("share", 0, 200), answer("share", day, 503), answer("value", day, 200)]
+    log, listed = write_lines(tmp_path / "answers.jsonl", answers), str(tmp_path / "missing")
+    options = f"--start-ms 0 --end-ms {2 * day} --series-keys share value".split()
+    main(["missing-downloads", log, *options, "--output", listed], spark)
+    windows = spark.read.parquet(listed).select("data_key", "window_start_ms", "coverage")
+    assert_rows(windows, [("share", day, "failed"), ("value", 0, "unrequested")])

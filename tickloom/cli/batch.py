@@ -21,7 +21,7 @@ from tickloom.operators.trades import NEWEST_TRADES
 from tickloom.plans.catalog import QUERIES
 from tickloom.sinks.parquet import write_table
 from tickloom.sources.datasets import DATASET_NAMES, Datasets
-from tickloom.sources.downloads import read_rate_documents, read_series_payloads
+from tickloom.sources.downloads import SeriesKeys, read_rate_documents, read_series_payloads
 from tickloom.sources.model_input import read_model_rows
 from tickloom.sources.series_files import UNITS_PER_SECOND
 from tickloom.sources.tables import read_landed
@@ -76,6 +76,13 @@ _TRADES = arg("trades", "Parquet table of trades")
 _RATES = arg("rates", "Parquet table of minute rates")
 _DOCUMENTS = arg("documents", "location of the JSON documents of daily rates")
 _DOWNLOADS = arg("downloads", "location of the series downloads")
+_SERIES_KEYS = arg(
+    "--series-keys",
+    "the data keys of the two series in the downloads",
+    nargs=2,
+    default=SeriesKeys(),
+    metavar=("DOMINANCE", "CAP"),
+)
 _EXPORTS = arg("exports", "location of the venue's CSV exports")
 _STORED = arg("table", "folder of the stored table")
 _MINUTES = arg("minutes", "location of the minute market table")
@@ -149,10 +156,19 @@ def hour_history(spark: SparkSession, args: Namespace) -> None:
     market.run_hour_market_history(spark, _warehouse(args), args.result, args.mode)
 
 
-@commands(_EXPORTS, _TICKS, _DOCUMENTS, _DOWNLOADS, arg("folder", "folder for all stages"), _CREATE)
+@commands(
+    _EXPORTS,
+    _TICKS,
+    _DOCUMENTS,
+    _DOWNLOADS,
+    arg("folder", "folder for all stages"),
+    _SERIES_KEYS,
+    _CREATE,
+)
 def raw_to_market(spark: SparkSession, args: Namespace) -> None:
     """Run the whole chain from raw deliveries to the minute market table."""
-    sources = chains.RawSources(args.exports, args.files, args.documents, args.downloads)
+    keys = SeriesKeys(*args.series_keys)
+    sources = chains.RawSources(args.exports, args.files, args.documents, args.downloads, keys)
     chains.run_raw_to_market(spark, sources, args.folder, args.mode)
 
 
@@ -168,6 +184,20 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return quality.inventory(*_datasets(args).read(spark))
 
 
+@commands(
+    _DOWNLOADS,
+    arg("--start-ms", "start of the first window", type=int, default=quality.DOWNLOAD_START_MS),
+    arg("--end-ms", "windows start before this time", type=int, default=quality.DOWNLOAD_END_MS),
+    _SERIES_KEYS,
+    OUTPUT,
+)
+def missing_downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the day windows of each series that still have to be fetched."""
+    payloads, keys = read_series_payloads(spark, args.downloads), SeriesKeys(*args.series_keys)
+    windows = quality.download_coverage(payloads, args.start_ms, args.end_ms, series_keys=keys)
+    return windows.where("coverage <> 'covered'")
+
+
 @commands(_TICKS, _RESULT, _CREATE)
 def validate_ticks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every trade file, and show those that a strict run would not take."""

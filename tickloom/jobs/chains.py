@@ -20,7 +20,7 @@ from tickloom.operators.rates import held_minute_quotes, mean_rates, quotes_duri
 from tickloom.sinks.csv import write_result
 from tickloom.sinks.log import quarantine_rows
 from tickloom.sinks.parquet import write_table
-from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY
+from tickloom.sources.downloads import SeriesKeys
 from tickloom.sources.model_input import read_minute_market, read_model_rows
 from tickloom.sources.tables import table_path
 from tickloom.sources.ticks import FILE_SUFFIX, read_tick_lines, tally_lines
@@ -35,6 +35,7 @@ class RawSources:
     trade_files: str
     rate_documents: str
     series_downloads: str
+    series_keys: SeriesKeys = SeriesKeys()
 
     @classmethod
     def landed(cls, data_dir: str) -> Self:
@@ -68,8 +69,9 @@ def run_raw_to_market(
     quarantine_rows(rejected, f"{reports}/trade_lines", "trade lines are bad", mode)
 
     legs = usd_legs(totals, mean_rates(quotes_during(quotes, totals)))
+    keys = sources.series_keys
     indicators = minute_indicators(
-        _one_series(series, DOMINANCE_KEY, "pct"), _one_series(series, CAP_KEY, "cap")
+        _one_series(series, keys.dominance, "pct"), _one_series(series, keys.cap, "cap")
     )
     market_folder = f"{folder}/market"
     write_result(minute_market(legs, indicators), market_folder, MINUTE_RESULT_FILES, mode)

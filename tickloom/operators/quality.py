@@ -21,7 +21,7 @@ from tickloom.operators.ordered import silences
 from tickloom.operators.prices import factor_range
 from tickloom.operators.trades import blendable, bucket_totals, positive
 from tickloom.sources.datasets import DATASET_NAMES
-from tickloom.sources.downloads import CAP_KEY, DOMINANCE_KEY, delivered_points
+from tickloom.sources.downloads import SeriesKeys, delivered_points
 from tickloom.sources.files import spread
 from tickloom.sources.ticks import file_currency, parse_lines, trade_file_lines
 
@@ -138,6 +138,7 @@ def download_coverage(
     start_ms: int = DOWNLOAD_START_MS,
     end_ms: int = DOWNLOAD_END_MS,
     window_ms: int = DOWNLOAD_WINDOW_MS,
+    series_keys: SeriesKeys = SeriesKeys(),
 ) -> DataFrame:
     """Tile a period into request windows and say for each series what became of each window.
 
@@ -146,7 +147,7 @@ def download_coverage(
     """
     keys = ["data_key", "window_start_ms"]
     windows = payloads.sparkSession.range(start_ms, end_ms, window_ms).select(
-        F.explode(F.lit([DOMINANCE_KEY, CAP_KEY])).alias("data_key"),
+        F.explode(F.lit(list(series_keys))).alias("data_key"),
         F.col("id").alias("window_start_ms"),
         (F.col("id") + window_ms).alias("window_end_ms"),
     )

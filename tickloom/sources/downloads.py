@@ -1,5 +1,7 @@
 """Downloaded JSON: documents of daily rates, and answers to requests for a day of a series."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ RATE_LIST = "HistoricalPoints"
 RATE_TIME = "PointInTime"
 RATE_VALUE = "InterbankRate"
 
-# The data keys under which the two series are requested and delivered.
-DOMINANCE_KEY = "coin"
-CAP_KEY = "market_cap_by_available_supply"
+
+class SeriesKeys(NamedTuple):
+    """The data keys under which the two series are requested and delivered."""
+
+    dominance: str = "coin"
+    cap: str = "market_cap_by_available_supply"
 
 
 def read_rate_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Warehouse tables, named as in the session's catalog or by the path of their Parquet data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from typing import NamedTuple, Self
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.currencies import BASE_CURRENCY
 from tickloom.functions.time import DAY
-from tickloom.sources.tables import table_path
+from tickloom.sources.tables import SCHEMAS, table_path
 
 
 class SourceTable(NamedTuple):
@@ -31,6 +31,7 @@ class Warehouse:
     timed by ``epoch_s`` instead, as in the typed table that trade files are loaded into.
 
     ``first_date`` and ``last_date`` restrict all tables to those UTC dates, both included.
+    ``schemas`` may give that of a Parquet path, which spares the job that would look it up.
     """
 
     trades: Sequence[SourceTable]
@@ -39,6 +40,7 @@ class Warehouse:
     market_cap: str
     first_date: date | None = None
     last_date: date | None = None
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def landed(cls, data_dir: str, rates: str = "fx_hourly") -> Self:
@@ -48,6 +50,7 @@ class Warehouse:
             [SourceTable(table_path(data_dir, rates))],
             table_path(data_dir, "dominance"),
             table_path(data_dir, "market_cap"),
+            schemas={table_path(data_dir, table): schema for table, schema in SCHEMAS.items()},
         )
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -63,7 +66,8 @@ class Warehouse:
 
     def _scan(self, spark: SparkSession, name: str, **synonyms: str) -> DataFrame:
         """A table under the usual column names, filtered on its own time so that the scan skips."""
-        rows = spark.read.parquet(name) if "/" in name else spark.read.table(name)
+        reader = spark.read.schema(self.schemas[name]) if name in self.schemas else spark.read
+        rows = reader.parquet(name) if "/" in name else reader.table(name)
         for synonym, column in {"timestamp": "ts", **synonyms}.items():
             if column not in rows.columns:
                 rows = rows.withColumnRenamed(synonym, column)
