@@ -3,12 +3,16 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# A count comes over Spark's event bus, which drops events when flooded. No job may hang on it.
+COUNT_WAIT_SECONDS = 30
+
 
 def log_rows(rows: DataFrame, folder: str, what: str) -> None:
     """Append ``rows`` to a JSON Lines log, and warn of their number."""
@@ -26,6 +30,14 @@ def quarantine_rows(rows: DataFrame, folder: str, what: str, mode: str) -> None:
 def _reported(rows: DataFrame, folder: str, what: str) -> Iterator[DataFrame]:
     """Count the rows while they are written, which takes no further scan."""
     written = Observation()
+
+    def warn() -> None:
+        if count := written.get["n"]:
+            log.warning("%d %s; they are listed in %s", count, what, folder)
+
     yield rows.observe(written, F.count("*").alias("n"))
-    if count := written.get["n"]:
-        log.warning("%d %s; they are listed in %s", count, what, folder)
+    waiting = Thread(target=warn, daemon=True)
+    waiting.start()
+    waiting.join(COUNT_WAIT_SECONDS)
+    if waiting.is_alive():
+        log.warning("it is not known how many %s; see %s", what, folder)
