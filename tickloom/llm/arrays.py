@@ -82,6 +82,11 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
+def is_any(data: np.ndarray, values: bytes) -> np.ndarray:
+    """Which bytes are among a few ``values``."""
+    return np.logical_or.reduce([data == value for value in values])
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words: the space, and the controls from tab to carriage return."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -2,16 +2,19 @@
 
 import itertools
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import text_or_empty
 
+T = TypeVar("T")
+
 # Working arrays are some twenty times the size of their text; this keeps them near the CPU cache.
 SLICE_BYTES = 1 << 19
 
@@ -25,6 +28,23 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[first:end]
 
 
+def once_per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function that gives tasks their Python worker's own copy of ``value``.
+
+    The value is broadcast and unpacked once per worker. So a model that it holds is not sent with
+    every task, and a cache that it holds serves one task after another.
+    """
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> T:
+        held = shared.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["packed"])
+        return held["value"]
+
+    return get
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.Array], pa.Array],
@@ -35,18 +55,14 @@ def map_texts(
     """The column of type ``returns`` that ``work`` computes from slices of a text column.
 
     ``work`` sees valid UTF-8 and no nulls: null is the empty text, and a broken byte sequence is
-    U+FFFD. It is broadcast and unpacked once per Python worker, so a model that it holds is not
-    sent with every task, and a cache that it holds serves all tasks of that worker.
+    U+FFFD. Each worker has one copy of it, as from :func:`once_per_worker`.
     """
-    shared = rows.sparkSession.sparkContext.broadcast({"packed": cloudpickle.dumps(work)})
+    get_work = once_per_worker(rows.sparkSession, work)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = shared.value
-        if "work" not in held:
-            held["work"] = cloudpickle.loads(held["packed"])
         for batch in batches:
-            yield from map(held["work"], slices(batch, slice_bytes))
+            yield from map(get_work(), slices(batch, slice_bytes))
 
     return over_texts(F.make_valid_utf8(text_or_empty(column)))
 

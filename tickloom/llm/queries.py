@@ -6,18 +6,24 @@ state a result, a ``*_SQL`` constant in DuckDB's dialect follows and the tests c
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.chats import format_chats
 from tickloom.llm.frames import load, on_all_cores, text_or_empty
+from tickloom.llm.jaccard import jaccard_classes
 from tickloom.llm.mixing import Recipe, plan_mix
+from tickloom.llm.pieces import encode_pieces
+from tickloom.llm.quality import fit_quality, judge_quality
+from tickloom.llm.search import build_index, quantized, search
 from tickloom.llm.sharding import assign_shards
 from tickloom.llm.token_counts import count_tokens
+from tickloom.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 N_SHARDS = 24
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -58,3 +64,49 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the four fifths of the documents that are not held out."""
+    return load(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity and the toxic spans of each document, by a model that saw no held-out label."""
+    model = fit_toxicity(load(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return score_toxicity(_documents(spark, data_dir), model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, where a Jaccard similarity of 0.85 on 4-word shingles links."""
+    return jaccard_classes(_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of each document, and whether the rules and the classifier keep it."""
+    model = fit_quality(load(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(_documents(spark, data_dir), model)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the greatest inner product."""
+    vectors = quantized(load(spark, data_dir, "embeddings"), scale=1024)
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    encoded = encode_pieces(_documents(spark, data_dir), tokenizer_path(PIECE_MODEL))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "lossless")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import is_space, span_hashes, strings, sums, utf8_bytes
+from tickloom.llm.arrays import is_any, is_space, span_hashes, strings, sums, utf8_bytes
 from tickloom.llm.batches import map_texts
 from tickloom.llm.frames import text_or_empty
 
@@ -144,18 +144,14 @@ def _encoded_lengths(tokenizer: Tokenizer, texts: pa.Array, at_once: int = 4096)
     return np.array(lengths, np.int32)
 
 
-def _is_any(data: np.ndarray, values: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == value for value in values])
-
-
 def _pre_token_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bounds of the pre-tokens of all texts, which include the bounds of the texts."""
     space, folded = is_space(data), data | 0x20
     letter = (folded >= ord("a")) & (folded <= ord("z"))
     maybe_space = space.copy()
-    maybe_space[1:] |= (data[1:] >= 0x80) & _is_any(data[:-1], _WIDE_SPACE_BYTES)
+    maybe_space[1:] |= (data[1:] >= 0x80) & is_any(data[:-1], _WIDE_SPACE_BYTES)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (space[1:] & ~maybe_space[:-1]) | (_is_any(data[1:], _SENTENCE_MARKS) & letter[:-1])
+    cut[1:-1] = (space[1:] & ~maybe_space[:-1]) | (is_any(data[1:], _SENTENCE_MARKS) & letter[:-1])
     cut[bounds] = True
     return np.flatnonzero(cut)
 
