@@ -20,8 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from tickloom.llm.arrays import (
     bounds_of,
@@ -94,14 +93,23 @@ def judge_quality(
     ``n_repeat_words`` (words in a run of three that occurs twice or more), the ``probability`` of
     good quality, ``base_failed`` (by the counting rules) and ``kept``.
     """
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words
-    likely_good = F.col("probability") >= thresholds.min_probability
-    return (
-        with_fields(docs, map_texts(docs, partial(_measure, model), _MEASURES))
-        .withColumn("base_failed", (n_words < thresholds.min_words) | repetitive)
-        .withColumn("kept", ~F.col("base_failed") & likely_good)
-    )
+    return with_fields(docs, _verdict(docs, model, thresholds))
+
+
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
+    return docs.where(_verdict(docs, model, thresholds)["kept"])
+
+
+def _verdict(docs: DataFrame, model: QualityModel, thresholds: Thresholds) -> Column:
+    measures = map_texts(docs, partial(_measure, model), _MEASURES)
+    n_words = measures["n_words"]
+    repetitive = 100 * measures["n_repeat_words"] > thresholds.max_repeat_percent * n_words
+    base_failed = (n_words < thresholds.min_words) | repetitive
+    kept = ~base_failed & (measures["probability"] >= thresholds.min_probability)
+    return measures.withField("base_failed", base_failed).withField("kept", kept)
 
 
 def fit_quality(

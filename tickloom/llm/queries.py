@@ -5,14 +5,16 @@ state a result, a ``*_SQL`` constant in DuckDB's dialect follows and the tests c
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.chats import format_chats
+from tickloom.llm.extraction import extract_text, fit_extractor
 from tickloom.llm.frames import load, on_all_cores, text_or_empty
 from tickloom.llm.jaccard import jaccard_classes
-from tickloom.llm.mixing import Recipe, plan_mix
+from tickloom.llm.mixing import WORD, Recipe, plan_mix
 from tickloom.llm.pieces import encode_pieces
 from tickloom.llm.quality import fit_quality, judge_quality
 from tickloom.llm.search import build_index, quantized, search
@@ -45,6 +47,30 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(load(spark, data_dir, "conversations"))
 
 
+CHAT_TEXTS_SQL = """
+WITH turns AS (
+    SELECT DISTINCT conv_id, coalesce(turn, -1) AS turn, coalesce(role, 'unknown') AS role,
+        '<|im_start|>' || coalesce(role, 'unknown') || chr(10) AS header,
+        coalesce(text, '') || '<|im_end|>' || chr(10) AS body
+    FROM conversations
+),
+placed AS (
+    SELECT *, sum(length(header || body)) OVER so_far::INT AS stop,
+        string_agg(header || body, '') OVER so_far AS text, count(*) OVER so_far AS n_so_far,
+        count(*) OVER (PARTITION BY conv_id) AS n_turns
+    FROM turns WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn, role)
+),
+whole AS (
+    SELECT conv_id, n_turns, arg_max(text, n_so_far) AS text, coalesce(list(
+        {'start': (stop - length(body))::INT, 'end': stop} ORDER BY stop
+    ) FILTER (role = 'assistant'), []) AS loss_spans
+    FROM placed GROUP BY conv_id, n_turns
+)
+SELECT min(conv_id) AS conv_id, 0 AS part, n_turns, count(*) AS n_copies, text, loss_spans
+FROM whole WHERE text NOT IN (SELECT text FROM placed WHERE n_so_far < n_turns)
+GROUP BY n_turns, text, loss_spans"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document in 24 shards of near-equal bytes."""
     docs = load(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
@@ -92,6 +118,35 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(_documents(spark, data_dir), width=4, threshold=0.85)
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}'
+    ) AS w FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+    FROM words WHERE len(w) > 0
+),
+sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+links AS (
+    SELECT a, b
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+        FROM shingles x JOIN shingles y USING (s) WHERE a <> b GROUP BY a, b
+    ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 85 * (x.n + y.n - shared)
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, and whether the rules and the classifier keep it."""
     model = fit_quality(load(spark, data_dir, "documents"), training_labels(spark, data_dir))
@@ -106,7 +161,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     encoded = encode_pieces(_documents(spark, data_dir), tokenizer_path(PIECE_MODEL))
     return encoded.select("doc_id", "n_tokens", "token_ids", "lossless")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = load(spark, data_dir, "pages")
+    extracted = extract_text(on_all_cores(pages), fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

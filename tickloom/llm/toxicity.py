@@ -49,6 +49,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, map_texts(docs, partial(_findings, model), _FINDINGS))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose toxicity is below ``threshold``, with their columns unchanged."""
+    return docs.where(map_texts(docs, partial(_findings, model), _FINDINGS)["toxicity"] < threshold)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, limits: SampleLimits = SAMPLE_LIMITS
 ) -> ToxicityModel:
