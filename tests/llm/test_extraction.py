@@ -40,6 +40,11 @@ LAYOUTS = {
         <div class="e"><b>Ann</b><p>{y}</p><a href="#">Reply</a></div>
         <div class="e"><b>Bo</b><p>{x}</p><a href="#">Reply</a></div></div></div>
         <div class="f9">&copy; {x}</div>""",
+    "sections": """<div role="navigation">{links}</div><main><h1>{title}</h1><section><p>{one}</p>
+        <span class="sponsored">{x}</span><h2>{two}</h2></section><section><p>{three}</section>
+        </main><ol class="commentlist"><li><p>{y}</ol>""",
+    "all in a form": """<form><div id="header">{links}</div><div id="content"><h1>{title}</h1>
+        <p>{one}<p>{two}<blockquote>{three}</blockquote></div><div id="footer">{x}</div></form>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h2>{title}</h2>{one}<br><br>{two}<br>{three}
         <td><a href="/buy">{two}</a></table><p>&copy; Site</p>""",
 }

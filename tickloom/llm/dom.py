@@ -40,7 +40,8 @@ class Node:
     Attributes:
         parent: The number of the enclosing element. Node 0 is the page, and its own parent.
         size: The nodes in its subtree, itself included; they are the next ones.
-        names: The values of its class, id and similar attributes.
+        names: The values of its class, id and similar attributes. A run of text has those of the
+            inline element that holds all of it, if there is one.
         label: "keep" or "drop" as set by the nearest ``LABEL_ATTRIBUTE``, if there is any.
     """
 
@@ -78,6 +79,7 @@ class _Open:
     node: int
     in_link: bool
     unread: bool
+    inline_names: str = ""
 
 
 class _Builder(HTMLParser):
@@ -87,7 +89,7 @@ class _Builder(HTMLParser):
         self.nodes = [Node("#page", 0)]
         self._open = [_Open("#page", 0, False, False)]
         self._depths_by_tag = defaultdict(list)
-        self._run, self._link_chars = [], 0
+        self._run, self._run_names, self._link_chars = [], set(), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("input", "button", "select", "textarea"):
@@ -102,16 +104,17 @@ class _Builder(HTMLParser):
         attributes, outer = dict(attrs), self._open[-1]
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
         unread, node = outer.unread or tag in _UNREAD or bool(invisible), outer.node
+        names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
         if is_block and not unread:
             self._end_run()
             node = len(self.nodes)
-            names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
             label = attributes.get(LABEL_ATTRIBUTE) or self.nodes[outer.node].label
             self.nodes.append(Node(tag, outer.node, names=names, label=label))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
         self._depths_by_tag[tag].append(len(self._open))
         self._depths_by_tag["#inline" if tag in _INLINE else "#other"].append(len(self._open))
-        self._open.append(_Open(tag, node, in_link, unread))
+        inline_names = "" if is_block else outer.inline_names or names
+        self._open.append(_Open(tag, node, in_link, unread, inline_names))
 
     def handle_endtag(self, tag: str) -> None:
         depth = self._innermost(tag)
@@ -127,7 +130,9 @@ class _Builder(HTMLParser):
             self.title += data
         if not inner.unread:
             self._run.append(data)
-            self._link_chars += len(data.strip()) if inner.in_link else 0
+            if visible := data.strip():
+                self._run_names.add(inner.inline_names)
+                self._link_chars += len(visible) * inner.in_link
 
     def close(self) -> None:
         super().close()
@@ -161,5 +166,6 @@ class _Builder(HTMLParser):
         if text := " ".join("".join(self._run).split()):
             parent = self._open[-1].node
             label, link_chars = self.nodes[parent].label, min(self._link_chars, len(text))
-            self.nodes.append(Node(TEXT, parent, label=label, text=text, link_chars=link_chars))
-        self._run, self._link_chars = [], 0
+            names = self._run_names.pop() if len(self._run_names) == 1 else ""
+            self.nodes.append(Node(TEXT, parent, 1, names, label, text, link_chars))
+        self._run, self._run_names, self._link_chars = [], set(), 0

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 from tickloom.llm.arrays import bounds_of, owners
-from tickloom.llm.dom import HEADINGS, TEXT, Page
+from tickloom.llm.dom import HEADINGS, TEXT, Node, Page
 
 # Tags that play the same part in a page.
 _KINDS = {
@@ -44,6 +44,9 @@ _NAME_BITS = {
     word: 1 << bit for bit, words in enumerate(NAME_WORDS.values()) for word in words.split()
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that are also known at either end of a compound, such as "commentlist" or "subnav".
+_STEMS = "advert|banner|comment|content|cookie|footer|menu|nav|promo|sidebar|sponsor|widget"
+_STEM = re.compile(rf"\A(?:{_STEMS})|(?:{_STEMS})\Z")
 
 
 class Forest:
@@ -56,7 +59,7 @@ class Forest:
         self.root = self.bounds[self.page]
         self.parent = self.root + self._each("parent")
         self.end = self.number + self._each("size")
-        self._titles = [page.title for page in pages]
+        self._title_share = np.array([_title_share(n, page) for page in pages for n in page.nodes])
 
         kinds = np.array([_KIND_OF_TAG.get(node.tag, -1) for node in self.nodes])
         self.is_a = {kind: kinds == number for number, kind in enumerate(_KINDS)}
@@ -64,7 +67,12 @@ class Forest:
         self.named = {group: bits >> bit & 1 == 1 for bit, group in enumerate(NAME_WORDS)}
         self.own_chars = np.array([len(node.text) for node in self.nodes])
         self.chars = self.within(self.own_chars)
-        self.fenced = self.above(self._declared_clutter()) > 0
+        # A plain box around a single element adds nothing, however many of them a site nests.
+        first_child = np.minimum(self.number + 1, len(self.nodes) - 1)
+        is_shell = (kinds < 0) & (self.end[first_child] == self.end) & ~self.is_a["text"][first_child]
+        self._counts, self._is_box = ~is_shell, (kinds < 0) & ~is_shell
+        self._clutter = self._declared_clutter()
+        self.fenced = self.above(self._clutter) > 0
 
     def within(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over its subtree."""
@@ -96,12 +104,17 @@ class Forest:
 
     def _markup(self) -> list[np.ndarray]:
         """Tags and attribute tokens: a node's own, those of its ancestors and of its page."""
-        flags = [*self.is_a.values(), *self.named.values()]
         content = self.is_a["article"], self.is_a["main"], self.named["content"]
+        tags = [flags for kind, flags in self.is_a.items() if kind != "form"]
+        # On an element that wraps the page, as in "has-sidebar", these say nothing.
+        warnings = [flags & self._clutter for flags in (self.is_a["form"], *self.named.values())]
+        flags = [*tags, self.named["content"], *warnings]
         return [
             *flags,
-            *(self.above(flag) for flag in flags[1:]),
+            *map(self.above, flags),
             *(self.within(flag & ~self.fenced)[self.root] for flag in content),
+            self.within(self._clutter)[self.root],
+            self._title_share[self.end - 1],
             self.fenced,
             _ratio(self.within(self.own_chars * self.fenced), self.chars),
         ]
@@ -112,7 +125,7 @@ class Forest:
         subtree = [
             self.chars,
             _ratio(self.chars, n_runs),
-            _ratio(self.chars, self.end - self.number),
+            _ratio(self.chars, self.within(self._counts)),
             _ratio(self.within(self._each("link_chars")), self.chars),
             _ratio(self.within(self.is_a["text"] & (self.own_chars < 40)), n_runs),
             self.within(self._each("n_controls")),
@@ -140,7 +153,7 @@ class Forest:
 
     def _position(self) -> list[np.ndarray]:
         """Depth, and where a node is relative to the headline and to the main body of prose."""
-        is_a, depth = self.is_a, self.above(np.ones(len(self.nodes)))
+        is_a, depth = self.is_a, self.above(self._counts)
         in_heading = self.above(is_a["headline"] | is_a["heading"]) > 0
         prose = (self.own_chars - self._each("link_chars")) * ~(self.fenced | in_heading)
         prose_within, prose_before = self.within(prose), bounds_of(prose)
@@ -150,7 +163,7 @@ class Forest:
         core = self._best_of_page(gathered + 0.9 * np.bincount(self.parent, prose, len(prose)))
 
         features = [depth, _ratio(prose_within, prose_within[self.root])]
-        n_boxes = self.above(~np.any(list(is_a.values()), axis=0))
+        n_boxes = self.above(self._is_box)
         for landmark in (headline, opening, core):
             holds = (self.number <= landmark) & (landmark < self.end)
             shared_depth = self.above(holds)
@@ -164,20 +177,26 @@ class Forest:
         return features
 
     def _headline_merit(self) -> np.ndarray:
-        merit = np.zeros(len(self.nodes))
-        for number in np.flatnonzero(self.is_a["headline"] | self.is_a["heading"]):
-            run = self.nodes[self.end[number] - 1]
-            in_title = run.text in self._titles[self.page[number]]
-            merit[number] = 1 + in_title + (not run.link_chars) + in_title * len(run.text) / 1000
-        return merit + (merit > 0) * (3 * ~self.fenced + 2 * self.is_a["headline"])
+        """How much each node looks like the headline, judged with its last run of text."""
+        is_a, run = self.is_a, self.end - 1
+        in_title, unlinked = self._title_share[run], self._each("link_chars")[run] == 0
+        repeats_title = (self.number == self.parent[run]) & (in_title > 0.5)
+        merit = 1 + np.ceil(in_title) + in_title + unlinked + 3 * ~self.fenced + 2 * is_a["headline"]
+        return merit * (is_a["headline"] | is_a["heading"] | repeats_title)
 
     def _best_of_page(self, merit: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the greatest merit."""
         return np.lexsort((-merit.astype(float), self.page))[self.root]
 
 
+def _title_share(node: Node, page: Page) -> float:
+    return len(node.text) / len(page.title) if node.text and node.text in page.title else 0.0
+
+
 def _name_bits(names: str) -> int:
-    return sum({_NAME_BITS.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    stems = [stem for word in words if word not in _NAME_BITS for stem in _STEM.findall(word)]
+    return sum({_NAME_BITS.get(word, 0) for word in words + stems})
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

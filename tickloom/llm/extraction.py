@@ -31,8 +31,8 @@ from tickloom.llm.fitting import SampleLimits, labelled_sample
 from tickloom.llm.layouts import practice_page
 
 SAMPLE_LIMITS = SampleLimits(texts_per_label=300, total_bytes=1 << 20)
-N_PRACTICE_PAGES = 600
-N_TREES, TREE_DEPTH = 80, 6
+N_PRACTICE_PAGES = 1_000
+N_TREES, TREE_DEPTH = 100, 6
 
 # Filler for the practice pages, in case the sampled pages have no words.
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit.".split()

@@ -7,7 +7,7 @@ and with names that tell nothing.
 
 import html
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from tickloom.llm.dom import LABEL_ATTRIBUTE
 from tickloom.llm.dom_features import NAME_WORDS
@@ -50,33 +50,39 @@ class _Designer:
         if self._maybe(0.05):
             body = self._pick(f"<form>{body}</form>", f'<div class="has-sidebar">{body}</div>')
         title = self._pick(headline, f"{headline} | {site}", site)
-        return f'<html><title>{title}</title><body {LABEL_ATTRIBUTE}="drop">{body}</body></html>'
+        return f'<html><title>{title}</title><body {LABEL_ATTRIBUTE}="keep">{body}</body></html>'
 
     def _article(self, headline: str) -> str:
-        level = self._pick(1, 1, 1, 1, 2)
-        head = f"<h{level}>{headline}</h{level}>" * self._maybe(0.9) + self._some(0.2, self._byline)
+        title = self._pick(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>", self._box("{}")).format(headline)
+        head = title * self._maybe(0.9) + self._some(0.2, self._byline)
         if self._maybe(0.2):
             head = f"<header>{head}</header>" if self._style == "semantic" else self._box(head)
         form = self._pick(*["<p>{}</p>"] * 6, "{}<br><br>", "<div>{}</div>", self._box("{}"))
-        if self._maybe(0.15):
-            section = self._pick("<section>{}</section>", self._box("{}"))
-            parts = (self._heading() + self._passage(form, 5) for _ in range(self._count(2, 5)))
-            body = "".join(map(section.format, parts))
+        if self._maybe(0.25):
+            section, headed = self._pick("<section>{}</section>", self._box("{}")), self._pick(0.3, 1)
+            body = "".join(
+                section.format(self._some(headed, self._heading) + self._passage(form, 5))
+                for _ in range(self._count(2, 5))
+            )
         else:
             body = self._passage(form, 25)
         if self._maybe(0.3):
             body = self._box(body, self._name("content"))
         tail = self._some(0.1, self._byline, self._teasers, self._comments)
-        return self._part("content", head + body + tail, "keep")
+        whole = head + body + tail
+        return whole if self._maybe(0.2) else self._part("content", whole, "keep")
 
     def _passage(self, form: str, most: int) -> str:
+        interruptions = self._advert, self._teasers, self._form, self._notice, self._sidebar
         blocks = []
         for _ in range(self._count(1, most)):
             text = self._prose(1, 15) if self._maybe(0.2) else self._prose(12, 150)
             if self._maybe(0.25):
                 text += f" {self._link()} {self._prose(1, 30)}"
+            elif self._maybe(0.04):
+                text = f"{self._prose(1, 4)} {self._link(25)}"
             blocks += [form.format(text), self._some(0.2, self._insert)]
-            blocks.append(self._some(0.015, self._advert, self._teasers, self._form, self._notice))
+            blocks.append(self._some(0.02, *interruptions))
         return "".join(blocks)
 
     def _insert(self) -> str:
@@ -122,7 +128,9 @@ class _Designer:
         return self._part("notice", self._pick(self._prose(5, 70), self._line(70)) + answer)
 
     def _advert(self) -> str:
-        return self._part("advert", self._pick(self._prose(1, 50), self._link(15), self._line(40)))
+        inline = f'<span class="{self._name("advert")}">{self._prose(1, 30)}</span>'
+        offer = self._pick(self._prose(1, 50), self._link(15), self._line(40), inline)
+        return self._part("advert", offer)
 
     def _form(self) -> str:
         fields = f"{self._some(0.5, self._heading, self._line)}<input><button></button>"
@@ -154,7 +162,7 @@ class _Designer:
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
     def _name(self, role: str | None = None) -> str:
-        if role and self._style != "opaque" and self._maybe(0.85):
+        if role and self._style != "opaque" and self._maybe(0.92):
             return self._pick(*NAME_WORDS[role].split())
         return f"x{self._random.randrange(1000)}" * self._maybe(0.8)
 
@@ -184,7 +192,7 @@ class _Designer:
         places = range(start, start + self._count(least, most))
         return html.escape(" ".join(words[place % len(words)] for place in places))
 
-    def _some(self, chance: float, *parts) -> str:
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         """Each of the parts with this chance, in random order."""
         shuffled = self._random.sample(parts, len(parts))
         return "".join(part() for part in shuffled if self._maybe(chance))
@@ -196,5 +204,5 @@ class _Designer:
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
 
-    def _pick(self, *options):
+    def _pick[T](self, *options: T) -> T:
         return self._random.choice(options)
