@@ -69,3 +69,8 @@ def dataset_lines(folder: Path, header: str | None = None) -> list[str]:
     if header:
         assert {lines[0] for lines in files} == {header}
     return [line for lines in files for line in lines[1 if header else 0 :]]
+
+
+def rows_written(folder: Path) -> int:
+    """All rows that were ever written to the stored tables below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob("**/rows/**/*.parquet"))

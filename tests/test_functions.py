@@ -75,9 +75,10 @@ def test_seconds_are_written_without_trailing_zeros(spark):
 
 def test_a_list_is_taken_only_from_one_well_formed_object(spark):
     unreadable = [None, "", '{"a": [1]', '{"a": [1]} x', "{'a': []}"]
-    unreadable += ['{},{"a": [1]}', '[{"a": [1]}]']
+    unreadable += ['{},{"a": [1]}', '[{"a": [1]}]', '{"a": [1]}]<html>', '{"a": [1]},{}]']
     without_list = ['{"A": [1]}', '{"a": null}', '{"a": "[1]"}', '{"b": {"a": [1]}}']
     expected = {'{"a": []}': 0, ' {"b": 1,\n"a": [1, null, {}]}\n': 3}
+    expected['{"note": 1, "note": 2, "a": [{"b": 1, "b": 2}]}'] = 1
     assert_maps(
         spark,
         lambda body: F.array_size(json.list_member(body, F.lit("a"))),

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stopped_at_record
+from tests.rows import at, frame, rows_written
 from tickloom.jobs.backfill import PriceBackfill
+from tickloom.jobs.history import PriceHistory
 from tickloom.jobs.incremental import MinutePrices, RateHistory, SeriesHistory, TradeArchive
 from tickloom.plans import upkeep
 from tickloom.sources.tables import load, load_all
@@ -19,10 +21,11 @@ MINUTE_PRICES_SQL = f"SELECT * EXCLUDE (merge_action) FROM ({upkeep.MINUTE_PRICE
     ("store", "table", "newer", "statement"),
     [
         (TradeArchive, "trades", "loaded_on > '2018-03-03'", upkeep.TRADE_ARCHIVE_DEDUP_SQL),
+        (TradeArchive, "trades", "currency = 'USD'", upkeep.TRADE_ARCHIVE_DEDUP_SQL),
         (SeriesHistory, "series_payloads", "fetch_id > 90", upkeep.SERIES_REFETCH_MERGE_SQL),
         (RateHistory, "fx_documents", "document_id > 50", upkeep.RATE_HISTORY_MERGE_SQL),
     ],
-    ids=["trades", "series", "rates"],
+    ids=["trades", "one currency of each load", "series", "rates"],
 )
 def test_merging_out_of_order_twice_and_with_a_stop(
     spark, odd_dir, tmp_path, store, table, newer, statement
@@ -47,9 +50,10 @@ def test_a_rate_merge_that_stops_between_its_tables_is_completed(spark, odd_dir,
     assert_matches_sql(history.read(), upkeep.RATE_HISTORY_MERGE_SQL, odd_dir)
 
 
-def test_loads_are_added_to_the_minute_prices_once(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("part", ["loaded_on > '2018-03-03'", "venue = 'birch'"])
+def test_loads_are_added_to_the_minute_prices_once(spark, odd_dir, tmp_path, part):
     trades, quotes = load_all(spark, odd_dir, "trades", "fx_minutes")
-    MinutePrices(spark, str(tmp_path)).merge(trades.where("loaded_on > '2018-03-03'"), quotes)
+    MinutePrices(spark, str(tmp_path)).merge(trades.where(part), quotes)
     with stopped_at_record():
         MinutePrices(spark, str(tmp_path)).merge(trades, quotes)
     prices = MinutePrices(spark, str(tmp_path))
@@ -60,6 +64,38 @@ def test_loads_are_added_to_the_minute_prices_once(spark, odd_dir, tmp_path):
     assert_matches_sql(unchanged.drop("merge_action"), MINUTE_PRICES_SQL, odd_dir)
 
 
+def test_a_small_load_writes_only_its_own_trades(spark, sample_dir, tmp_path):
+    trades, archive = load(spark, sample_dir, "trades"), TradeArchive(spark, str(tmp_path))
+    archive.merge(trades)
+    folders, n_written = archive.table.live_folders(), rows_written(tmp_path)
+    reloaded = archive.read().orderBy("trade_id").limit(500).drop("n_copies")
+    archive.merge(reloaded.withColumn("loaded_on", F.lit(date(2019, 1, 1))))
+    assert set(folders) < set(archive.table.live_folders())
+    assert rows_written(tmp_path) == n_written + 500
+    totals = archive.read().agg(F.count("*"), F.sum("n_copies"), F.max("loaded_on"))
+    assert_rows(totals, [(n_written, trades.count() + 500, date(2019, 1, 1))])
+
+
+@pytest.mark.parametrize("record", [1, 2, 3, 4])
+def test_a_corrected_trade_leaves_no_trace_wherever_the_run_stops(spark, tmp_path, record):
+    def trade(trade_id, venue, day, price, load):
+        return trade_id, venue, "EUR", at(86_400 * day), price, 1.0, date(2000, 1, load)
+
+    def merge(*rows):
+        quotes = frame(spark, "fx_minutes", [("EURUSD", 86_400 * day, 2.0) for day in (0, 1)])
+        PriceHistory(spark, str(tmp_path)).merge(frame(spark, "trades", rows), quotes)
+
+    first = [trade(1, "a", 0, 10.0, 1), trade(2, "a", 1, 20.0, 1), trade(3, "a", 4_096, 5.0, 1)]
+    correction = trade(1, "b", 1, 30.0, 2)
+    merge(*first)
+    with stopped_at_record(record):
+        merge(*first, correction)
+    # From the third record on, the archive has the correction, and any run completes the work.
+    merge(*[correction] * (record < 3))
+    expected = [("1970-01-02 00:00", 2, 2, 50.0), ("1981-03-20 00:00", 1, 1, 0.0)]
+    assert_rows(PriceHistory(spark, str(tmp_path)).read(), expected)
+
+
 def test_a_backfill_skips_finished_dates_and_replaces_unfinished_ones(spark, odd_dir, tmp_path):
     def files(day="*"):
         return set((tmp_path / "prices").glob(f"trade_date={day}/part-*"))

@@ -8,8 +8,9 @@ from tests.rows import frame
 from tickloom.functions.numbers import floor_div
 from tickloom.operators.trades import add_up
 from tickloom.sinks import table as table_module
+from tickloom.sinks.deliveries import ChangedDeliveryError
 from tickloom.sinks.journal import ConcurrentWriteError, Journal
-from tickloom.sinks.table import StoredTable
+from tickloom.sinks.table import StoredTable, superseded_folders
 
 SCHEMA = "key bigint, n bigint"
 
@@ -52,7 +53,7 @@ def offer(spark, reopen):
 
     def merge(*rows):
         inputs = frame(spark, f"load int, {SCHEMA}", rows)
-        reopen().upsert_once(inputs, "load", lambda new: add(new.drop("load")), add)
+        reopen().upsert_once(inputs, ["load"], lambda new: add(new.drop("load")), add)
 
     return merge
 
@@ -65,6 +66,19 @@ def test_a_delivery_is_merged_once(reopen, offer):
     assert reopen().version == 2
 
 
+@pytest.mark.parametrize(
+    "changed",
+    [[(1, 5, 1)], [(1, 5, 2), (1, 5, 2)], [(1, None, 5), (1, None, 5)]],
+    ids=["a part", "other values", "a moved null"],
+)
+def test_a_delivery_that_comes_back_changed_is_refused(reopen, offer, changed):
+    offer((1, 5, None), (1, 5, None), (None, 5, 7))
+    with pytest.raises(ChangedDeliveryError, match=r"{'load': 1} has \d rows and had 2"):
+        offer(*changed, (2, 5, 10))
+    offer((None, 5, 7), (3, 5, 100))
+    assert_rows(reopen().read(), [(5, 107)])
+
+
 def test_deliveries_are_still_known_after_their_list_is_compacted(reopen, offer, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 1)
     offer((2, 5, 1))
@@ -81,6 +95,29 @@ def test_appends_are_compacted(spark, reopen, monkeypatch):
     assert len(reopen().live_folders()) == 2
 
 
+def test_appended_changes_are_combined_and_folded_by_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 2)
+    n_folders = []
+    for n in range(1, 10):
+        table = StoredTable(spark, str(tmp_path), SCHEMA, floor_div("key", 10), add)
+        table.write(frame(spark, SCHEMA, [(1, n)]))
+        assert_rows(table.read(), [(1, n * (n + 1) // 2)])
+        n_folders.append(len(table.live_folders()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+
+
+def test_the_folders_that_compacting_supersedes_are_listed(spark, reopen, tmp_path):
+    reopen().write(frame(spark, SCHEMA, [(1, 1), (11, 1)]))
+    reopen().write(frame(spark, SCHEMA, [(2, 2)]))
+    before = set(reopen().live_folders())
+    reopen().compact()
+    assert_rows(reopen().read(), [(1, 1), (2, 2), (11, 1)])
+    listed = superseded_folders(spark, str(tmp_path / "a table")).collect()
+    unused = before - set(reopen().live_folders())
+    assert {row.folder for row in listed} == {f"file:{folder}" for folder in unused}
+    assert len(listed) == 2
+
+
 def test_a_second_writer_is_refused(spark, reopen):
     first, second = reopen(), reopen()
     first.write(frame(spark, SCHEMA, [(1, 1)]))

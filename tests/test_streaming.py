@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_rows, assert_same_table
 from tests.faults import stopped_at_record
-from tests.rows import at, write_lines, write_table
+from tests.rows import at, rows_written, write_lines, write_table
 from tickloom.models.features import examples
 from tickloom.models.linear import fit_linear
 from tickloom.models.store import load_model, save_model
@@ -19,10 +19,12 @@ from tickloom.plans import streams
 from tickloom.sources import ticks
 from tickloom.sources.tables import load, load_all, stream_landed, table_path
 from tickloom.sources.ticks import stream_tick_lines
+from tickloom.streaming.base import OutOfOrderFeedError
 from tickloom.streaming.closed import ClosedMinutes, PriceSwings
 from tickloom.streaming.market import LiveMarketTable, PriceScoring, TradeConversion
 from tickloom.streaming.messages import FeedLanding, SequenceGaps, TradeDedup
 from tickloom.streaming.totals import LatestPrices, MinuteTotals, SlidingVwap, TickFileIngest
+from tickloom.workspace import side_by_side
 
 
 class Deliveries:
@@ -158,6 +160,41 @@ def test_a_minute_closes_after_ten_minutes_and_never_changes(spark, send, folder
     assert_rows(spark.read.parquet(f"{folder}/late").select("msg_id"), [(5,), (6,)])
 
 
+@pytest.mark.parametrize("job", [ClosedMinutes, PriceSwings])
+def test_a_trade_behind_the_watermark_fails_the_job(send, job):
+    send(job, trade(1, 30), trade(2, 5_000))
+    with pytest.raises(OutOfOrderFeedError, match="order of arrival"):
+        send(job, trade(3, 40))
+
+
+def test_twenty_batches_write_little_more_than_they_bring(spark, tmp_path):
+    for minute in range(20):
+        numbers = range(20 * minute, 20 * minute + 20, 2)
+        trades = [(*trade(n, 60 * minute)[:5], "EUR", *trade(n, 60 * minute)[6:]) for n in numbers]
+        quotes = [("EURUSD", 60 * (minute - 1), 2.0)]
+        lines = [f"{60 * n},1,1" for n in numbers]
+        for path in (
+            write_table(tmp_path / "feed" / f"{minute}.parquet", "feed_messages", trades),
+            write_table(tmp_path / "fx" / f"{minute}.parquet", "fx_minutes", quotes),
+            write_lines(tmp_path / "in" / f"{minute}USD.csv.gz", lines),
+        ):
+            os.utime(path, (1e9 + minute, 1e9 + minute))
+    messages = stream_landed(spark, str(tmp_path / "feed"), "feed_messages", files_per_batch=1)
+    rates = stream_landed(spark, str(tmp_path / "fx"), "fx_minutes", files_per_batch=1)
+    streams_by_job = {
+        TradeConversion: TradeConversion.both(messages, rates),
+        SequenceGaps: messages,
+        TickFileIngest: stream_tick_lines(spark, str(tmp_path / "in"), files_per_batch=1),
+    }
+
+    def run(job):
+        return job(spark, str(tmp_path / job.__name__)).catch_up(streams_by_job[job]).count()
+
+    assert side_by_side(spark, run, list(streams_by_job)) == [190, 199, 200]
+    for job in streams_by_job:
+        assert 200 <= rows_written(tmp_path / job.__name__ / "table") <= 3 * 200
+
+
 def test_late_messages_close_shorten_and_split_gaps(send):
     gaps = send(SequenceGaps, *map(trade, [1, 3, 7, 13]))
     assert_rows(gaps, [(1, 2, 2, 1), (1, 4, 6, 3), (1, 8, 12, 5)])

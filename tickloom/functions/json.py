@@ -4,28 +4,44 @@
 keeps the type of every value, so each element is judged on its own.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# JSON allows a member name twice in an object. Spark refuses that unless this setting is true.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# Spark's parsers stop after the first value and overlook any text behind it. So a text is parsed
+# as the first element of a list, which must go on to this member. No sender can know its name.
+_END = f"end_{uuid.uuid4().hex}"
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let :func:`list_member` read objects that repeat a name; the last such member counts."""
+    spark.conf.set(REPEATED_NAMES_SETTING, "true")
+
+
+def _followed_by_end(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value."""
+    listed = _followed_by_end(text)
+    return F.isnotnull(F.get_json_object(listed, f"$[1].{_END}"))
+
 
 def list_member(body: Column, name: Column) -> Column:
-    """The elements of the list ``name`` in a JSON object; null without such an object or list.
-
-    Spark's parser stops after the first value and would overlook text behind it. As the element
-    of a list, the body must be well-formed to its end.
-    """
-    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    lists = F.transform(
-        values.try_cast("array<map<string, variant>>"),
-        lambda members: F.try_element_at(members, name).try_cast("array<variant>"),
-    )
-    return _only_element(lists)
-
-
-def _only_element(values: Column) -> Column:
-    """The element of a one-element array, else null, evaluating ``values`` just once."""
-    first_only = F.transform(values, lambda value, index: F.when(index == 0, value))
-    return F.try_element_at(first_only, F.lit(-1))
+    """The elements of the list ``name`` in a JSON object; null without such an object or list."""
+
+    def member(objects: Column) -> Column:
+        is_whole = F.map_contains_key(F.get(objects, 1), _END)
+        return F.when(is_whole, F.try_element_at(objects[0], name).try_cast("array<variant>"))
+
+    parsed = F.try_parse_json(_followed_by_end(body)).try_cast("array<map<string, variant>>")
+    # As the argument of a function over an array, the body is parsed just once.
+    return F.transform(F.array(parsed), member)[0]
 
 
 def _json_text(value: Column | str, path: str) -> Column:

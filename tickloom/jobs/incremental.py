@@ -1,7 +1,7 @@
 """Stored tables that are kept current by merging in what is new.
 
-Every merge is atomic, rewrites only the partitions it touches, and can be repeated or given
-deliveries in any order without changing the outcome.
+Every merge is atomic, and can be repeated or given deliveries in any order without changing the
+outcome. A delivery that was merged before and comes back with other rows is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,17 @@ from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, date_of, is_epoch_seconds, minute_label
 from tickloom.operators.ordered import latest_rows
 from tickloom.operators.prices import blend, blended_price, trade_legs
+from tickloom.operators.trades import LAST_LOADED
+from tickloom.sinks.deliveries import NewDeliveries
 from tickloom.sinks.table import StoredTable, by_month
 from tickloom.sources.downloads import rate_points, series_points
 from tickloom.sources.tables import SCHEMAS
 from tickloom.workspace import checkpointed
 
-# Ids rise with time, so a load touches few such ranges: each is about 20 GB of Parquet when full.
-TRADE_IDS_PER_PARTITION = 1_000_000_000
+# A delivery of trades is what one venue's table of one currency brought on one day.
+TRADE_DELIVERY = ("loaded_on", "venue", "currency")
+# Ids rise with time, so a load touches few such ranges: each is about 200 MB of Parquet when full.
+TRADE_IDS_PER_PARTITION = 10_000_000
 DAYS_PER_PARTITION = 365
 
 
@@ -29,14 +33,14 @@ class MinutePrices:
         self.table = StoredTable(spark, path, schema, by_month())
 
     def merge(self, trades: DataFrame, quotes: DataFrame) -> None:
-        """Add the trades of the daily loads (``loaded_on``) that the table does not hold yet."""
+        """Add the trades of the deliveries that the table does not hold yet."""
         this_merge = F.lit(self.table.version + 1)
 
         def summarise(new_trades: DataFrame) -> DataFrame:
             minutes = blend(trade_legs(new_trades, quotes)).drop("n_unrated")
             return minutes.withColumns({"first_merge": this_merge, "last_merge": this_merge})
 
-        self.table.upsert_once(trades, "loaded_on", summarise, self._combine)
+        self.table.upsert_once(trades, TRADE_DELIVERY, summarise, self._combine)
 
     def read(self, since_version: int = 0) -> DataFrame:
         """All minutes, with what the merges after ``since_version`` did as ``merge_action``."""
@@ -60,29 +64,42 @@ class MinutePrices:
 
 
 class TradeArchive:
-    """Every trade once, as it was last loaded, with the number of its copies."""
+    """Every trade once, as it was last loaded, with the number of its copies.
 
-    _RANKING = ("loaded_on", "ts", "price", "amount", "venue", "currency")
+    A merge writes only the trades that it was given. Until ``table.compact()`` folds them in,
+    readers of their id ranges combine them with the stored ones. Keep ``ids_per_partition`` the
+    same for the life of an archive.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ids_per_partition: int = TRADE_IDS_PER_PARTITION
+    ) -> None:
         schema = f"{SCHEMAS['trades']}, n_copies bigint"
-        partition = floor_div("trade_id", TRADE_IDS_PER_PARTITION)
-        self.table = StoredTable(spark, path, schema, partition)
+        partition = floor_div("trade_id", ids_per_partition)
+        self.table = StoredTable(spark, path, schema, partition, self._combine)
 
     def merge(self, trades: DataFrame) -> None:
-        """Add the daily loads (``loaded_on``) that the archive does not hold yet."""
+        """Add the deliveries that the archive does not hold yet."""
+        if new := self.unmerged(trades):
+            self.add(new)
 
-        def summarise(new_trades: DataFrame) -> DataFrame:
-            return self._combine(new_trades.withColumn("n_copies", F.lit(1)))
+    def unmerged(self, trades: DataFrame) -> NewDeliveries | None:
+        """The deliveries among ``trades`` that the archive does not hold yet, if any."""
+        trade_id = F.coalesce("trade_id", F.raise_error("only trades with an id can be archived"))
+        return self.table.unmerged(trades.withColumn("trade_id", trade_id), TRADE_DELIVERY)
 
-        self.table.upsert_once(trades, "loaded_on", summarise, self._combine)
+    def add(self, new: NewDeliveries) -> None:
+        """Store what :meth:`unmerged` found."""
+        copies = new.rows.withColumn("n_copies", F.lit(1))
+        self.table.write(self._combine(copies), receipts=new.receipts)
 
     def read(self) -> DataFrame:
         """The archived trades."""
         return self.table.read()
 
-    def _combine(self, copies: DataFrame) -> DataFrame:
-        return latest_rows(copies, ["trade_id"], self._RANKING, F.sum("n_copies").alias("n_copies"))
+    @staticmethod
+    def _combine(copies: DataFrame) -> DataFrame:
+        return latest_rows(copies, ["trade_id"], LAST_LOADED, F.sum("n_copies").alias("n_copies"))
 
 
 class SeriesHistory:
@@ -107,7 +124,7 @@ class SeriesHistory:
             )
             return self._combine(points.withColumn("n_seen", F.lit(1)))
 
-        self.table.upsert_once(payloads, "fetch_id", summarise, self._combine)
+        self.table.upsert_once(payloads, ["fetch_id"], summarise, self._combine)
 
     def read(self) -> DataFrame:
         """The points, each with the fetch it came from and how often it has been delivered."""

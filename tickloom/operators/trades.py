@@ -16,6 +16,8 @@ from tickloom.operators.ordered import top_rows
 NEWEST_TRADES = 10_000
 # Beyond this many candidates for them, one more count is cheaper than sorting them all.
 MANY_CANDIDATES = 200_000
+# Of the copies of a trade, the one that is greatest by these columns counts.
+LAST_LOADED = ("loaded_on", "ts", "price", "amount", "venue", "currency")
 
 
 def priced(trades: DataFrame) -> DataFrame:

@@ -4,14 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.backfill import PriceBackfill
-from tickloom.jobs.incremental import MinutePrices, RateHistory, SeriesHistory, TradeArchive
+from tickloom.jobs.history import PriceHistory
+from tickloom.jobs.incremental import (
+    TRADE_DELIVERY,
+    MinutePrices,
+    RateHistory,
+    SeriesHistory,
+    TradeArchive,
+)
 from tickloom.jobs.prediction import run_compaction
 from tickloom.operators.lateness import load_revisions
 from tickloom.plans import sql
 from tickloom.sources.tables import load, load_all, table_path
-from tickloom.workspace import scratch_folder
+from tickloom.workspace import checkpointed, scratch_folder
 
 NEW_LOAD_DAYS = 7
+LATER_DELIVERIES = 10
+
+
+def _in_two_runs(rows: DataFrame, *delivery: str) -> list[DataFrame]:
+    """All but the last ``LATER_DELIVERIES``, ordered by the ``delivery`` columns; then those."""
+    name = F.struct(*delivery)
+    last = rows.select(name.alias("later")).distinct().orderBy(F.desc("later"))
+    later = F.broadcast(checkpointed(last.limit(LATER_DELIVERIES)))
+    return [rows.join(later, name == F.col("later"), how) for how in ("left_anti", "left_semi")]
 
 
 def minute_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +96,8 @@ FROM minute_prices GROUP BY 1"""
 def series_refetch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and overlapping downloads merged into one series each, the latest fetch winning."""
     history = SeriesHistory(spark, scratch_folder(spark, "series-history"))
-    history.merge(load(spark, data_dir, "series_payloads"))
+    for fetches in _in_two_runs(load(spark, data_dir, "series_payloads"), "fetch_id"):
+        history.merge(fetches)
     return history.read()
 
 
@@ -95,7 +112,8 @@ QUALIFY row_number() OVER (same_point ORDER BY fetched_at DESC, fetch_id DESC, p
 def rate_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping rate documents merged into one rate per pair and date, revisions winning."""
     history = RateHistory(spark, scratch_folder(spark, "rate-history"))
-    history.merge(load(spark, data_dir, "fx_documents"))
+    for documents in _in_two_runs(load(spark, data_dir, "fx_documents"), "document_id"):
+        history.merge(documents)
     return history.read()
 
 
@@ -115,7 +133,8 @@ QUALIFY row_number() OVER (same_day ORDER BY fetched_at DESC, document_id DESC,
 def trade_archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily loads merged into an archive that has each trade once, as it was last loaded."""
     archive = TradeArchive(spark, scratch_folder(spark, "trade-archive"))
-    archive.merge(load(spark, data_dir, "trades"))
+    for trades in _in_two_runs(load(spark, data_dir, "trades"), *TRADE_DELIVERY):
+        archive.merge(trades)
     return archive.read()
 
 
@@ -126,6 +145,26 @@ WINDOW copies AS (PARTITION BY trade_id)
 QUALIFY row_number() OVER (copies ORDER BY {sql.LAST_LOADED_FIRST}) = 1"""
 
 
+def venue_tables_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute prices of the archived trades, after two runs that share the last load."""
+    trades, quotes = load_all(spark, data_dir, "trades", "fx_minutes")
+    folder = scratch_folder(spark, "price-history")
+    for deliveries in _in_two_runs(trades, *TRADE_DELIVERY):
+        PriceHistory(spark, folder).merge(deliveries, quotes)
+    return PriceHistory(spark, folder).read()
+
+
+VENUE_TABLES_TO_PRICE_HISTORY_SQL = f"""
+WITH archive AS ({TRADE_ARCHIVE_DEDUP_SQL}),
+blendable AS (
+    SELECT *, date_trunc('minute', ts) AS minute
+    FROM archive WHERE currency IN ('USD', 'EUR', 'JPY') AND ts IS NOT NULL AND isfinite(price)
+), {sql.RATED_TRADES}
+SELECT {sql.MINUTE_LABEL}, count(*) AS n_trades, count(DISTINCT venue) AS n_venues,
+    avg(price * coalesce(rate, 0)) AS price
+FROM rated GROUP BY minute"""
+
+
 def result_folder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended runs of the minute table boiled down to the last row of each real minute."""
     folder = scratch_folder(spark, "model-input")

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tickloom.functions.json import REPEATED_NAMES_SETTING
+
 SETTINGS = {
     # No result depends on the session's zone; UTC only makes shown timestamps match the labels.
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    REPEATED_NAMES_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,21 +1,21 @@
 """Upserts and appends to a Parquet table that are atomic and safe to repeat.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows if a job stops
-halfway. Here a change writes the partitions it touches to a new folder and then adds a journal
-record that says which folders make up the table, and which input they contain.
+halfway. Here a change goes to a new folder, and then a journal record says which folders make up
+the table, and which input they contain.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import MINUTES_PER_DAY
+from tickloom.sinks.deliveries import NewDeliveries, new_deliveries
 from tickloom.sinks.journal import Journal
 from tickloom.sources.tables import literal_table
 from tickloom.workspace import checkpointed
@@ -24,7 +24,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Partition numbers wrap around at this bound, which keeps the journal record small for any key.
 MAX_PARTITIONS = 4096
-# A partition, or the list of merged deliveries, is rewritten as one folder once it has this many.
+# This many folders of one generation are folded into one of the next. So a row is written again
+# once for every sixteenfold growth of its partition. The list of deliveries is folded likewise.
 MAX_FOLDERS_PER_PARTITION = 16
 
 
@@ -35,7 +36,9 @@ def by_month() -> Column:
 
 @dataclass(frozen=True)
 class _Snapshot:
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    """Each partition's folders, oldest first, with their generations; the receipts' folders."""
+
+    partitions: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
     receipts: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
@@ -46,13 +49,26 @@ class StoredTable:
     ``partition`` is an integer expression over the table's key. It should keep rows that change
     together in few partitions, as a stretch of time or of ids does. An instance sees the table
     as it was when opened, plus its own changes.
+
+    There are two ways to change stored rows. :meth:`upsert` rewrites the partitions it touches,
+    which suits small tables. A table that is large or changes often takes a ``combine`` function
+    instead, and its changes are only appended: readers get them combined with the rows before,
+    and so do the files whenever folders are folded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        combine: Transform | None = None,
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._partition = F.pmod(partition, F.lit(MAX_PARTITIONS)).alias("part")
+        self._combine = combine
         self._journal = Journal(spark, f"{path}/journal")
         self.version, record = self._journal.latest()
         self._snapshot = _Snapshot(**(record or {}))
@@ -60,21 +76,25 @@ class StoredTable:
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return not self._snapshot.folders
+        return not self._snapshot.partitions
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its partitions."""
-        paths = self.live_folders(partitions)
-        if not paths:
-            return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        wanted = set(self._snapshot.partitions if partitions is None else partitions)
+        changed = wanted & self._scattered() if self._combine else set()
+        rows = self.read_as_written(wanted - changed)
+        return rows.unionByName(self._combine(self.read_as_written(changed))) if changed else rows
+
+    def read_as_written(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """As :meth:`read`, but with appended changes beside the rows that they change."""
+        return self._scan(self.live_folders(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions, at most ``MAX_PARTITIONS``, that could hold keys of ``rows``."""
         if self.is_empty:
             return set()
         touched = {str(row.part) for row in rows.select(self._partition).distinct().collect()}
-        return touched & self._snapshot.folders.keys()
+        return touched & self._snapshot.partitions.keys()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch is in the table already, and is now being replayed."""
@@ -94,16 +114,24 @@ class StoredTable:
         batch_id: int | None = None,
         receipts: DataFrame | None = None,
     ) -> None:
-        """In one atomic step, add ``rows`` and drop the partitions ``replacing``."""
+        """In one atomic step, add ``rows`` and drop the partitions ``replacing``.
+
+        If the table has a ``combine`` function, ``rows`` must be combined among themselves.
+        """
         name = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         before = self._snapshot
-        kept = {part: held for part, held in before.folders.items() if part not in replacing}
-        folders = {part: kept[part] for part in kept if len(kept[part]) < MAX_FOLDERS_PER_PARTITION}
-        rows = self.read(kept.keys() - folders.keys()).unionByName(rows)
-        for partition in self._write_partitions(rows, f"rows/{name}"):
-            folders[partition] = [*folders.get(partition, ()), f"rows/{name}"]
+        kept, generations, folded = {}, {}, []
+        for part in before.partitions.keys() - set(replacing):
+            held = before.partitions[part]
+            kept[part], generations[part] = _without_full_generations(held)
+            folded += self._paths(part, held[len(kept[part]) :])
+        if folded:
+            rows = self._scan(folded).unionByName(rows)
+            rows = self._combine(rows) if self._combine else rows
+        for part in self._write_partitions(rows, f"rows/{name}"):
+            kept[part] = [*kept.get(part, ()), (f"rows/{name}", generations.get(part, 0))]
         after = _Snapshot(
-            folders,
+            {part: held for part, held in kept.items() if held},
             before.receipts if receipts is None else self._add_receipts(receipts, name),
             before.batch_id if batch_id is None else batch_id,
         )
@@ -128,41 +156,50 @@ class StoredTable:
         merged = combine(self.read(touched).unionByName(changes)) if touched else changes
         self.write(merged, touched, batch_id=batch_id, receipts=receipts)
 
+    def unmerged(self, inputs: DataFrame, delivery: Sequence[str]) -> NewDeliveries | None:
+        """The rows and receipts of the deliveries that the table does not hold yet, if any."""
+        return new_deliveries(inputs, delivery, self._receipts())
+
     def upsert_once(
-        self, inputs: DataFrame, delivery: str, summarise: Transform, combine: Transform
+        self, inputs: DataFrame, delivery: Sequence[str], summarise: Transform, combine: Transform
     ) -> None:
-        """Upsert ``summarise(inputs)``, leaving out the deliveries that were merged before.
+        """Upsert ``summarise(inputs)``, leaving out the deliveries that were merged before."""
+        if new := self.unmerged(inputs, delivery):
+            self.upsert(summarise(new.rows), combine, receipts=new.receipts)
 
-        The column ``delivery`` names the load or download that an input row came with. A
-        delivery must be offered whole: once merged, it is never looked at again.
-        """
-        if self._snapshot.receipts:
-            merged = self._read_receipts(inputs.select(delivery).schema)
-            inputs = inputs.join(merged, delivery, "left_anti")
-            first, last = inputs.agg(F.min(delivery), F.max(delivery)).first()
-            if first is None:
-                return
-            # Unlike the join, a range reaches the scan, which then skips the old deliveries.
-            inputs = inputs.where(F.col(delivery).between(first, last))
-        self.upsert(summarise(inputs), combine, receipts=inputs.select(delivery).distinct())
+    def compact(self) -> None:
+        """Fold every partition into one folder, so that readers have nothing left to combine."""
+        if scattered := self._scattered():
+            self.write(self.read(scattered), replacing=scattered)
 
     def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the rows. Others below ``rows/`` are superseded and may expire."""
+        """The folders that hold the rows."""
         return [
-            f"{self._path}/{folder}/part={partition}"
-            for partition, folders in self._snapshot.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
+            path
+            for part, held in self._snapshot.partitions.items()
+            if partitions is None or part in partitions
+            for path in self._paths(part, held)
         ]
 
-    def _read_receipts(self, schema: StructType) -> DataFrame:
+    def _scattered(self) -> set[str]:
+        return {part for part, held in self._snapshot.partitions.items() if len(held) > 1}
+
+    def _paths(self, part: str, held: Iterable[tuple[str, int]]) -> list[str]:
+        return [f"{self._path}/{folder}/part={part}" for folder, _ in held]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _receipts(self) -> DataFrame | None:
         paths = [f"{self._path}/{folder}" for folder in self._snapshot.receipts]
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.parquet(*paths) if paths else None
 
     def _add_receipts(self, receipts: DataFrame, name: str) -> list[str]:
         kept = self._snapshot.receipts
         if len(kept) >= MAX_FOLDERS_PER_PARTITION:
-            receipts, kept = receipts.union(self._read_receipts(receipts.schema)), []
+            receipts, kept = receipts.unionByName(self._receipts()), []
         receipts.write.parquet(f"{self._path}/receipts/{name}")
         return [*kept, f"receipts/{name}"]
 
@@ -173,3 +210,33 @@ class StoredTable:
         filed.write.partitionBy("part").parquet(target)
         written = self._spark.read.schema(self._schema).parquet(target).inputFiles()
         return {re.findall(r"/part=(\d+)/", file)[-1] for file in written}
+
+
+def _without_full_generations(held: list[tuple[str, int]]) -> tuple[list[tuple[str, int]], int]:
+    """The folders that need no folding yet, and the generation of the folder that comes next."""
+    generation, full = 0, MAX_FOLDERS_PER_PARTITION
+    while [own for _, own in held[-full:]] == [generation] * full:
+        held, generation = held[:-full], generation + 1
+    return held, generation
+
+
+def superseded_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``folder`` of rows, with its ``n_bytes``, that the table at ``path`` no longer uses.
+
+    They can be removed once no reader of an older version is left. The folders of a write that is
+    still under way are not among them.
+    """
+    version, record = Journal(spark, f"{path}/journal").latest()
+    if record is None:
+        raise FileNotFoundError(f"there is no stored table in {path}")
+    partitions = _Snapshot(**record).partitions.items()
+    live = [[f"{folder}/part={part}"] for part, held in partitions for folder, _ in held]
+    files = spark.read.format("binaryFile").load(f"{path}/rows", recursiveFileLookup=True)
+    return (
+        files.groupBy(F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"))
+        .agg(F.sum("length").alias("n_bytes"))
+        .withColumn("name", F.substring_index("folder", "/", -3))
+        .where(F.regexp_extract("name", r"\Arows/([0-9]+)-", 1).try_cast("long") <= version)
+        .join(literal_table(spark, live, "name string"), "name", "left_anti")
+        .drop("name")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once
-from tickloom.functions.json import integer_at, list_member, number_at
+from tickloom.functions.json import allow_repeated_names, integer_at, list_member, number_at
 from tickloom.sources.files import delivered_name, pair_of_file, spread
 from tickloom.sources.tables import SCHEMAS, is_landed, read_landed
 
@@ -56,6 +56,7 @@ def delivered_points() -> Column:
 
 def _elements(downloads: DataFrame, points: Column) -> DataFrame:
     """One row per list ``element``, and one without for a download that has none."""
+    allow_repeated_names(downloads.sparkSession)
     return (
         spread(downloads)
         .withColumn("points", computed_once(points))

@@ -1,68 +1,120 @@
-"""The live feed as JSON text, from files or from Kafka, read as ``feed_messages`` rows."""
+"""The live feed as JSON text, from files or from Kafka.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both readers give ``feed_messages`` rows with three more columns: ``landing_id``, which names the
+message's place in the feed, its ``raw_text``, unchanged, and whether that is ``readable``. So
+nothing is lost, and nothing that a sender does can stop a stream.
+
+A *field mapping* says which member of a message holds a column, as in ``{"kind": "type",
+"amount": "order.size"}``. A column that it leaves out is read from the member of its own name.
+Numbers may be quoted. A text is unreadable unless it is one JSON object whose mapped members all
+have their column's type; it then becomes an ``error`` message that quotes it.
+"""
+
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from tickloom.functions.columns import computed_once
+from tickloom.functions.json import is_one_value
 from tickloom.sources.tables import SCHEMAS
 
 # The channel of a message that names none.
 DEFAULT_CHANNEL = 0
 
 _KAFKA_PARTITION_BITS = 16
-_PARSER_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "malformed"}
+_PARSER_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "_malformed"}
 
 
 def stream_json_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    fields: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Follow a folder of JSON Lines files, with one message per line.
 
-    A line without ``msg_id`` or ``received_at`` gets a hash of itself and its file's time.
+    Only a line's number tells it from an equal line, so each file is read in one piece: have the
+    recorder start a new file after at most some 100 MB. A line without ``msg_id`` gets a hash of
+    its file's path plus that number, and one without ``received_at`` its file's time.
     """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    line_hash = F.xxhash64("_metadata.file_path", "value")
-    return _decode(reader.text(folder), line_hash, F.col("_metadata.file_modification_time"))
+    content = F.regexp_replace("value", r"\A\ufeff|\r?\n\z", "")
+    lines = (
+        reader.text(folder, wholetext=True)
+        .where(F.col("value") != "")
+        .select(
+            "_metadata.file_path",
+            "_metadata.file_modification_time",
+            F.posexplode(F.split(content, r"\r?\n")).alias("index", "raw_text"),
+        )
+    )
+    records = lines.select(
+        F.concat_ws(":", "file_path", F.col("index") + 1).alias("landing_id"),
+        "raw_text",
+        (F.shiftright(F.xxhash64("file_path"), 1) + F.col("index")).alias("msg_id"),
+        F.col("file_modification_time").alias("received_at"),
+    )
+    return _decode(records, fields or {})
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """The messages in the rows of Spark's Kafka source, as a stream or as a batch.
+def messages_from_kafka(records: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+    """The messages in the rows of Spark's Kafka source for one topic, as a stream or a batch.
 
     A message without ``msg_id`` or ``received_at`` gets its record's position and timestamp.
     """
-    position = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
-    return _decode(records, position, F.col("timestamp"))
+    records = records.select(
+        F.concat_ws(":", "partition", "offset").alias("landing_id"),
+        F.col("value").cast("string").alias("raw_text"),
+        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_id"),
+        F.col("timestamp").alias("received_at"),
+    )
+    return _decode(records, fields or {})
 
 
-def _decode(records: DataFrame, record_id: Column, arrived_at: Column) -> DataFrame:
-    """Parse each ``value``. One that is no message becomes an ``error`` that quotes it.
+def _decode(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["feed_messages"])}
+    if unknown := fields.keys() - types.keys():
+        raise ValueError(f"cannot map {', '.join(unknown)}; the columns are {', '.join(types)}")
+    paths = {name: tuple(fields.get(name, name).split(".")) for name in types}
+    layout = _layout({paths[name]: kind for name, kind in types.items()})
+    parsed = F.from_json("raw_text", layout.add("_malformed", "string"), _PARSER_OPTIONS)
+    members = {name: reduce(operator.getitem, paths[name], F.col("parsed")) for name in types}
+    values = {name: members[name].try_cast(kind) for name, kind in types.items()}
 
-    So nothing is lost, and nothing that a sender does can stop a stream.
-    """
-    schema = SCHEMAS["feed_messages"]
-    names = StructType.fromDDL(schema).names
-    text, parsed = F.col("value").cast("string"), F.col("parsed")
-    # The parser would overlook a second message on the same line; in a list, it is counted.
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    readable = F.coalesce(is_single & parsed["malformed"].isNull(), F.lit(False))
+    well_formed = is_one_value(F.col("raw_text")) & F.isnull("parsed._malformed")
+    well_typed = (F.isnull(members[name]) | F.isnotnull(values[name]) for name in types)
+    readable = F.col("readable")
     stand_ins = {
-        "msg_id": record_id,
-        "received_at": arrived_at,
+        "msg_id": F.col("msg_id"),
+        "received_at": F.col("received_at"),
         "channel_id": F.lit(DEFAULT_CHANNEL),
-        "kind": F.when(~F.col("readable"), "error"),
-        "detail": F.when(~F.col("readable"), text),
+        "kind": F.when(~readable, "error"),
+        "detail": F.when(~readable, F.col("raw_text")),
     }
-    fields = (
-        F.coalesce(F.when(F.col("readable"), parsed[name]), stand_ins.get(name, F.lit(None)))
-        for name in names
+    columns = (
+        F.coalesce(F.when(readable, value), stand_ins.get(name, F.lit(None))).alias(name)
+        for name, value in values.items()
     )
-    message = F.from_json(text, f"{schema}, malformed string", _PARSER_OPTIONS)
     return (
-        records.withColumn("parsed", computed_once(message))
-        .withColumn("readable", readable)
-        .select(*fields)
-        .toDF(*names)
+        records.withColumn("parsed", computed_once(parsed))
+        .withColumn("readable", reduce(operator.and_, well_typed, well_formed))
+        .select(*columns, "landing_id", "raw_text", "readable")
+    )
+
+
+def _layout(types: Mapping[tuple[str, ...], DataType]) -> DataType:
+    """The schema with members at these paths. All but times are text, to let numbers be quoted."""
+    if () in types:
+        return types[()] if types[()] == TimestampType() else StringType()
+    return StructType(
+        [
+            StructField(name, _layout({p[1:]: kind for p, kind in types.items() if p[0] == name}))
+            for name in dict.fromkeys(path[0] for path in types)
+        ]
     )

@@ -8,17 +8,19 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.currencies import BASE_CURRENCY
-from tickloom.functions.time import DAY
+from tickloom.functions.time import DAY, date_of
 from tickloom.sources.tables import SCHEMAS, table_path
 
 
 class SourceTable(NamedTuple):
-    """A table of trades or rates. One for a single ``currency`` needs no column that says so."""
+    """A table of trades or rates. One of a single currency or venue needs no column to say so."""
 
     name: str
     currency: str | None = None
+    venue: str | None = None
 
 
 @dataclass(frozen=True)
@@ -28,16 +30,17 @@ class Warehouse:
     Trades may be spread over any number of tables, such as one per venue and currency, and rates
     over one per pair. Columns are named as in the landed tables; a time may also be called
     ``timestamp``, the dominance ``percent`` and the market cap ``amount``. Trades and rates may be
-    timed by ``epoch_s`` instead, as in the typed table that trade files are loaded into.
+    timed by ``epoch_s`` instead, as in the typed table that trade files are loaded into. Trades
+    without ``loaded_on`` count as loaded on their own UTC date.
 
     ``first_date`` and ``last_date`` restrict all tables to those UTC dates, both included.
     ``schemas`` may give that of a Parquet path, which spares the job that would look it up.
     """
 
     trades: Sequence[SourceTable]
-    rates: Sequence[SourceTable]
-    dominance: str
-    market_cap: str
+    rates: Sequence[SourceTable] = ()
+    dominance: str | None = None
+    market_cap: str | None = None
     first_date: date | None = None
     last_date: date | None = None
     schemas: Mapping[str, str] = field(default_factory=dict)
@@ -55,15 +58,23 @@ class Warehouse:
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The trades of all venues, the quotes of all pairs, the dominance and the market cap."""
-        trades = (_as_trades(self._scan(spark, table.name), table) for table in self.trades)
-        quotes = (_as_quotes(self._scan(spark, table.name), table) for table in self.rates)
         return (
-            reduce(DataFrame.unionByName, trades),
-            reduce(DataFrame.unionByName, quotes),
+            self.read_trades(spark),
+            self.read_quotes(spark),
             self._scan(spark, self.dominance, percent="pct").select("ts", "pct"),
             self._scan(spark, self.market_cap, amount="cap").select("ts", "cap"),
         )
 
+    def read_trades(self, spark: SparkSession) -> DataFrame:
+        """The trades of all venues, with the columns of the landed table."""
+        trades = (_as_trades(self._scan(spark, table.name), table) for table in self.trades)
+        return reduce(DataFrame.unionByName, trades)
+
+    def read_quotes(self, spark: SparkSession) -> DataFrame:
+        """The quotes of all pairs."""
+        quotes = (_as_quotes(self._scan(spark, table.name), table) for table in self.rates)
+        return reduce(DataFrame.unionByName, quotes)
+
     def _scan(self, spark: SparkSession, name: str, **synonyms: str) -> DataFrame:
         """A table under the usual column names, filtered on its own time so that the scan skips."""
         reader = spark.read.schema(self.schemas[name]) if name in self.schemas else spark.read
@@ -86,15 +97,19 @@ class Warehouse:
 
 
 def _as_trades(rows: DataFrame, table: SourceTable) -> DataFrame:
-    if table.currency:
-        rows = rows.withColumn("currency", F.lit(table.currency))
-    defaults = {
-        "trade_id": F.lit(None).cast("long"),
+    given = {"currency": table.currency, "venue": table.venue}
+    ts = F.col("ts") if "ts" in rows.columns else F.timestamp_seconds("epoch_s")
+    columns = {
+        "trade_id": F.lit(None),
         "venue": F.lit(table.name),
-        "ts": F.timestamp_seconds("epoch_s"),
+        "ts": ts,
+        "amount": F.lit(None),
+        "loaded_on": date_of(DAY.of(ts)),
+        **{name: F.col(name) for name in (*rows.columns, "currency", "price")},
+        **{name: F.lit(value) for name, value in given.items() if value},
     }
-    rows = rows.withColumns({name: defaults[name] for name in defaults if name not in rows.columns})
-    return rows.select("trade_id", "venue", "currency", "ts", F.col("price").cast("double"))
+    fields = StructType.fromDDL(SCHEMAS["trades"])
+    return rows.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in fields))
 
 
 def _as_quotes(rows: DataFrame, table: SourceTable) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Most results have to count a trade however late it comes. No watermark allows that, and without
 one Spark's state store would grow for ever. So these jobs are stateless streams whose
-micro-batches are pre-aggregated and merged into a :class:`StoredTable`: the table is the state,
-and old minutes cost nothing until a late trade touches them.
+micro-batches are pre-aggregated and appended to a :class:`StoredTable`, which combines them. The
+table is the state, and a batch costs what it holds, however much came before it.
 """
 
 from abc import ABC, abstractmethod
@@ -12,10 +12,14 @@ from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.operators.trades import blendable
-from tickloom.sinks.table import StoredTable
+from tickloom.sinks.table import StoredTable, Transform
+
+
+class OutOfOrderFeedError(RuntimeError):
+    """Rows came after the watermark had passed them, so published results lack them."""
 
 
 def feed_trades(messages: DataFrame) -> DataFrame:
@@ -66,9 +70,21 @@ class StreamJob(ABC):
                 query = running.popleft()
                 if not query.awaitTermination(timeout=1):
                     running.append(query)
+                _refuse_dropped_rows(query)
         return self.read()
 
 
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    """Spark drops rows behind the watermark without a word, and only counts them."""
+    for progress in query.recentProgress:
+        if any(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+            raise OutOfOrderFeedError(
+                f"batch {progress.batchId} had on-time trades of minutes that were already "
+                "published without them: feed files must be picked up in order of arrival. "
+                "A restart goes on after that batch."
+            )
+
+
 class MergingJob(StreamJob):
     """A job that merges each micro-batch into ``table`` exactly once.
 
@@ -76,9 +92,16 @@ class MergingJob(StreamJob):
     replayed after a restart is recognised and skipped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column,
+        combine: Transform,
+    ) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table", schema, partition)
+        self.table = StoredTable(spark, f"{folder}/table", schema, partition, combine)
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 Whether a trade is on time depends on its own delay, not on the batch it falls into. In a feed
 ordered by arrival, an on-time trade is never behind the watermark, so Spark drops none of them.
+If a file turns up out of that order and one is, the job fails with ``OutOfOrderFeedError``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,5 +1,7 @@
 """Live USD prices: the market table, single converted trades, and a check against the model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,25 +9,28 @@ from tickloom.currencies import BASE_CURRENCY, FOREIGN_CURRENCIES
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import MINUTE, minute_label
 from tickloom.models.base import PriceModel, predict
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import lookup_join, sized_for_join
 from tickloom.operators.market import minute_indicators
 from tickloom.operators.prices import blend, blended_price, usd_legs
 from tickloom.operators.rates import mean_rates, mean_ratio, plausible, rate_totals
 from tickloom.operators.trades import add_up, bucket_totals
-from tickloom.sinks.table import StoredTable, by_month
+from tickloom.sinks.table import StoredTable, Transform, by_month
 from tickloom.streaming.base import MergingJob, feed_trades
 from tickloom.workspace import checkpointed
 
-# A late rate makes the converted trades of this stretch around it be written again.
 MINUTES_PER_TRADE_PARTITION = 240
+_KEYS = ["currency", "minute"]
 
 
-def _add_to_minutes(rows: DataFrame, *sums: str) -> DataFrame:
+def _adding(*sums: str) -> Transform:
     """One row per minute: ``sums`` added up, and the other columns, which do not change, kept."""
-    kept = [name for name in rows.columns if name not in ("minute", *sums)]
-    return rows.groupBy("minute").agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in kept)
-    )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name != "minute"]
+        totals = ((F.sum if name in sums else F.max)(name).alias(name) for name in values)
+        return rows.groupBy("minute").agg(*totals)
+
+    return combine
 
 
 class LiveMarketTable(MergingJob):
@@ -40,7 +45,7 @@ class LiveMarketTable(MergingJob):
         market_cap: DataFrame,
     ) -> None:
         schema = "minute bigint, n_trades bigint, usd_sum double, dominance double, cap double"
-        super().__init__(spark, folder, schema, by_month())
+        super().__init__(spark, folder, schema, by_month(), _adding("n_trades", "usd_sum"))
         self._rates = checkpointed(mean_rates(quotes))
         self._indicators = checkpointed(minute_indicators(dominance, market_cap))
 
@@ -48,9 +53,7 @@ class LiveMarketTable(MergingJob):
         """Convert the batch's minute totals and add them to the stored minutes."""
         legs = usd_legs(bucket_totals(feed_trades(batch)), self._rates)
         minutes = blend(legs).drop("n_unrated").join(self._indicators, "minute", "left")
-        self.table.upsert(
-            minutes, lambda rows: _add_to_minutes(rows, "n_trades", "usd_sum"), batch_id=batch_id
-        )
+        self.table.write(minutes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current market table."""
@@ -71,7 +74,7 @@ class PriceScoring(MergingJob):
         market_cap: DataFrame,
     ) -> None:
         schema = "minute bigint, n_trades bigint, price_sum double, predicted double"
-        super().__init__(spark, folder, schema, by_month())
+        super().__init__(spark, folder, schema, by_month(), _adding("n_trades", "price_sum"))
         features = (
             minute_indicators(dominance, market_cap)
             .dropna()
@@ -84,9 +87,7 @@ class PriceScoring(MergingJob):
         """Add the batch's USD trades to the minutes that the model can score."""
         totals = bucket_totals(feed_trades(batch).where(F.col("currency") == BASE_CURRENCY))
         minutes = totals.drop("currency").join(self._expected, "minute")
-        self.table.upsert(
-            minutes, lambda rows: _add_to_minutes(rows, "n_trades", "price_sum"), batch_id=batch_id
-        )
+        self.table.write(minutes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The scored minutes."""
@@ -99,7 +100,8 @@ class TradeConversion(MergingJob):
 
     Spark's stream-stream join cannot take back a row when one more rate changes the mean. So the
     two streams are read by one query, as :meth:`both`; rates are totalled in a table of their
-    own, and stored trades are converted anew wherever a rate has arrived.
+    own. A rate that comes after its minute's trades has those, and no others, appended anew. Of a
+    minute's versions, the one made with the most rates counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -107,9 +109,11 @@ class TradeConversion(MergingJob):
             "currency string, minute bigint, msg_id bigint, ts timestamp, price double, "
             "n_rates bigint, usd_price double"
         )
-        super().__init__(spark, folder, schema, floor_div("minute", MINUTES_PER_TRADE_PARTITION))
+        partition = floor_div("minute", MINUTES_PER_TRADE_PARTITION)
+        super().__init__(spark, folder, schema, partition, self._latest_versions)
         rates_schema = "currency string, minute bigint, n_rates bigint, ratio_sum double"
-        self.rates = StoredTable(spark, f"{folder}/rates", rates_schema, by_month())
+        add_rates = partial(add_up, keys=_KEYS)
+        self.rates = StoredTable(spark, f"{folder}/rates", rates_schema, by_month(), add_rates)
 
     @staticmethod
     def both(messages: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -119,23 +123,41 @@ class TradeConversion(MergingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new rates, then convert the new trades and those that the rates concern."""
         new_rates = rate_totals(plausible(batch))
-        keys = ["currency", "minute"]
         if not self.rates.has_batch(batch_id):
-            self.rates.upsert(new_rates, lambda rows: add_up(rows, keys), batch_id=batch_id)
-        new_trades = (
+            self.rates.write(new_rates, batch_id=batch_id)
+        trades = (
             feed_trades(batch)
             .where(F.col("currency").isin(*FOREIGN_CURRENCIES))
             .select("currency", MINUTE.of("ts"), "msg_id", "ts", "price")
         )
-        stale = self.table.partitions_of(new_rates)
-        trades = self.table.read(stale).select(new_trades.columns).unionByName(new_trades)
-        rates = self.rates.read(self.rates.partitions_of(trades))
-        converted = lookup_join(trades, rates, keys, "left").select(
-            *trades.columns, "n_rates", (F.col("price") * mean_ratio()).alias("usd_price")
+        traded, rated = trades.select(*_KEYS, F.lit(0).alias("n_new")), new_rates.drop("ratio_sum")
+        minutes = checkpointed(add_up(traded.union(rated), _KEYS))
+        minutes = minutes.join(self.rates.read(self.rates.partitions_of(minutes)), _KEYS, "left")
+        if not self.table.is_empty:
+            trades = trades.unionByName(self._outdated(minutes).select(trades.columns))
+        converted = lookup_join(trades, minutes, _KEYS).select(
+            *trades.columns,
+            F.coalesce("n_rates", F.lit(0)).alias("n_rates"),
+            (F.col("price") * mean_ratio()).alias("usd_price"),
         )
-        self.table.write(converted, replacing=stale, batch_id=batch_id)
+        self.table.write(converted, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The converted trades. Those still without a rate wait in the table, unseen."""
-        converted = self.table.read().where(F.col("n_rates").isNotNull())
+        converted = self.table.read().where(F.col("n_rates") > 0)
         return converted.select("msg_id", "currency", "ts", "n_rates", "usd_price")
+
+    def _outdated(self, minutes: DataFrame) -> DataFrame:
+        """The stored trades, in their latest version, of the minutes that have ``n_new`` rates."""
+        n_before = (F.col("n_rates") - F.col("n_new")).alias("n_rates")
+        versions = checkpointed(minutes.where(F.col("n_new") > 0).select(*_KEYS, n_before))
+        n_rows, first, last = versions.agg(F.count("*"), F.min("minute"), F.max("minute")).first()
+        stored = self.table.read_as_written(self.table.partitions_of(versions))
+        return stored.where(F.col("minute").between(first, last)).join(
+            sized_for_join(versions, n_rows), versions.columns, "left_semi"
+        )
+
+    @staticmethod
+    def _latest_versions(trades: DataFrame) -> DataFrame:
+        versions = trades.groupBy(*_KEYS).agg(F.max("n_rates").alias("n_rates"))
+        return lookup_join(trades, versions, versions.columns, "left_semi")

@@ -1,5 +1,7 @@
 """Jobs that look after the feed itself: landing it, dropping repeats and noticing losses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +10,7 @@ from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, date_of
 from tickloom.operators.ordered import last_known
 from tickloom.sinks.parquet import write_table
+from tickloom.sources.feed import stream_json_feed
 from tickloom.sources.tables import SCHEMAS, literal_table
 from tickloom.streaming.base import MergingJob, StreamJob
 from tickloom.workspace import checkpointed
@@ -41,6 +44,28 @@ class FeedLanding(StreamJob):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/table")
 
 
+class RawArchive(FeedLanding):
+    """Lands a JSON feed with the text of every message, so that any member can be read later."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """The messages. An unreadable one is kept as its text alone, and is not called an error."""
+        own = {name: F.when(F.col("readable"), F.col(name)) for name in ("kind", "detail")}
+        return super().writers(stream.withColumns(own))
+
+    def read(self) -> DataFrame:
+        """Every line of the feed, with the columns that were mapped from it."""
+        raw = "landing_id string, raw_text string, readable boolean"
+        schema = f"{raw}, {SCHEMAS['feed_messages']}, received_date date"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/table")
+
+
+def archive_json_feed(
+    spark: SparkSession, feed: str, folder: str, fields: Mapping[str, str]
+) -> DataFrame:
+    """Bring the archive in ``folder`` up to date with the files in ``feed``, and return it."""
+    return RawArchive(spark, folder).catch_up(stream_json_feed(spark, feed, fields=fields))
+
+
 class TradeDedup(MergingJob):
     """Appends the first trade message of each channel and sequence number to ``<folder>/trades``.
 
@@ -56,7 +81,8 @@ class TradeDedup(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         partition = floor_div("word", WORDS_PER_PARTITION) * CHANNEL_GROUPS + _channel_group()
-        super().__init__(spark, folder, "channel_id bigint, word bigint, seen bigint", partition)
+        schema = "channel_id bigint, word bigint, seen bigint"
+        super().__init__(spark, folder, schema, partition, self._unite)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Write the batch's new trades, which a replay writes anew, and then mark them as seen."""
@@ -84,7 +110,7 @@ class TradeDedup(MergingJob):
             F.shiftright("seq_no", 6).alias("word"),
             F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("seen"),
         )
-        self.table.upsert(self._unite(marks), self._unite, batch_id=batch_id)
+        self.table.write(self._unite(marks), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Each trade once."""
@@ -102,23 +128,22 @@ class SequenceGaps(MergingJob):
     """Tracks the sequence numbers that are missing between those that arrived on each channel.
 
     The table holds each unbroken run of arrived numbers and the open gap before it, so it grows
-    with the gaps and not with the messages. A late message joins runs and its gap disappears.
+    with the gaps and not with the messages. A batch appends only its own runs. Where they are
+    combined with earlier ones, a late message joins runs and its gap disappears.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "channel_id bigint, first_missing bigint, run_start bigint, run_end bigint"
-        super().__init__(spark, folder, schema, _channel_group())
+        super().__init__(spark, folder, schema, _channel_group(), self._combine)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fuse the batch's numbers with the stored runs of their channels."""
+        """Add the runs of the batch's numbers."""
         number = F.col("seq_no")
         arrived = batch.where(number.isNotNull()).select(
             "channel_id", number.alias("run_start"), number.alias("run_end")
         )
-        touched = self.table.partitions_of(arrived)
-        stored = self.table.read(touched).drop("first_missing")
-        runs = checkpointed(_fuse_runs(stored.unionByName(arrived.distinct())))
-        self.table.write(_with_gaps(runs), replacing=touched, batch_id=batch_id)
+        runs = checkpointed(_fuse_runs(arrived.distinct()))
+        self.table.write(_with_gaps(runs), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The open gaps, both ends included."""
@@ -130,6 +155,10 @@ class SequenceGaps(MergingJob):
             (F.col("run_start") - F.col("first_missing")).alias("n_missing"),
         )
 
+    @staticmethod
+    def _combine(runs: DataFrame) -> DataFrame:
+        return _with_gaps(_fuse_runs(runs))
+
 
 def _fuse_runs(runs: DataFrame) -> DataFrame:
     """Join the runs that overlap or touch. No run crosses a block border, before or after."""

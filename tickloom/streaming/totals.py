@@ -1,5 +1,7 @@
 """Live per-currency figures that count every trade: minute totals, a sliding VWAP and a ticker."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,18 +18,18 @@ VWAP_SLIDE = "5 minutes"
 
 _KEYS = ("currency", "minute")
 _TOTALS_SCHEMA = "currency string, minute bigint, n_trades bigint, price_sum double"
+_add_up_minutes = partial(add_up, keys=_KEYS)
 
 
 class MinuteTotals(MergingJob):
     """Trade count and price sum per currency and minute, corrected by every late trade."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, _TOTALS_SCHEMA, by_month())
+        super().__init__(spark, folder, _TOTALS_SCHEMA, by_month(), _add_up_minutes)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's totals to the stored ones."""
-        totals = bucket_totals(feed_trades(batch))
-        self.table.upsert(totals, lambda rows: add_up(rows, _KEYS), batch_id=batch_id)
+        self.table.write(bucket_totals(feed_trades(batch)), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -39,7 +41,7 @@ class SlidingVwap(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "currency string, minute bigint, n_trades bigint, volume double, turnover double"
-        super().__init__(spark, folder, schema, by_month())
+        super().__init__(spark, folder, schema, by_month(), _add_up_minutes)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add up the batch per minute first, so that minutes are copied to windows, not trades."""
@@ -59,8 +61,7 @@ class SlidingVwap(MergingJob):
             .withColumn("minute", MINUTE.of("window.start"))
             .drop("window")
         )
-        changes = add_up(windows, _KEYS)
-        self.table.upsert(changes, lambda rows: add_up(rows, _KEYS), batch_id=batch_id)
+        self.table.write(_add_up_minutes(windows), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Every window that has trades, also those that have not ended."""
@@ -89,7 +90,9 @@ class LatestPrices(StreamJob):
             "channel_id bigint, currency string, msg_id bigint, ts timestamp, price double, "
             "n_trades bigint, seq_no bigint"
         )
-        self.table = StoredTable(spark, f"{folder}/table", schema, F.lit(0))
+        # Counts only grow, so the row with the higher one is newer and a replay does no harm.
+        newest = partial(latest_rows, keys=self._KEYS, ranking=("n_trades", *self._RANKING))
+        self.table = StoredTable(spark, f"{folder}/table", schema, F.lit(0), newest)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The rows that each batch changes."""
@@ -103,11 +106,7 @@ class LatestPrices(StreamJob):
         return self.table.read().drop("seq_no")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so the row with the higher one is newer and a replay does no harm.
-        ranking = ("n_trades", *self._RANKING)
-        self.table.upsert(
-            changed, lambda rows: latest_rows(rows, self._KEYS, ranking), batch_id=batch_id
-        )
+        self.table.write(changed, batch_id=batch_id)
 
 
 class TickFileIngest(MergingJob):
@@ -117,14 +116,14 @@ class TickFileIngest(MergingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, f"file_name string, {_TOTALS_SCHEMA}", by_month())
+        combine = partial(add_up, keys=("file_name", *_KEYS))
+        super().__init__(spark, folder, f"file_name string, {_TOTALS_SCHEMA}", by_month(), combine)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Tally the batch's lines. A replayed batch replaces its own part of the quarantine."""
         totals, rejected = tally_lines(batch, by=("file_name", "currency"))
         rejected.write.parquet(f"{self.folder}/quarantine/batch={batch_id}", mode="overwrite")
-        keys = ("file_name", *_KEYS)
-        self.table.upsert(totals, lambda rows: add_up(rows, keys), batch_id=batch_id)
+        self.table.write(totals, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current totals per currency and minute, and how many files each is made from."""
