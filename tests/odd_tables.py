@@ -34,6 +34,11 @@ DAMAGED_LINES = [
     "1519855200,640,1" * 2 + "1519855200,640",
     "1519855200,640,1519855200,640,1",
     "1519855200,640,1" + "1519855200,NaN,1",
+    "1519855200,640,0.5" + "1519855201000,641,0.2" + "1519855202.5,642,3",
+    "1519855200,640,0.5" + "15198" + "1519855201,641,0.2",
+    "151" + "1519855201,641,0.2",
+    "1519855259.999999999,640,1",
+    " 9999999999.9999999999 ,640,1",
 ]
 
 RARE_ISO_TIMES = [

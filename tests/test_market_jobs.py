@@ -15,6 +15,7 @@ from tickloom.jobs.market import BadLinesError
 from tickloom.operators.quality import inventory
 from tickloom.sources.datasets import Datasets, UnknownDatasetError
 from tickloom.sources.model_input import read_minute_market
+from tickloom.sources.series_files import TimeUnitError
 
 FILES = {
     "alderUSD.csv.gz": ["1400000000,100,1", "1400000050,104,9"],
@@ -124,6 +125,20 @@ def test_inventory_of_files(spark, inputs):
     }
 
 
+def test_a_currency_without_files_is_empty(spark, inputs, caplog):
+    report = inventory(*Datasets.in_folder(str(inputs), jpy=f"{inputs}/z*JPY.csv.gz").read(spark))
+    sizes = dict(report.select("dataset", "n_rows").collect())
+    assert (len(sizes), sizes["jpy"], sizes["usd"]) == (7, 0, 4)
+    assert "no trade file matches" in caplog.text
+
+
+def test_a_series_in_milliseconds_is_not_read_as_seconds(run_job, inputs, tmp_path):
+    write_lines(inputs / "dom.csv", ["1400000000000,90"])
+    with pytest.raises(TimeUnitError, match="--series-unit ms"):
+        run_job()
+    assert not (tmp_path / "result").exists()
+
+
 def test_unknown_dataset_names_are_refused():
     datasets = Datasets.in_folder("/data", eur="/data/alderEUR.csv.gz")
     assert datasets.location("usd") == "/data/*USD.csv.gz"

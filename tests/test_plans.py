@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tickloom.functions.time import DAY, HOUR
 from tickloom.operators import joins, quote_choices, trades
-from tickloom.operators.market import hour_market
+from tickloom.operators.market import hour_market, recent_hour_market
 from tickloom.operators.rates import held_minute_quotes
 from tickloom.plans import market
 from tickloom.plans.catalog import QUERIES, sql_for
+from tickloom.sources.datasets import Datasets
 from tickloom.sources.tables import load
 from tickloom.sources.warehouse import Warehouse
 
@@ -58,6 +59,17 @@ def test_trades_are_pruned_and_added_up_before_any_shuffle(
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", "".join(plan))
 
 
+def test_the_file_endings_reach_the_scan_of_landed_lines(spark, odd_dir, plan_of):
+    lines, *_ = Datasets.landed(odd_dir).read(spark)
+    assert "StringEndsWith(file_name,USD.csv.gz)" in "".join(plan_of(lines))
+
+
+def test_the_newest_hours_reach_the_scans_of_rates_and_series(spark, odd_dir, plan_of):
+    table = recent_hour_market(*Warehouse.landed(odd_dir).read(spark))
+    scans = [step for step in plan_of(table) if "FileScan" in step]
+    assert scans and all("GreaterThanOrEqual(" in scan and "LessThan" in scan for scan in scans)
+
+
 def test_a_lookup_is_broadcast_only_if_it_was_counted_small(spark, plan_of, monkeypatch):
     facts, lookup = spark.range(1_000), spark.range(10).withColumn("rate", F.lit(1.0))
     assert "BroadcastHashJoin" in "".join(plan_of(joins.lookup_join(facts, lookup, ["id"])))

@@ -1,14 +1,19 @@
 """The cleaning jobs from files to files. The broken records are made up for the tests."""
 
 import json
+import random
+import uuid
+from decimal import Decimal
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table
 from tests.rows import dataset_lines, frame, write_lines
 from tickloom.cli import main
 from tickloom.sources import ticks
+from tickloom.sources.repair import repaired_lines
 from tickloom.sources.series_files import read_minute_rates, series_schema
+from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_ticks
 
 
@@ -54,6 +59,58 @@ def test_trade_files_are_loaded_and_validated(
     )
 
 
+def test_a_line_id_ends_in_its_line_number_at_any_size(spark, tmp_path, monkeypatch):
+    for venue in ("alder", "birch", "part-one"):
+        write_lines(tmp_path / f"{venue}USD.csv.gz", [f"{n},1,1" for n in range(1, len(venue))])
+    as_small = typed_ticks(read_tick_lines(spark, str(tmp_path))).toArrow()
+    monkeypatch.setattr(ticks, "LARGE_FILE_BYTES", 1)
+    assert_same_table(typed_ticks(read_tick_lines(spark, str(tmp_path))).toArrow(), as_small)
+    rows = as_small.to_pandas()
+    assert rows.venue.value_counts().to_dict() == {"alder": 4, "birch": 4, "part-one": 7}
+    assert rows.line_id.is_unique
+    assert (rows.line_id % ticks.LINE_IDS_PER_FILE).equals(rows.epoch_s)
+
+
+def test_a_long_fraction_is_dropped_and_not_rounded(spark):
+    lines = frame(spark, "tick_lines", [(1, "aUSD.csv.gz", "1519257659.999999999,1,1")])
+    assert_rows(typed_ticks(lines).select("epoch_s"), [(1519257659,)])
+    assert_rows(ticks.tally_lines(lines)[0].select("minute"), [(1519257600 // 60,)])
+
+
+def test_loading_reads_each_line_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(1, "aUSD.csv.gz", "1,2,3"), (2, "aUSD.csv.gz", "")], 1)
+    lines = spark.createDataFrame(rows.map(lambda row: n_read.add(1) or row), SCHEMAS["tick_lines"])
+    assert [part.count() for part in ticks.typed_and_bad_lines(lines)] == [1, 1]
+    assert n_read.value == 2
+
+
+def test_every_repaired_trade_is_one_of_the_originals(spark):
+    draw, originals, rows = random.Random(0), set(), []
+    for line_id in range(3_000):
+        second, line = draw.randrange(1_400_000_000, 1_600_000_000), ""
+        for n_following in reversed(range(draw.randint(2, 4))):
+            second += draw.randrange(100)
+            millis = f"{draw.randrange(1_000):03d}"
+            time = draw.choice([f"{second}", f"{second}.{millis}"])
+            written = time.replace(".", draw.choice(["", "."]))
+            measures = f"{draw.randrange(999)},{round(draw.uniform(0, 20), draw.randrange(12))}"
+            originals.add((line_id, Decimal(time), measures))
+            # Three digits or fewer at the very end of a line look like any amount's last digits.
+            cut = written[: draw.randint(1 if n_following else 4, 9)]
+            line += cut if draw.random() < 0.2 else f"{written},{measures}"
+        rows.append((line_id, "aUSD.csv.gz", line))
+    rows.append((-1, "aUSD.csv.gz", "1519257600,100,0.5" + "1519257601000,101,0.2"))
+    by_hand = {(-1, 1519257600, "100,0.5"), (-1, 1519257601, "101,0.2")}
+
+    repaired = set()
+    for row in repaired_lines(bad_lines(frame(spark, "tick_lines", rows))).collect():
+        time, _, measures = row.tick_line.partition(",")
+        repaired.add((row.line_id, Decimal(time), measures))
+    assert repaired - originals == by_hand
+    assert len(repaired) > len(originals) / 3
+
+
 def test_quarantined_lines_are_repaired_into_trade_files(spark, run_job, tmp_path):
     recoverable = ["1519257600250,€7.5,1,sell", "1519257601,8.0000000000,21519257602,9,3"]
     doubtful = ["1519257603,$7.5,1", "1519257604,8,11519257605,NaN,1", "1519257606,8"]
@@ -105,6 +162,19 @@ def test_vendor_exports_are_read_by_header_and_appended(spark, run_job, tmp_path
     assert_rows(trades.select("venue", "price"), [("cedar", 7.5), ("cedar", 8), ("cedar", 8)])
 
 
+def test_more_exports_take_no_more_jobs(spark, run_job, tmp_path):
+    def n_jobs(n_files):
+        group = uuid.uuid4().hex
+        for n in range(n_files):
+            write_lines(tmp_path / group / f"{n}.csv", ["timestamp,price,amount", "soon,8,1"])
+        spark.sparkContext.setJobGroup(group, "merge")
+        run_job("merge-vendor", group, f"{group}USD.csv.gz", f"{group} reports")
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert n_jobs(20) == n_jobs(2)
+
+
 def test_an_export_without_a_needed_column_is_refused(run_job, tmp_path):
     write_lines(tmp_path / "raw1.csv", ["timestamp,price", "2018-02-22 00:00:01,8"])
     with pytest.raises(ValueError, match="no column amount"):

@@ -21,9 +21,10 @@ from tickloom.sinks.csv import write_result
 from tickloom.sinks.log import quarantine_rows
 from tickloom.sinks.parquet import write_table
 from tickloom.sources.downloads import SeriesKeys
+from tickloom.sources.files import FILE_SUFFIX
 from tickloom.sources.model_input import read_minute_market, read_model_rows
 from tickloom.sources.tables import table_path
-from tickloom.sources.ticks import FILE_SUFFIX, read_tick_lines, tally_lines
+from tickloom.sources.ticks import read_tick_lines, tally_lines
 from tickloom.sources.warehouse import Warehouse
 
 

@@ -75,7 +75,7 @@ def run_recent_hour_market(
     spark: SparkSession, warehouse: Warehouse, limit: int = NEWEST_TRADES
 ) -> DataFrame:
     """Build the hour market table from each currency's newest trades and show its first rows."""
-    table = checkpointed(recent_hour_market(*warehouse.read(spark), limit))
+    table = recent_hour_market(*warehouse.read(spark), limit)
     table.orderBy("hour_start", "price").show(SHOWN_ROWS, truncate=False)
     return table
 

@@ -18,9 +18,9 @@ from tickloom.sources.downloads import (
 from tickloom.sources.files import spread
 from tickloom.sources.repair import repaired_lines
 from tickloom.sources.series_files import read_hourly_rates
-from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_ticks
+from tickloom.sources.ticks import bad_lines, read_tick_lines, typed_and_bad_lines
 from tickloom.sources.vendor import convert_exports, read_vendor_exports, without_overlaps
-from tickloom.workspace import checkpointed
+from tickloom.workspace import checkpointed, sorted_out
 
 
 def run_quarantine(
@@ -38,8 +38,9 @@ def run_tick_load(
     mode: str = "error",
 ) -> DataFrame:
     """Write the good lines of the trade files as one typed table, and return that table."""
-    run_quarantine(spark, location, quarantine_folder, mode)
-    return write_table(typed_ticks(read_tick_lines(spark, location)), table_folder, mode)
+    ticks, rejected = typed_and_bad_lines(read_tick_lines(spark, location))
+    quarantine_rows(rejected, quarantine_folder, "trade lines are bad", mode)
+    return write_table(ticks, table_folder, mode)
 
 
 def run_line_repair(quarantine: DataFrame, folder: str, mode: str = "error") -> DataFrame:
@@ -70,16 +71,21 @@ def run_vendor_merge(
     rejected rows of each file (``file_counts``). With ``drop_overlaps``, a trade that one export
     repeats from another is added once.
     """
-    records = checkpointed(convert_exports(read_vendor_exports(spark, location)).drop("epoch_ms"))
-    good = records.where(F.col("reason").isNull()).select("record_id", "file_no", "tick_line")
+    records = convert_exports(read_vendor_exports(spark, location)).drop("epoch_ms")
+    raw_fields = ["time_text", "price_text", "amount_text"]
+    good, rejected = sorted_out(records, F.col("reason").isNull(), kept_if_bad=raw_fields)
+    file_counts = (
+        good.union(rejected)
+        .groupBy("file_no")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("reason").isNull()).alias("n_good"),
+            F.count("reason").alias("n_rejected"),
+        )
+    )
+    good, rejected = good.select("record_id", "file_no", "tick_line"), rejected.drop("tick_line")
     if drop_overlaps:
         good = checkpointed(without_overlaps(good))
-    rejected = records.where(F.col("reason").isNotNull()).drop("tick_line")
-    file_counts = records.groupBy("file_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count("tick_line").alias("n_good"),
-        F.count("reason").alias("n_rejected"),
-    )
     quarantine_rows(rejected, f"{report_folder}/quarantine", "export rows are bad", mode)
     file_counts.write.csv(f"{report_folder}/file_counts", mode=mode, header=True)
     good.select("tick_line").write.mode(mode).text(trade_dataset, compression="gzip")

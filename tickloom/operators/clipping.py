@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import HOUR
-from tickloom.operators.joins import sized_for_join
+from tickloom.operators.joins import lookup_join, sized_for_join
 from tickloom.operators.trades import positive
 from tickloom.workspace import checkpointed
 
@@ -95,15 +95,20 @@ def _clip_across_tasks(prices: DataFrame, max_clips: int) -> DataFrame:
 def _statistics(prices: DataFrame) -> DataFrame:
     """What a clip must know of each hour's kept prices."""
     n, price = F.col("n"), F.col("price")
-    mean = F.sum(n * price) / F.sum(n)
-    variance = F.sum(n * price * price) / F.sum(n) - mean * mean
-    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    return prices.groupBy(_KEYS).agg(
-        F.sum(n).alias("n_kept"),
-        F.min(price).alias("low"),
-        F.max(price).alias("high"),
-        mean.alias("mean"),
-        F.greatest(ALLOWED_DEVIATIONS * deviation, ALLOWED_SHARE_OF_MEAN * mean).alias("allowed"),
+    means = prices.groupBy(_KEYS).agg((F.sum(n * price) / F.sum(n)).alias("mean"))
+    # Squares of centred values, as within a task: raw squares would lose most of their digits.
+    mean = F.col("mean")
+    deviation = F.sqrt(F.sum(n * (price - mean) ** 2) / F.sum(n))
+    allowed = F.greatest(ALLOWED_DEVIATIONS * deviation, ALLOWED_SHARE_OF_MEAN * mean)
+    return (
+        lookup_join(prices.select(*_KEYS, price, n), means, _KEYS)
+        .groupBy(*_KEYS, mean)
+        .agg(
+            F.sum(n).alias("n_kept"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+            allowed.alias("allowed"),
+        )
     )
 
 

@@ -151,8 +151,15 @@ def recent_hour_market(
     limit: int = NEWEST_TRADES,
 ) -> DataFrame:
     """The hour market table over each currency's newest trades, with a row per choice of quotes."""
+    totals = checkpointed(bucket_totals(newest(trades, limit), HOUR))
+    first, last = totals.agg(F.min("hour"), F.max("hour")).fillna(0).first()
+    # Only a few hours are wanted, so their range goes to the scans of all the other history.
+    start, end = HOUR.start(F.lit(first)), HOUR.start(F.lit(last + 1))
+    in_range = (F.col("ts") >= start) & (F.col("ts") < end)
+    quotes = quotes.where(F.col("epoch_s").between(F.unix_seconds(start), F.unix_seconds(end) - 1))
+    indicators = paired_hour_indicators(dominance.where(in_range), market_cap.where(in_range))
     return (
-        price_per_quote(bucket_totals(newest(trades, limit), HOUR), quotes)
-        .join(paired_hour_indicators(dominance, market_cap), "hour", "left")
+        price_per_quote(totals, quotes)
+        .join(indicators, "hour", "left")
         .select(HOUR.start(), "price", "dominance", "cap")
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.json import allow_repeated_names
 from tickloom.functions.numbers import floor_div, is_finite
 from tickloom.functions.time import (
     DAY,
@@ -108,9 +109,8 @@ def inventory(
 
     ticks = parse_lines(trade_file_lines(lines))
     usable_quote = is_epoch_seconds(F.col("epoch_s")) & is_finite("ratio")
-    tick_minute = F.floor(F.col("time") / MINUTE.seconds)
     rows = (
-        rows_of(ticks, F.lower("currency"), F.col("reason").isNull(), tick_minute)
+        rows_of(ticks, F.lower("currency"), F.col("reason").isNull(), MINUTE.of_epoch("epoch_s"))
         .union(rows_of(quotes, F.lower("pair"), usable_quote, MINUTE.of_epoch("epoch_s")))
         .union(rows_of(dominance, F.lit("dominance"), is_finite("pct"), MINUTE.of("ts")))
         .union(rows_of(market_cap, F.lit("cap"), is_finite("cap"), MINUTE.of("ts")))
@@ -145,6 +145,7 @@ def download_coverage(
     ``coverage`` is ``covered``, ``empty`` (answered without points), ``failed`` or
     ``unrequested``.
     """
+    allow_repeated_names(payloads.sparkSession)
     keys = ["data_key", "window_start_ms"]
     windows = payloads.sparkSession.range(start_ms, end_ms, window_ms).select(
         F.explode(F.lit(list(series_keys))).alias("data_key"),

@@ -66,7 +66,7 @@ def tick_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TICK_FILE_LOAD_SQL = f"""
 WITH {sql.TICKS}
-SELECT line_id, left(file_name, -10) AS venue, currency, floor(seconds)::BIGINT AS epoch_s,
+SELECT line_id, left(file_name, -10) AS venue, currency, whole_seconds::BIGINT AS epoch_s,
     trim(fields[2])::FLOAT AS price, trim(fields[3])::FLOAT AS amount
 FROM ticks"""
 
@@ -89,6 +89,13 @@ def tick_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.run_line_repair(quarantine, scratch_folder(spark, "repaired-lines"))
 
 
+def _in_seconds(time: str) -> str:
+    one, two, three = (f"{time}[4:{last}]" for last in (4, 5, 6))
+    cut_times = f"{three}, {two} || {one}, {one} || {two}, repeat({one}, 3)"
+    is_millis = rf"regexp_full_match({time}, '\d{{13}}') AND {time}[:3] NOT IN ({cut_times})"
+    return f"CASE WHEN {is_millis} THEN {time}[:10] || '.' || {time}[11:] ELSE {time} END"
+
+
 TICK_LINE_REPAIR_SQL = rf"""
 WITH {sql.TICKS},
 unsigned AS (
@@ -98,29 +105,40 @@ unsigned AS (
     FROM judged_lines WHERE currency IS NOT NULL AND reason IS NOT NULL
 ),
 tidied AS (
-    SELECT * REPLACE (regexp_replace(
-        regexp_replace(line, '^(\d{{10}})(\d{{3}}),', '\1.\2,'), ',(buy|sell)$', ''
-    ) AS line)
-    FROM unsigned
+    SELECT line_id, file_name, reason,
+        string_split(regexp_replace(line, ',(buy|sell)$', ''), ',') AS fields,
+        try_cast({_in_seconds("fields[1]")} AS DOUBLE) AS first_time
+    FROM unsigned WHERE len(fields) % 2 = 1
+),
+timed AS (
+    SELECT *, fields[2 * part_no + 1] AS field, [
+        ending FOR ending IN [
+            regexp_extract(field, form || '$')
+            FOR form IN ['\d{{10}}', '\d{{10}}\.\d+', '\d{{13}}']
+        ] IF abs(try_cast(ending[:10] AS DOUBLE) - first_time) <= part_no * 86400
+            AND {sql.is_decimal("left(field, len(field) - len(ending))")}
+    ] AS readings,
+        CASE WHEN part_no = 0 THEN field WHEN len(readings) = 1 THEN readings[1] END AS written
+    FROM (SELECT *, unnest(range(len(fields) // 2))::INT AS part_no FROM tidied)
 ),
 parts AS (
-    SELECT line_id, file_name, reason, part_no::INT AS part_no,
-        CASE WHEN part_no = 0 THEN fields[1] ELSE right(fields[2 * part_no + 1], 10) END AS time,
-        fields[2 * part_no + 2] AS price,
-        CASE WHEN 2 * part_no + 3 = len(fields) THEN fields[-1]
-            ELSE left(fields[2 * part_no + 3], -10) END AS amount
-    FROM (
-        SELECT *, unnest(range(len(fields) // 2)) AS part_no
-        FROM (SELECT *, string_split(line, ',') AS fields FROM tidied)
-        WHERE len(fields) = 3 OR regexp_full_match(line, '(\d{{10}},[^,]*,[^,]*)+')
-    )
+    SELECT *, {_in_seconds("written")} AS time, fields[2 * part_no + 2] AS price,
+        left(fields[2 * part_no + 3], len(fields[2 * part_no + 3]) - len(
+            lead(written, 1, '') OVER (PARTITION BY line_id ORDER BY part_no)
+        )) AS amount
+    FROM timed
 )
 SELECT line_id, part_no, file_name, reason, concat_ws(',', time, price, amount) AS tick_line
 FROM parts
 QUALIFY bool_and(
     {sql.is_decimal("time")} AND {sql.is_decimal("price")} AND {sql.is_decimal("amount")}
     AND try_cast(trim(time) AS DOUBLE) >= 0 AND try_cast(trim(time) AS DOUBLE) < 1e10
-) OVER (PARTITION BY line_id)"""
+) OVER (PARTITION BY line_id) AND NOT EXISTS (
+    FROM range(1, 14) AS remains(n), range(-1, 2) AS periods(shift)
+    WHERE (len(fields) > 3 OR n > 3) AND {sql.is_decimal("left(amount, -n)")} AND starts_with(
+        (try_cast(fields[1][:4] AS INT) + shift)::VARCHAR, right(amount, n)[:4]
+    )
+)"""
 
 
 def tick_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.time import HOUR, minute_label
 from tickloom.jobs.chains import RawSources, run_raw_to_market
-from tickloom.jobs.incremental import TradeArchive
 from tickloom.jobs.market import run_hour_market_history, run_minute_market, run_recent_hour_market
 from tickloom.operators import market
+from tickloom.operators.ordered import latest_rows
 from tickloom.operators.prices import trade_legs, usd_legs
 from tickloom.operators.rates import carried_rates
 from tickloom.operators.robust import without_outliers
-from tickloom.operators.trades import blendable, bucket_totals, positive
+from tickloom.operators.trades import LAST_LOADED, blendable, bucket_totals, positive
 from tickloom.plans import sql
 from tickloom.sources.datasets import Datasets
 from tickloom.sources.model_input import read_minute_market
@@ -66,9 +66,9 @@ def cleaned_minute_market_table(spark: SparkSession, data_dir: str) -> DataFrame
     trades, quotes, *series = load_all(
         spark, data_dir, "trades", "fx_minutes", "dominance", "market_cap"
     )
-    archive = TradeArchive(spark, scratch_folder(spark, "cleaned-market"))
-    archive.merge(trades)
-    totals = checkpointed(bucket_totals(without_outliers(positive(blendable(archive.read())))))
+    once = positive(blendable(latest_rows(trades, ["trade_id"], LAST_LOADED)))
+    prices = checkpointed(once.select("currency", "ts", "price"))
+    totals = checkpointed(bucket_totals(without_outliers(prices)))
     legs = usd_legs(totals, carried_rates(quotes, totals))
     return market.minute_market(legs, market.minute_indicators(*series), missing_rate="drop")
 
@@ -124,7 +124,7 @@ def raw_sources_to_market_table(spark: SparkSession, data_dir: str) -> DataFrame
 RAW_SOURCES_TO_MARKET_TABLE_SQL = f"""
 WITH {sql.TICKS}, {sql.VENDOR_TRADES}, {sql.RATE_POINTS}, {sql.SERIES_POINTS},
 all_trades AS (
-    SELECT currency, floor(seconds / 60) AS minute_no, price FROM ticks
+    SELECT currency, floor(whole_seconds / 60) AS minute_no, price FROM ticks
     UNION ALL
     SELECT 'USD', floor(millis / 60000), trim(price_text)::DOUBLE FROM vendor
 ),

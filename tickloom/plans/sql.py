@@ -108,18 +108,21 @@ judged_lines AS (
         CASE
             WHEN trim(line_text, ' ') = '' THEN 'blank'
             WHEN len(fields) <> 3 THEN 'field_count'
-            WHEN NOT {is_decimal("fields[1]")} OR seconds < 0 OR seconds >= 1e10 THEN 'bad_time'
+            WHEN NOT {is_decimal("fields[1]")} OR seconds < 0 OR whole_seconds >= 1e10
+                THEN 'bad_time'
             WHEN NOT {is_decimal("fields[2]")} THEN 'bad_price'
             WHEN NOT {is_decimal("fields[3]")} THEN 'bad_amount'
         END AS reason
     FROM (
         SELECT *, string_split(line_text, ',') AS fields,
-            try_cast(trim(fields[1]) AS DOUBLE) AS seconds
+            try_cast(trim(fields[1]) AS DOUBLE) AS seconds,
+            floor(try_cast(regexp_replace(trim(fields[1]), '\.\d*$', '.0') AS DOUBLE))
+                AS whole_seconds
         FROM tick_lines
     )
 ),
 ticks AS (
-    SELECT *, date_trunc('minute', {from_epoch("floor(seconds)")}) AS minute,
+    SELECT *, date_trunc('minute', {from_epoch("whole_seconds")}) AS minute,
         try_cast(trim(fields[2]) AS DOUBLE) AS price
     FROM judged_lines WHERE currency IS NOT NULL AND reason IS NULL
 )"""

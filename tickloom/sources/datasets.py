@@ -5,11 +5,13 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.currencies import CURRENCIES, PAIRS
+from tickloom.sources.files import is_trade_file
 from tickloom.sources.series_files import read_minute_rates, read_series
 from tickloom.sources.tables import table_path
-from tickloom.sources.ticks import file_currency, read_tick_lines
+from tickloom.sources.ticks import read_tick_lines
 
 # Each dataset's file name or name pattern in a folder of raw files, and its landed table.
 _HOMES = {
@@ -87,7 +89,7 @@ class Datasets:
         for currency in CURRENCIES:
             sharing.setdefault(self.location(currency.lower()), []).append(currency)
         parts = (
-            read_tick_lines(spark, location).where(file_currency(currencies).isNotNull())
+            read_tick_lines(spark, location).where(is_trade_file(F.col("file_name"), currencies))
             for location, currencies in sharing.items()
         )
         return reduce(DataFrame.unionByName, parts)

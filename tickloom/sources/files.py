@@ -1,26 +1,48 @@
 """Helpers shared by the readers of raw files."""
 
+import csv
+import operator
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tickloom.workspace import side_by_side
+from tickloom.currencies import CURRENCIES
+from tickloom.sources.tables import literal_table
+
+# A trade file's name ends in a currency code and then this.
+FILE_SUFFIX = ".csv.gz"
+
+# With these, Spark neither splits a file nor packs several into one task.
+_ONE_FILE_PER_TASK = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(1 << 40)
+)
+# The low bits of a monotonically increasing id count the rows of its task.
+_ROW_NUMBER_MASK = (1 << 33) - 1
+
+
+def is_trade_file(name: Column, currencies: Sequence[str] = CURRENCIES) -> Column:
+    """Whether a name ends like that of a trade file. As a filter, this reaches a Parquet scan."""
+    return reduce(operator.or_, (name.endswith(code + FILE_SUFFIX) for code in currencies))
 
 
 def delivered_name() -> Column:
     """The name of the file that a row was read from.
 
     Spark writes a dataset as a folder of ``part-`` files. These go by the folder's name, or by the
-    value in it if the folder is a partition, ``<column>=<value>``.
+    value in it if the folder is a partition, ``<column>=<value>``. A trade file always keeps its
+    own name, however that begins.
     """
     own = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.when(own.startswith("part-"), F.substring_index(folder, "=", -1)).otherwise(own)
+    is_part = own.startswith("part-") & ~is_trade_file(own)
+    name = F.when(is_part, F.substring_index(folder, "=", -1)).otherwise(own)
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(name.contains("%"), unescaped).otherwise(name)
 
@@ -30,36 +52,61 @@ def pair_of_file(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"\A([A-Za-z]*)", 1)
 
 
+def numbered_lines(spark: SparkSession, location: str, wanted: Column | None = None) -> DataFrame:
+    """``(file_path, file_name, line_no, line_text)`` of text files, each read by a task of its own.
+
+    That makes a row's position in its task its ``line_no``, from 1, on a cluster of any size. A
+    scan is divided by the settings of the session that made it, so it gets a session of its own.
+    ``wanted`` may choose among the files by their ``_metadata``.
+    """
+    reader = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    for key, value in (inherited | _ONE_FILE_PER_TASK).items():
+        reader.conf.set(key, value)
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    text = reader.read.text(location)
+    lines = (text if wanted is None else text.where(wanted)).select(
+        "_metadata.file_path",
+        delivered_name(),
+        F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK) + 1,
+        "value",
+    )
+    schema = "file_path string, file_name string, line_no bigint, line_text string"
+    return literal_table(spark, [], schema).union(lines)
+
+
 def read_by_header(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """Read named text columns, and ``file_name``, from CSV files that each have a header.
 
     Spark matches columns by position, so files are grouped by header and each group is scanned
     with its own. Empty files are skipped; a file that lacks a column is refused.
     """
-
-    def header_of(path: str) -> tuple[str, ...]:
-        return tuple(spark.read.csv(path, header=True).columns)
-
-    uris = sorted(spark.read.text(location).inputFiles())
-    files = [re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri)) for uri in uris]
-    layouts = defaultdict(list)
-    for path, header in zip(files, side_by_side(spark, header_of, files), strict=True):
-        if not header:
-            continue
-        if missing := [name for name in columns if name not in header]:
-            raise ValueError(f"{path} has no column {', '.join(missing)}")
-        layouts[header].append(path)
+    layouts = _files_by_header(spark, location)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header at {location}")
-    parts = (
-        spark.read.csv(paths, header=True, escape='"').select(
-            *columns, delivered_name().alias("file_name")
-        )
-        for paths in layouts.values()
-    )
+    parts = []
+    for header, paths in layouts.items():
+        if missing := [name for name in columns if name not in header]:
+            raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
+        uses = Counter(name.lower() for name in header)
+        names = (f"_{n}" if uses[name.lower()] > 1 else name for n, name in enumerate(header))
+        schema = StructType([StructField(name, StringType()) for name in names])
+        rows = spark.read.csv(paths, schema, header=True, escape='"')
+        parts.append(rows.select(*columns, delivered_name().alias("file_name")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...], list[str]]:
+    """Read all headers in one job. Only a task over an RDD can stop after its first line."""
+    lines = numbered_lines(spark, location).where(F.trim("line_text") != "")
+    first_lines = lines.rdd.mapPartitions(lambda own: islice(own, 1))
+    layouts = defaultdict(list)
+    for uri, *_, line in sorted(first_lines.collect()):
+        path = re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))
+        layouts[tuple(next(csv.reader([line])))].append(path)
+    return layouts
+
+
 def bytes_per_core(spark: SparkSession, location: str) -> int:
     """Each core's even share of the files at a location. Only their sizes are read."""
     files = spark.read.format("binaryFile").load(location)

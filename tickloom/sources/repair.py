@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once
+from tickloom.functions.numbers import is_decimal_number
+from tickloom.functions.time import DAY
 from tickloom.sources.ticks import file_currency, line_fault
 
 # The sign of each currency, and the one that stands for any. Another currency's sign casts doubt
@@ -11,32 +13,90 @@ from tickloom.sources.ticks import file_currency, line_fault
 CURRENCY_SIGNS = {"USD": "$", "EUR": "€", "JPY": "¥"}
 GENERIC_CURRENCY_SIGN = "¤"
 
-_MILLISECONDS = r"\A([0-9]{10})([0-9]{3}),"
-_SIDE_FIELD = r",(?:buy|sell)\z"
-# Where line ends were lost, an amount runs on into the ten digits of the next trade's time.
-_GLUED_TRADE = r"\G[0-9]{10},[^,]*+,[^,]*?(?=[0-9]{10},|\z)"
-
+# The forms of a time: whole seconds, seconds with a fraction, and milliseconds.
+TIME_FORMS = (r"[0-9]{10}", r"[0-9]{10}\.[0-9]+", r"[0-9]{13}")
+# Trades that follow one another in a file are taken to be at most this far apart.
+MAX_SECONDS_APART = DAY.seconds
 
-def _tidied(line: Column) -> Column:
-    own_sign = F.coalesce(*(F.when(file_currency() == c, s) for c, s in CURRENCY_SIGNS.items()))
-    signed_price = F.concat(F.lit(r"\A([^,]*),["), own_sign, F.lit(f"{GENERIC_CURRENCY_SIGN}]"))
-    line = F.regexp_replace(line, signed_price, "$1,")
-    line = F.regexp_replace(line, _MILLISECONDS, "$1.$2,")
-    return F.regexp_replace(line, _SIDE_FIELD, "")
+# Thirteen digits may also be a whole time after three digits that cut-off times have left of it.
+_AFTER_CUT_TIMES = r"(...)\1|(.)(.)\2\2\3|(.)\4(.)\4\5|(.)\6\6\6"
+_MILLISECONDS = rf"\A(?!{_AFTER_CUT_TIMES})(?<whole>[0-9]{{10}})(?<part>[0-9]{{3}})\z"
+_SIDE_FIELD = r",(?:buy|sell)\z"
 
 
 def repaired_lines(quarantine: DataFrame) -> DataFrame:
     """``(line_id, part_no, file_name, reason, tick_line)`` for each trade that can be recovered.
 
-    A time in milliseconds becomes seconds, a currency sign and a trailing ``buy`` or ``sell`` are
-    removed, and glued lines are parted. A line is recovered only if all of it then is good.
+    A time in milliseconds becomes seconds, and a currency sign and a trailing ``buy`` or ``sell``
+    are removed. Where line ends were lost, an amount runs on into the next time. Such a field is
+    parted only if exactly one reading has a time near the line's first, and only if that makes
+    the whole line good. Even then, a trade is left out if the end of its amount could be the
+    beginning of a time that was cut off.
     """
-    line = _tidied(F.col("line_text"))
-    glued = F.regexp_extract_all(line, F.lit(_GLUED_TRADE), 0)
-    parts = F.when(F.concat_ws("", glued) == line, glued).otherwise(F.array(line))
+    fields, times = F.col("fields"), F.col("times")
+
+    def trade(time: Column, number: Column) -> Column:
+        amount = _without(fields[2 * number + 2], F.coalesce(F.get(times, number + 1), F.lit("")))
+        return F.concat(_in_seconds(time), F.lit(","), fields[2 * number + 1], F.lit(","), amount)
+
     return (
-        quarantine.withColumn("parts", computed_once(parts))
-        .where(F.forall("parts", lambda part: line_fault(line=part).isNull()))
+        quarantine.withColumn("fields", computed_once(F.split(_tidied(F.col("line_text")), ",")))
+        .where((F.size(fields) >= 3) & (F.size(fields) % 2 == 1))
+        .withColumn("times", computed_once(_times(fields)))
+        .withColumn("parts", computed_once(F.transform(times, trade)))
+        .where(F.forall("parts", lambda part: part.isNotNull() & line_fault(line=part).isNull()))
         .select("*", F.posexplode("parts").alias("part_no", "tick_line"))
+        .where(~_may_hide_a_cut_time(F.substring_index("tick_line", ",", -1), times))
         .select("line_id", "part_no", "file_name", "reason", "tick_line")
     )
+
+
+def _tidied(line: Column) -> Column:
+    own_sign = F.coalesce(*(F.when(file_currency() == c, s) for c, s in CURRENCY_SIGNS.items()))
+    signed_price = F.concat(F.lit(r"\A([^,]*),["), own_sign, F.lit(f"{GENERIC_CURRENCY_SIGN}]"))
+    return F.regexp_replace(F.regexp_replace(line, signed_price, "$1,"), _SIDE_FIELD, "")
+
+
+def _in_seconds(time: Column) -> Column:
+    return F.regexp_replace(time, _MILLISECONDS, "${whole}.${part}")
+
+
+def _without(field: Column, ending: Column) -> Column:
+    return F.left(field, F.length(field) - F.length(ending))
+
+
+def _times(fields: Column) -> Column:
+    """The time of each trade of a line, as it is written; null where there is no single reading."""
+    first = _in_seconds(fields[0]).try_cast("double")
+
+    def time_of(number: Column) -> Column:
+        field = fields[2 * number]
+
+        def is_plausible(time: Column) -> Column:
+            distance = F.abs(F.substring(time, 1, 10).try_cast("double") - first)
+            near = distance <= number * MAX_SECONDS_APART
+            return (time != "") & near & is_decimal_number(_without(field, time))
+
+        endings = F.array(*(F.regexp_extract(field, rf"{form}\z", 0) for form in TIME_FORMS))
+        readings = F.filter(endings, is_plausible)
+        return F.when(number == 0, field).when(F.size(readings) == 1, readings[0])
+
+    return F.transform(F.sequence(F.lit(0), (F.size(fields) / 2).cast("int") - 1), time_of)
+
+
+def _may_hide_a_cut_time(amount: Column, times: Column) -> Column:
+    """Whether an amount may end in the remains of a line that lost all the rest.
+
+    Those would be one to thirteen digits that start like a time within some days of the others.
+    In a line that shows no other lost line end, fewer than four such digits are taken for chance.
+    """
+    period = F.substring(times[0], 1, 4).try_cast("int")
+
+    def is_remains(length: Column) -> Column:
+        remains = F.right(amount, length)
+        starts = F.transform(F.sequence(period - 1, period + 1), lambda n: n.cast("string"))
+        like_a_time = F.exists(starts, lambda start: start.startswith(F.substring(remains, 1, 4)))
+        return like_a_time & is_decimal_number(_without(amount, remains))
+
+    fewest = F.when(F.size(times) > 1, 1).otherwise(4)
+    return F.exists(F.sequence(fewest, F.lit(13)), is_remains).eqNullSafe(True)

@@ -1,5 +1,6 @@
 """CSV files of a time in epoch seconds followed by measures: rates, dominance, market cap."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -7,13 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
 
-from tickloom.functions.time import timestamp_or_null
+from tickloom.functions.time import EPOCH_SECONDS_LIMIT, timestamp_or_null
 from tickloom.sources.files import pair_of_file, read_by_header
 from tickloom.sources.tables import is_landed, read_landed
 
+log = logging.getLogger(__name__)
+
 UNITS_PER_SECOND = {"s": 1, "ms": 1000}
 
 
+class TimeUnitError(ValueError):
+    """The times of a series file cannot be in the unit that it was read with."""
+
+
 def series_schema(measures: Sequence[str], measure_type: DataType = FloatType()) -> StructType:
     """The schema of a line: its ``time``, which may have a fraction, then one float per measure."""
     fields = [StructField(name, measure_type) for name in measures]
@@ -30,12 +37,25 @@ def read_series(
 ) -> DataFrame:
     """Read ``(ts, <measure>)`` from a landed table or from headerless ``time,value`` lines.
 
-    A field that is no number reads as null, or fails the job if ``strict``.
+    A field that is no number reads as null, and so does a time that lies centuries from the epoch.
+    Either fails the job if ``strict``. If most times are that far off, the unit must be wrong, and
+    the job fails in any case.
     """
     if is_landed(location):
         return spark.read.schema(f"ts timestamp, {measure} double").parquet(location)
-    ts = timestamp_or_null(F.col("time") / UNITS_PER_SECOND[epoch_unit])
-    return _read_headerless(spark, location, measure, strict).select(ts.alias("ts"), measure)
+    points = _read_headerless(spark, location, measure, strict)
+    seconds = F.col("time") / UNITS_PER_SECOND[epoch_unit]
+    believable = F.abs(seconds) < EPOCH_SECONDS_LIMIT
+    n_believable, n_far_off = points.agg(F.count_if(believable), F.count_if(~believable)).first()
+    if n_far_off:
+        finding = (
+            f"{n_far_off} times in {location} cannot be in the unit {epoch_unit!r}; "
+            "files from flatten-series need --series-unit ms"
+        )
+        if strict or n_far_off > n_believable:
+            raise TimeUnitError(finding)
+        log.warning("%s. Those lines are left out.", finding)
+    return points.select(F.when(believable, F.timestamp_seconds(seconds)).alias("ts"), measure)
 
 
 def _as_rates(rows: DataFrame, pair: Column, time: str) -> DataFrame:

@@ -4,8 +4,11 @@ They are read as text and then given their schema, because Spark's CSV reader sk
 honours quotes and takes ``NaN`` for a price, and all of those have to be reported here.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
@@ -14,13 +17,20 @@ from tickloom.currencies import CURRENCIES
 from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_decimal_number
 from tickloom.functions.time import MINUTE, is_epoch_seconds
-from tickloom.sources.files import bytes_per_core, delivered_name
+from tickloom.sources.files import (
+    FILE_SUFFIX,
+    bytes_per_core,
+    delivered_name,
+    is_trade_file,
+    numbered_lines,
+)
 from tickloom.sources.series_files import series_schema
-from tickloom.sources.tables import is_landed, read_landed
-from tickloom.workspace import checkpointed
+from tickloom.sources.tables import SCHEMAS, is_landed, literal_table, read_landed
+from tickloom.workspace import checkpointed, sorted_out
+
+log = logging.getLogger(__name__)
 
 TICK_MEASURES = ("price", "amount")
-FILE_SUFFIX = ".csv.gz"
 TICK_FILE_PATTERN = "*{" + ",".join(CURRENCIES) + "}" + FILE_SUFFIX
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_text", "reason")
@@ -28,9 +38,11 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "line_text", "reason")
 # Gzip cannot be split. One task unpacks a large file, but all tasks parse it. That takes a shuffle,
 # so a file is large only above this size and, in a batch, above one core's share of all files.
 LARGE_FILE_BYTES = 64 * 1024 * 1024
-_FIRST_ID_OF_LARGE_FILES = 1 << 62
 _LINE_BLOCK_BITS = 16
 
+# The last ten digits of a line's id are its number in its file.
+LINE_IDS_PER_FILE = 10**10
+
 # Nearly all fields look like this, and are in range by their number of digits alone.
 _PLAIN_TIME = r"[0-9]{1,10}+(?:\.[0-9]*+)?"
 _PLAIN_MEASURE = r"-?[0-9]{1,38}+(?:\.[0-9]*+)?"
@@ -39,13 +51,23 @@ _PLAIN_MEASURE = r"-?[0-9]{1,38}+(?:\.[0-9]*+)?"
 def read_tick_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read ``(line_id, file_name, line_text)`` from a landed table or from files by name pattern.
 
-    For files, ``line_id`` is unique within this read and rises along each gzip file.
+    For files, ``line_id`` is a hash of the file's name followed by the line's number in ten digits.
+    It is the same in every run. A pattern that matches no file reads as empty, with a warning.
     """
     if is_landed(location):
         return read_landed(spark, location, "tick_lines")
-    limit = max(LARGE_FILE_BYTES, bytes_per_core(spark, location))
-    small, large = map(_with_line_ids, _small_and_large_files(spark.read.text(location), limit))
-    large = large.withColumn("line_id", F.col("line_id") + _FIRST_ID_OF_LARGE_FILES)
+    try:
+        is_large = _is_larger_than(max(LARGE_FILE_BYTES, bytes_per_core(spark, location)))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not re.search(r"[*?\[{]", location):
+            raise
+        log.warning("no trade file matches %s", location)
+        return literal_table(spark, [], SCHEMAS["tick_lines"])
+    name_hash = F.xxhash64("file_name", F.substring_index("file_path", "/", -1))
+    line_id = F.pmod(name_hash, F.lit(2**63 // LINE_IDS_PER_FILE)) * LINE_IDS_PER_FILE
+    columns = (line_id + F.col("line_no")).alias("line_id"), "file_name", "line_text"
+    small = numbered_lines(spark, location, ~is_large).select(*columns)
+    large = numbered_lines(spark, location, is_large).select(*columns)
     # Neighbouring lines stay together, so a task still sees few minutes and can add them up.
     return small.union(large.repartition(F.shiftright("line_id", _LINE_BLOCK_BITS)))
 
@@ -59,20 +81,15 @@ def stream_tick_lines(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(f"{folder}/{TICK_FILE_PATTERN}")
-    small, large = _small_and_large_files(text, LARGE_FILE_BYTES)
-    return small.union(large.hint("rebalance"))
-
-
-def _small_and_large_files(text: DataFrame, limit: int) -> list[DataFrame]:
-    """Named lines from two scans. Spark filters by size as it lists, so each file is read once."""
-    is_large = F.col("_metadata.file_size") > limit
     columns = delivered_name().alias("file_name"), F.col("value").alias("line_text")
-    return [text.where(wanted).select(*columns) for wanted in (~is_large, is_large)]
+    is_large = _is_larger_than(LARGE_FILE_BYTES)
+    small, large = (text.where(wanted).select(*columns) for wanted in (~is_large, is_large))
+    return small.union(large.hint("rebalance"))
 
 
-def _with_line_ids(lines: DataFrame) -> DataFrame:
-    """Number lines as they are scanned. After a shuffle, a retried task might number them anew."""
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+def _is_larger_than(n_bytes: int) -> Column:
+    """Spark filters by size as it lists, so two scans with opposite filters read each file once."""
+    return F.col("_metadata.file_size") > n_bytes
 
 
 def file_currency(currencies: Sequence[str] = CURRENCIES) -> Column:
@@ -84,13 +101,21 @@ def file_currency(currencies: Sequence[str] = CURRENCIES) -> Column:
 
 def trade_file_lines(lines: DataFrame, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """The lines of the trade files in ``currencies``, with that ``currency``."""
-    return lines.select("*", file_currency(currencies)).where(F.col("currency").isNotNull())
+    wanted = lines.where(is_trade_file(F.col("file_name"), currencies))
+    return wanted.select("*", file_currency(currencies))
 
 
 def _field(line: Column | str, index: int) -> Column:
     return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
 
 
+def _whole_seconds(time: Column) -> Column:
+    """A time without its fraction, which is cut off as text: as a double it might round up."""
+    has_exponent = time.contains("e") | time.contains("E")
+    digits = F.when(~has_exponent, F.substring_index(time, ".", 1).try_cast("long"))
+    return F.coalesce(digits, F.floor(time.try_cast("double")))
+
+
 def line_fault(measures: Sequence[str] = TICK_MEASURES, line: Column | str = "line_text") -> Column:
     """The first thing that is wrong with a line; null for a good one.
 
@@ -98,11 +123,12 @@ def line_fault(measures: Sequence[str] = TICK_MEASURES, line: Column | str = "li
     """
     plain = rf"\A{_PLAIN_TIME}" + f",{_PLAIN_MEASURE}" * len(measures) + r"\z"
     time = _field(line, 0)
+    in_range = (time.try_cast("double") >= 0) & is_epoch_seconds(_whole_seconds(time))
     fault = (
         F.when(F.rlike(line, F.lit(plain)), None)
         .when(F.trim(line) == "", "blank")
         .when(F.size(F.split(line, ",")) != 1 + len(measures), "field_count")
-        .when(~(is_decimal_number(time) & is_epoch_seconds(time.try_cast("double"))), "bad_time")
+        .when(~(is_decimal_number(time) & in_range), "bad_time")
     )
     for index, measure in enumerate(measures, start=1):
         fault = fault.when(~is_decimal_number(_field(line, index)), f"bad_{measure}")
@@ -112,7 +138,7 @@ def line_fault(measures: Sequence[str] = TICK_MEASURES, line: Column | str = "li
 def parse_lines(
     lines: DataFrame, measures: Sequence[str] = TICK_MEASURES, measure_type: DataType = FloatType()
 ) -> DataFrame:
-    """Add each line's ``reason`` for rejection, and its ``time`` and measures.
+    """Add each line's ``reason`` for rejection, its ``time``, whole ``epoch_s`` and measures.
 
     The values mean something only where ``reason`` is null.
     """
@@ -121,26 +147,38 @@ def parse_lines(
         for index, field in enumerate(series_schema(measures, measure_type))
     ]
     reason = computed_once(line_fault(measures)).alias("reason")
-    return lines.select("*", reason).select("*", *values)
+    epoch_s = _whole_seconds(_field("line_text", 0)).alias("epoch_s")
+    return lines.select("*", reason).select("*", epoch_s, *values)
 
 
 def typed_ticks(lines: DataFrame, measures: Sequence[str] = TICK_MEASURES) -> DataFrame:
     """The good trade lines as ``(line_id, venue, currency, epoch_s, <measures as floats>)``."""
-    ending = F.length("currency") + len(FILE_SUFFIX)
-    good = parse_lines(trade_file_lines(lines), measures).where(F.col("reason").isNull())
-    return good.select(
-        "line_id",
-        F.left("file_name", F.length("file_name") - ending).alias("venue"),
-        "currency",
-        F.floor("time").alias("epoch_s"),
-        *measures,
-    )
+    return _typed(parse_lines(trade_file_lines(lines), measures).where(_is_good()), measures)
 
 
 def bad_lines(lines: DataFrame, measures: Sequence[str] = TICK_MEASURES) -> DataFrame:
     """The rejected lines of the trade files, unchanged, each with its ``reason``."""
     parsed = parse_lines(trade_file_lines(lines), measures)
-    return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return parsed.where(~_is_good()).select(*QUARANTINE_COLUMNS)
+
+
+def typed_and_bad_lines(
+    lines: DataFrame, measures: Sequence[str] = TICK_MEASURES
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`typed_ticks` and :func:`bad_lines` from one scan of the files."""
+    parsed = parse_lines(trade_file_lines(lines), measures).drop("time")
+    good, bad = sorted_out(parsed, _is_good(), kept_if_bad=["line_text"])
+    return _typed(good, measures), bad.select(*QUARANTINE_COLUMNS)
+
+
+def _is_good() -> Column:
+    return F.col("reason").isNull()
+
+
+def _typed(good: DataFrame, measures: Sequence[str]) -> DataFrame:
+    ending = F.length("currency") + len(FILE_SUFFIX)
+    venue = F.left("file_name", F.length("file_name") - ending).alias("venue")
+    return good.select("line_id", venue, "currency", "epoch_s", *measures)
 
 
 def tally_lines(lines: DataFrame, by: Sequence[str] = ("currency",)) -> tuple[DataFrame, DataFrame]:
@@ -150,13 +188,13 @@ def tally_lines(lines: DataFrame, by: Sequence[str] = ("currency",)) -> tuple[Da
     one scan: good lines collapse into their minute, and each bad line is a group of its own.
     Without a ``line_id``, as in a stream, a file's equal bad lines are one row with ``n_copies``.
     """
-    good = F.col("reason").isNull()
+    good = _is_good()
     parsed = parse_lines(trade_file_lines(lines), measure_type=DoubleType())
     bad_line = F.struct(*(name for name in QUARANTINE_COLUMNS if name in parsed.columns))
     tally = checkpointed(
         parsed.groupBy(
             *by,
-            F.when(good, F.floor(F.col("time") / MINUTE.seconds)).alias("minute"),
+            F.when(good, F.floor(F.col("epoch_s") / MINUTE.seconds)).alias("minute"),
             F.when(~good, bad_line).alias("rejected"),
         ).agg(F.count("*").alias("n_trades"), F.sum("price").alias("price_sum"))
     )

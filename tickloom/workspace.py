@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -44,6 +45,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sorted_out(
+    rows: DataFrame, is_good: Column, kept_if_bad: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Compute ``rows`` once, into the shared folder, and return the good ones and the bad ones.
+
+    Each kind has Parquet files of its own. The columns ``kept_if_bad`` are null in good rows.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "sorted-out")
+    rows = rows.withColumn("_good", is_good).withColumns(
+        {name: F.when(~F.col("_good"), F.col(name)) for name in kept_if_bad}
+    )
+    rows.write.parquet(folder, partitionBy="_good")
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    return staged.where("_good").drop("_good"), staged.where("NOT _good").drop("_good")
+
+
 def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run ``work`` on many items at once, for work made of Spark jobs that leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
