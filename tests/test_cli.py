@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_table
+from tests.compare import assert_matches_sql, assert_rows, assert_same_table
+from tests.rows import at, frame
 from tickloom.cli import build_parser, main
 from tickloom.plans.catalog import QUERIES, sql_for
 from tickloom.sources.tables import SCHEMAS, table_path
@@ -10,6 +11,7 @@ from tickloom.sources.tables import SCHEMAS, table_path
 # Each subcommand, with the tables that it reads, by the query whose result it must have.
 COMMANDS = {
     "trade_archive_dedup": "merge-trades trades",
+    "venue_tables_to_price_history": "merge-venues trades fx_minutes",
     "series_refetch_merge": "merge-series series_payloads",
     "rate_history_merge": "merge-rates fx_documents",
     "stream_minute_count_sum": "stream-feed totals feed_messages",
@@ -41,6 +43,33 @@ def test_a_first_price_merge_inserts_every_minute(output_of, odd_dir, tmp_path):
     assert_matches_sql(merged, f"{all_new} FROM ({sql_for('minute_price_upsert')})", odd_dir)
 
 
+@pytest.fixture
+def venue_tables(spark):
+    """One minute's trades in a table per venue and currency, and a rate table for one pair."""
+    for trade_id, name in enumerate(["alder_usd", "alder_eur", "birch_usd"], start=1):
+        schema = "trade_id bigint, timestamp timestamp, price double"
+        frame(spark, schema, [(trade_id, at(5), 10.0 * trade_id)]).createOrReplaceTempView(name)
+    frame(spark, "epoch_s bigint, ratio double", [(0, 2.5)]).createOrReplaceTempView("eur_rates")
+    return "alder:USD=alder_usd", "alder:EUR=alder_eur", "birch:USD=birch_usd"
+
+
+@pytest.mark.parametrize(
+    ("command", "columns", "expected"),
+    [
+        ("merge-prices", ["n_trades", "price"], [(3, 30.0)]),
+        ("merge-venues", ["n_trades", "n_venues", "price"], [(3, 2, 30.0)]),
+        ("backfill", ["n_trades", "mean_price"], [(3, 30.0)]),
+        ("merge-trades", ["trade_id", "venue"], [(1, "alder"), (2, "alder"), (3, "birch")]),
+    ],
+)
+def test_a_job_takes_one_table_per_venue(
+    output_of, venue_tables, tmp_path, command, columns, expected
+):
+    rates = [] if command == "merge-trades" else ["EUR=eur_rates"]
+    result = output_of(command, *venue_tables, *rates, tmp_path / "job")
+    assert_rows(result.select(columns), expected)
+
+
 def test_the_feed_is_scored_with_a_model_fitted_before(spark, output_of, odd_dir, tmp_path):
     model, job = tmp_path / "model", tmp_path / "job"
     main(["fit", "linear", table_path(odd_dir, "model_rows"), str(model)], spark)

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table
 from tests.rows import at, frame, write_lines
 from tickloom.cli import main
 from tickloom.sources.feed import messages_from_kafka
@@ -17,6 +17,7 @@ UNREADABLE = [
     '{"kind": "tra',
     json.dumps([TRADE]),
     json.dumps(TRADE) * 2,
+    json.dumps(TRADE) + "]<html>",
     json.dumps(TRADE | {"price": "cheap"}),
 ]
 
@@ -35,6 +36,28 @@ def test_unreadable_lines_are_landed_as_errors(spark, tmp_path):
     assert landed.select("msg_id").dropna().distinct().count() == 1 + len(UNREADABLE)
 
 
+def test_an_exchange_layout_is_mapped_and_kept_whole(spark, tmp_path):
+    match = '{"type":"match","sequence":50,"order":{"size":"5.2"},"price":"400.23","side":"buy"}'
+    lines = ['{"type":"heartbeat"}', match, '{"type":"heartbeat"}', match[:-1]]
+    write_lines(tmp_path / "feed" / "0.jsonl", lines)
+    fields = "--field kind=type --field seq_no=sequence --field amount=order.size".split()
+
+    def archive(name):
+        job, copy = str(tmp_path / name), str(tmp_path / f"{name} copy")
+        main(["stream-archive", str(tmp_path / "feed"), job, *fields, "--output", copy], spark)
+        return spark.read.parquet(copy)
+
+    first, replayed = archive("first"), archive("replayed")
+    heartbeat = (lines[0], True, "heartbeat", None, None, None)
+    cut = (lines[3], False, None, None, None, None)
+    assert_rows(
+        first.select("raw_text", "readable", "kind", "seq_no", "price", "amount"),
+        [heartbeat, heartbeat, (match, True, "match", 50, 400.23, 5.2), cut],
+    )
+    assert_rows(first.agg(F.count_distinct("landing_id"), F.count_distinct("msg_id")), [(4, 4)])
+    assert_same_table(replayed.toArrow(), first.toArrow())
+
+
 def test_kafka_records_lend_their_position_and_time(spark):
     rows = [(0, 1, at(10), json.dumps(TRADE)), (2, 1, at(11), "{"), (2, 2, at(12), None)]
     records = frame(spark, "partition int, offset bigint, timestamp timestamp, value string", rows)

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, assert_same_table
-from tests.rows import dataset_lines, write_lines
+from tests.rows import at, dataset_lines, write_lines, write_table
 from tickloom.cli import main
 from tickloom.jobs.prediction import run_compaction
+from tickloom.models.store import load_model
 from tickloom.plans.models import linear_price_predictions
 from tickloom.sinks.csv import write_result
 from tickloom.sources.model_input import read_model_rows
@@ -60,3 +61,43 @@ def test_the_prediction_job_reads_a_result_folder_as_it_is(spark, sample_dir, tm
             np.testing.assert_allclose(np.sort(predicted), np.sort(alone))
         else:
             assert float(r2) > 0.97
+
+
+def test_a_chart_is_written_for_each_chosen_model(spark, odd_dir, tmp_path):
+    options = "--models tree neural --bins 2 --shards 1 --mode overwrite".split()
+    main(["chart", table_path(odd_dir, "model_rows"), str(tmp_path), *options], spark)
+    header = "row_no,row_id,ts,price,predicted"
+    tree, neural = (
+        [line.split(",") for line in dataset_lines(tmp_path / f"model_name={name}", header)]
+        for name in ("tree", "neural")
+    )
+    assert [row[:4] for row in tree] == [row[:4] for row in neural]
+    assert [int(row[0]) for row in tree] == sorted(int(row[0]) for row in tree)
+    assert 1 <= len({row[4] for row in tree}) <= 2**3
+
+
+def test_the_saved_model_is_replaced_only_by_a_better_one(spark, tmp_path):
+    # The old prices stay at 10. The new ones rise by 10 a day, and days 9 and 10 are held out.
+    days = [2, 3, 9, 10]
+    tables = {
+        "trades": [(d, "a", "USD", at(86_400 * d), 10.0 * d, 1.0, None) for d in days],
+        "fx_minutes": [],
+        "dominance": [(at(86_400 * d), 50.0) for d in days],
+        "market_cap": [(at(86_400 * d), 1e9) for d in days],
+        "model_rows": [(d, f"1970-01-0{d + 1} 00:00", 50.0, 1e9, 10.0) for d in (0, 1)],
+    }
+    path = {name: write_table(tmp_path / f"{name}.parquet", name, tables[name]) for name in tables}
+    history, model = str(tmp_path / "history"), str(tmp_path / "model")
+
+    def refresh(report):
+        options = ["--trades", path["trades"], "--rates", path["fx_minutes"], "--output", report]
+        options += ["--dominance", path["dominance"], "--market-cap", path["market_cap"]]
+        main(["refresh-model", path["model_rows"], history, model, *options], spark)
+        return spark.read.parquet(report)
+
+    # The line through (0, 10), (1, 10), (2, 20) and (3, 30) is 7 + 7 * day.
+    flat, sloped = ((80**2 + 90**2) / 2) ** 0.5, ((20**2 + 23**2) / 2) ** 0.5
+    first, second = refresh(str(tmp_path / "first")), refresh(str(tmp_path / "second"))
+    assert_rows(first, [("current", 2, 2, flat, False), ("candidate", 4, 2, sloped, True)])
+    assert_rows(second, [("current", 4, 2, sloped, True), ("candidate", 4, 2, sloped, False)])
+    assert load_model(spark, model).intercept == pytest.approx(7)

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.faults import stopped_at_record
 from tests.rows import frame
-from tickloom.models import network, neural
+from tickloom.models import network
 from tickloom.models.features import examples, split
 from tickloom.models.neural import Training, fit_neural
 from tickloom.models.store import resume_training
@@ -71,6 +72,22 @@ def test_the_first_split_is_the_one_that_lowers_the_error_most(spark):
     assert_rows(leaves, [(0, 1 / 3), (1, 1 / 3), (2, 1 / 3), (3, 101)])
 
 
+@pytest.mark.parametrize(("bins", "leaf_width"), [(2, 150), (300, 1)])
+def test_the_bins_decide_how_fine_the_tree_is(spark, bins, leaf_width):
+    table = frame(spark, EXAMPLE_SCHEMA, [(n, 10**9 + 60 * n, 1.0, 1.0, n) for n in range(300)])
+    leaves = fit_tree(table, bins=bins).predict(table).select("row_id", "predicted")
+    assert_rows(leaves, [(n, n - n % leaf_width + (leaf_width - 1) / 2) for n in range(300)])
+
+
+def test_the_tails_of_both_models_follow_the_latest_prices(spark, sample_dir):
+    tails = models.tree_neural_series_tails(spark, sample_dir)
+    expected = models.prediction_series_tail(spark, sample_dir).drop("predicted").toArrow()
+    for name in ("tree", "neural"):
+        tail = tails.where(F.col("model_name") == name).drop("model_name").toArrow()
+        assert_same_table(tail.drop_columns("predicted"), expected)
+        assert unexplained(tail.to_pandas()) < 0.05
+
+
 def test_depth_search_scores_only_its_best_tree_on_the_test_rows(spark, sample_dir):
     trees = models.tree_depth_search(spark, sample_dir).orderBy("max_depth").collect()
     assert [tree.max_depth for tree in trees] == [2, 4, 8, 16]
@@ -98,14 +115,26 @@ def test_the_gradient_matches_finite_differences():
     assert squared_error == pytest.approx(2 * len(y) * loss(weights))
 
 
-def test_averaging_many_shards_keeps_the_accuracy(train_and_test, monkeypatch):
-    monkeypatch.setattr(neural, "MAX_SHARD_ROWS", 700)
+def test_averaging_many_shards_keeps_the_accuracy(train_and_test):
     train, test = train_and_test
-    model = fit_neural(train)
+    model = fit_neural(train, Training(max_shard_rows=700))
     assert model.n_shards == 8
     assert unexplained(model.predict(test).toPandas()) < 0.05
 
 
+def test_the_network_is_the_same_on_any_cluster(train_and_test, monkeypatch, sql_settings):
+    train, test = train_and_test
+    predictions = []
+    for cores in (1, 4, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(100 * cores)})
+        as_read = train.repartition(cores).withColumn("row_id", F.monotonically_increasing_id())
+        predictions.append(fit_neural(as_read).predict(test).toArrow())
+    assert unexplained(predictions[0].to_pandas()) < 0.05
+    for other in predictions[1:]:
+        assert_same_table(other, predictions[0], tolerance=0)
+
+
 def test_stopped_training_goes_on_to_the_same_weights(train_and_test, tmp_path):
     train, _ = train_and_test
     training = Training(max_passes=4)

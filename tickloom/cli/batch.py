@@ -2,6 +2,7 @@
 
 from argparse import ArgumentTypeError, Namespace
 from datetime import date
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,24 @@ from tickloom.cli.commands import OUTPUT, Commands, arg
 from tickloom.currencies import CURRENCIES
 from tickloom.jobs import chains, incremental, market, prediction, prepare
 from tickloom.jobs.backfill import DATES_PER_STEP, PriceBackfill
+from tickloom.jobs.history import PriceHistory
+from tickloom.jobs.refresh import run_model_refresh
 from tickloom.models.evaluation import CHART_OFFSET
 from tickloom.models.neural import Training
-from tickloom.models.regressors import REGRESSORS
+from tickloom.models.regressors import REGRESSORS, Regressors
 from tickloom.models.store import load_model
+from tickloom.models.tree import BINS
 from tickloom.operators import quality
 from tickloom.operators.market import Spine
 from tickloom.operators.prices import MissingRate
 from tickloom.operators.trades import NEWEST_TRADES
 from tickloom.plans.catalog import QUERIES
 from tickloom.sinks.parquet import write_table
+from tickloom.sinks.table import superseded_folders
 from tickloom.sources.datasets import DATASET_NAMES, Datasets
 from tickloom.sources.downloads import SeriesKeys, read_rate_documents, read_series_payloads
 from tickloom.sources.model_input import read_model_rows
 from tickloom.sources.series_files import UNITS_PER_SECOND
-from tickloom.sources.tables import read_landed
 from tickloom.sources.ticks import read_tick_lines
 from tickloom.sources.warehouse import SourceTable, Warehouse
 
@@ -39,16 +43,19 @@ def _dataset_location(text: str) -> tuple[str, str]:
 
 
 def _source_table(text: str) -> SourceTable:
-    currency, _, name = text.partition("=")
-    return SourceTable(name, currency) if name and currency in CURRENCIES else SourceTable(text)
+    label, _, name = text.partition("=")
+    venue, _, currency = label.rpartition(":")
+    if name and currency in CURRENCIES:
+        return SourceTable(name, currency, venue or None)
+    return SourceTable(text)
 
 
 _APPEND_MODES = ("append", "overwrite")
 _CREATE_MODES = ("error", "overwrite")
-_TABLES = {"nargs": "+", "type": _source_table, "required": True, "metavar": "[CURRENCY=]TABLE"}
+_TABLES = {"nargs": "+", "type": _source_table, "metavar": "[[VENUE:]CURRENCY=]TABLE"}
 _WAREHOUSE = (
-    arg("--trades", "catalog names or Parquet paths of the trade tables", **_TABLES),
-    arg("--rates", "the rate tables", **_TABLES),
+    arg("--trades", "catalog names or Parquet paths of the trade tables", required=True, **_TABLES),
+    arg("--rates", "the rate tables", required=True, **_TABLES),
     arg("--dominance", "the dominance table", required=True),
     arg("--market-cap", "the market cap table", required=True),
     arg("--first-date", "first UTC date to read, as yyyy-MM-dd", type=date.fromisoformat),
@@ -72,8 +79,12 @@ _REPORTS = arg("reports", "folder for what was set aside")
 _APPEND = arg("--mode", "what becomes of old output", choices=_APPEND_MODES, default="append")
 _CREATE = arg("--mode", "what becomes of old output", choices=_CREATE_MODES, default="error")
 _TICKS = arg("files", "location of the trade files")
-_TRADES = arg("trades", "Parquet table of trades")
-_RATES = arg("rates", "Parquet table of minute rates")
+_TRADES = arg("trades", "catalog names or Parquet paths of the trade tables", **_TABLES)
+_RATES = (
+    arg("rates", "the table of minute rates, as [CURRENCY=]TABLE", type=_source_table),
+    arg("--more-rates", "further tables of minute rates", default=[], **_TABLES),
+)
+_LOADED_SINCE = arg("--loaded-since", "do not read earlier loads", type=date.fromisoformat)
 _DOCUMENTS = arg("documents", "location of the JSON documents of daily rates")
 _DOWNLOADS = arg("downloads", "location of the series downloads")
 _SERIES_KEYS = arg(
@@ -87,6 +98,11 @@ _EXPORTS = arg("exports", "location of the venue's CSV exports")
 _STORED = arg("table", "folder of the stored table")
 _MINUTES = arg("minutes", "location of the minute market table")
 _MODEL = arg("model", "folder of the saved model")
+_NETWORK = (
+    arg("--shards", "tasks that train the network", type=int, default=Training.n_shards),
+    arg("--batch-rows", "rows per step of the network", type=int, default=Training.batch_rows),
+)
+_FITTING = (arg("--bins", "quantiles where the tree may split", type=int, default=BINS), *_NETWORK)
 
 
 def _datasets(args: Namespace) -> Datasets:
@@ -99,8 +115,19 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(*tables, args.first_date, args.last_date)
 
 
-def _trades_and_quotes(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_landed(spark, args.trades, "trades"), read_landed(spark, args.rates, "fx_minutes")
+def _loads(spark: SparkSession, args: Namespace) -> DataFrame:
+    trades = Warehouse(args.trades).read_trades(spark)
+    return trades.where(trades.loaded_on >= args.loaded_since) if args.loaded_since else trades
+
+
+def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Warehouse(args.trades, [args.rates, *args.more_rates]).read_quotes(spark)
+
+
+def _regressors(args: Namespace) -> Regressors:
+    training = Training(n_shards=args.shards, batch_rows=args.batch_rows)
+    settings = {"tree": {"bins": args.bins}, "neural": {"training": training}}
+    return {kind: partial(fit, **settings.get(kind, {})) for kind, fit in REGRESSORS.items()}
 
 
 @commands(
@@ -257,23 +284,45 @@ def flatten_series(spark: SparkSession, args: Namespace) -> None:
     prepare.run_series_flatten(spark, args.downloads, args.result, args.reports)
 
 
-@commands(_TRADES, _RATES, _STORED, OUTPUT)
+@commands(_TRADES, *_RATES, _STORED, _LOADED_SINCE, OUTPUT)
 def merge_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new loads into the stored minute prices."""
     prices = incremental.MinutePrices(spark, args.table)
     version = prices.table.version
-    prices.merge(*_trades_and_quotes(spark, args))
+    prices.merge(_loads(spark, args), _quotes(spark, args))
     return prices.read(since_version=version)
 
 
-@commands(_TRADES, _STORED, OUTPUT)
+@commands(
+    _TRADES,
+    _STORED,
+    _LOADED_SINCE,
+    arg("--compact", "then fold all merges in, which speeds up reading", action="store_true"),
+    OUTPUT,
+)
 def merge_trades(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new loads into the trade archive."""
     archive = incremental.TradeArchive(spark, args.table)
-    archive.merge(read_landed(spark, args.trades, "trades"))
+    archive.merge(_loads(spark, args))
+    if args.compact:
+        archive.table.compact()
     return archive.read()
 
 
+@commands(_TRADES, *_RATES, arg("folder", "folder of archive and prices"), _LOADED_SINCE, OUTPUT)
+def merge_venues(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the venues' new loads into the trade archive, and update its minute prices."""
+    history = PriceHistory(spark, args.folder)
+    history.merge(_loads(spark, args), _quotes(spark, args))
+    return history.read()
+
+
+@commands(_STORED, OUTPUT)
+def list_superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that a stored table no longer uses, and that may be removed."""
+    return superseded_folders(spark, args.table)
+
+
 @commands(_DOWNLOADS, _STORED, OUTPUT)
 def merge_series(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new downloads into the stored dominance and market cap series."""
@@ -292,15 +341,17 @@ def merge_rates(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @commands(
     _TRADES,
-    _RATES,
+    *_RATES,
     _RESULT,
     arg("--dates-per-step", "dates to write at a time", type=int, default=DATES_PER_STEP),
     arg("--max-steps", "stop after this many steps", type=int),
+    OUTPUT,
 )
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the minute prices of all dates that are not finished yet."""
     job = PriceBackfill(spark, args.result)
-    job.run(*_trades_and_quotes(spark, args), args.dates_per_step, args.max_steps)
+    trades = Warehouse(args.trades).read_trades(spark)
+    job.run(trades, _quotes(spark, args), args.dates_per_step, args.max_steps)
     return job.finished_dates().orderBy("trade_date", ascending=False)
 
 
@@ -310,24 +361,39 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     prediction.run_compaction(spark, args.minutes, args.result, args.mode)
 
 
-@commands(_MINUTES, _RESULT, _CREATE)
+@commands(_MINUTES, _RESULT, _CREATE, *_FITTING)
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and score the linear, tree and neural price models."""
-    return prediction.run_price_prediction(spark, args.minutes, args.result, args.mode)
+    regressors = _regressors(args)
+    return prediction.run_price_prediction(spark, args.minutes, args.result, args.mode, regressors)
 
 
 @commands(
-    _MINUTES, _RESULT, _CREATE, arg("--offset", "test rows to skip", type=int, default=CHART_OFFSET)
+    _MINUTES,
+    _RESULT,
+    _CREATE,
+    arg("--models", "which models to chart", nargs="+", choices=REGRESSORS, default=["linear"]),
+    arg("--offset", "test rows to skip", type=int, default=CHART_OFFSET),
+    *_FITTING,
 )
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Write the latest actual and predicted test prices in time order."""
-    prediction.run_prediction_chart(spark, args.minutes, args.result, args.offset, args.mode)
+    chosen = {kind: _regressors(args)[kind] for kind in args.models}
+    prediction.run_prediction_chart(
+        spark, args.minutes, args.result, args.offset, args.mode, chosen
+    )
 
 
-@commands(arg("kind", "which model to fit", choices=REGRESSORS), _MINUTES, _MODEL)
+@commands(arg("kind", "which model to fit", choices=REGRESSORS), _MINUTES, _MODEL, *_FITTING)
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit one price model on all rows and save it."""
-    prediction.run_model_fit(spark, args.minutes, args.model, args.kind)
+    prediction.run_model_fit(spark, args.minutes, args.model, args.kind, _regressors(args))
+
+
+@commands(_MINUTES, arg("history", "folder of the training history"), _MODEL, *_WAREHOUSE, OUTPUT)
+def refresh_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn from the new market minutes, and replace the saved model if that is better."""
+    return run_model_refresh(spark, args.minutes, _warehouse(args), args.history, args.model)
 
 
 @commands(_MINUTES, _MODEL, _RESULT, _CREATE)
@@ -338,9 +404,14 @@ def estimate_missing(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands(
-    _MINUTES, _MODEL, arg("--max-passes", "passes in all", type=int, default=Training.max_passes)
+    _MINUTES,
+    _MODEL,
+    arg("--max-passes", "passes in all", type=int, default=Training.max_passes),
+    *_NETWORK,
 )
 def train_neural(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the neural price model, going on from its last saved pass."""
-    training = Training(max_passes=args.max_passes)
+    training = Training(
+        n_shards=args.shards, batch_rows=args.batch_rows, max_passes=args.max_passes
+    )
     return prediction.run_neural_training(spark, args.minutes, args.model, training)

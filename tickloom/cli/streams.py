@@ -1,6 +1,6 @@
 """The subcommands of the streaming jobs."""
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,26 @@ FEED_JOBS = {
     "ticker": totals.LatestPrices,
 }
 
+
+def _mapped_field(text: str) -> tuple[str, str]:
+    column, _, member = text.partition("=")
+    if not member:
+        raise ArgumentTypeError("expected COLUMN=MEMBER")
+    return column, member
+
+
+_FIELDS = arg(
+    "--field",
+    "the JSON member that holds a column, such as amount=order.size",
+    type=_mapped_field,
+    action="append",
+    default=[],
+    metavar="COLUMN=MEMBER",
+)
 _FEED = (
     arg("feed", "folder in which files of feed messages arrive"),
     arg("--json", "the feed's files are JSON Lines instead of Parquet", action="store_true"),
+    _FIELDS,
 )
 _RATES = arg("rates", "Parquet files of minute rates")
 _SERIES = (
@@ -48,7 +65,7 @@ def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.json:
-        return stream_json_feed(spark, args.feed, args.files_per_batch)
+        return stream_json_feed(spark, args.feed, args.files_per_batch, dict(args.field))
     return stream_landed(spark, args.feed, "feed_messages", args.files_per_batch)
 
 
@@ -65,6 +82,13 @@ def stream_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run(FEED_JOBS[args.job](spark, args.folder), _feed(spark, args), args)
 
 
+@commands(arg("feed", "folder in which JSON Lines files arrive"), _FIELDS, *_RUN)
+def stream_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Archive every line of a JSON feed whole, beside the columns that are mapped from it."""
+    lines = stream_json_feed(spark, args.feed, args.files_per_batch, dict(args.field))
+    return _run(messages.RawArchive(spark, args.folder), lines, args)
+
+
 @commands(*_FEED, _RATES, *_SERIES, *_RUN)
 def stream_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the minute market table current from the feed."""

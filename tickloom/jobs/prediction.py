@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import parse_minute_label
-from tickloom.models.base import PriceModel, predict, prediction_series, predictions_by_model
+from tickloom.models.base import PriceModel, predict, predictions_by_model
 from tickloom.models.evaluation import CHART_OFFSET, latest_stretch
-from tickloom.models.features import LABEL, example_time, examples, split, unpriced, unusable
-from tickloom.models.linear import fit_linear
+from tickloom.models.features import (
+    LABEL,
+    example_time,
+    examples,
+    examples_and_unusable,
+    split,
+    unpriced,
+)
 from tickloom.models.neural import Training
-from tickloom.models.regressors import REGRESSORS, fit_all
+from tickloom.models.regressors import REGRESSORS, Regressors, fit_all
 from tickloom.models.scores import r2, r2_swapped
 from tickloom.models.store import resume_training, save_model
 from tickloom.operators.ordered import latest_rows
@@ -44,17 +50,21 @@ def run_compaction(
 
 
 def run_price_prediction(
-    spark: SparkSession, location: str, output_folder: str, mode: str = "error"
+    spark: SparkSession,
+    location: str,
+    output_folder: str,
+    mode: str = "error",
+    regressors: Regressors = REGRESSORS,
 ) -> DataFrame:
-    """Fit the three regressors on the same four fifths of a minute table; score them on the rest.
+    """Fit the regressors on the same four fifths of a minute table; score them on the rest.
 
     ``output_folder`` gets the rows that could not be used (``unusable``), each model's actual and
     predicted test prices in time order (``series``), and the returned ``scores``.
     """
-    rows = read_model_rows(spark, location)
-    quarantine_rows(unusable(rows), f"{output_folder}/unusable", "rows are unusable", mode)
-    train, test = split(checkpointed(examples(rows)))
-    models = fit_all(train)
+    usable, unusable = examples_and_unusable(read_model_rows(spark, location))
+    quarantine_rows(unusable, f"{output_folder}/unusable", "rows are unusable", mode)
+    train, test = split(usable)
+    models = fit_all(train, regressors)
     series = checkpointed(
         predictions_by_model(models, test, "model_name").select(
             "model_name", "row_id", example_time(), LABEL, "predicted"
@@ -78,19 +88,33 @@ def run_prediction_chart(
     series_folder: str,
     offset: int = CHART_OFFSET,
     mode: str = "error",
+    regressors: Regressors | None = None,
 ) -> DataFrame:
-    """Write the latest actual and linearly predicted test prices, in time order, for a chart."""
-    train, test = split(examples(read_model_rows(spark, location)))
-    series = checkpointed(latest_stretch(prediction_series(fit_linear(train), test), offset))
-    write_in_order(series, series_folder, ["row_no"], mode)
+    """Write the latest actual and predicted test prices, in time order, for a chart.
+
+    The model is the linear one, unless ``regressors`` are given. Several get a subfolder each.
+    """
+    regressors = regressors or {"linear": REGRESSORS["linear"]}
+    train, test = split(checkpointed(examples(read_model_rows(spark, location))))
+    tail = latest_stretch(test.select("*", example_time()), offset)
+    series = predictions_by_model(fit_all(train, regressors), tail, "model_name")
+    series = checkpointed(
+        series.dropna().select("model_name", "row_no", "row_id", "ts", LABEL, "predicted")
+    )
+    per = "model_name" if len(regressors) > 1 else None
+    write_in_order(series, series_folder, ["row_no"], mode, per)
     return series
 
 
 def run_model_fit(
-    spark: SparkSession, location: str, model_folder: str, kind: str = "linear"
+    spark: SparkSession,
+    location: str,
+    model_folder: str,
+    kind: str = "linear",
+    regressors: Regressors = REGRESSORS,
 ) -> None:
-    """Fit one of the ``REGRESSORS`` on all examples and save it. Without examples, warn."""
-    if model := REGRESSORS[kind](examples(read_model_rows(spark, location))):
+    """Fit one of the ``regressors`` on all examples and save it. Without examples, warn."""
+    if model := regressors[kind](examples(read_model_rows(spark, location))):
         save_model(spark, model, model_folder)
     else:
         log.warning("%s has no usable rows, so no model was saved", location)

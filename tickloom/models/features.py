@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.time import DAY, FIVE_MINUTES, date_of, parse_minute_label
+from tickloom.workspace import checkpointed
 
 FEATURES = ("epoch_s", "dominance", "cap")
 LABEL = "price"
@@ -36,10 +37,14 @@ def unpriced(model_rows: DataFrame) -> DataFrame:
     return with_epoch(model_rows).where(_fault() == f"no_{LABEL}").select("row_id", *FEATURES)
 
 
-def unusable(model_rows: DataFrame) -> DataFrame:
-    """The rows that are no examples, unchanged, each with the first ``reason`` why not."""
-    judged = with_epoch(model_rows).select(*model_rows.columns, _fault().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+def examples_and_unusable(model_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the :func:`examples`, and the other rows with the first ``reason`` why."""
+    judged = checkpointed(with_epoch(model_rows).withColumn("reason", _fault()))
+    usable = F.col("reason").isNull()
+    return (
+        judged.where(usable).select("row_id", *FEATURES, LABEL),
+        judged.where(~usable).select(*model_rows.columns, "reason"),
+    )
 
 
 def fold() -> Column:

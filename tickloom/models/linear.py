@@ -114,7 +114,10 @@ def moments_by(examples: DataFrame, group: str) -> dict[int | str, Moments]:
     return {row[group]: Moments.from_row(row) for row in sorted(rows, key=lambda row: row[group])}
 
 
-def fit_linear(examples: DataFrame) -> LinearModel | None:
-    """Fit the price on all features, with an intercept and no penalty."""
-    summary = moments(examples)
+def fit_linear(examples: DataFrame, *, summary: Moments | None = None) -> LinearModel | None:
+    """Fit the price on all features, with an intercept and no penalty.
+
+    As in all ``fit_*`` functions, a ``summary`` of the examples spares computing their moments.
+    """
+    summary = summary or moments(examples)
     return summary.fit() if summary else None

@@ -3,6 +3,8 @@
 All weights lie in one vector: the hidden layer's, its biases, the output layer's, its bias.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 # The usual constants of Adam (Kingma and Ba).
@@ -39,6 +41,17 @@ def forward(weights: np.ndarray, inputs: list[np.ndarray]) -> np.ndarray:
     return result
 
 
+def batches(chunks: Iterable[np.ndarray], n_rows: int) -> Iterator[np.ndarray]:
+    """The rows of all chunks, ``n_rows`` at a time wherever the chunks end, and then the rest."""
+    rest = ()
+    for chunk in chunks:
+        rows = np.concatenate([rest, chunk]) if len(rest) else chunk
+        *full, rest = np.split(rows, range(n_rows, len(rows) + 1, n_rows))
+        yield from full
+    if len(rest):
+        yield rest
+
+
 def gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """The gradient of half the mean squared error of some rows, and their summed squared error."""
     hidden, hidden_bias, output, output_bias = _layers(weights, x.shape[1])

@@ -4,6 +4,9 @@ Spark ML has no neural regressor, so training is local SGD with model averaging
 al., "Parallelized Stochastic Gradient Descent"). The examples are dealt into random shards once.
 In a pass, every task runs Adam over its shard from the same weights, and Spark averages the
 results. Only the few hundred weights ever leave the executors.
+
+The network depends on the examples and on :class:`Training` alone. The cluster's size, the order
+of the rows and the way they were read change nothing.
 """
 
 import math
@@ -24,18 +27,21 @@ from tickloom.workspace import checkpointed
 # Tasks carry this small module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(network)
 
-MIN_SHARD_ROWS = 4_000
-MAX_SHARD_ROWS = 4_000_000
-# Batches grow with the shard, within these limits, so that a pass takes about this many steps.
-STEPS_PER_PASS = 500
-MIN_BATCH_ROWS = 32
-MAX_BATCH_ROWS = 500
+# The last digits of a mean depend on how the rows were divided, so only this many are used.
+_STABLE_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. Losses are mean squared errors as a share of the price's variance."""
+    """How to train. Losses are mean squared errors as a share of the price's variance.
+
+    The examples are dealt into ``n_shards`` shards, or into as many more as keep each to about
+    ``max_shard_rows``. A shard takes one step per ``batch_rows`` examples.
+    """
 
+    n_shards: int = 4
+    max_shard_rows: int = 1_000_000
+    batch_rows: int = 32
     hidden_units: int = 100
     max_passes: int = 200
     learning_rate: float = 0.02
@@ -82,21 +88,26 @@ class NeuralModel:
         return [((F.col(name) - mean) / scale).alias(name) for name, mean, scale in variables]
 
 
-def fit_neural(examples: DataFrame, training: Training = Training()) -> NeuralModel | None:
+def fit_neural(
+    examples: DataFrame, training: Training = Training(), *, summary: Moments | None = None
+) -> NeuralModel | None:
     """Train a new network until the loss settles."""
-    passes = list(training_passes(examples, training))
+    passes = list(training_passes(examples, training, summary=summary))
     return passes[-1] if passes else None
 
 
 def training_passes(
-    examples: DataFrame, training: Training, model: NeuralModel | None = None
+    examples: DataFrame,
+    training: Training,
+    model: NeuralModel | None = None,
+    summary: Moments | None = None,
 ) -> Iterator[NeuralModel]:
     """The network after each pass that is still to be made, going on from ``model`` if given."""
-    summary = moments(examples)
+    summary = summary or moments(examples)
     if summary is None:
         return
     if model is None:
-        model = _untrained(summary, training, examples.sparkSession.sparkContext.defaultParallelism)
+        model = _untrained(summary, training)
     elif model.n_train != summary.n or not np.allclose(model.mean, summary.mean, rtol=1e-9):
         raise ValueError("the network has so far been trained on other examples")
     if training.is_over(model.losses):
@@ -107,50 +118,48 @@ def training_passes(
         yield model
 
 
-def _untrained(summary: Moments, training: Training, cores: int) -> NeuralModel:
-    n_shards = max(min(cores, summary.n // MIN_SHARD_ROWS), math.ceil(summary.n / MAX_SHARD_ROWS))
-    state = network.initial_state(len(FEATURES), training.hidden_units, training.seed)
-    return NeuralModel(
-        summary.n, summary.mean.tolist(), summary.scale.tolist(), n_shards, state.tolist(), []
-    )
+def _untrained(summary: Moments, training: Training) -> NeuralModel:
+    def stable(values: np.ndarray) -> list[float]:
+        return [float(f"{value:.{_STABLE_DIGITS}g}") for value in values]
+
+    n_shards = max(training.n_shards, math.ceil(summary.n / training.max_shard_rows))
+    state = network.initial_state(len(FEATURES), training.hidden_units, training.seed).tolist()
+    return NeuralModel(summary.n, stable(summary.mean), stable(summary.scale), n_shards, state, [])
 
 
 def _deal(examples: DataFrame, model: NeuralModel) -> DataFrame:
-    """Shuffle the examples into shards that each resemble the whole, the same way on every run."""
-    draw = F.xxhash64("row_id")
-    shuffled = examples.repartition(model.n_shards, draw).sortWithinPartitions(draw)
+    """Shuffle the examples into shards that each resemble the whole, by a hash of their values.
+
+    Equal examples are numbered first, so that they do not all land side by side.
+    """
+    variables = [*FEATURES, LABEL]
+    copy_no = F.explode(F.sequence(F.lit(1), "count")).alias("copy_no")
+    numbered = examples.groupBy(variables).count().select(*variables, copy_no)
+    draw = F.xxhash64(*numbered.columns)
+    shuffled = numbered.repartition(model.n_shards, draw).sortWithinPartitions(draw)
     return checkpointed(shuffled.select(*model.standardised()))
 
 
 def _train_one_pass(shards: DataFrame, model: NeuralModel, training: Training) -> NeuralModel:
-    start = np.array(model.state)
-    n_train = model.n_train
-    shard_rows = n_train // model.n_shards
-    batch_rows = min(max(shard_rows // STEPS_PER_PASS, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
-    steps_before = len(model.losses) * math.ceil(shard_rows / batch_rows)
+    start, n_train, batch_rows = np.array(model.state), model.n_train, training.batch_rows
+    steps_before = len(model.losses) * math.ceil(n_train / model.n_shards / batch_rows)
     rate = training.learning_rate / (1 + len(model.losses))
 
     def train_shard(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, step_no, n_rows, squared_error = start.copy(), steps_before, 0, 0.0
-        for chunk in chunks:
-            values = np.column_stack([column.to_numpy() for column in chunk.columns])
-            n_rows += len(values)
-            for batch in np.array_split(values, math.ceil(len(values) / batch_rows)):
-                slope, error = network.gradient(state[0], batch[:, :-1], batch[:, -1])
-                step_no += 1
-                network.adam_step(state, slope, step_no, rate)
-                squared_error += error
+        state, n_rows, squared_error = start.copy(), 0, 0.0
+        arrays = (np.column_stack([column.to_numpy() for column in c.columns]) for c in chunks)
+        for step_no, batch in enumerate(network.batches(arrays, batch_rows), steps_before + 1):
+            slope, error = network.gradient(state[0], batch[:, :-1], batch[:, -1])
+            network.adam_step(state, slope, step_no, rate)
+            n_rows, squared_error = n_rows + len(batch), squared_error + error
         # Weighted by the shard's size, so that the sums over all shards are means.
         shares = np.append(state.ravel() * n_rows, squared_error) / n_train
         yield pa.record_batch({"position": np.arange(len(shares)), "share": shares})
 
-    totals = (
-        shards.mapInArrow(train_shard, "position bigint, share double")
-        .groupBy("position")
-        .agg(F.sum("share"))
-        .collect()
-    )
-    *state, loss = (total for _, total in sorted(totals))
+    # Added in order of size, the shares round the same way whichever task finishes first.
+    total = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(0.0), lambda a, b: a + b)
+    trained = shards.mapInArrow(train_shard, "position bigint, share double")
+    *state, loss = (value for _, value in sorted(trained.groupBy("position").agg(total).collect()))
     return replace(
         model, state=np.reshape(state, start.shape).tolist(), losses=[*model.losses, loss]
     )

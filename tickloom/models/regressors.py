@@ -1,30 +1,33 @@
 """The three price models side by side: fitting them, and seeing where and why they err."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.models.base import PriceModel, predictions_by_model
 from tickloom.models.features import FEATURES, LABEL, example_year
-from tickloom.models.linear import fit_linear
+from tickloom.models.linear import fit_linear, moments
 from tickloom.models.neural import fit_neural
 from tickloom.models.scores import mae, rmse
 from tickloom.models.tree import fit_tree
 from tickloom.workspace import side_by_side
 
 Models = Mapping[str, PriceModel | None]
+Regressors = Mapping[str, Callable[..., PriceModel | None]]
 
 REGRESSORS = {"linear": fit_linear, "tree": fit_tree, "neural": fit_neural}
 # Rows swap feature values within random groups of about this size.
 ROWS_PER_SWAP_GROUP = 10_000
 
 
-def fit_all(train: DataFrame) -> Models:
+def fit_all(train: DataFrame, regressors: Regressors = REGRESSORS) -> Models:
     """Each regressor, by name, fitted on the same rows."""
-    fitted = side_by_side(train.sparkSession, lambda fit: fit(train), list(REGRESSORS.values()))
-    return dict(zip(REGRESSORS, fitted, strict=True))
+    summary = moments(train)
+    fits = list(regressors.values())
+    fitted = side_by_side(train.sparkSession, lambda fit: fit(train, summary=summary), fits)
+    return dict(zip(regressors, fitted, strict=True))
 
 
 def yearly_errors(models: Models, test: DataFrame) -> DataFrame:

@@ -22,12 +22,10 @@ from tickloom.workspace import checkpointed
 
 # The deepest tree that Spark ML grows.
 MAX_DEPTH = 30
-# Bins per feature. Their cube bounds the cells, and so the leaves, for any number of examples.
+# Bins per feature, unless the caller asks for a finer or a coarser tree.
 BINS = 128
-# Bin edges are chosen among this many steps from a feature's least to its greatest value.
-_GRID_STEPS = 50_000
-# Spark ML looks for splits in a random sample, unless the cells are at most the square of this.
-_MAX_BINS = math.ceil(BINS ** (len(FEATURES) / 2))
+# Bin edges are chosen on a grid with this many steps per bin.
+_GRID_STEPS_PER_BIN = 400
 
 _BIN_COLUMNS = [f"_{name}_bin" for name in FEATURES]
 _VECTOR = "_bins"
@@ -41,16 +39,19 @@ class Histogram:
     binning: PipelineModel
     n_train: int
     price_range: tuple[float, float]
+    bins: int
 
     def grow(self, max_depth: int = MAX_DEPTH) -> "TreeModel":
         """Grow a tree that splits to lower the squared error, to at most ``max_depth``."""
+        # Spark ML takes its splits from a sample, unless the cells are at most maxBins squared.
+        most_cells = min(self.n_train, self.bins ** len(FEATURES))
         learner = DecisionTreeRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,
             weightCol="weight",
             predictionCol="_leaf_mean",
             maxDepth=max_depth,
-            maxBins=_MAX_BINS,
+            maxBins=max(self.bins, math.isqrt(most_cells)) + 1,
             seed=0,
         )
         return TreeModel(self.binning, learner.fit(self.cells), self.n_train, self.price_range)
@@ -73,37 +74,42 @@ class TreeModel:
         )
 
 
-def histogram(examples: DataFrame) -> Histogram | None:
+def histogram(
+    examples: DataFrame, bins: int = BINS, summary: Moments | None = None
+) -> Histogram | None:
     """Bin each feature at its quantiles and merge the examples; ``None`` if there are none."""
-    summary = moments(examples)
+    if bins < 2:
+        raise ValueError("a tree needs at least two bins per feature")
+    summary = summary or moments(examples)
     if summary is None:
         return None
-    bins = Bucketizer(
+    edges = _bin_edges(examples, summary, bins)
+    bucketizer = Bucketizer(
         inputCols=list(FEATURES),
         outputCols=_BIN_COLUMNS,
-        splitsArray=[[-math.inf, *edges, math.inf] for edges in _bin_edges(examples, summary)],
+        splitsArray=[[-math.inf, *own, math.inf] for own in edges],
     )
     vectors = VectorAssembler(inputCols=_BIN_COLUMNS, outputCol=_VECTOR)
     cells = checkpointed(
-        bins.transform(examples)
+        bucketizer.transform(examples)
         .groupBy(*(F.col(name).alias(name, metadata={}) for name in _BIN_COLUMNS))
         .agg(F.count("*").alias("weight"), F.avg(LABEL).alias(LABEL))
         .sortWithinPartitions(_BIN_COLUMNS)
     )
     price_range = float(summary.low[-1]), float(summary.high[-1])
-    binning = PipelineModel([bins, vectors])
-    return Histogram(vectors.transform(cells), binning, summary.n, price_range)
+    binning = PipelineModel([bucketizer, vectors])
+    return Histogram(vectors.transform(cells), binning, summary.n, price_range, bins)
 
 
-def _bin_edges(examples: DataFrame, summary: Moments) -> list[list[float]]:
-    """For each feature, the least value of each of at most ``BINS`` bins of about equal weight.
+def _bin_edges(examples: DataFrame, summary: Moments, bins: int) -> list[list[float]]:
+    """For each feature, the least value of each of at most ``bins`` bins of about equal weight.
 
     A quantile sketch depends on the order in which tasks finish, and so would the tree. Counts on
     a grid do not. The grid is roughly logarithmic, so that a stray value cannot flatten it.
     """
 
     def placed(name: str, low: float, high: float) -> Column:
-        width = (math.asinh(high) - math.asinh(low)) / _GRID_STEPS or 1.0
+        width = (math.asinh(high) - math.asinh(low)) / (bins * _GRID_STEPS_PER_BIN) or 1.0
         step = F.floor((F.asinh(name) - math.asinh(low)) / width)
         return F.struct(F.lit(name).alias("name"), step.alias("step"), F.col(name).alias("value"))
 
@@ -113,14 +119,24 @@ def _bin_edges(examples: DataFrame, summary: Moments) -> list[list[float]]:
         .groupBy("name", "step")
         .agg(F.count("*").alias("n"), F.min("value").alias("low"))
         .withColumn("earlier", earlier)
-        .groupBy("name", floor_div(F.col("earlier") * BINS, summary.n))
+        .groupBy("name", floor_div(F.col("earlier") * bins, summary.n))
         .agg(F.min("low").alias("low"))
         .collect()
     )
     return [sorted(edge.low for edge in edges if edge.name == name) for name in FEATURES]
 
 
-def fit_tree(examples: DataFrame, max_depth: int = MAX_DEPTH) -> TreeModel | None:
-    """Fit one regression tree on all examples."""
-    cells = histogram(examples)
+def fit_tree(
+    examples: DataFrame,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    *,
+    summary: Moments | None = None,
+) -> TreeModel | None:
+    """Fit one regression tree on all examples.
+
+    The tree splits each feature only between its ``bins`` quantiles. More bins give a finer tree
+    with more leaves, which takes longer to grow.
+    """
+    cells = histogram(examples, bins, summary)
     return cells.grow(max_depth) if cells else None

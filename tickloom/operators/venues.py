@@ -1,8 +1,11 @@
 """Per-venue views of the trades: who quotes what, who carries the volume, who went silent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_div
 from tickloom.functions.time import DAY, FIVE_MINUTES, HOUR, MINUTE, Grain, date_of, minute_label
 from tickloom.operators.ordered import silences
 from tickloom.operators.prices import factor_range, positive_usd_sums
@@ -14,6 +17,11 @@ from tickloom.operators.trades import (
     priced,
     total_volume,
 )
+from tickloom.workspace import checkpointed
+
+LAG_MINUTES = (0, 5, 10, 15)
+# A close that is more than this many times its neighbour is a bad price, not a move.
+MAX_MOVE_FACTOR = 2
 
 # 2**14 registers give a standard error of about 0.8 %.
 _SKETCH_BITS = 14
@@ -94,6 +102,52 @@ def daily_risk(trades: DataFrame) -> DataFrame:
     )
 
 
+def lead_lag(trades: DataFrame, lag_minutes: Sequence[int] = LAG_MINUTES) -> DataFrame:
+    """How each venue's five-minute returns correlate with every other's, so many minutes later.
+
+    Venues are paired only within one currency and slot, after the trades have become closes. The
+    pairs are summed up in the task that makes them and never shuffled.
+    """
+    returns = checkpointed(_returns(trades))
+    lag, slot, x, y = F.col("lag_minutes"), F.col("slot"), F.col("x"), F.col("y")
+    leads = (
+        returns.toDF("currency", "slot", "leader", "x")
+        .withColumn("lag_minutes", F.explode(F.lit(list(lag_minutes))))
+        .withColumn("slot", slot + floor_div(lag * MINUTE.seconds, FIVE_MINUTES.seconds))
+    )
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    pair = F.struct("leader", "follower")
+    swapped = F.struct(F.col("follower").alias("leader"), F.col("leader").alias("follower"))
+    return (
+        leads.join(returns.toDF("currency", "slot", "follower", "y"), ["currency", "slot"])
+        # Without a lag the two orders are the same, so one is computed and then mirrored.
+        .where("leader < follower OR (leader > follower AND lag_minutes != 0)")
+        .groupBy("currency", "leader", "follower", lag)
+        .agg(F.count("*").alias("n_matches"), F.when(both_vary, correlation).alias("correlation"))
+        .select(
+            "currency",
+            F.inline(F.when(lag == 0, F.array(pair, swapped)).otherwise(F.array(pair))),
+            lag,
+            "n_matches",
+            "correlation",
+        )
+    )
+
+
+def _returns(trades: DataFrame) -> DataFrame:
+    """``(currency, slot, venue, log_return)`` where a venue also traded in the slot just before."""
+    in_order = Window.partitionBy("venue", "currency").orderBy("slot")
+    close, before = F.col("close"), F.col("before")
+    is_next = F.lag("slot").over(in_order) == F.col("slot") - 1
+    return (
+        _closes(trades, FIVE_MINUTES)
+        .withColumn("before", F.when(is_next, F.lag(close).over(in_order)))
+        .where((close <= MAX_MOVE_FACTOR * before) & (before <= MAX_MOVE_FACTOR * close))
+        .select("currency", "slot", "venue", F.log(close / before).alias("log_return"))
+    )
+
+
 def daily_shares(trades: DataFrame) -> DataFrame:
     """Each venue's part of a day's blendable trades and volume, and its rank by trades."""
     same_day = Window.partitionBy("trade_date")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.time import HOUR, MINUTE
 from tickloom.jobs import prediction
 from tickloom.jobs.chains import run_trades_to_model
+from tickloom.jobs.refresh import run_model_refresh
 from tickloom.models import evaluation, regressors
 from tickloom.models.base import prediction_series
 from tickloom.models.features import examples, is_test, split
@@ -90,10 +91,27 @@ def neural_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.withColumn("resumed", F.col("pass_no") > PASSES_BEFORE_STOP)
 
 
+def _chart(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    rows, folder = table_path(data_dir, "model_rows"), scratch_folder(spark, "prediction-chart")
+    chosen = {kind: regressors.REGRESSORS[kind] for kind in kinds}
+    return prediction.run_prediction_chart(spark, rows, folder, regressors=chosen)
+
+
 def prediction_series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest actual and linearly predicted test prices, numbered in time order, for a chart."""
-    folder = scratch_folder(spark, "prediction-chart")
-    return prediction.run_prediction_chart(spark, table_path(data_dir, "model_rows"), folder)
+    return _chart(spark, data_dir, "linear").drop("model_name")
+
+
+def tree_neural_series_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest actual and predicted test prices of the tree and the network, for two charts."""
+    return _chart(spark, data_dir, "tree", "neural")
+
+
+def price_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved linear model against one that also learned the new minutes, on the latest week."""
+    folder = scratch_folder(spark, "model-refresh")
+    export, warehouse = table_path(data_dir, "model_rows"), Warehouse.landed(data_dir, "fx_minutes")
+    return run_model_refresh(spark, export, warehouse, f"{folder}/history", f"{folder}/model")
 
 
 def _estimates_of_saved_model(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

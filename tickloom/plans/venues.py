@@ -115,6 +115,32 @@ SELECT venue, currency, trade_date, count(*) AS n_closes,
 FROM moves GROUP BY ALL HAVING n_closes >= 2"""
 
 
+def venue_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which venues move first: their returns against those of the others, up to 15 minutes on."""
+    return venues.lead_lag(load(spark, data_dir, "trades"))
+
+
+VENUE_LEAD_LAG_SQL = f"""
+WITH {sql.TRADES},
+closes AS (
+    SELECT venue, currency, time_bucket(INTERVAL 5 MINUTE, ts) AS slot,
+        last(price ORDER BY ts, trade_id, price) AS price
+    FROM positive GROUP BY ALL
+),
+moves AS (
+    SELECT venue, currency, now.slot, ln(now.price / before.price) AS move
+    FROM closes AS now JOIN closes AS before USING (venue, currency)
+    WHERE now.slot = before.slot + INTERVAL 5 MINUTE
+        AND now.price BETWEEN before.price / 2 AND before.price * 2
+)
+SELECT x.currency, x.venue AS leader, y.venue AS follower, lag_minutes, count(*) AS n_matches,
+    CASE WHEN count(DISTINCT x.move) > 1 AND count(DISTINCT y.move) > 1
+        THEN corr(x.move, y.move) END AS correlation
+FROM (SELECT *, unnest([0, 5, 10, 15]) AS lag_minutes FROM moves) AS x
+JOIN moves AS y ON y.currency = x.currency AND y.slot = x.slot + to_minutes(lag_minutes)
+WHERE x.venue <> y.venue GROUP BY 1, 2, 3, 4"""
+
+
 def approx_active_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """In about how many minutes each venue trades each currency; off by well under 5 percent."""
     return venues.active_minutes(load(spark, data_dir, "trades"))
