@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "x",
     "  two  spaces,\ttabs\r\nand a trailing one ",
-    "no break spaces 　\n\n\u0085 \x1c here",
-    "ΟΔΟΣ İstanbul café ǅ ß 漢字かな 😀👍🏽 \x00 end",
+    "no\u00a0break\u2003spaces \u3000\n\n\u0085 \x1c here",
+    "ΟΔΟΣ İstanbul cafe\u0301 ǅ ß 漢字かな 😀👍🏽 \x00 end",
     "it's <|endoftext|> and<|startoftext|>glued <s> </s> <unk> <0x41> 1,234.5!?",
     "a" * 3_000 + " " * 70 + "b",
 ]

@@ -10,7 +10,7 @@ from tickloom.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
 
 def test_documents_are_counted_mixed_by_tokens_sharded_encoded_and_decoded(spark, tmp_path):
     rows = [(1, "a", "one two"), (2, "b", "three four"), (3, "c", "five six")]
-    table = write_table(tmp_path / "docs.parquet", "doc_id bigint, source string, text string", rows)
+    table = write_table(tmp_path / "in.parquet", "doc_id bigint, source string, text string", rows)
     for command, *options in [
         ["count-tokens", tokenizer_path(COUNTING_TOKENIZER)],
         "mix a=2 b=1 --budget 1 --size n_tokens".split(),

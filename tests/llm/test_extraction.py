@@ -115,7 +115,7 @@ def test_boosting_learns_an_interaction():
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", page[page.index("<article>") : page.index("</article>")])
+        blocks = re.split("</?(?:p|h1|br)>", re.split("</?article>", page)[1])
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, texts))
 

@@ -78,7 +78,8 @@ def test_sets_right_at_the_threshold_share_a_signature(threshold):
     draw = random.Random(4)
     for _ in range(1_500):
         n_all = draw.choice([draw.randint(1, 20), draw.randint(1, 300)])
-        frequencies = np.sort(draw.choices([2, 100, 5_000], [draw.random() for _ in "123"], k=n_all))
+        shares = [draw.random() for _ in range(3)]
+        frequencies = np.sort(draw.choices([2, 100, 5_000], shares, k=n_all))
         # The hardest case: the two sets differ in their rarest shingles.
         n_apart = int(n_all * (1 - threshold))
         only_x = set(draw.sample(range(n_apart), draw.choice([0, n_apart // 2])))

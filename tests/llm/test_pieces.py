@@ -57,7 +57,8 @@ def unigram_model(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + b"\x18" + kind)
+        score_and_kind = b"\x15" + struct.pack("<f", score) + b"\x18" + kind
+        return field(1, field(1, text.encode()) + score_and_kind)
 
     normal = (piece(text, score, b"\x01") for text, score in scores.items())
     return piece("<unk>", 0, b"\x02") + b"".join(normal) + field(3, field(1, b"identity"))
@@ -65,8 +66,8 @@ def unigram_model(scores):
 
 def test_unigram_ids_are_those_of_the_library():
     draw = random.Random(9)
-    pieces = "▁ a b c ab bc ca abc cab ▁a ▁ab ▁c bb abca".split()
-    model = unigram_model({piece: -draw.uniform(1, 9) for piece in pieces if piece != "bb"})
+    pieces = "▁ a b c ab bc ca abc cab ▁a ▁ab ▁c abca".split()
+    model = unigram_model({piece: -draw.uniform(1, 9) for piece in pieces})
     texts = ["".join(draw.choices("aabbcc ?", k=draw.randrange(25))) for _ in range(500)]
     expected = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
     assert Codec(model).encode(pa.array(texts)).to_pylist() == expected
@@ -75,8 +76,8 @@ def test_unigram_ids_are_those_of_the_library():
 def test_a_shared_prefix_is_scored_once(monkeypatch):
     monkeypatch.setattr(viterbi, "MEMO_ENTRIES", 0)
     seen, move = [], Segmenter._move
-    monkeypatch.setattr(Segmenter, "_move", lambda self, text: seen.append(text) or move(self, text))
-    segmenter = Segmenter({"a": -2.0, "b": -2.0, "c": -2.0, "ab": -3.0, "bc": -1.0}, by_merges=False)
+    monkeypatch.setattr(Segmenter, "_move", lambda self, end: seen.append(end) or move(self, end))
+    segmenter = Segmenter({"a": -2, "b": -2, "c": -2, "ab": -3, "bc": -1}, by_merges=False)
     assert list(segmenter.segment(["ab", "abc", "abd"])) == [["ab"], ["a", "bc"], ["ab", "d"]]
     assert "".join(text[-1] for text in seen) == "abcd"
 

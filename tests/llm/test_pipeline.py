@@ -38,6 +38,7 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, has_rows):
     rows = [(n, text, None, "mine", "mine") for n, text in enumerate(texts)]
     schema = "doc_id bigint, text string, source string, kept string, size string"
     write_table(tmp_path / "documents.parquet", schema, rows + rows[:1])
-    write_table(tmp_path / "labels.parquet", "doc_id bigint, quality int, toxic int", [(0, 1, None)])
+    label_schema = "doc_id bigint, quality int, toxic int"
+    write_table(tmp_path / "labels.parquet", label_schema, [(0, 1, None)])
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert {(row.doc_id, row.lossless) for row in encoded.collect()} == set([(0, True)] * has_rows)

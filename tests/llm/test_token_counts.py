@@ -22,7 +22,8 @@ from tickloom.llm import queries, token_counts
 from tickloom.llm.queries import tokenizer_path
 from tickloom.llm.token_counts import LengthTable, TokenCounter, count_tokens
 
-FRAGMENTS = [*" \n\t\r.,!'aZ7Σ́  　\u0085\x1f漢", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'aZ7Σ\u0301\u00a0\u2003\u3000\u0085\x1f漢", "'s", "the", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -41,7 +42,7 @@ def counter(path):
     return TokenCounter(Path(path).read_text(), LengthTable(1), cache_slots=16)
 
 
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_cutting_never_changes_a_count(counter, library_counts, texts):
     assert counter(pa.array(texts)).to_pylist() == library_counts(texts)

@@ -56,7 +56,8 @@ def test_the_gradient_matches_finite_differences(monkeypatch):
         return start
 
     monkeypatch.setattr(crf, "minimize", check)
-    fit_tagger(Tokens(pa.array(["you utter zorg", "", "zorg you"])), np.array([0, 1, 1, 1, 0], bool))
+    tokens = Tokens(pa.array(["you utter zorg", "", "zorg you"]))
+    fit_tagger(tokens, np.array([0, 1, 1, 1, 0], bool))
 
 
 def test_a_word_is_tagged_by_its_context():

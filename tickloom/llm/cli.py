@@ -125,9 +125,8 @@ def shard(spark: SparkSession, args: Namespace) -> None:
 )
 def nearest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the embeddings with the greatest inner product for each query."""
-    vectors, queries = (
-        search.quantized(spark.read.parquet(path), args.scale) for path in (args.input, args.queries)
-    )
+    vectors = search.quantized(spark.read.parquet(args.input), args.scale)
+    queries = search.quantized(spark.read.parquet(args.queries), args.scale)
     return search.search(search.build_index(vectors), queries, args.k)
 
 

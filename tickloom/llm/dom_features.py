@@ -69,7 +69,8 @@ class Forest:
         self.chars = self.within(self.own_chars)
         # A plain box around a single element adds nothing, however many of them a site nests.
         first_child = np.minimum(self.number + 1, len(self.nodes) - 1)
-        is_shell = (kinds < 0) & (self.end[first_child] == self.end) & ~self.is_a["text"][first_child]
+        has_one_child = self.end[first_child] == self.end
+        is_shell = (kinds < 0) & has_one_child & ~self.is_a["text"][first_child]
         self._counts, self._is_box = ~is_shell, (kinds < 0) & ~is_shell
         self._clutter = self._declared_clutter()
         self.fenced = self.above(self._clutter) > 0
@@ -181,7 +182,8 @@ class Forest:
         is_a, run = self.is_a, self.end - 1
         in_title, unlinked = self._title_share[run], self._each("link_chars")[run] == 0
         repeats_title = (self.number == self.parent[run]) & (in_title > 0.5)
-        merit = 1 + np.ceil(in_title) + in_title + unlinked + 3 * ~self.fenced + 2 * is_a["headline"]
+        by_markup = 3 * ~self.fenced + 2 * is_a["headline"] + unlinked
+        merit = 1 + by_markup + np.ceil(in_title) + in_title
         return merit * (is_a["headline"] | is_a["heading"] | repeats_title)
 
     def _best_of_page(self, merit: np.ndarray) -> np.ndarray:

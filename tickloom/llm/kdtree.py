@@ -1,4 +1,4 @@
-"""A KD-tree over integer vectors that finds the greatest inner products for many queries at once."""
+"""A KD-tree over integer vectors that finds the greatest inner products for many queries."""
 
 import heapq
 from typing import NamedTuple
@@ -37,7 +37,7 @@ def _rows_of(node: int, n_points: int) -> slice:
 
 
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE) -> KDTree:
-    """Split at the median of the widest dimension until leaves have at most ``leaf_size`` points."""
+    """Split at the median of the widest dimension until no leaf exceeds ``leaf_size`` points."""
     n_leaves = 1 << ((len(ids) - 1) // max(leaf_size, 2)).bit_length()
     order = np.arange(len(ids))
     boxes = np.zeros((2 * n_leaves, 2 * points.shape[1]), np.int64)

@@ -44,7 +44,8 @@ class _Designer:
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self._nested("".join(columns))
-        top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.7, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.2, self._advert, self._comments) + self._some(0.9, self._footer)
         body = self._nested(top + middle + bottom + self._some(0.2, self._notice))
         if self._maybe(0.05):
@@ -59,7 +60,8 @@ class _Designer:
             head = f"<header>{head}</header>" if self._style == "semantic" else self._box(head)
         form = self._pick(*["<p>{}</p>"] * 6, "{}<br><br>", "<div>{}</div>", self._box("{}"))
         if self._maybe(0.25):
-            section, headed = self._pick("<section>{}</section>", self._box("{}")), self._pick(0.3, 1)
+            section = self._pick("<section>{}</section>", self._box("{}"))
+            headed = self._pick(0.3, 1)
             body = "".join(
                 section.format(self._some(headed, self._heading) + self._passage(form, 5))
                 for _ in range(self._count(2, 5))
@@ -138,7 +140,8 @@ class _Designer:
         return self._pick(form, self._part("form", self._some(0.5, self._line) + form))
 
     def _byline(self) -> str:
-        return self._part("byline", self._pick(self._links(2), f"{self._prose(1, 3)} {self._link()}"))
+        credit = self._pick(self._links(2), f"{self._prose(1, 3)} {self._link()}")
+        return self._part("byline", credit)
 
     def _comments(self) -> str:
         item = self._pick("div", "div", "li", "article")

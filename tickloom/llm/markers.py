@@ -43,7 +43,9 @@ def _mostly_new(tokens: Tokens) -> np.ndarray:
     return 2 * sums(pd.Index(windows).duplicated(), bounds) <= np.diff(bounds)
 
 
-def _marked_forms(features: np.ndarray, in_flagged: np.ndarray, in_others: np.ndarray) -> np.ndarray:
+def _marked_forms(
+    features: np.ndarray, in_flagged: np.ndarray, in_others: np.ndarray
+) -> np.ndarray:
     """Take the most telling feature, set its forms aside, and go on while any evidence is left.
 
     Setting them aside keeps a short prefix from being taken for the sake of a longer one.

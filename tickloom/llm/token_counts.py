@@ -42,7 +42,7 @@ _SENTENCE_MARKS = b".,;:!?"
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 # Made-up text with every kind of cut, on which a tokenizer must prove to be additive.
-_PROBE = "It's one, two:\n\n  three.\r\nWhy?\tOf the U.S.  example.com; 12 345!  end. \n"
+_PROBE = "It's one, two:\n\n  three.\r\nWhy?\tOf the U.S.\u00a0 example.com; 12 345!  end. \n"
 
 
 class LengthTable:

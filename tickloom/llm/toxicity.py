@@ -86,9 +86,8 @@ def _findings(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     toxic = marginals >= THRESHOLD
     joined = toxic & np.roll(toxic, 1) & tokens.linked
     first, last = np.flatnonzero(toxic & ~joined), np.flatnonzero(toxic & ~np.roll(joined, -1))
-    spans = structs(
-        start=tokens.starts[first], end=tokens.ends[last], peak=np.maximum.reduceat(marginals, first)
-    )
+    peaks = np.maximum.reduceat(marginals, first)
+    spans = structs(start=tokens.starts[first], end=tokens.ends[last], peak=peaks)
     return structs(
         toxicity=model.calibration(_amounts(marginals, tokens)),
         toxic_spans=lists(spans, np.searchsorted(first, tokens.bounds)),

@@ -37,7 +37,7 @@ class _Memo(dict):
 
 
 class Segmenter:
-    """Segments words by the pieces' ``scores``: merge priorities if ``by_merges``, else log odds."""
+    """Segments words by ``scores``: merge priorities if ``by_merges``, else log probabilities."""
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool) -> None:
         self._scores = scores
