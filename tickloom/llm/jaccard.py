@@ -34,9 +34,10 @@ from tickloom.llm.frames import stored
 from tickloom.llm.shingles import overlaps, prefix_signatures, shingle_sets
 from tickloom.operators.joins import sized_for_join
 
-# A block has about this many sets at most, and fewer if they would have more shingles than this.
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 1 << 18
+# A group of n near copies is cut into blocks of about sqrt(n) sets, within these limits, and into
+# smaller ones if they would have more shingles than this.
+BLOCK_SETS, MAX_BLOCK_SETS = 64, 1024
+BLOCK_SHINGLES = 1 << 19
 _FINGERPRINT = ["high", "low"]
 
 
@@ -187,7 +188,8 @@ def _signed(docs: DataFrame, suspects: DataFrame, width: int, threshold: Fractio
 def _blocks(signed: DataFrame, block_sets: int) -> DataFrame:
     """A ``block`` for each set that shares a signature, and the ``signatures`` that it shares.
 
-    Sets go with the first set that they share a signature with, so near copies land together.
+    A set's anchor is the first set that it shares a signature with. It goes with its anchor's own
+    anchor, so near copies land together, the remote ones included.
     """
     postings = signed.select("set_id", "size", F.explode("signatures").alias("signature"))
     buckets = postings.groupBy("signature").agg(
@@ -199,7 +201,10 @@ def _blocks(signed: DataFrame, block_sets: int) -> DataFrame:
         .agg(F.min("anchor").alias("anchor"), F.collect_list("signature").alias("signatures"))
     )
     anchored = stored(anchored, "anchored")
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES))
+    onward = anchored.selectExpr("set_id AS via", "anchor")
+    anchored = stored(anchored.withColumnRenamed("anchor", "via").join(onward, "via"), "anchored")
+    per_block = F.greatest(F.least(F.sqrt(F.count("*")), F.lit(MAX_BLOCK_SETS)), F.lit(block_sets))
+    n_blocks = F.ceil(F.greatest(F.count("*") / per_block, F.sum("size") / BLOCK_SHINGLES))
     crowded = anchored.groupBy("anchor").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
     salt = F.pmod(F.xxhash64("set_id"), F.coalesce("n_blocks", F.lit(1)))
     return anchored.join(stored(crowded, "crowded"), "anchor", "left").select(
@@ -210,16 +215,16 @@ def _blocks(signed: DataFrame, block_sets: int) -> DataFrame:
 def _verified(signed: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """For each pair of blocks and linked set: its links there, and the first set they lead to."""
     index = blocks.select(F.explode("signatures").alias("signature"), "block").distinct()
-    neighbours = (
-        index.join(index.toDF("signature", "other"), "signature").select("block", "other").distinct()
-    )
+    meetings = index.join(index.toDF("signature", "other"), "signature")
+    neighbours = meetings.select("block", "other").distinct()
 
     def verify(sets: pa.Table) -> pa.Table:
         return _links(sets, threshold)
 
+    # A set is sent with all its signatures, so that the table that says where to stays narrow.
+    routes = stored(blocks.drop("signatures").join(neighbours, "block"), "routes")
     return (
-        blocks.join(stored(neighbours, "neighbours"), "block")
-        .join(signed.drop("signatures"), "set_id")
+        signed.join(sized_for_join(routes, routes.count()), "set_id")
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
         .groupBy("first", "second")
         .applyInArrow(verify, "set_id long, leader long, n_links long")
