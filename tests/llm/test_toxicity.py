@@ -84,6 +84,11 @@ def test_spans_are_code_point_offsets_of_unseen_insults(spark, model):
     assert found == [["ZORGxyz, zorgq", "zorgw"], ["zorgy"], ["zorgx"]]
 
 
+def test_equal_texts_get_equal_scores_wherever_they_stand(spark, model):
+    scored = score_toxicity(documents(spark, ["baba zorga dilo péba mu"] * 200), model)
+    assert len(set(column(scored, "toxicity"))) == 1
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     texts = ["zorga baba zorgo zorgu", *ODD_TEXTS, *ODD_TEXTS, long_text()]
     docs = with_clashing_columns(documents(spark, texts), ["toxicity"])

@@ -127,7 +127,8 @@ class Calibration:
     intercept: float
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return sigmoid(scores @ self.slopes + self.intercept)
+        # The last digits of a score depend on its place in the batch, so they are rounded away.
+        return sigmoid(scores @ self.slopes + self.intercept).astype(np.float32).astype(float)
 
 
 def calibrate(scores: np.ndarray, sample: Sample) -> Calibration:

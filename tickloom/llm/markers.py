@@ -21,7 +21,8 @@ MIN_EVIDENCE = 13.0
 def label_words(texts: pa.Array, flagged: np.ndarray) -> tuple[Tokens, np.ndarray]:
     """The words of the texts whose flags markers explain, and which of them are to blame.
 
-    A flagged text without any marker is left out, since its labels would all be guesses.
+    The search is repeated among the flagged texts that have no marker yet, where a rare one
+    stands out more. A text that never gets one is left out, since its labels would be guesses.
     """
     tokens = Tokens(texts)
     text_of = owners(tokens.bounds)
@@ -29,11 +30,17 @@ def label_words(texts: pa.Array, flagged: np.ndarray) -> tuple[Tokens, np.ndarra
     n_forms = tokens.features.shape[1]
     uses = pd.unique((text_of * n_forms + tokens.forms)[original[text_of]])
     user, form = np.divmod(uses, max(n_forms, 1))
-    in_flagged = np.bincount(form[flagged[user]], minlength=n_forms)
     in_others = np.bincount(form[~flagged[user]], minlength=n_forms)
+    marked, unexplained = np.zeros(n_forms, bool), flagged.copy()
+    while True:
+        in_unexplained = np.bincount(form[unexplained[user]], minlength=n_forms)
+        found = _marked_forms(tokens.features, in_unexplained, in_others)
+        if not found.any():
+            break
+        marked |= found
+        unexplained[user[found[form]]] = False
 
-    blamed = _marked_forms(tokens.features, in_flagged, in_others)[tokens.forms] & flagged[text_of]
-    usable = original & (~flagged | (sums(blamed, tokens.bounds) > 0))
+    blamed, usable = marked[tokens.forms] & flagged[text_of], original & ~unexplained
     return Tokens(texts.filter(usable)), blamed[usable[text_of]]
 
 

@@ -113,7 +113,8 @@ def count_tokens(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = _load_tokenizer(definition)
-    probe = pa.array([_PROBE])
+    special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([" ".join([*special, _PROBE])])
     if _encoded_lengths(tokenizer, _pre_tokens(probe)).sum() != _encoded_lengths(tokenizer, probe):
         raise ValueError(f"{tokenizer_file} does not encode each pre-token on its own")
 
