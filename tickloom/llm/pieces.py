@@ -29,8 +29,9 @@ from tickloom.llm.batches import lists, map_texts, once_per_worker, structs
 from tickloom.llm.frames import with_fields
 from tickloom.llm.viterbi import Segmenter
 
-# The more text is encoded at once, the more words and prefixes it shares.
-SLICE_BYTES = 8 << 20
+# The more text is encoded at once, the more words and prefixes it shares. A worker needs some
+# thirty times this much memory.
+SLICE_BYTES = 4 << 20
 # SentencePiece's mark for a space. Here it is written as a plain space, which takes one byte.
 MARK = "▁"
 # Models list their special pieces first. This many are tried out against the library.
@@ -135,7 +136,8 @@ class Codec:
         texts = pc.binary_join(lists(surfaces, bounds - bounds[0]), b"")
         if not vocabulary.drops_first_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
     def encode_checked(self, texts: pa.Array) -> pa.StructArray:
         """The ids of each text, and whether they decode to it."""
