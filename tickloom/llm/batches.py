@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 # Working arrays are some twenty times the size of their text; this keeps them near the CPU cache.
 SLICE_BYTES = 1 << 19
+# Spark's own limit for an Arrow batch is 64 MB, of which JVM and worker each hold several copies.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -55,9 +57,13 @@ def map_texts(
     """The column of type ``returns`` that ``work`` computes from slices of a text column.
 
     ``work`` sees valid UTF-8 and no nulls: null is the empty text, and a broken byte sequence is
-    U+FFFD. Each worker has one copy of it, as from :func:`once_per_worker`.
+    U+FFFD. Each worker has one copy of it, as from :func:`once_per_worker`. A session that sets
+    no limit on the bytes of an Arrow batch gets ``BATCH_BYTES``.
     """
-    get_work = once_per_worker(rows.sparkSession, work)
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    get_work = once_per_worker(spark, work)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
