@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
@@ -18,7 +19,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.rows import frame
-from tickloom.llm import queries, shingles
+from tickloom.llm import queries, shingles, verification
 from tickloom.llm.arrays import mix
 from tickloom.llm.components import connected_components
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_classes
@@ -94,6 +95,27 @@ def test_one_frequent_shingle_in_common_makes_no_candidate():
         assert bool(signatures[0] & signatures[1]) == is_candidate
 
 
+def test_overlaps_add_up_over_parts_of_the_matrix(monkeypatch):
+    def block(sets):
+        numbers = dict.fromkeys(["block", "set_id", "size", "copies"], range(len(sets)))
+        return verification.unpack(verification.pack(pa.table(numbers | {"shingles": sets})))[0]
+
+    monkeypatch.setattr(verification, "MATRIX_ENTRIES", 50)
+    draw = random.Random(11)
+    sets = [draw.sample(range(-20, 20), draw.randrange(30)) for _ in range(20)]
+    expected = [[len(set(x) & set(y)) for y in sets[9:]] for x in sets[:9]]
+    assert verification.overlaps(block(sets[:9]), block(sets[9:])).tolist() == expected
+
+
+def test_twins_link_with_each_other_through_a_third_or_not_at_all(spark):
+    close, via_third, apart = (" ".join(prose(random.Random(n), 44)) for n in range(3))
+    texts = [f"{close} number{n // 2}" for n in range(9)] + [via_third]
+    texts += [text + f" a{n} b{n} c{n}" * 3 for text in (via_third, apart) for n in range(4)]
+    expected = brute_force(texts, 5, 0.8)
+    assert [row[3] for row in expected] == [8] * 9 + [4] + [1] * 4 + [0] * 4
+    assert_rows(jaccard_classes(documents(spark, texts)), expected)
+
+
 def test_long_chains_and_stars_are_connected(spark):
     nodes = random.Random(5).sample(range(40), 40)
     edges = [*zip(nodes, nodes[1:], strict=False), *((200, n) for n in range(100, 200)), (300, 300)]

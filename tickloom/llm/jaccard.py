@@ -5,10 +5,10 @@
    is enough to prove that for most of a corpus; every set that it does not clear goes on.
 3. The remaining sets' shingles are counted, which orders them and puts them into frequency
    classes. Each prefix yields single shingles and combinations (:mod:`tickloom.llm.shingles`).
-4. Sets that share signatures are packed into blocks of bounded size, and the signature index
-   names the pairs of blocks that have a signature in common.
-5. A task takes one such pair, verifies its candidates on their whole sets, and returns a row per
-   linked set, not per link. Connected components join these into classes.
+4. *Twins*, which differ only in shingles that no other set has, collapse as well. A template with
+   a serial number thus costs the same however often it occurs.
+5. Sets that share a signature are verified on all their shingles, in blocks
+   (:mod:`tickloom.llm.verification`). Connected components join the links into classes.
 
 So no candidate is capped, no pair of documents is ever shuffled, and a large group of near copies
 is spread over many tasks. Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
@@ -31,13 +31,10 @@ from tickloom.llm.arrays import bounds_of, mix, sums
 from tickloom.llm.batches import lists, map_texts, structs
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import stored
-from tickloom.llm.shingles import overlaps, prefix_signatures, shingle_sets
+from tickloom.llm.shingles import prefix_signatures, shingle_sets
+from tickloom.llm.verification import BLOCK_SETS, verified_links
 from tickloom.operators.joins import sized_for_join
 
-# A group of n near copies is cut into blocks of about sqrt(n) sets, within these limits, and into
-# smaller ones if they would have more shingles than this.
-BLOCK_SETS, MAX_BLOCK_SETS = 64, 1024
-BLOCK_SHINGLES = 1 << 19
 _FINGERPRINT = ["high", "low"]
 
 
@@ -86,14 +83,9 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_sets: int) ->
 
     suspects = stored(_suspects(docs, sets, width, exact), "suspects")
     signed = stored(_signed(docs, suspects, width, exact), "signed")
-    links = stored(_verified(signed, _blocks(signed, block_sets), exact), "links")
-
-    roots = connected_components(links.selectExpr("set_id AS a", "leader AS b"))
     linked = (
-        links.groupBy("set_id")
-        .agg(F.sum("n_links").alias("n_links"))
+        _linked(signed, exact, block_sets)
         .join(suspects.select("set_id", *_FINGERPRINT), "set_id")
-        .join(roots.toDF("set_id", "root"), "set_id", "left")
         .join(suspects.selectExpr("set_id AS root", "doc_id AS component_id"), "root", "left")
     )
     not_alone = sets.join(linked, _FINGERPRINT, "left").selectExpr(
@@ -185,75 +177,31 @@ def _signed(docs: DataFrame, suspects: DataFrame, width: int, threshold: Fractio
     )
 
 
-def _blocks(signed: DataFrame, block_sets: int) -> DataFrame:
-    """A ``block`` for each set that shares a signature, and the ``signatures`` that it shares.
-
-    A set's anchor is the first set that it shares a signature with. It goes with its anchor's own
-    anchor, so near copies land together, the remote ones included.
-    """
-    postings = signed.select("set_id", "size", F.explode("signatures").alias("signature"))
-    buckets = postings.groupBy("signature").agg(
-        F.min("set_id").alias("anchor"), F.count("*").alias("n_sets")
+def _linked(signed: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Each linked set, with the ``n_links`` of one of its copies and the ``root`` of its class."""
+    likeness = F.struct("size", F.xxhash64("shingles"), F.xxhash64("size", "shingles"))
+    twins = signed.select(
+        "set_id", "size", "copies", likeness.alias("likeness"), F.size("shingles").alias("n_shared")
     )
-    anchored = (
-        postings.join(stored(buckets.where("n_sets > 1"), "buckets"), "signature")
-        .groupBy("set_id", "size")
-        .agg(F.min("anchor").alias("anchor"), F.collect_list("signature").alias("signatures"))
+    twins = stored(twins, "twins")
+    firsts = twins.groupBy("likeness").agg(
+        F.min("set_id").alias("first"), F.sum("copies").alias("all_copies")
     )
-    anchored = stored(anchored, "anchored")
-    onward = anchored.selectExpr("set_id AS via", "anchor")
-    anchored = stored(anchored.withColumnRenamed("anchor", "via").join(onward, "via"), "anchored")
-    per_block = F.greatest(F.least(F.sqrt(F.count("*")), F.lit(MAX_BLOCK_SETS)), F.lit(block_sets))
-    n_blocks = F.ceil(F.greatest(F.count("*") / per_block, F.sum("size") / BLOCK_SHINGLES))
-    crowded = anchored.groupBy("anchor").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    salt = F.pmod(F.xxhash64("set_id"), F.coalesce("n_blocks", F.lit(1)))
-    return anchored.join(stored(crowded, "crowded"), "anchor", "left").select(
-        "set_id", F.xxhash64("anchor", salt).alias("block"), "signatures"
+    firsts = stored(firsts, "first-twins")
+    chosen = firsts.selectExpr("first AS set_id", "all_copies AS copies")
+    standing_in = signed.drop("copies").join(sized_for_join(chosen, firsts.count()), "set_id")
+    links = stored(verified_links(standing_in, threshold, block_sets), "links")
+
+    n_shared = F.col("n_shared").cast("long")
+    n_united = 2 * F.col("size") - n_shared
+    twins_link = n_shared * threshold.denominator >= n_united * threshold.numerator
+    n_twins = F.when(twins_link, F.col("all_copies") - F.col("copies")).otherwise(0)
+    others = links.groupBy(F.col("set_id").alias("first")).agg(F.sum("n_links").alias("n_others"))
+    firsts = stored(firsts.join(others, "first", "left").fillna(0, "n_others"), "first-twins")
+    linked = twins.join(firsts, "likeness").select(
+        "set_id", "first", (n_twins + F.col("n_others")).alias("n_links")
     )
-
-
-def _verified(signed: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of blocks and linked set: its links there, and the first set they lead to."""
-    index = blocks.select(F.explode("signatures").alias("signature"), "block").distinct()
-    meetings = index.join(index.toDF("signature", "other"), "signature")
-    neighbours = meetings.select("block", "other").distinct()
-
-    def verify(sets: pa.Table) -> pa.Table:
-        return _links(sets, threshold)
-
-    # A set is sent with all its signatures, so that the table that says where to stays narrow.
-    routes = stored(blocks.drop("signatures").join(neighbours, "block"), "routes")
-    return (
-        signed.join(sized_for_join(routes, routes.count()), "set_id")
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .groupBy("first", "second")
-        .applyInArrow(verify, "set_id long, leader long, n_links long")
-    )
-
-
-def _links(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """Verify the candidates between two blocks, or within one."""
-    sets = sets.sort_by("set_id")
-    ids, sizes, copies, block, other = (
-        sets[name].to_numpy() for name in ("set_id", "size", "copies", "block", "other")
-    )
-
-    def shared(column: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        values = sets[column].combine_chunks()
-        return overlaps(values.take(left), values.take(right))
-
-    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    candidates = shared("signatures", left, right)
-    row, column = np.nonzero(np.triu(candidates, 1) if block[0] == other[0] else candidates)
-    a, b = left[row], right[column]
-    (left, row), (right, column) = np.unique_inverse(a), np.unique_inverse(b)
-    both = shared("shingles", left, right)[row, column]
-    similar = both * threshold.denominator >= (sizes[a] + sizes[b] - both) * threshold.numerator
-    a, b = np.concatenate([a[similar], b[similar]]), np.concatenate([b[similar], a[similar]])
-
-    leader = np.arange(len(ids))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, a, leader[b])
-        leader = leader[leader]
-    n_links = np.bincount(a, copies[b], len(ids)).astype(np.int64)
-    return pa.table({"set_id": ids, "leader": ids[leader], "n_links": n_links}).filter(n_links > 0)
+    linked = stored(linked.where("n_links > 0"), "linked")
+    edges = links.select("set_id", "leader").union(linked.select("set_id", "first"))
+    roots = connected_components(edges.toDF("a", "b"))
+    return linked.join(roots.toDF("set_id", "root"), "set_id", "left")

@@ -1,4 +1,4 @@
-"""Shingle sets, their token-combination signatures, and their exact overlaps.
+"""Shingle sets and their token-combination signatures.
 
 Two sets with a Jaccard similarity of at least ``t`` share at least ``t`` of the shingles of
 either. List every set's shingles in one common order, rarest first. Deal them to *cells*, and give
@@ -20,10 +20,8 @@ import pyarrow.compute as pc
 from tickloom.llm.arrays import (
     bounds_of,
     find_words,
-    flatten,
     is_space,
     mix,
-    owners,
     ranges,
     span_hashes,
     sums,
@@ -34,7 +32,6 @@ from tickloom.llm.arrays import (
 
 # A shingle in more sets than the first number is indexed in pairs, than the second in triples.
 CLASS_LIMITS = (32, 1024)
-_COLUMNS_AT_ONCE = 4096
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,17 +101,3 @@ def _combinations(shingles: np.ndarray, cells: np.ndarray, orders: np.ndarray) -
         last = ranges(last + 1, n_later)
         hashes = np.repeat(mix(hashes), n_later) + shingles[last]
     return complete
-
-
-def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The number of values that each left set shares with each right set."""
-    (left_values, left_bounds), (right_values, right_bounds) = flatten(left), flatten(right)
-    values, columns = np.unique(np.concatenate([left_values, right_values]), return_inverse=True)
-    rows = np.concatenate([owners(left_bounds), len(left) + owners(right_bounds)])
-    counts = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(values), _COLUMNS_AT_ONCE):
-        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        holds = np.zeros((len(left) + len(right), min(len(values), _COLUMNS_AT_ONCE)), np.float32)
-        holds[rows[here], columns[here] - first] = 1
-        counts += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
-    return counts
