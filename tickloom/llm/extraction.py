@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.llm.batches import map_texts, slices
 from tickloom.llm.boosting import Tree, boost, log_odds
 from tickloom.llm.dom import parse
@@ -44,7 +45,8 @@ def extract_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     Character references are decoded, and the white space within a block becomes single spaces.
     The blocks, which ``<br>`` also ends, are joined by line feeds in page order.
     """
-    return pages.withColumn("text", map_texts(pages, partial(_main_texts, trees), "string", "html"))
+    text = map_texts(pages, partial(_main_texts, trees), "string", "html")
+    return pages.withColumn("text", computed_once(text))
 
 
 def fit_extractor(

@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.sinks.parquet import write_table
 from tickloom.sources.tables import table_path
 from tickloom.workspace import scratch_folder
@@ -39,7 +40,7 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of the same name."""
     holder = spare_name(rows, "fields")
-    held = rows.withColumn(holder, struct)
+    held = rows.withColumn(holder, computed_once(struct))
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 

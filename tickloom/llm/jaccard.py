@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import computed_once
 from tickloom.llm.arrays import bounds_of, mix, sums
 from tickloom.llm.batches import lists, map_texts, structs
 from tickloom.llm.components import connected_components
@@ -106,7 +107,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_sets: int) ->
 def _shingled(docs: DataFrame, width: int, share: float) -> DataFrame:
     """Per row: its set's size and fingerprint, and the shingles in a ``share`` of all hashes."""
     returns = "size long, high long, low long, shingles array<long>"
-    found = map_texts(docs, partial(_describe_sets, width, share), returns)
+    found = computed_once(map_texts(docs, partial(_describe_sets, width, share), returns))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 

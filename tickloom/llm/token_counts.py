@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import is_any, is_space, span_hashes, strings, sums, utf8_bytes
 from tickloom.llm.batches import map_texts
-from tickloom.llm.frames import text_or_empty
+from tickloom.llm.frames import text_or_empty, with_fields
 
 # A slot takes 12 bytes, so the broadcast table has 6 MB and each worker's cache 50 MB.
 TABLE_SLOTS = 1 << 19
@@ -122,12 +122,9 @@ def count_tokens(
     data, bounds = utf8_bytes(common)
     frequent = LengthTable(table_slots)
     frequent.put(span_hashes(data, bounds[:-1], bounds[1:]), _encoded_lengths(tokenizer, common))
-    return docs.withColumns(
-        {
-            "n_bytes": F.octet_length(text_or_empty()).cast("long"),
-            "n_tokens": map_texts(docs, TokenCounter(definition, frequent, cache_slots), "long"),
-        }
-    )
+    n_tokens = map_texts(docs, TokenCounter(definition, frequent, cache_slots), "long")
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return with_fields(docs, F.struct(n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens")))
 
 
 def _load_tokenizer(definition: str) -> Tokenizer:
