@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import computed_once
-from tickloom.sinks.parquet import write_table
 from tickloom.sources.tables import table_path
 from tickloom.workspace import scratch_folder
 
+# A reader unpacks up to a whole row group at once, and here single rows may have megabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table of a corpus folder, with whatever columns it has."""
@@ -28,7 +30,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     The copy outlives any executor. Unlike a checkpoint, it is compressed, can be read column by
     column and tells Spark its true size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
