@@ -60,11 +60,13 @@ def test_the_gradient_matches_finite_differences(monkeypatch):
     fit_tagger(tokens, np.array([0, 1, 1, 1, 0], bool))
 
 
-def test_a_word_is_tagged_by_its_context():
-    tokens = Tokens(pa.array(["you are trash", "empty the trash"] * 30))
-    tagger = fit_tagger(tokens, np.tile([False, False, True, False, False, False], 30))
-    marginals = tagger.marginals(Tokens(pa.array(["they are trash", "mind the trash"])))
-    assert (marginals > 0.5).tolist() == [False, False, True, False, False, False]
+def test_annotated_spans_teach_a_word_in_its_context(spark):
+    docs = documents(spark, ["empty the trash", "you are trash"] * 30)
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(60)])
+    spans = labels.where("toxic = 1").selectExpr("doc_id", "8 AS start", "13 AS end")
+    unseen = documents(spark, ["they are trash", "mind the trash"])
+    scored = score_toxicity(unseen, fit_toxicity(docs, labels, spans))
+    assert_rows(scored.select("doc_id", F.inline("toxic_spans")).drop("peak"), [(0, 9, 14)])
 
 
 def test_the_words_of_a_much_copied_toxic_text_are_not_all_blamed():

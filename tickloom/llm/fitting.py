@@ -25,8 +25,9 @@ class SampleLimits:
 
 
 class Sample(NamedTuple):
-    """Texts with their labels, and the number of labelled rows that each stands for."""
+    """Documents with their labels, and the number of labelled rows that each stands for."""
 
+    ids: pa.Array
     texts: pa.Array
     labels: np.ndarray
     weights: np.ndarray
@@ -50,7 +51,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limits: Samp
     drawn = (
         docs.select("doc_id", "text")
         .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .groupBy("draw", "label")
+        .groupBy("doc_id", "draw", "label")
         .agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
     )
     drawn = stored(drawn.withColumn("size", F.octet_length("text")), "sample")
@@ -61,7 +62,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limits: Samp
     values = sample["label"].to_numpy()
     n_known = np.array(known.agg(*(F.count_if(F.col("label") == v) for v in (0, 1))).first())
     weights = n_known[values] / np.bincount(values, minlength=2)[values]
-    return Sample(sample["text"].combine_chunks(), values == 1, weights)
+    ids, texts = sample["doc_id"].combine_chunks(), sample["text"].combine_chunks()
+    return Sample(ids, texts, values == 1, weights)
 
 
 def _in_turn(sizes: list[tuple[int, int, int]], room: int) -> list[list[int]]:

@@ -51,7 +51,10 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each class, once, with all its columns."""
+    """Keep the document with the smallest ``doc_id`` of each class, once, with all its columns.
+
+    Different texts under one ``doc_id`` all stay if any of them does.
+    """
     verdicts = (
         _classes(docs, width, threshold, BLOCK_SETS)
         .where("doc_id IS NOT NULL")

@@ -1,10 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels on documents become labels on words (:mod:`tickloom.llm.markers`), on which the field is
-fitted (:mod:`tickloom.llm.crf`). Forward-backward then gives every word of every text its
-probability of being toxic. Runs of likely words are the offending spans, and a logistic curve
-turns the expected number and the density of toxic words into the document's score. Fitting uses
-a bounded sample. Scoring is one pass without a shuffle, and sees nothing but the text.
+The field (:mod:`tickloom.llm.crf`) is fitted on labelled words, which come from annotated spans or
+else from labels on documents (:mod:`tickloom.llm.markers`). Forward-backward then gives every word
+of every text its probability of being toxic. Runs of likely words are the offending spans, and a
+logistic curve turns the amount and the density of toxic words into the document's score. Fitting
+uses a bounded sample. Scoring is one pass without a shuffle, and sees nothing but the text.
 
 Odd rows: a null or empty text has no spans, and the score of a text without toxic words. A text
 of any length is one chain. Every row gets its own score, repeated or not, and no rows give no
@@ -18,11 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import sums
 from tickloom.llm.batches import lists, map_texts, structs
 from tickloom.llm.crf import HASH_BITS, Tagger, Tokens, fit_tagger
-from tickloom.llm.fitting import Calibration, Sample, SampleLimits, calibrate, labelled_sample
+from tickloom.llm.fitting import Calibration, SampleLimits, calibrate, labelled_sample
 from tickloom.llm.frames import with_fields
 from tickloom.llm.markers import label_words
 
@@ -55,21 +56,40 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SAMPLE_LIMITS
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    limits: SampleLimits = SAMPLE_LIMITS,
 ) -> ToxicityModel:
-    """Learn from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1), within ``limits``."""
-    return _fit(labelled_sample(docs, labels, "toxic", limits))
+    """Learn from ``labels`` of ``doc_id`` and ``toxic`` (0 or 1), within ``limits``.
 
-
-def _fit(sample: Sample) -> ToxicityModel:
+    ``spans`` may say what is toxic in the labelled documents, in rows of ``doc_id`` and the code
+    points from ``start`` up to ``end``. Without it, the words to blame are inferred.
+    """
+    sample = labelled_sample(docs, labels, "toxic", limits)
     if sample.labels.all() or not sample.labels.any():
         tagger = Tagger(np.zeros(1 << HASH_BITS), _NEVER, 0.0)
         return ToxicityModel(tagger, Calibration(np.zeros(2), _NEVER))
-    tagger = fit_tagger(*label_words(sample.texts, sample.labels))
     tokens = Tokens(sample.texts)
+    if spans is None:
+        tagger = fit_tagger(*label_words(sample.texts, sample.labels))
+    else:
+        tagger = fit_tagger(tokens, _annotated(tokens, sample.ids, spans))
     return ToxicityModel(tagger, calibrate(_amounts(tagger.marginals(tokens), tokens), sample))
 
 
+def _annotated(tokens: Tokens, doc_ids: pa.Array, spans: DataFrame) -> np.ndarray:
+    """Which words of the sampled documents overlap one of their spans."""
+    numbered = pa.table({"doc_id": doc_ids, "text_no": np.arange(len(doc_ids))})
+    sampled = F.broadcast(spans.sparkSession.createDataFrame(numbered))
+    own = spans.select("doc_id", "start", "end").dropna().join(sampled, "doc_id").distinct()
+    inside = np.zeros(len(tokens.forms), bool)
+    for _, start, end, text_no in own.collect():
+        words = slice(*tokens.bounds[text_no : text_no + 2])
+        inside[words] |= (tokens.starts[words] < end) & (start < tokens.ends[words])
+    return inside
+
+
 def _amounts(marginals: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Per text, the amount and the density of toxic words, each squashed to between 0 and 1.
 
