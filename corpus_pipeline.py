@@ -3,6 +3,12 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with
 the ``documents`` and ``labels`` tables. It works on all that the stage before kept, and all but
 the last return the columns of the documents.
+
+Odd rows: every stage takes any of them, with the result that its operator's docstring gives. In a
+whole run, null and empty texts fail the quality rules, repeated rows are reduced to one by the
+join, and a null source is mixed like any other. Long texts are never cut, no rows give no rows,
+and further columns pass the first four stages unchanged, whatever their names. A document that the
+mix takes twice comes out twice, under the same ``doc_id``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
