@@ -1,3 +1,3 @@
 """Tickloom weaves raw trades, exchange rates and market series into price tables on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

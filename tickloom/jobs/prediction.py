@@ -101,8 +101,10 @@ def run_prediction_chart(
     series = checkpointed(
         series.dropna().select("model_name", "row_no", "row_id", "ts", LABEL, "predicted")
     )
-    per = "model_name" if len(regressors) > 1 else None
-    write_in_order(series, series_folder, ["row_no"], mode, per)
+    if len(regressors) > 1:
+        write_in_order(series, series_folder, ["row_no"], mode, per="model_name")
+    else:
+        write_in_order(series.drop("model_name"), series_folder, ["row_no"], mode)
     return series
 
 
