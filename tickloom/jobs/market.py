@@ -72,10 +72,15 @@ def run_minute_market_history(
 
 
 def run_recent_hour_market(
-    spark: SparkSession, warehouse: Warehouse, limit: int = NEWEST_TRADES
+    spark: SparkSession, warehouse: Warehouse, limit: int = NEWEST_TRADES, *, store: bool = False
 ) -> DataFrame:
-    """Build the hour market table from each currency's newest trades and show its first rows."""
+    """Build the hour market table from each currency's newest trades and show its first rows.
+
+    A caller that goes on to use the whole table can ``store`` it, so that it is computed once.
+    """
     table = recent_hour_market(*warehouse.read(spark), limit)
+    if store:
+        table = checkpointed(table)
     table.orderBy("hour_start", "price").show(SHOWN_ROWS, truncate=False)
     return table
 

@@ -156,7 +156,7 @@ def hourly_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hourly rates are not averaged here: an hour has a row for each choice of its rates.
     """
-    return run_recent_hour_market(spark, Warehouse.landed(data_dir))
+    return run_recent_hour_market(spark, Warehouse.landed(data_dir), store=True)
 
 
 HOURLY_MARKET_JOB_SQL = f"""
