@@ -45,6 +45,11 @@ LAYOUTS = {
         </main><ol class="commentlist"><li><p>{y}</ol>""",
     "all in a form": """<form><div id="header">{links}</div><div id="content"><h1>{title}</h1>
         <p>{one}<p>{two}<blockquote>{three}</blockquote></div><div id="footer">{x}</div></form>""",
+    "misleading names": """<div class="main-header"><h1>Site</h1><p>{x}</p></div>
+        <article class="post has-comments"><h1>{title}</h1><div><p>{one}</div><p>{two}<p>{three}
+        </article><div class="footer-content">{y}</div>""",
+    "unnamed comments": """<main><article><h1>{title}</h1><p>{one}<p>{two}<p>{three}</article>
+        <section><h2>Talk</h2><article><p>{y}</article><article><p>{x}</article></section>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h2>{title}</h2>{one}<br><br>{two}<br>{three}
         <td><a href="/buy">{two}</a></table><p>&copy; Site</p>""",
 }

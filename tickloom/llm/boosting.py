@@ -12,7 +12,7 @@ from tickloom.llm.fitting import sigmoid
 
 N_BINS = 32
 LEARNING_RATE = 0.25
-RIDGE = 1.0
+RIDGE = 10.0
 # Each tree sees about this many examples, mostly misjudged ones, and this share of the features.
 EXAMPLES_PER_TREE = 8_000
 FEATURE_SHARE = 0.5

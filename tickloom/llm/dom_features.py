@@ -70,8 +70,9 @@ class Forest:
         # A plain box around a single element adds nothing, however many of them a site nests.
         first_child = np.minimum(self.number + 1, len(self.nodes) - 1)
         has_one_child = self.end[first_child] == self.end
-        is_shell = (kinds < 0) & has_one_child & ~self.is_a["text"][first_child]
-        self._counts, self._is_box = ~is_shell, (kinds < 0) & ~is_shell
+        self.is_shell = (kinds < 0) & has_one_child & ~self.is_a["text"][first_child]
+        self._is_box = (kinds < 0) & ~self.is_shell
+        self._content = self.is_a["article"] | self.is_a["main"] | self.named["content"]
         self._clutter = self._declared_clutter()
         self.fenced = self.above(self._clutter) > 0
 
@@ -94,13 +95,16 @@ class Forest:
 
     def _declared_clutter(self) -> np.ndarray:
         """Elements that their markup sets apart from the content, unless they wrap the page."""
-        is_a, named = self.is_a, self.named
-        content = is_a["article"] | is_a["main"] | named["content"]
-        site_header = (is_a["header"] | named["header"]) & (self.above(content) == 0)
+        is_a, named, content = self.is_a, self.named, self._content
+        has_heading = self.within(is_a["headline"] | is_a["heading"]) > 0
+        titled = content & (self.within(self._title_share > 0.5) > 0)
+        heads_story = has_heading & ((self.above(content)[self.parent] > 0) | titled)
+        site_header = (is_a["header"] | named["header"]) & ~heads_story
         by_name = [flags for group, flags in named.items() if group not in ("content", "header")]
         share = _ratio(self.chars, self.chars[self.root])
         holds_story = self.within(is_a["headline"] | is_a["main"]) > 0
-        wrapper = is_a["whole"] | (holds_story & (share > np.where(site_header, 0.9, 0.3)))
+        least_share = np.select([site_header, content], [0.9, 0.0], 0.3)
+        wrapper = is_a["whole"] | (holds_story & (share > least_share))
         return np.any([is_a["margin"], is_a["form"], site_header, *by_name], axis=0) & ~wrapper
 
     def _markup(self) -> list[np.ndarray]:
@@ -114,7 +118,6 @@ class Forest:
             *flags,
             *map(self.above, flags),
             *(self.within(flag & ~self.fenced)[self.root] for flag in content),
-            self.within(self._clutter)[self.root],
             self._title_share[self.end - 1],
             self.fenced,
             _ratio(self.within(self.own_chars * self.fenced), self.chars),
@@ -126,7 +129,7 @@ class Forest:
         subtree = [
             self.chars,
             _ratio(self.chars, n_runs),
-            _ratio(self.chars, self.within(self._counts)),
+            _ratio(self.chars, self.within(~self.is_shell)),
             _ratio(self.within(self._each("link_chars")), self.chars),
             _ratio(self.within(self.is_a["text"] & (self.own_chars < 40)), n_runs),
             self.within(self._each("n_controls")),
@@ -154,7 +157,7 @@ class Forest:
 
     def _position(self) -> list[np.ndarray]:
         """Depth, and where a node is relative to the headline and to the main body of prose."""
-        is_a, depth = self.is_a, self.above(self._counts)
+        is_a, depth = self.is_a, self.above(~self.is_shell)
         in_heading = self.above(is_a["headline"] | is_a["heading"]) > 0
         prose = (self.own_chars - self._each("link_chars")) * ~(self.fenced | in_heading)
         prose_within, prose_before = self.within(prose), bounds_of(prose)
@@ -165,10 +168,19 @@ class Forest:
 
         features = [depth, _ratio(prose_within, prose_within[self.root])]
         n_boxes = self.above(self._is_box)
+        # The more clutter a page declares, the likelier it is that all else near its story belongs.
+        n_declared = self.within(self._clutter & ~is_a["form"])[self.root]
+        features.append(n_declared)
         for landmark in (headline, opening, core):
             holds = (self.number <= landmark) & (landmark < self.end)
             shared_depth = self.above(holds)
+            n_left = self.above(self._content)[landmark] - self.above(self._content & holds)
+            same_story = (n_left == 0) & (self.within(is_a["text"] & ~self.fenced) > 0)
             features += [
+                n_left,
+                same_story * n_declared,
+                same_story * self.above(is_a["article"] & holds),
+                same_story * self.above(self._content & holds),
                 depth[landmark] - shared_depth,
                 depth - shared_depth,
                 n_boxes - n_boxes[landmark],

@@ -6,8 +6,8 @@ decoded as a whole: the likeliest choice in which nothing is kept inside a dropp
 element is kept without any text. Extraction is one pass over the pages, without a shuffle.
 
 The trees learn from a bounded sample of the crawl. A sampled page is an example if its content is
-marked by hand, or if it has a single ``<article>``. The sample's prose is also set in practice
-layouts (:mod:`tickloom.llm.layouts`), which teach the pages whose markup says nothing.
+marked by hand, or if its only ``<article>`` has a headline. The sample's prose is also set in
+practice layouts (:mod:`tickloom.llm.layouts`), which teach the pages whose markup says nothing.
 
 Odd rows: null or empty HTML, and a page without content, give the empty text. Pages of any length
 and depth are parsed whole. Every row gets its own text, repeated or not, and no rows give no rows.
@@ -80,7 +80,8 @@ def _examples(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     marks = np.array([node.label or "" for node in forest.nodes], object)
     by_hand = forest.within(np.isin(marks, ["keep", "drop"]))[forest.root] > 0
     articles = forest.is_a["article"] & ~forest.fenced
-    by_markup = forest.within(articles)[forest.root] == 1
+    stories = articles & (forest.within(forest.is_a["headline"]) > 0)
+    by_markup = ((forest.within(articles) == 1) & (forest.within(stories) == 1))[forest.root]
     content = np.where(by_hand, marks == "keep", (forest.above(articles) > 0) & ~forest.fenced)
     holds_content, known = forest.within(content & forest.is_a["text"]) > 0, by_hand | by_markup
     return forest.features().compress(known, axis=1), holds_content[known]
@@ -88,7 +89,8 @@ def _examples(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
 
 def _main_texts(trees: list[Tree], htmls: pa.Array) -> pa.Array:
     forest = Forest([parse(html) for html in htmls.to_pylist()])
-    kept = decode_hierarchy(log_odds(trees, forest.features()), forest.parent)
+    # A shell stands or falls with its only child, and would count the same evidence again.
+    kept = decode_hierarchy(log_odds(trees, forest.features()) * ~forest.is_shell, forest.parent)
     blocks = [[] for _ in range(len(htmls))]
     for number in np.flatnonzero(kept & forest.is_a["text"]):
         blocks[forest.page[number]].append(forest.nodes[number].text)

@@ -18,6 +18,7 @@ _SEMANTIC_TAGS = {
     "menu": "nav",
     "footer": "footer",
     "sidebar": "aside",
+    "comments": "section",
 }
 
 
@@ -30,13 +31,19 @@ class _Designer:
     def __init__(self, words: Sequence[str], seed: int) -> None:
         self._words, self._random = words, random.Random(seed)
         self._style = self._pick("semantic", "named", "opaque", "opaque")
+        self._is_bare = self._maybe(0.1 if self._style == "opaque" else 0.3)
+        self._naming_chance = 0.98
 
     def page(self) -> str:
         """The whole page."""
         headline, site = self._prose(1, 12), self._prose(1, 3)
+        article = self._article(headline)
+        # Around an article with an element of its own, clutter can be told even without its name.
+        if not self._is_bare:
+            self._naming_chance = 0.7
         before = self._some(0.3, self._menu, self._advert, self._notice)
         after = self._some(0.35, self._advert, self._teasers, self._form, self._byline)
-        story = before + self._article(headline) + after + self._some(0.5, self._comments)
+        story = before + article + after + self._some(0.5, self._comments)
         if self._maybe(0.5):
             story = f"<main>{story}</main>" if self._style == "semantic" else self._box(story)
         columns = [self._some(0.25, self._sidebar), story, self._some(0.45, self._sidebar)]
@@ -49,6 +56,8 @@ class _Designer:
         bottom = self._some(0.2, self._advert, self._comments) + self._some(0.9, self._footer)
         body = self._nested(top + middle + bottom + self._some(0.2, self._notice))
         if self._maybe(0.05):
+            body = article
+        elif self._maybe(0.05):
             body = self._pick(f"<form>{body}</form>", f'<div class="has-sidebar">{body}</div>')
         title = self._pick(headline, f"{headline} | {site}", site)
         return f'<html><title>{title}</title><body {LABEL_ATTRIBUTE}="keep">{body}</body></html>'
@@ -59,11 +68,12 @@ class _Designer:
         if self._maybe(0.2):
             head = f"<header>{head}</header>" if self._style == "semantic" else self._box(head)
         form = self._pick(*["<p>{}</p>"] * 6, "{}<br><br>", "<div>{}</div>", self._box("{}"))
-        if self._maybe(0.25):
+        if self._maybe(0.35):
             section = self._pick("<section>{}</section>", self._box("{}"))
-            headed = self._pick(0.3, 1)
+            headed = self._pick(0, 0.3, 1)
             body = "".join(
                 section.format(self._some(headed, self._heading) + self._passage(form, 5))
+                + self._some(0.15, self._advert)
                 for _ in range(self._count(2, 5))
             )
         else:
@@ -72,7 +82,7 @@ class _Designer:
             body = self._box(body, self._name("content"))
         tail = self._some(0.1, self._byline, self._teasers, self._comments)
         whole = head + body + tail
-        return whole if self._maybe(0.2) else self._part("content", whole, "keep")
+        return whole if self._is_bare else self._part("content", whole, "keep")
 
     def _passage(self, form: str, most: int) -> str:
         interruptions = self._advert, self._teasers, self._form, self._notice, self._sidebar
@@ -83,7 +93,8 @@ class _Designer:
                 text += f" {self._link()} {self._prose(1, 30)}"
             elif self._maybe(0.04):
                 text = f"{self._prose(1, 4)} {self._link(25)}"
-            blocks += [form.format(text), self._some(0.2, self._insert)]
+            for block in (form.format(text), self._some(0.2, self._insert)):
+                blocks.append(self._box(block) if self._maybe(0.06) else block)
             blocks.append(self._some(0.02, *interruptions))
         return "".join(blocks)
 
@@ -165,7 +176,7 @@ class _Designer:
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
     def _name(self, role: str | None = None) -> str:
-        if role and self._style != "opaque" and self._maybe(0.92):
+        if role and self._style != "opaque" and self._maybe(self._naming_chance):
             return self._pick(*NAME_WORDS[role].split())
         return f"x{self._random.randrange(1000)}" * self._maybe(0.8)
 
