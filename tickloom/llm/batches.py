@@ -69,6 +69,7 @@ def map_texts(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(get_work(), slices(batch, slice_bytes))
+            pa.default_memory_pool().release_unused()
 
     return over_texts(F.make_valid_utf8(text_or_empty(column)))
 

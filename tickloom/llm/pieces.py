@@ -30,8 +30,8 @@ from tickloom.llm.frames import with_fields
 from tickloom.llm.viterbi import Segmenter
 
 # The more text is encoded at once, the more words and prefixes it shares. A worker needs some
-# thirty times this much memory.
-SLICE_BYTES = 4 << 20
+# twenty times this much memory.
+SLICE_BYTES = 2 << 20
 # SentencePiece's mark for a space. Here it is written as a plain space, which takes one byte.
 MARK = "▁"
 # Models list their special pieces first. This many are tried out against the library.
